@@ -1,0 +1,64 @@
+"""Counting every event exactly once, however late it or its copy arrives.
+
+No watermark can bound that memory, so it is kept in a table instead of in executor state. The
+ledger holds the columns that a job needs of every event seen, partitioned by event date. Copies
+share their date, so a batch searches only the dates that it touches. Tables that are derived from
+the ledger follow its versions, and therefore take in each event once across any restart.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame
+
+from eventweir.domains import Domain
+from eventweir.functions.times import utc_date
+from eventweir.operators.merge import insert_new
+from eventweir.settings import Settings
+from eventweir.sources.archives import stream_table
+from eventweir.sources.tables import Marks, Table
+from eventweir.sources.warehouse import Warehouse
+from eventweir.streaming.runner import BatchId, run_batches
+
+
+def open_ledger(warehouse: Warehouse, job_name: str) -> Table:
+    return warehouse.table("ledgers", f"{job_name}_events", "event_date")
+
+
+def admit(ledger: Table, deliveries: DataFrame, marks: Marks | None = None) -> None:
+    """Add the events among some deliveries that the ledger has not seen."""
+    events = deliveries.distinct().withColumn("event_date", utc_date("event_time"))
+    insert_new(ledger, events, ["event_id"], key_fixes_date=True, marks=marks)
+
+
+def position_in(source: Table) -> Marks:
+    """The marks of a table that has taken in all of `source` as it stands."""
+    return {source.name: source.current.number}
+
+
+def follow(source: Table, target: Table, apply: Callable[[DataFrame, Marks], None]) -> None:
+    """Pass `apply` what changed in `source` since `target` last looked, and marks to write with."""
+    seen = target.mark(source.name, 0)
+    if seen < source.current.number:
+        apply(source.changes(seen), position_in(source))
+
+
+def run_on_ledger(
+    name: str,
+    warehouse: Warehouse,
+    data_dir: str,
+    settings: Settings,
+    domain: Domain,
+    columns: Sequence[str],
+    update: Callable[[Table], None],
+) -> None:
+    """Stream an archive's events into a ledger and call `update` with it after every batch."""
+    ledger = open_ledger(warehouse, name)
+
+    def apply(deliveries: DataFrame, _: BatchId) -> None:
+        admit(ledger, deliveries)
+        update(ledger)
+
+    stream = stream_table(warehouse.spark, data_dir, domain.archive, settings.max_files_per_batch)
+    run_batches(name, stream.select("event_id", "event_time", *columns), apply, warehouse, settings)
