@@ -22,9 +22,9 @@ ENVELOPE_FORMAT = (
 _READERS = {"string": string_member, "int": int_member, "timestamp": instant_member}
 
 
-def envelope_field(document: ColumnOrName, name: str) -> Column:
+def envelope_field(name: str) -> Column:
     """One envelope field of a parsed record, null unless the member has the right type."""
-    return _READERS[ENVELOPE[name]](document, name).alias(name)
+    return _READERS[ENVELOPE[name]](name).alias(name)
 
 
 def envelope_is_valid() -> Column:

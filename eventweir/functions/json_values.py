@@ -2,16 +2,22 @@
 
 Spark's own accessors are lenient: they read "5" as a number, 5 as a string and ignore whatever
 follows the first value. These give null wherever the text is not exactly what was asked for.
+
+Parse with `with_document`, then read members of the column that it adds.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+import secrets
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventweir.functions.columns import ColumnOrName, bind, column, constant
 from eventweir.functions.times import parse_instant
 
+DOCUMENT = "document"
+
 # JSON types by the first letters of what schema_of_variant reports.
 _JSON_TYPES = {
     "STR": "string",
@@ -24,25 +30,41 @@ _JSON_TYPES = {
     "OBJ": "object",
 }
 
+# Text is parsed as the first element of a list whose second element holds this name, which no
+# input can know. Finding it in its place shows that the text was one value and read to its end.
+_SEAL = f"seal{secrets.token_hex(8)}"
+
+
+def _parse_sealed(text: Column) -> Column:
+    is_object = text.startswith("{") | text.rlike(r"\A[ \t\r\n]*\{")
+    return F.when(is_object, F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',{{"{_SEAL}":0}}]'))))
 
-def parse_object(text: ColumnOrName) -> Column:
-    """Text as a variant; null unless it is exactly one JSON object without repeated names.
 
-    The text is parsed as the first element of a list whose second element is the text's own hash.
-    Finding that hash in its place shows that the parser read the text to its end.
+def _unseal(parsed: Column) -> Column:
+    is_intact = F.try_variant_get(parsed, f"$[1].{_SEAL}", "variant").isNotNull()
+    return F.when(is_intact, F.try_variant_get(parsed, "$[0]", "variant"))
+
+
+def with_document(rows: DataFrame, text: ColumnOrName) -> DataFrame:
+    """Add `DOCUMENT`: the text as a variant, null unless it is one object without repeated names.
+
+    The parser runs inside a generator, where no later filter can make Catalyst repeat it.
     """
-    text = column(text)
-    seal = F.xxhash64(text)
-    sealed = F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]"))
+    parsed = rows.withColumn(DOCUMENT, F.explode(F.array(_parse_sealed(column(text)))))
+    return parsed.withColumn(DOCUMENT, _unseal(F.col(DOCUMENT)))
 
-    def unsealed(parts: Column) -> Column:
-        return F.when((F.size(parts) == 2) & (F.get(parts, 1).try_cast("bigint") == seal), parts[0])
 
-    parsed = bind(elements(F.try_parse_json(sealed)), unsealed)
-    return F.when(text.rlike(r"\A[ \t\r\n]*\{"), parsed)
+def with_properties(events: DataFrame) -> DataFrame:
+    """Make the members of `event_properties` readable; null or malformed text has none."""
+    return with_document(events, "event_properties")
 
 
-def members(document: ColumnOrName) -> Column:
+def parse_object(text: ColumnOrName) -> Column:
+    """The same variant as one expression. It is slower, so use it for a few rows only."""
+    return bind(_parse_sealed(column(text)), _unseal)
+
+
+def members(document: ColumnOrName = DOCUMENT) -> Column:
     """An object as a map from its names to their variant values."""
     return column(document).try_cast("map<string, variant>")
 
@@ -52,23 +74,16 @@ def elements(value: Column) -> Column:
     return value.try_cast("array<variant>")
 
 
-def json_type(value: Column) -> Column:
+def json_type(value: ColumnOrName) -> Column:
     """string, number, boolean, null, array or object."""
     prefix = F.substring(F.schema_of_variant(value), 1, 3)
     return F.try_element_at(constant(_JSON_TYPES, "map<string, string>"), prefix)
 
 
-def contract_type(value: Column) -> Column:
-    """Like `json_type`, but a whole number, even one written 1.0 or 1e2, is an integer."""
-    return bind(
-        json_type(value),
-        lambda kind: F.when((kind == "number") & _is_whole(value), "integer").otherwise(kind),
-    )
-
-
-def _is_whole(number: Column) -> Column:
-    stored_as = F.schema_of_variant(number)
-    floating = number.try_cast("double")
+def is_whole_number(value: ColumnOrName) -> Column:
+    """True for a number without a fraction, even one that is written 1.0 or 1e2."""
+    stored_as = F.schema_of_variant(value)
+    floating = column(value).try_cast("double")
     return (
         F.when(stored_as == "BIGINT", True)
         .when(stored_as == "DOUBLE", F.rint(floating) == floating)
@@ -76,42 +91,28 @@ def _is_whole(number: Column) -> Column:
     )
 
 
-def member(document: ColumnOrName, name: str) -> Column:
-    """A top-level member as a variant. Only an absent one is null; JSON null is a value."""
-    return F.try_variant_get(document, f'$["{name}"]', "variant")
-
-
-def _typed_member(document: ColumnOrName, name: str, kind: str, data_type: str) -> Column:
-    return bind(
-        member(document, name),
-        lambda value: F.when(json_type(value) == kind, value.try_cast(data_type)),
-    )
+def member(name: str, data_type: str = "variant") -> Column:
+    """A top-level member of `DOCUMENT`. As a variant it is null only if absent."""
+    return F.try_variant_get(DOCUMENT, f'$["{name}"]', data_type)
 
 
-def string_member(document: ColumnOrName, name: str) -> Column:
-    return _typed_member(document, name, "string", "string")
+def string_member(name: str) -> Column:
+    return F.when(F.schema_of_variant(member(name)) == "STRING", member(name, "string"))
 
 
-def number_member(document: ColumnOrName, name: str) -> Column:
-    return _typed_member(document, name, "number", "double")
+def boolean_member(name: str) -> Column:
+    return F.when(F.schema_of_variant(member(name)) == "BOOLEAN", member(name, "boolean"))
 
 
-def boolean_member(document: ColumnOrName, name: str) -> Column:
-    return _typed_member(document, name, "boolean", "boolean")
+def number_member(name: str) -> Column:
+    return F.when(json_type(member(name)) == "number", member(name, "double"))
 
 
-def int_member(document: ColumnOrName, name: str) -> Column:
+def int_member(name: str) -> Column:
     """A member that is a whole number and fits 32 bits."""
-    return bind(
-        member(document, name),
-        lambda value: F.when(contract_type(value) == "integer", value.try_cast("int")),
-    )
-
-
-def instant_member(document: ColumnOrName, name: str) -> Column:
-    return bind(string_member(document, name), parse_instant)
+    return F.when(is_whole_number(member(name)), member(name, "int"))
 
 
-def properties() -> Column:
-    """An event's `event_properties` as a variant; null or malformed text has no members."""
-    return parse_object("event_properties")
+def instant_member(name: str) -> Column:
+    """A member in the wire format of instants, which no value but a string can look like."""
+    return parse_instant(member(name, "string"))

@@ -14,6 +14,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from eventweir.domains import struct_type
 from eventweir.functions.columns import ColumnOrName, column, constant, or_zero
 from eventweir.operators.skew import cut_points, key_hash
 from eventweir.sources.scratch import materialize_counted
@@ -85,8 +86,7 @@ class Timeline:
         if not cuts:
             return cls(rows, keys, order, None)
         is_hot = key_hash(keys).isin(sorted({cut[0] for cut in cuts}))
-        number = F.when(is_hot, _cuts_below([key_hash(keys), *position], cuts)).otherwise(0)
-        return cls(rows.withColumn(SLICE, number), keys, order, is_hot)
+        return cls(_with_slice(rows, [key_hash(keys), *position], is_hot, cuts), keys, order, is_hot)
 
     @property
     def rows(self) -> DataFrame:
@@ -188,16 +188,17 @@ def _comparable(name: str, data_type: str) -> Column:
     raise TypeError(f"a timeline cannot be ordered by {name}, which is of type {data_type}")
 
 
-def _cuts_below(point: Sequence[Column], cuts: list[tuple]) -> Column:
-    """The number of the sorted cuts that lie below a point, found by binary search."""
+def _with_slice(rows: DataFrame, point: Sequence[Column], is_hot: Column, cuts: list[tuple]) -> DataFrame:
+    """Add `SLICE`: for a row of a hot key the number of sorted cuts below its point, else 0.
+
+    This is a binary search with one projection per step, which keeps it in generated code.
+    """
     names = [f"_{index}" for index in range(len(point))]
     types = ["string" if isinstance(value, str) else "bigint" for value in cuts[0]]
-    cut_type = ", ".join(f"{name}: {kind}" for name, kind in zip(names, types))
-    all_cuts = constant([dict(zip(names, cut)) for cut in cuts], f"array<struct<{cut_type}>>")
-    own = F.struct(*[value.alias(name) for value, name in zip(point, names)])
-    steps = constant([1 << bit for bit in reversed(range(len(cuts).bit_length()))], "array<int>")
-
-    def advance(below: Column, step: Column) -> Column:
-        return F.when(F.get(all_cuts, below + step - 1) < own, below + step).otherwise(below)
-
-    return F.aggregate(steps, F.lit(0), advance)
+    cut_type = struct_type(dict(zip(names, types)))
+    all_cuts = constant([dict(zip(names, cut)) for cut in cuts], f"array<{cut_type}>")
+    rows = rows.withColumns({"_point": F.when(is_hot, F.struct(*point).cast(cut_type)), SLICE: F.lit(0)})
+    for step in (1 << bit for bit in reversed(range(len(cuts).bit_length()))):
+        is_beyond = F.get(all_cuts, F.col(SLICE) + (step - 1)) < F.col("_point")
+        rows = rows.withColumn(SLICE, F.col(SLICE) + F.when(is_beyond, step).otherwise(0))
+    return rows.drop("_point")

@@ -10,11 +10,10 @@ from pyspark.sql import functions as F
 from eventweir.domains import ACTIVITY, ORDER
 from eventweir.functions.business import action_is, order_is
 from eventweir.functions.columns import ColumnOrName, named, ratio
-from eventweir.functions.json_values import number_member, properties, string_member
+from eventweir.functions.json_values import number_member, string_member, with_properties
 from eventweir.functions.times import HOUR, SECOND, micros_between, seconds_between, utc_date
 from eventweir.jobs import job
 from eventweir.operators.events import distinct_events, first_events, latest_events
-from eventweir.operators.frames import with_computed_once
 from eventweir.operators.ranges import join_nearby
 from eventweir.operators.skew import join_lookup
 from eventweir.operators.timeline import Timeline, running_min
@@ -41,14 +40,14 @@ def page_section_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report the daily traffic, entries from outside and scroll depth of each site section."""
     referrer = F.col("referrer")
     events = distinct_events(
-        read_events(spark, data_dir, ACTIVITY),
+        with_properties(read_events(spark, data_dir, ACTIVITY)),
         "user_id",
         *named(
             event_date=utc_date("event_time"),
             section=page_section("page"),
             is_view=action_is("page_view"),
             is_external=referrer.startswith("http://") | referrer.startswith("https://"),
-            scroll_pct=number_member(properties(), "scroll_depth_pct"),
+            scroll_pct=number_member("scroll_depth_pct"),
         ),
     )
     return events.groupBy("event_date", "section").agg(
@@ -108,12 +107,11 @@ def _funnel_times(events: DataFrame) -> DataFrame:
 def search_term_report(spark: SparkSession, data_dir: str, *, cart_seconds: int = 600) -> DataFrame:
     """Report per search term how often it finds nothing and how often the cart follows soon."""
     events = read_events(spark, data_dir, ACTIVITY)
-    parsed = with_computed_once(events.where(action_is("search")), document=properties())
     searches = distinct_events(
-        parsed,
+        with_properties(events.where(action_is("search"))),
         *(*SESSION, "event_time"),
-        normalised_term(string_member("document", "search_term")).alias("search_term"),
-        (number_member("document", "results_count") == 0).alias("found_nothing"),
+        normalised_term(string_member("search_term")).alias("search_term"),
+        (number_member("results_count") == 0).alias("found_nothing"),
     )
     followed = join_nearby(
         searches.where("search_term != ''"),
@@ -142,10 +140,8 @@ def cart_abandonment(spark: SparkSession, data_dir: str, *, recovery_hours: int
     A product is left if it was last added, not removed, and no purchase of the session followed.
     """
     events = read_events(spark, data_dir, ACTIVITY)
-    cart_events = with_computed_once(
-        events.where(action_is("add_to_cart", "remove_from_cart")),
-        sku=string_member(properties(), "sku"),
-    ).where("sku is not null")
+    cart_events = with_properties(events.where(action_is("add_to_cart", "remove_from_cart")))
+    cart_events = cart_events.withColumn("sku", string_member("sku")).where("sku is not null")
     in_carts = (
         latest_events(cart_events, [*SESSION, "sku"], "action_type")
         .where(action_is("add_to_cart"))

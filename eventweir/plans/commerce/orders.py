@@ -13,7 +13,7 @@ from eventweir.functions.business import (
     order_is,
 )
 from eventweir.functions.columns import is_filled, money_or_zero, named, ratio
-from eventweir.functions.json_values import number_member, parse_object
+from eventweir.functions.json_values import number_member, with_document
 from eventweir.functions.times import HOUR, micros_between
 from eventweir.jobs import job
 from eventweir.operators.events import EVENT_ORDER, latest_events, ordered_event
@@ -85,8 +85,9 @@ def order_fulfilment_times(spark: SparkSession, data_dir: str) -> DataFrame:
         F.min(F.when(order_is("created"), creation)).alias("created"),
         F.min(F.when(order_is("delivered"), F.col("event_time"))).alias("delivered_time"),
     )
-    promise = number_member(parse_object("created.event_properties"), "estimated_delivery_hours")
-    deliveries = orders.where("delivered_time >= created.event_time").select(
+    delivered = orders.where("delivered_time >= created.event_time")
+    promise = number_member("estimated_delivery_hours")
+    deliveries = with_document(delivered, "created.event_properties").select(
         or_none_label("created.fulfilment_type").alias("fulfilment_type"),
         "created.region",
         *named(took=micros_between("created.event_time", "delivered_time"), promise=promise),

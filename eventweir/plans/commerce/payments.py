@@ -14,7 +14,7 @@ from eventweir.functions.business import (
     success_rate,
 )
 from eventweir.functions.columns import is_filled, money_total, named, or_zero, ratio
-from eventweir.functions.json_values import number_member, properties
+from eventweir.functions.json_values import number_member, with_properties
 from eventweir.functions.times import utc_date
 from eventweir.jobs import job
 from eventweir.operators.events import latest_events
@@ -79,11 +79,11 @@ def payment_provider_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
         start_date=utc_date(F.min("event_time")),
     ).where("not is_refund")
     has_reason = payment_is("failed") & is_filled("failure_reason")
-    described = payments.withColumns(
+    described = with_properties(payments).withColumns(
         {
             "payment_provider": or_none_label("payment_provider"),
             "reason": F.when(has_reason, F.col("failure_reason")),
-            "latency": number_member(properties(), "latency_ms"),
+            "latency": number_member("latency_ms"),
         }
     )
     keys = ["start_date", "payment_provider"]

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from eventweir.domains import ACTIVITY, TELEMETRY
 from eventweir.functions.business import action_is, metric_is
 from eventweir.functions.columns import is_filled, named, or_zero, ratio
-from eventweir.functions.json_values import boolean_member, properties
+from eventweir.functions.json_values import boolean_member, with_properties
 from eventweir.jobs import job
 from eventweir.operators.events import distinct_events
 from eventweir.sources.archives import read_events
@@ -70,8 +70,8 @@ def app_release_health(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     # Copies can distort only the means, so only launches are deduplicated.
     launches = distinct_events(
-        readings.where(metric_is("app_launch_time_ms") & (F.col("metric_value") >= 0)),
-        *(*RELEASE, "metric_value", boolean_member(properties(), "cold_start").alias("is_cold")),
+        with_properties(readings.where(metric_is("app_launch_time_ms") & (F.col("metric_value") >= 0))),
+        *(*RELEASE, "metric_value", boolean_member("cold_start").alias("is_cold")),
     )
     launch_times = launches.groupBy(*RELEASE).agg(
         F.avg("metric_value").alias("mean_launch_ms"),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from eventweir.domains import ACTIVITY, ORDER, PAYMENT
 from eventweir.functions.business import payment_is
 from eventweir.functions.columns import is_filled, named, or_zero
-from eventweir.functions.json_values import number_member, parse_object
+from eventweir.functions.json_values import number_member, with_document
 from eventweir.functions.times import DAY, shift_time, utc_date
 from eventweir.jobs import job
 from eventweir.operators.events import date_span, ordered_event
@@ -46,8 +46,8 @@ def payment_examples(deliveries: DataFrame) -> DataFrame:
             F.max(payment_is("failed")).alias("failed"),
         )
         .where("start is not null")
-        .withColumn("risk", number_member(parse_object("start.event_properties"), "risk_score"))
     )
+    payments = with_document(payments, "start.event_properties").withColumn("risk", number_member("risk_score"))
     # A score outside its scale is as good as none, and would distort the linear model.
     risk = F.when(F.col("risk").between(0, 1), F.col("risk"))
     starts = payments.select(

@@ -46,7 +46,8 @@ def fit_segments(profiles: DataFrame, segments: int, seed: int) -> PipelineModel
         SQLTransformer(statement=f"SELECT *, {selection} FROM __THIS__"),
         VectorAssembler(inputCols=list(logarithms), outputCol="logarithms"),
         StandardScaler(inputCol="logarithms", outputCol="features", withMean=True),
-        KMeans(k=segments, seed=seed, maxIter=50, tol=0.005, predictionCol="segment"),
+        # The block solver fails where there are fewer different users than segments.
+        KMeans(k=segments, seed=seed, maxIter=50, tol=0.005, solver="row", predictionCol="segment"),
     ]
     return Pipeline(stages=stages).fit(profiles)
 

@@ -11,10 +11,9 @@ from pyspark.sql import functions as F
 from eventweir.domains import ENVELOPE
 from eventweir.functions.columns import bind, constant, is_filled, named
 from eventweir.functions.envelope import derived_id
-from eventweir.functions.json_values import members, parse_object
+from eventweir.functions.json_values import members, with_document
 from eventweir.functions.times import utc_date, utc_text
 from eventweir.jobs import job
-from eventweir.operators.frames import with_computed_once
 from eventweir.operators.merge import insert_new
 from eventweir.session import concurrently
 from eventweir.settings import DEFAULTS, PRODUCER_DEFAULTS, ProducerSettings, Settings
@@ -74,7 +73,7 @@ def encode_drafts(drafts: DataFrame, topics: Mapping[str, str], producer: Produc
         "event_id": derived_id("event_type", *identity),
         "trace_id": F.when(is_filled("trace_id"), F.col("trace_id")).otherwise(new_trace),
     }
-    parsed = with_computed_once(drafts, body_members=members(parse_object("body")))
+    parsed = with_document(drafts, "body").withColumn("body_members", members())
     wrapped = parsed.withColumns({"outcome": outcome, "draft": F.struct(*drafts.columns), **envelope})
     message = {
         "topic": topic,

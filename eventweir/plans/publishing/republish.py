@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventweir.domains import DOMAINS, Domain, Layout
 from eventweir.functions.columns import named
-from eventweir.functions.json_values import parse_object
+from eventweir.functions.json_values import DOCUMENT, with_properties
 from eventweir.functions.times import utc_text
 from eventweir.jobs import job
 from eventweir.operators.events import EVENT_ORDER
@@ -22,31 +23,47 @@ from eventweir.sources.warehouse import Warehouse
 from eventweir.validation.contracts import Field, load_contracts
 
 
-def wire_value(domain: Domain, contract: Field) -> Column:
-    """A stored event as compact JSON. A null is written if the contract allows it, else left out."""
-    return F.to_json(_wire_object(F.col, domain.layout, contract), {"ignoreNullFields": "true"})
+def with_wire_value(events: DataFrame, domain: Domain, contract: Field) -> DataFrame:
+    """Add `message_value`, the event as compact JSON with the members in the order of the columns.
 
+    A null is written where the contract allows null and left out elsewhere.
+    """
+    return with_properties(events).withColumn("message_value", _object_text(F.col, domain.layout, contract))
 
-def _wire_object(get: Callable[[str], Column], layout: Layout, contract: Field) -> Column:
-    members = []
-    for name, kind in layout.items():
-        rules = contract.members.get(name, Field(json_types=()))
-        value = _wire_member(get(name), name, kind, rules)
-        if "null" in rules.json_types:
-            # to_json leaves out a SQL null, but writes a variant that holds a JSON null.
-            as_variant = value.cast("variant") if isinstance(kind, str) else F.to_variant_object(value)
-            value = F.coalesce(as_variant, F.parse_json(F.lit("null")))
-        members.append(value.alias(name))
-    return F.struct(*members)
 
+def _object_text(get: Callable[[str], Column], layout: Layout, contract: Field) -> Column:
+    """to_json keeps all nulls or none, so it is given each run of members that are treated alike."""
 
-def _wire_member(value: Column, name: str, kind: str | Layout, rules: Field) -> Column:
-    if not isinstance(kind, str):
-        element_rules = rules.element or Field()
-        return F.transform(value, lambda item: _wire_object(item.getField, kind, element_rules))
-    if name == "event_properties":
-        return parse_object(value)
-    return utc_text(value) if kind == "timestamp" else value
+    def treatment(name: str) -> tuple[bool, bool]:
+        is_scalar = isinstance(layout[name], str) and name != "event_properties"
+        return is_scalar, name in contract.members and "null" in contract.members[name].json_types
+
+    parts = []
+    for (is_scalar, keeps_null), names in groupby(layout, treatment):
+        if is_scalar:
+            values = [(utc_text(get(n)) if layout[n] == "timestamp" else get(n)).alias(n) for n in names]
+            parts.append(F.to_json(F.struct(*values), {"ignoreNullFields": str(not keeps_null).lower()}))
+            continue
+        for name in names:
+            text = _nested_text(get(name), layout[name], contract.members.get(name, Field()))
+            text = F.coalesce(text, F.lit("null")) if keeps_null else text
+            parts.append(F.concat(F.lit(f'{{"{name}":'), text, F.lit("}")))
+    return _merged(parts)
+
+
+def _merged(objects: list[Column]) -> Column:
+    """Compact JSON objects as one. A line break marks the seams, since compact JSON holds none."""
+    lines = F.array_join(F.array_remove(F.array(*objects), "{}"), "\n")
+    merged = F.replace(lines, F.lit("}\n{"), F.lit(","))
+    return F.array_remove(F.array(merged, F.lit("{}")), "")[0]
+
+
+def _nested_text(value: Column, kind: str | Layout, rules: Field) -> Column:
+    """A list of objects, or the properties, whose text is encoded anew only if it may not be compact."""
+    if isinstance(kind, str):
+        return F.when(value.rlike(r"[\s\\]") | F.isnull(DOCUMENT), F.to_json(DOCUMENT)).otherwise(value)
+    objects = F.transform(value, lambda item: _object_text(item.getField, kind, rules.element or Field()))
+    return F.concat(F.lit("["), F.array_join(objects, ","), F.lit("]"))
 
 
 @job
@@ -65,8 +82,8 @@ def archive_republish(
 
     def encoded(domain: Domain) -> DataFrame:
         events = spread_single_file(read_events(spark, data_dir, domain), data_dir, domain.archive)
-        value = wire_value(domain, contracts[settings.topic(domain)])
-        return events.select(*headers(domain), value.alias("message_value"))
+        contract = contracts[settings.topic(domain)]
+        return with_wire_value(events, domain, contract).select(*headers(domain), "message_value")
 
     all_headers = union_all(read_events(spark, data_dir, d).select(*headers(d)) for d in DOMAINS)
     messages = union_all(map(encoded, DOMAINS)).distinct()

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from eventweir.domains import DOMAINS, ENVELOPE
 from eventweir.functions.columns import is_filled, named, ratio
 from eventweir.functions.envelope import envelope_text
-from eventweir.functions.json_values import json_type, members, properties
+from eventweir.functions.json_values import json_type, members, with_properties
 from eventweir.jobs import job
 from eventweir.sources.archives import read_all_events
 from eventweir.sources.scratch import materialize_with
@@ -31,9 +31,9 @@ def event_property_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Catalog the keys of the open property maps with their JSON types, shares and value ranges."""
     events = read_all_events(spark, data_dir, "event_id", "event_properties").distinct()
     # An event without properties stays as one row without a key, since it counts in the shares.
-    found = events.select(
-        "domain", F.posexplode_outer(members(properties())).alias("index", "property_key", "value")
-    ).withColumn("json_type", json_type(F.col("value")))
+    found = with_properties(events).select(
+        "domain", F.posexplode_outer(members()).alias("index", "property_key", "value")
+    ).withColumn("json_type", json_type("value"))
 
     def value_as(kind: str, data_type: str):
         return F.when(F.col("json_type") == kind, F.col("value").try_cast(data_type))

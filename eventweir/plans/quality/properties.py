@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from eventweir.domains import ACTIVITY, ORDER, PAYMENT, TELEMETRY, Domain
 from eventweir.functions.business import CARD_METHODS, action_is, metric_is, payment_is
 from eventweir.functions.columns import named, names_where
-from eventweir.functions.json_values import boolean_member, members, properties, string_member
+from eventweir.functions.json_values import boolean_member, members, string_member, with_properties
 from eventweir.jobs import job
-from eventweir.operators.frames import union_all, with_computed_once
+from eventweir.operators.frames import union_all
 from eventweir.sources.archives import read_events
 
 
@@ -27,8 +27,8 @@ class _Expected:
 
 def _expectations() -> dict[Domain, list[_Expected]]:
     fulfilment, method = F.col("fulfilment_type"), F.col("payment_method")
-    is_instant = string_member("document", "delivery_mode").eqNullSafe("instant")
-    passed = boolean_member("document", "anti_fraud_passed")
+    is_instant = string_member("delivery_mode").eqNullSafe("instant")
+    passed = boolean_member("anti_fraud_passed")
     passed_unless_bad = passed.eqNullSafe(~payment_is("failed", "chargeback"))
     cart_actions = ("add_to_cart", "remove_from_cart", "purchase_complete")
     return {
@@ -67,8 +67,7 @@ def _findings(events: DataFrame, domain: Domain, expectations: list[_Expected])
         is_right = F.lit(True) if expected.value_is_right is None else expected.value_is_right
         for key in expected.keys:
             at_fault[key] = applies & ~(F.array_contains("present", key) & is_right)
-    parsed = with_computed_once(events, document=properties())
-    parsed = parsed.withColumn("present", F.coalesce(F.map_keys(members("document")), F.array()))
+    parsed = with_properties(events).withColumn("present", F.coalesce(F.map_keys(members()), F.array()))
     keys = parsed.select("event_id", "present", F.explode(names_where(at_fault)).alias("key"))
     problem = F.when(F.array_contains("present", F.col("key")), "wrong_value").otherwise("missing")
     return keys.select(

@@ -9,12 +9,18 @@ from eventweir.domains import DOMAINS, ENVELOPE
 from eventweir.functions.business import or_none_label
 from eventweir.functions.columns import named, names_where, ratio
 from eventweir.functions.envelope import envelope_field, envelope_is_valid
-from eventweir.functions.json_values import contract_type, members, parse_object, string_member
+from eventweir.functions.json_values import (
+    DOCUMENT,
+    is_whole_number,
+    json_type,
+    members,
+    string_member,
+    with_document,
+)
 from eventweir.jobs import job
-from eventweir.operators.frames import with_computed_once
 from eventweir.settings import DEFAULTS, Settings
 from eventweir.sources.archives import read_catalog
-from eventweir.sources.topics import POSITION, read_records, with_document
+from eventweir.sources.topics import POSITION, read_records
 from eventweir.validation.contracts import load_contracts
 from eventweir.validation.records import Validator
 
@@ -24,8 +30,12 @@ def _checked(spark: SparkSession, data_dir: str, settings: Settings) -> DataFram
     return validator.check(read_records(spark, data_dir, settings))
 
 
+def _parsed(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
+    return with_document(read_records(spark, data_dir, settings), "record_value")
+
+
 def _well_formed(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
-    return with_document(read_records(spark, data_dir, settings)).where("document is not null")
+    return _parsed(spark, data_dir, settings).where(F.col(DOCUMENT).isNotNull())
 
 
 def _seen_between() -> list[Column]:
@@ -38,8 +48,7 @@ def envelope_validity(spark: SparkSession, data_dir: str, settings: Settings = D
 
     This is a far lighter test than the contract: no field may be missing, mistyped or blank.
     """
-    parsed = with_document(read_records(spark, data_dir, settings))
-    envelopes = parsed.select(*POSITION, *[envelope_field("document", name) for name in ENVELOPE])
+    envelopes = _parsed(spark, data_dir, settings).select(*POSITION, *map(envelope_field, ENVELOPE))
     return envelopes.withColumn("is_valid", envelope_is_valid())
 
 
@@ -55,10 +64,12 @@ def contract_violations(
 @job
 def violation_report(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Report which rules each producer version breaks on each topic, how often and since when."""
-    version = F.when(F.col("is_plain"), F.get_json_object("record_value", "$.producer_version"))
-    version = version.otherwise(string_member(parse_object("record_value"), "producer_version"))
+    # A plain record is known to be well-formed, so the lenient and faster reader will do for it.
+    is_plain, text = F.col("is_plain"), F.col("record_value")
+    version = F.when(is_plain, F.get_json_object(text, "$.producer_version"))
+    version = version.otherwise(string_member("producer_version"))
     kinds = F.transform("faults", lambda fault: fault.dropFields("field_path"))
-    records = _checked(spark, data_dir, settings).select(
+    records = with_document(_checked(spark, data_dir, settings), F.when(~is_plain, text)).select(
         "topic",
         "record_time",
         *named(producer_version=or_none_label(version), kinds=F.sort_array(kinds)),
@@ -98,9 +109,12 @@ def schema_drift_profile(
     found = _well_formed(spark, data_dir, settings).select(
         "topic",
         "record_time",
-        F.posexplode_outer(members("document")).alias("index", "member_name", "value"),
+        F.posexplode_outer(members()).alias("index", "member_name", "value"),
+    )
+    is_integer = (F.col("kind") == "number") & is_whole_number("value")
+    counts = found.withColumn("kind", json_type("value")).groupBy(
+        "topic", "member_name", F.when(is_integer, "integer").otherwise(F.col("kind")).alias("json_type")
     )
-    counts = found.groupBy("topic", "member_name", contract_type(F.col("value")).alias("json_type"))
     profile = counts.agg(F.count("*").alias("records"), _first_rows_of_records(), *_seen_between())
     registered = read_catalog(spark, data_dir, "contract_fields").select(
         "topic", F.col("field_path").alias("member_name"), "json_types"
@@ -128,13 +142,13 @@ def schema_drift_profile(
 def routing_key_audit(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Find well-formed records that went to the wrong topic or under the wrong key."""
     records = _well_formed(spark, data_dir, settings).withColumns(
-        {name: string_member("document", name) for name in ("event_type", "partition_key")}
+        {name: string_member(name) for name in ("event_type", "partition_key")}
     )
     topics, domain_keys = [], []
     for domain in DOMAINS:
         is_own = F.col("event_type") == domain.event_type
         topics.append(F.when(is_own, settings.topic(domain)))
-        domain_keys.append(F.when(is_own, string_member("document", domain.key)))
+        domain_keys.append(F.when(is_own, string_member(domain.key)))
 
     def differs_from_partition_key(key: Column) -> Column:
         return F.coalesce(key != F.col("partition_key"), F.lit(True))
@@ -157,10 +171,7 @@ def redelivery_audit(spark: SparkSession, data_dir: str, settings: Settings = DE
 
     Values are compared by their SHA-256 digest, so the texts themselves are not shuffled.
     """
-    records = with_computed_once(
-        read_records(spark, data_dir, settings),
-        event_id=string_member(parse_object("record_value"), "event_id"),
-    )
+    records = _parsed(spark, data_dir, settings).withColumn("event_id", string_member("event_id"))
     digest = F.unhex(F.sha2("record_value", 256)).alias("digest")
     versions = (
         records.where("event_id is not null")

@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from eventweir.settings import require_at_least
 from eventweir.sources.files import Folder
 
 FOLDER = "_folder"
@@ -148,6 +149,7 @@ class Table:
 
     def unused_folders(self, keep_versions: int) -> list[str]:
         """Paths of the folders that only versions before the newest `keep_versions` refer to."""
+        require_at_least(1, keep_versions=keep_versions)
         newest = self.current.number
         kept = range(max(newest - keep_versions, 0) + 1, newest + 1)
         used = {f for v in map(self._version, kept) for f in (*v.folders, *v.changed)}

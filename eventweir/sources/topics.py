@@ -11,8 +11,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventweir.functions.json_values import parse_object
-from eventweir.operators.frames import with_computed_once
 from eventweir.settings import DEFAULTS, Settings
 from eventweir.sources.archives import SCHEMAS, read_table, spread_single_file, stream_table
 
@@ -84,11 +82,6 @@ def _subscribed(log: DataFrame, data_dir: str, topics: Sequence[str] | None) ->
     return spread_single_file(wanted, data_dir, LOG)
 
 
-def with_document(records: DataFrame) -> DataFrame:
-    """Add `document`, the parsed value, which is null for a malformed one."""
-    return with_computed_once(records, document=parse_object("record_value"))
-
-
 def write_dump(records: DataFrame, path: str) -> None:
     """Write topic records to a new folder as JSON lines, with a subfolder per topic."""
     records.select(*RECORD_COLUMNS).write.partitionBy("topic").options(**_DUMP_OPTIONS).json(path)
@@ -96,4 +89,5 @@ def write_dump(records: DataFrame, path: str) -> None:
 
 def read_dump(spark: SparkSession, path: str) -> DataFrame:
     """Read what `write_dump` wrote. A damaged line fails the read rather than losing a record."""
-    return spark.read.schema(SCHEMAS[LOG]).options(mode="FAILFAST", **_DUMP_OPTIONS).json(path)
+    reader = spark.read.schema(SCHEMAS[LOG]).options(mode="FAILFAST", **_DUMP_OPTIONS)
+    return reader.json(path).select(*RECORD_COLUMNS)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from eventweir.domains import DOMAINS, Domain
 from eventweir.functions.envelope import envelope_field
+from eventweir.functions.json_values import with_document
 from eventweir.functions.times import utc_date
 from eventweir.jobs import job
 from eventweir.operators.frames import union_all
@@ -17,7 +18,7 @@ from eventweir.session import concurrently
 from eventweir.settings import DEFAULTS, Settings
 from eventweir.sources.scratch import cached
 from eventweir.sources.tables import Table
-from eventweir.sources.topics import RECORD_COLUMNS, stream_records, with_document
+from eventweir.sources.topics import RECORD_COLUMNS, stream_records
 from eventweir.sources.warehouse import Warehouse
 from eventweir.streaming.runner import BatchId, append_once, run_batches
 
@@ -28,8 +29,8 @@ def bronze_table(warehouse: Warehouse, domain: Domain) -> Table:
 
 def bronze_rows(records: DataFrame) -> DataFrame:
     """Records with the id, type and time that they claim, dated by `record_time` failing that."""
-    claims = [envelope_field("document", name) for name in ("event_id", "event_type", "event_time")]
-    rows = with_document(records).select(*RECORD_COLUMNS, *claims)
+    claims = [envelope_field(name) for name in ("event_id", "event_type", "event_time")]
+    rows = with_document(records, "record_value").select(*RECORD_COLUMNS, *claims)
     return rows.withColumn("event_date", utc_date(F.coalesce("event_time", "record_time")))
 
 

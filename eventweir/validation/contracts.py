@@ -45,9 +45,8 @@ class Field:
     element: Field | None = None
 
     @property
-    def allowed_types(self) -> list[str]:
-        """The listed types, and integer wherever number is listed."""
-        return sorted({*self.json_types, *(["integer"] if "number" in self.json_types else [])})
+    def required_members(self) -> list[str]:
+        return [name for name, child in self.members.items() if child.is_required]
 
     @property
     def children(self) -> list[Field]:

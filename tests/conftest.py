@@ -1,14 +1,15 @@
 """One local Spark session for all tests, and the folders of the sample tables."""
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 
-from eventweir.operators.skew import MAX_BROADCAST_ROWS, MIN_SLICE_ROWS
 from eventweir.session import build_session
 from eventweir.settings import Settings
-from tests.helpers import session_settings
+from tests.helpers import AS_IF_LARGE, DataFolder, session_settings
+from tests.odd_tables import odd_tables
 
 
 @pytest.fixture(scope="session")
@@ -44,6 +45,16 @@ def medium(samples) -> str:
     return str(samples / "sf0.1")
 
 
+@pytest.fixture(scope="session")
+def odd(tiny, tmp_path_factory) -> str:
+    return odd_tables(tmp_path_factory.mktemp("odd") / "data", tiny)
+
+
+@pytest.fixture
+def data(tiny, tmp_path) -> DataFolder:
+    return DataFolder(tmp_path / "data", tiny)
+
+
 @pytest.fixture
 def settings(tmp_path) -> Settings:
     """A warehouse that lasts over several runs, one file per batch, and failures that show."""
@@ -52,7 +63,30 @@ def settings(tmp_path) -> Settings:
 
 @pytest.fixture
 def as_if_large(spark):
-    """Make small data take the paths of large data: sliced and salted keys, and no broadcasts."""
-    conf = {MIN_SLICE_ROWS: 1, MAX_BROADCAST_ROWS: 0, "spark.sql.autoBroadcastJoinThreshold": -1}
-    with session_settings(spark, conf):
+    with session_settings(spark, AS_IF_LARGE):
         yield
+
+
+@pytest.fixture(scope="module")
+def _started():
+    with ThreadPoolExecutor(4) as pool:
+        yield pool, {}
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def run_ahead(request, _started):
+    """For a test parametrized by `name`: `work(name)`, which is begun for all its names at once.
+
+    A job on small tables leaves most cores idle, so running a few side by side saves minutes.
+    """
+    pool, futures = _started
+    test = request.node.originalname
+
+    def result(work):
+        if test not in futures:
+            siblings = [item for item in request.session.items if item.function is request.function]
+            futures[test] = {item.name: pool.submit(work, item.callspec.params["name"]) for item in siblings}
+        return futures[test][request.node.name].result()
+
+    return result

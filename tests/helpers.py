@@ -12,9 +12,23 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from eventweir.jobs import sql_definition
+from eventweir.operators.skew import MAX_BROADCAST_ROWS, MIN_SLICE_ROWS
 from eventweir.sources.archives import SCHEMAS
 
 CATALOGS = ("contract_fields", "metric_catalog", "platform_catalog")
+GROWING_TABLES = [table for table in SCHEMAS if table not in CATALOGS]
+
+# Makes small data take the paths of large data: sliced and salted keys, and no broadcasts.
+AS_IF_LARGE = {MIN_SLICE_ROWS: 1, MAX_BROADCAST_ROWS: 0, "spark.sql.autoBroadcastJoinThreshold": -1}
+
+
+def at(text):
+    """An ISO time without a zone as a UTC instant."""
+    return datetime.datetime.fromisoformat(text).replace(tzinfo=datetime.UTC)
+
+
+def plan_of(frame):
+    return frame._jdf.queryExecution().executedPlan().toString()
 
 
 @contextmanager
@@ -33,6 +47,10 @@ def read_rows(data_dir, table):
     return pq.read_table(f"{data_dir}/{table}.parquet").to_pylist()
 
 
+def distinct_rows(data_dir, table):
+    return list({row["event_id"]: row for row in read_rows(data_dir, table)}.values())
+
+
 def rows_of(frame):
     return frame.toArrow().to_pylist()
 
@@ -63,10 +81,11 @@ class DataFolder:
     def add(self, table, rows):
         """Write one more file. A stream reads the files in the order in which they were added."""
         self._files += 1
-        file = f"{self.path}/{table}.parquet/part-{self._files:04d}.parquet"
+        file = Path(self.path, f"part-{self._files:04d}.parquet")
         schema = pq.read_schema(f"{self._sample}/{table}.parquet")
         pq.write_table(pa.Table.from_pylist(list(rows), schema), file)
         os.utime(file, (1_000_000_000 + self._files,) * 2)
+        file.rename(Path(self.path, f"{table}.parquet", file.name))
         return self
 
 

@@ -3,11 +3,39 @@
 import pytest
 
 from eventweir.jobs import all_jobs, sql_definition
-from tests.helpers import assert_matches_sql
+from tests.helpers import AS_IF_LARGE, DataFolder, assert_matches_sql, plan_of
 
-DEFINED_JOBS = {name: job for name, job in all_jobs().items() if sql_definition(job)}
+JOBS = all_jobs()
+DEFINED = [name for name, job in JOBS.items() if sql_definition(job)]
+UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython")
 
 
-@pytest.mark.parametrize("name", DEFINED_JOBS)
-def test_on_the_sample_tables(spark, small, name):
-    assert_matches_sql(DEFINED_JOBS[name](spark, small), DEFINED_JOBS[name], small)
+@pytest.mark.parametrize("name", DEFINED)
+def test_on_the_sample_tables(spark, small, run_ahead, name):
+    run_ahead(lambda name: assert_matches_sql(JOBS[name](spark.newSession(), small), JOBS[name], small))
+
+
+@pytest.mark.parametrize("name", JOBS)
+def test_on_odd_tables_as_if_large_and_far_from_utc(spark, odd, run_ahead, name):
+    def check(name):
+        session = spark.newSession()
+        for setting in {**AS_IF_LARGE, "spark.sql.session.timeZone": "America/St_Johns"}.items():
+            session.conf.set(*setting)
+        result = JOBS[name](session, odd)
+        assert not [step for step in UNSCALABLE_STEPS if step in plan_of(result)]
+        if name in DEFINED:
+            assert_matches_sql(result, JOBS[name], odd)
+        else:
+            assert result.toArrow().num_rows > 0
+
+    run_ahead(check)
+
+
+@pytest.fixture(scope="module")
+def empty(tiny, tmp_path_factory):
+    return DataFolder(tmp_path_factory.mktemp("empty") / "data", tiny).path
+
+
+@pytest.mark.parametrize("name", sorted(JOBS.keys() - {"stream_health_metrics"}))
+def test_empty_tables_give_no_rows(spark, empty, run_ahead, name):
+    assert run_ahead(lambda name: JOBS[name](spark.newSession(), empty).collect()) == []
