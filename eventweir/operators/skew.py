@@ -12,13 +12,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventweir.functions.columns import constant
+from eventweir.functions.columns import constant, named
 from eventweir.sources.scratch import materialize_counted
 
 # Session settings and their defaults.
 MIN_SLICE_ROWS = "spark.eventweir.minSliceRows"
 MAX_BROADCAST_ROWS = "spark.eventweir.maxBroadcastRows"
-_DEFAULTS = {MIN_SLICE_ROWS: 20_000, MAX_BROADCAST_ROWS: 200_000}
+_DEFAULTS = {MIN_SLICE_ROWS: 5_000, MAX_BROADCAST_ROWS: 200_000}
 
 MAX_SLICES = 20_000
 _SLICES_PER_PARTITION = 4
@@ -106,6 +106,13 @@ def join_lookup(
     return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
 
 
+def with_group_figures(rows: DataFrame, keys: Sequence[str], **aggregates: Column) -> DataFrame:
+    """Add aggregates over each row's group, as an unordered window would, but in many tasks."""
+    rows, count = materialize_counted(rows)
+    groups = rows.groupBy(*keys).agg(*named(**aggregates))
+    return join_lookup(rows, groups, keys, fact_count=count, lookup_count=count)
+
+
 def rows_with_keys(
     stored: DataFrame, wanted: DataFrame, keys: Sequence[str], wanted_count: int
 ) -> DataFrame:

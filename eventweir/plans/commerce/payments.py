@@ -18,10 +18,11 @@ from eventweir.functions.json_values import number_member, with_properties
 from eventweir.functions.times import utc_date
 from eventweir.jobs import job
 from eventweir.operators.events import latest_events
+from eventweir.operators.frames import union_all
 from eventweir.operators.hierarchy import walk_to_ends
-from eventweir.operators.skew import join_lookup
+from eventweir.operators.skew import join_lookup, with_group_figures
 from eventweir.sources.archives import read_events
-from eventweir.sources.scratch import materialize, materialize_counted
+from eventweir.sources.scratch import materialize_counted
 
 
 @job
@@ -167,16 +168,14 @@ def payment_chains(spark: SparkSession, data_dir: str) -> DataFrame:
         *("node", "failed"),
         *named(chain_status=F.lit("complete"), root_payment_id=F.col("node"), depth=F.lit(0)),
     )
-    rooted = materialize(traced.unionByName(own_roots))
-    chains = rooted.groupBy("root_payment_id").agg(
-        *named(chain_size=F.count("*"), chain_failures=F.count_if("failed"))
+    rooted = with_group_figures(
+        traced.unionByName(own_roots),
+        ["root_payment_id"],
+        chain_size=F.count("*"),
+        chain_failures=F.count_if("failed"),
     )
     endless = walks.where("end is null").select("node", F.lit("cycle").alias("chain_status"))
-    return (
-        join_lookup(rooted, chains, ["root_payment_id"], **bounds)
-        .unionByName(endless, allowMissingColumns=True)
-        .select(
-            F.col("node").alias("payment_id"),
-            *("chain_status", "root_payment_id", "depth", "chain_size", "chain_failures"),
-        )
+    return union_all([rooted, endless]).select(
+        F.col("node").alias("payment_id"),
+        *("chain_status", "root_payment_id", "depth", "chain_size", "chain_failures"),
     )

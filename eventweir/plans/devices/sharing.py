@@ -6,12 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventweir.domains import TELEMETRY
-from eventweir.functions.columns import is_filled, named
+from eventweir.functions.columns import is_filled
 from eventweir.jobs import job
 from eventweir.operators.components import connected_components
-from eventweir.operators.skew import join_lookup
+from eventweir.operators.skew import with_group_figures
 from eventweir.sources.archives import read_events
-from eventweir.sources.scratch import materialize, materialize_counted
 
 
 @job
@@ -21,16 +20,16 @@ def user_device_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     Each device is represented by its least user, so a device of n users gives n edges, not n².
     """
     readings = read_events(spark, data_dir, TELEMETRY).where(is_filled("user_id"))
-    uses, count = materialize_counted(readings.select("user_id", "device_id").distinct())
-    bounds = {"fact_count": count, "lookup_count": count}
-    holders = uses.groupBy("device_id").agg(F.min("user_id").alias("holder"))
-    edges = join_lookup(uses, holders, ["device_id"], **bounds).select("user_id", "holder")
-
+    uses = readings.select("user_id", "device_id").distinct()
+    edges = with_group_figures(uses, ["device_id"], holder=F.min("user_id")).select("user_id", "holder")
     labels = connected_components(edges).withColumnRenamed("node", "user_id")
-    held = F.count_if(F.col("user_id") == F.col("holder")).alias("devices")
-    users = edges.groupBy("user_id").agg(held).join(labels, "user_id", "left")
-    users = materialize(users.withColumn("group_id", F.coalesce("component", "user_id")))
-    groups = users.groupBy("group_id").agg(
-        *named(group_users=F.count("*"), group_devices=F.sum("devices"))
+    users = (
+        edges.groupBy("user_id")
+        .agg(F.count_if(F.col("user_id") == F.col("holder")).alias("devices_held"))
+        .join(labels, "user_id", "left")
+        .withColumn("group_id", F.coalesce("component", "user_id"))
+    )
+    sized = with_group_figures(
+        users, ["group_id"], group_users=F.count("*"), group_devices=F.sum("devices_held")
     )
-    return join_lookup(users, groups, ["group_id"], **bounds).select("user_id", *groups.columns)
+    return sized.select("user_id", "group_id", "group_users", "group_devices")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventweir.domains import DOMAINS, ENVELOPE
@@ -10,6 +10,7 @@ from eventweir.functions.columns import is_filled, named, ratio
 from eventweir.functions.envelope import envelope_text
 from eventweir.functions.json_values import json_type, members, with_properties
 from eventweir.jobs import job
+from eventweir.operators.skew import with_group_figures
 from eventweir.sources.archives import read_all_events
 from eventweir.sources.scratch import materialize_with
 
@@ -35,7 +36,7 @@ def event_property_profile(spark: SparkSession, data_dir: str) -> DataFrame:
         "domain", F.posexplode_outer(members()).alias("index", "property_key", "value")
     ).withColumn("json_type", json_type("value"))
 
-    def value_as(kind: str, data_type: str):
+    def value_as(kind: str, data_type: str) -> Column:
         return F.when(F.col("json_type") == kind, F.col("value").try_cast(data_type))
 
     key = ["domain", "property_key", "json_type"]
@@ -61,10 +62,10 @@ def event_property_profile(spark: SparkSession, data_dir: str) -> DataFrame:
             true_count=F.sum(F.col("truth").cast("int") * events_with_value),
         )
     )
-    all_events = F.sum("first_rows").over(Window.partitionBy("domain"))
+    profile = with_group_figures(profile, ["domain"], all_events=F.sum("first_rows"))
     return profile.select(
         *(*key, "event_count"),
-        ratio("event_count", all_events).alias("event_share"),
+        ratio("event_count", "all_events").alias("event_share"),
         *("distinct_values", "min_number", "max_number", "mean_number", "true_count"),
     ).where("property_key is not null")
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventweir.domains import DOMAINS, ENVELOPE
@@ -18,6 +18,7 @@ from eventweir.functions.json_values import (
     with_document,
 )
 from eventweir.jobs import job
+from eventweir.operators.skew import with_group_figures
 from eventweir.settings import DEFAULTS, Settings
 from eventweir.sources.archives import read_catalog
 from eventweir.sources.topics import POSITION, read_records
@@ -84,11 +85,10 @@ def violation_report(spark: SparkSession, data_dir: str, settings: Settings = DE
         _first_rows_of_records(),
         *_seen_between(),
     )
-    return counts.select(
-        *(*producer, "field_path", "rule", "violations", "records"),
-        _record_share(producer),
-        *("first_seen", "last_seen"),
-    ).where("rule is not null")
+    report = _with_record_share(counts, producer).where("rule is not null")
+    return report.select(
+        *producer, "field_path", "rule", "violations", "records", "record_share", "first_seen", "last_seen"
+    )
 
 
 def _first_rows_of_records() -> Column:
@@ -96,9 +96,9 @@ def _first_rows_of_records() -> Column:
     return F.count_if(F.coalesce("index", F.lit(0)) == 0).alias("first_rows")
 
 
-def _record_share(within: list[str]) -> Column:
-    all_records = F.sum("first_rows").over(Window.partitionBy(*within))
-    return ratio("records", all_records).alias("record_share")
+def _with_record_share(counts: DataFrame, within: list[str]) -> DataFrame:
+    counts = with_group_figures(counts, within, all_records=F.sum("first_rows"))
+    return counts.withColumn("record_share", ratio("records", "all_records"))
 
 
 @job
@@ -127,14 +127,14 @@ def schema_drift_profile(
         .otherwise("new_type")
     )
     return (
-        profile.join(registered, ["topic", "member_name"], "left")
+        _with_record_share(profile, ["topic"])
+        .where("member_name is not null")
+        .join(registered, ["topic", "member_name"], "left")
         .select(
-            *("topic", "member_name", "json_type", "records"),
-            _record_share(["topic"]),
-            *("first_seen", "last_seen"),
+            *("topic", "member_name", "json_type"),
+            *("records", "record_share", "first_seen", "last_seen"),
             drift.alias("drift"),
         )
-        .where("member_name is not null")
     )
 
 
@@ -172,16 +172,20 @@ def redelivery_audit(spark: SparkSession, data_dir: str, settings: Settings = DE
     Values are compared by their SHA-256 digest, so the texts themselves are not shuffled.
     """
     records = _parsed(spark, data_dir, settings).withColumn("event_id", string_member("event_id"))
-    digest = F.unhex(F.sha2("record_value", 256)).alias("digest")
-    versions = (
+    digest = F.unhex(F.sha2("record_value", 256))
+    values = (
         records.where("event_id is not null")
-        .groupBy("event_id", "topic", digest)
-        .agg(F.count("*").alias("records"), *_seen_between())
+        .groupBy("event_id", digest)
+        .agg(*named(records=F.count("*"), topics=F.sort_array(F.collect_set("topic"))), *_seen_between())
     )
-    repeats = versions.groupBy("event_id").agg(
-        F.sum("records").alias("records"),
-        *named(topics=F.count_distinct("topic"), distinct_values=F.count_distinct("digest")),
-        *named(first_time=F.min("first_seen"), last_time=F.max("last_seen")),
+    repeats = values.groupBy("event_id").agg(
+        *named(
+            records=F.sum("records"),
+            topics=F.size(F.array_distinct(F.flatten(F.collect_set("topics")))).cast("bigint"),
+            distinct_values=F.count("*"),
+            first_time=F.min("first_seen"),
+            last_time=F.max("last_seen"),
+        )
     )
     kind = F.when(F.col("distinct_values") == 1, "redelivered").otherwise("conflicting")
     return repeats.where("records > 1").withColumn("repeat_kind", kind)

@@ -33,14 +33,16 @@ WITH merchants AS (
     FROM current_orders
     WHERE order_currency = :currency AND NOT array_contains(:lost_statuses, order_status)
     GROUP BY region, merchant_id
+), regions AS (
+    SELECT region, sum(revenue) AS region_revenue FROM merchants GROUP BY region
 ), ranked AS (
-    SELECT region,
-           row_number() OVER (PARTITION BY region ORDER BY revenue DESC, merchant_id) AS merchant_rank,
-           merchant_id, orders, buyers, revenue,
-           try_divide(double(revenue), double(sum(revenue) OVER (PARTITION BY region))) AS revenue_share
+    SELECT *, row_number() OVER (PARTITION BY region ORDER BY revenue DESC, merchant_id) AS merchant_rank
     FROM merchants
 )
-SELECT * FROM ranked WHERE merchant_rank <= :top
+SELECT region, merchant_rank, merchant_id, orders, buyers, revenue,
+       try_divide(double(revenue), double(region_revenue)) AS revenue_share
+FROM ranked JOIN regions USING (region)
+WHERE merchant_rank <= :top
 """
 
 DAILY_ORDER_FLOW = """
