@@ -19,6 +19,7 @@ from eventweir.sources.scratch import materialize_counted
 
 # Up to this size, pairing the items of a basket is cheaper than looking them up later.
 SMALL_BASKET = 16
+STRIPE = 64
 
 
 def frequent_pairs(baskets: DataFrame, minimum: int) -> DataFrame:
@@ -72,12 +73,20 @@ def _frequent_items(lines: DataFrame, large_lines: DataFrame, minimum: int) -> D
 
 
 def _meetings(lines: DataFrame) -> DataFrame:
-    """How often two items meet in the pruned baskets, each a part of one input row."""
+    """How often two items meet in the pruned baskets, each of which is a part of one input row.
+
+    A basket that is still long is dealt out in stripes: a task pairs one stripe's items with the
+    items after them, and adds up equal pairs before it sends any.
+    """
     pruned = lines.groupBy("basket").agg(F.sort_array(F.collect_list("item")).alias("items"))
-    later_items = F.slice("items", F.col("index") + 2, F.size("items"))
-    return (
-        pruned.select("items", F.posexplode("items").alias("index", "item_a"))
-        .select("item_a", F.explode(later_items).alias("item_b"))
-        .groupBy("item_a", "item_b")
-        .agg(F.count("*").alias("together"))
+    length = F.size("items")
+    stripes = (
+        pruned.where(length > 1)
+        .withColumn("start", F.explode(F.sequence(F.lit(1), length - 1, F.lit(STRIPE))))
+        .withColumn("items", F.slice("items", "start", length))
+        .repartition("basket", "start")
     )
+    firsts = stripes.select("items", F.posexplode(F.slice("items", 1, STRIPE)).alias("index", "item_a"))
+    later_items = F.slice("items", F.col("index") + 2, length)
+    meetings = firsts.select("item_a", F.explode(later_items).alias("item_b"))
+    return meetings.groupBy("item_a", "item_b").agg(F.count("*").alias("together"))

@@ -7,7 +7,6 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventweir.functions.columns import named
 from eventweir.operators.skew import join_lookup
 from eventweir.operators.timeline import Timeline, running_sum
 from eventweir.sources.scratch import materialize

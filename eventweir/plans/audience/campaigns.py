@@ -42,7 +42,8 @@ def campaign_attribution(
     )
     touch = F.when(F.col("touches") > 0, F.col("last_touch"))
     return attributed.select(
-        *(*orders.columns, "touches"),
+        *orders.columns,
+        "touches",
         touch["campaign_id"].alias("campaign_id"),
         *named(touch_channel=touch["channel"], touch_time=touch["event_time"]),
     )
@@ -67,7 +68,8 @@ def reach_from_sketches(sketches: DataFrame) -> DataFrame:
         return F.hll_sketch_estimate(F.hll_union_agg("users").over(days))
 
     return sketches.select(
-        *("campaign_id", "event_date"),
+        "campaign_id",
+        "event_date",
         *named(
             first_date=F.min("event_date").over(by_day),
             reach_1d=F.hll_sketch_estimate("users"),

@@ -40,7 +40,7 @@ def page_section_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report the daily traffic, entries from outside and scroll depth of each site section."""
     referrer = F.col("referrer")
     events = distinct_events(
-        with_properties(read_events(spark, data_dir, ACTIVITY)),
+        with_properties(read_events(spark, data_dir, ACTIVITY, spread=True)),
         "user_id",
         *named(
             event_date=utc_date("event_time"),
@@ -109,7 +109,8 @@ def search_term_report(spark: SparkSession, data_dir: str, *, cart_seconds: int
     events = read_events(spark, data_dir, ACTIVITY)
     searches = distinct_events(
         with_properties(events.where(action_is("search"))),
-        *(*SESSION, "event_time"),
+        *SESSION,
+        "event_time",
         normalised_term(string_member("search_term")).alias("search_term"),
         (number_member("results_count") == 0).alias("found_nothing"),
     )

@@ -36,7 +36,8 @@ def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     all_weeks = F.sequence(F.lit(0), week_no(week_start(last_date)))
     weeks = active.groupBy(*cohort).agg(by_week).withColumn("week_no", F.explode(all_weeks))
     counted = weeks.select(
-        *(*cohort, "week_no"),
+        *cohort,
+        "week_no",
         F.element_at("by_week", 0).alias("cohort_users"),
         or_zero(F.try_element_at("by_week", F.col("week_no"))).alias("active_users"),
     )
@@ -72,12 +73,14 @@ def rolling_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     by_date = Window.partitionBy("region").orderBy("since")
     levels = net_changes.select(
-        *("region", "since"),
+        "region",
+        "since",
         F.coalesce(F.date_sub(F.lead("since").over(by_date), 1), last_date).alias("until"),
         *[F.sum(name).over(by_date).alias(name) for name in ACTIVE_SPANS],
     )
     return levels.select(
         F.explode(F.sequence("since", "until")).alias("event_date"),
-        *("region", *ACTIVE_SPANS),
+        "region",
+        *ACTIVE_SPANS,
         ratio("users_1d", "users_28d").alias("stickiness"),
     )

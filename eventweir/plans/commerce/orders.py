@@ -132,7 +132,8 @@ def order_families(spark: SparkSession, data_dir: str) -> DataFrame:
         .join(known_orders, "node", "left_semi")
         .select(
             F.col("node").alias("order_id"),
-            *("children", "descendants"),
+            "children",
+            "descendants",
             F.col("generations").cast("int"),
             "open_descendants",
             F.col("gross").cast(MONEY_TOTAL).alias("descendant_gross_brl"),

@@ -36,12 +36,17 @@ def order_payment_match(spark: SparkSession, data_dir: str) -> DataFrame:
     orders = latest_events(
         read_events(spark, data_dir, ORDER),
         ["order_id"],
-        *("order_status", "order_currency", due.cast(MONEY).alias("due")),
+        "order_status",
+        "order_currency",
+        due.cast(MONEY).alias("due"),
     )
     payments = latest_events(
         read_events(spark, data_dir, PAYMENT),
         ["payment_id"],
-        *("order_id", "payment_status", "payment_amount", "currency"),
+        "order_id",
+        "payment_status",
+        "payment_amount",
+        "currency",
     )
     takings = payments.groupBy("order_id").agg(
         *named(
@@ -64,7 +69,12 @@ def order_payment_match(spark: SparkSession, data_dir: str) -> DataFrame:
         orders.join(takings, "order_id", "full")
         .withColumns({name: or_zero(name) for name in ("payments", "paid", "refunded")})
         .select(
-            *("order_id", "order_status", "due", "payments", "paid", "refunded"),
+            "order_id",
+            "order_status",
+            "due",
+            "payments",
+            "paid",
+            "refunded",
             *named(difference=difference.cast(MONEY_TOTAL), match_status=status),
         )
     )
@@ -76,7 +86,11 @@ def payment_provider_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     payments = latest_events(
         read_events(spark, data_dir, PAYMENT),
         ["payment_id"],
-        *("payment_provider", "payment_status", "is_refund", "failure_reason", "event_properties"),
+        "payment_provider",
+        "payment_status",
+        "is_refund",
+        "failure_reason",
+        "event_properties",
         start_date=utc_date(F.min("event_time")),
     ).where("not is_refund")
     has_reason = payment_is("failed") & is_filled("failure_reason")
@@ -118,7 +132,8 @@ def merchant_settlement_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     bookings = latest_events(
         read_events(spark, data_dir, PAYMENT).where(payment_is("settled", *REVERSED_PAYMENT_STATUSES)),
         ["payment_id", "payment_status"],
-        *(*account, "payment_amount"),
+        *account,
+        "payment_amount",
         F.coalesce("settlement_date", utc_date("event_time")).alias("booking_date"),
     )
     amount = F.col("payment_amount")
@@ -159,13 +174,15 @@ def payment_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     ended = join_lookup(walks.where("end is not null"), known_ends, ["end"], "left", **bounds)
     is_complete = F.col("is_known").isNotNull()
     traced = ended.join(children, "node").select(
-        *("node", "failed"),
+        "node",
+        "failed",
         F.when(is_complete, "complete").otherwise("broken").alias("chain_status"),
         F.when(is_complete, F.col("end")).otherwise(F.col("before_end")).alias("root_payment_id"),
         (F.col("steps") - (~is_complete).cast("int")).cast("int").alias("depth"),
     )
     own_roots = originals.select(
-        *("node", "failed"),
+        "node",
+        "failed",
         *named(chain_status=F.lit("complete"), root_payment_id=F.col("node"), depth=F.lit(0)),
     )
     rooted = with_group_figures(
@@ -177,5 +194,9 @@ def payment_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     endless = walks.where("end is null").select("node", F.lit("cycle").alias("chain_status"))
     return union_all([rooted, endless]).select(
         F.col("node").alias("payment_id"),
-        *("chain_status", "root_payment_id", "depth", "chain_size", "chain_failures"),
+        "chain_status",
+        "root_payment_id",
+        "depth",
+        "chain_size",
+        "chain_failures",
     )

@@ -30,7 +30,8 @@ def top_products_by_category(spark: SparkSession, data_dir: str, *, top: int = 5
     orders = latest_events(
         read_events(spark, data_dir, ORDER),
         ["order_id"],
-        *("order_status", "order_currency"),
+        "order_status",
+        "order_currency",
         F.arrays_zip(*[F.col(f"items.{name}").alias(name) for name in sold]).alias("lines"),
         week_start=week_start(utc_date(F.min("event_time"))),
     )

@@ -27,11 +27,16 @@ def session_telemetry(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     actions = distinct_events(
         read_events(spark, data_dir, ACTIVITY).where(is_filled("session_id")),
-        *("session_id", action_is("purchase_complete").alias("purchased")),
+        "session_id",
+        action_is("purchase_complete").alias("purchased"),
     )
     readings = distinct_events(
         read_events(spark, data_dir, TELEMETRY).where(is_filled("session_id")),
-        *("session_id", "device_id", "metric_name", "metric_value", "threshold_breached"),
+        "session_id",
+        "device_id",
+        "metric_name",
+        "metric_value",
+        "threshold_breached",
     )
 
     def measured(metric: str):
@@ -71,7 +76,9 @@ def app_release_health(spark: SparkSession, data_dir: str) -> DataFrame:
     # Copies can distort only the means, so only launches are deduplicated.
     launches = distinct_events(
         with_properties(readings.where(metric_is("app_launch_time_ms") & (F.col("metric_value") >= 0))),
-        *(*RELEASE, "metric_value", boolean_member("cold_start").alias("is_cold")),
+        *RELEASE,
+        "metric_value",
+        boolean_member("cold_start").alias("is_cold"),
     )
     launch_times = launches.groupBy(*RELEASE).agg(
         F.avg("metric_value").alias("mean_launch_ms"),

@@ -103,7 +103,9 @@ def score_devices(summaries: DataFrame, model: DataFrame) -> DataFrame:
         _profiles(summaries, metrics)
         .withColumn("offset", F.zip_with("profile", centres, lambda value, centre: value - centre))
         .select(
-            *("device_id", "readings", "metrics"),
+            "device_id",
+            "readings",
+            "metrics",
             F.sqrt(F.greatest(squared, F.lit(0.0))).alias("distance"),
         )
     )

@@ -35,8 +35,12 @@ _RETURN_FEATURES = ("session_rate", "active_day_rate", "order_rate", "absence")
 def payment_examples(deliveries: DataFrame) -> DataFrame:
     """Per initiated payment: `payment_id`, `start_time`, `failed`, then what was known at its start."""
     start = ordered_event(
-        *("user_id", "merchant_id", *_PAYMENT_CATEGORIES),
-        *("payment_amount", "parent_payment_id", "event_properties"),
+        "user_id",
+        "merchant_id",
+        *_PAYMENT_CATEGORIES,
+        "payment_amount",
+        "parent_payment_id",
+        "event_properties",
     )
     payments = (
         deliveries.where(payment_is("initiated", "failed"))
@@ -47,11 +51,14 @@ def payment_examples(deliveries: DataFrame) -> DataFrame:
         )
         .where("start is not null")
     )
-    payments = with_document(payments, "start.event_properties").withColumn("risk", number_member("risk_score"))
+    payments = with_document(payments, "start.event_properties")
+    payments = payments.withColumn("risk", number_member("risk_score"))
     # A score outside its scale is as good as none, and would distort the linear model.
     risk = F.when(F.col("risk").between(0, 1), F.col("risk"))
     starts = payments.select(
-        *("payment_id", F.col("start.event_time").alias("start_time"), "failed"),
+        "payment_id",
+        F.col("start.event_time").alias("start_time"),
+        "failed",
         *[f"start.{name}" for name in ("user_id", "merchant_id", *_PAYMENT_CATEGORIES)],
         *named(
             risk=risk,
@@ -108,7 +115,9 @@ def return_examples(
         habits.join(purchases.agg(F.count_distinct("order_id").alias("orders")), "user_id", "left")
         .join(returners.withColumn("seen_again", F.lit(True)), "user_id", "left")
         .select(
-            *("user_id", "sessions", "recency_days"),
+            "user_id",
+            "sessions",
+            "recency_days",
             *named(
                 returned=F.col("seen_again").isNotNull(),
                 session_rate=F.log1p(F.col("sessions") / weeks),

@@ -67,7 +67,9 @@ def fit_tastes(purchases: DataFrame) -> TasteModel:
     ranked = Timeline.of(shelved, ["shelf"], ["fewer_buyers", "sku"], like=shelved)
     shelf_buyers = shelved.groupBy("shelf").agg(F.sum("buyers").alias("shelf_buyers"))
     shelves = join_lookup(ranked.running(place=running_count()).rows, shelf_buyers, ["shelf"]).select(
-        *("shelf", "place", "sku"),
+        "shelf",
+        "place",
+        "sku",
         ratio("buyers", "shelf_buyers").alias("shelf_share"),
         ratio("buyers", F.lit(totals["purchases"])).alias("overall_share"),
     )

@@ -1,4 +1,4 @@
-"""The state of the topics' partitions: backlog of consumers, balance and hot keys."""
+"""The state of the topics' partitions: backlog of consumers, balance, order and hot keys."""
 
 from __future__ import annotations
 
@@ -9,6 +9,7 @@ from eventweir.functions.columns import named, or_zero
 from eventweir.functions.times import seconds_between
 from eventweir.jobs import job
 from eventweir.operators.ranges import Total, join_nearby
+from eventweir.operators.timeline import Timeline, running_max
 from eventweir.sources.archives import read_table
 from eventweir.sources.topics import LOG, POSITION
 
@@ -46,7 +47,11 @@ def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     head_time = F.when(F.col("lag_records") > 0, F.col("head.record_time"))
     return samples.select(
-        *("group_id", *PARTITION, "sampled_at", "lag_records", "lag_bytes"),
+        "group_id",
+        *PARTITION,
+        "sampled_at",
+        "lag_records",
+        "lag_bytes",
         *named(head_time=head_time, lag_seconds=seconds_between(head_time, "sampled_at")),
     )
 
@@ -71,12 +76,37 @@ def partition_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     load_ratio = F.col("records") / F.avg("records").over(Window.partitionBy("topic"))
     return partitions.select(
-        *(*PARTITION, "records"),
+        *PARTITION,
+        "records",
         load_ratio.alias("load_ratio"),
-        *("null_keys", "distinct_keys", "split_keys", "top_key", "top_key_records"),
+        "null_keys",
+        "distinct_keys",
+        "split_keys",
+        "top_key",
+        "top_key_records",
     )
 
 
+@job
+def key_order_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the keys whose records do not lie in their partition in the order in which they were made.
+
+    Consumers rely on that order. A record is overtaken if a newer one of its key has a lower offset.
+    """
+    keys = [*PARTITION, "record_key"]
+    records = read_table(spark, data_dir, LOG).where("record_key is not null").drop("record_value")
+    timeline = Timeline.of(records, keys, ["record_offset"], like=records)
+    behind = seconds_between("record_time", "newest_seen")
+    figures = named(
+        records=F.count("*"),
+        overtaken_records=F.count_if(behind > 0),
+        first_overtaken_offset=F.min(F.when(behind > 0, F.col("record_offset"))),
+        max_seconds_behind=F.max(behind),
+    )
+    compared = timeline.running(newest_seen=running_max("record_time")).rows
+    return compared.groupBy(*keys).agg(*figures).where("overtaken_records > 0")
+
+
 @job
 def hot_keys_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the keys that dominate a topic, in one pass with a fixed-size sketch per topic."""

@@ -62,7 +62,10 @@ def watermark_delay_tradeoff(spark: SparkSession, data_dir: str) -> DataFrame:
         )
     )
     return topics.select("*", F.inline("candidates")).select(
-        *("topic", "delay_seconds", "records", "late_records"),
+        "topic",
+        "delay_seconds",
+        "records",
+        "late_records",
         ratio("late_records", "records").alias("late_share"),
         "max_disorder_seconds",
     )

@@ -59,7 +59,9 @@ def traffic_anomalies(spark: SparkSession, data_dir: str, *, threshold: float =
         .select(
             "domain",
             F.timestamp_micros("hour").alias("hour_start"),
-            *("event_count", "usual_count", "spread"),
+            "event_count",
+            "usual_count",
+            "spread",
             *named(score=score, verdict=verdict),
         )
     )

@@ -83,7 +83,8 @@ def encode_drafts(drafts: DataFrame, topics: Mapping[str, str], producer: Produc
     }
     published = F.col("outcome") == "published"
     return wrapped.select(
-        *("draft_id", "outcome"),
+        "draft_id",
+        "outcome",
         *[F.when(published, value).alias(name) for name, value in message.items()],
         *named(queued_at=F.col("queued_at"), rejected_draft=F.when(~published, F.col("draft"))),
     )

@@ -17,7 +17,7 @@ from eventweir.operators.events import EVENT_ORDER
 from eventweir.operators.frames import union_all
 from eventweir.operators.timeline import Timeline, running_count
 from eventweir.settings import DEFAULTS, PRODUCER_DEFAULTS, ProducerSettings, Settings
-from eventweir.sources.archives import read_events, spread_single_file
+from eventweir.sources.archives import read_events
 from eventweir.sources.messages import send_messages
 from eventweir.sources.warehouse import Warehouse
 from eventweir.validation.contracts import Field, load_contracts
@@ -81,12 +81,13 @@ def archive_republish(
         return [*named(topic=topic, message_key=F.col("partition_key")), *EVENT_ORDER]
 
     def encoded(domain: Domain) -> DataFrame:
-        events = spread_single_file(read_events(spark, data_dir, domain), data_dir, domain.archive)
+        events = read_events(spark, data_dir, domain, spread=True)
         contract = contracts[settings.topic(domain)]
         return with_wire_value(events, domain, contract).select(*headers(domain), "message_value")
 
     all_headers = union_all(read_events(spark, data_dir, d).select(*headers(d)) for d in DOMAINS)
-    messages = union_all(map(encoded, DOMAINS)).distinct()
+    # Copies are told by their headers, so that counting a hot key's messages need not encode them.
+    messages = union_all(map(encoded, DOMAINS)).dropDuplicates(all_headers.columns)
     timeline = Timeline.of(messages, ["topic", "message_key"], EVENT_ORDER, like=all_headers)
     numbered = timeline.running(key_sequence=running_count()).rows
     warehouse = Warehouse(spark, settings.warehouse)

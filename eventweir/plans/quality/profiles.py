@@ -64,9 +64,14 @@ def event_property_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     profile = with_group_figures(profile, ["domain"], all_events=F.sum("first_rows"))
     return profile.select(
-        *(*key, "event_count"),
+        *key,
+        "event_count",
         ratio("event_count", "all_events").alias("event_share"),
-        *("distinct_values", "min_number", "max_number", "mean_number", "true_count"),
+        "distinct_values",
+        "min_number",
+        "max_number",
+        "mean_number",
+        "true_count",
     ).where("property_key is not null")
 
 
@@ -83,7 +88,8 @@ def events_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     is_known = (F.col("country_code") == HOME_COUNTRY) & F.col("region").isin(*KNOWN_REGIONS)
     return regions.select(
-        *(*place, *counts),
+        *place,
+        *counts,
         ratio("events", F.lit(totals["events"])).alias("event_share"),
         "users",
         is_known.alias("is_known"),

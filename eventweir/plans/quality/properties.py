@@ -81,6 +81,6 @@ def _findings(events: DataFrame, domain: Domain, expectations: list[_Expected])
 def property_key_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find events that lack a property which their kind should carry, or contradict it."""
     return union_all(
-        _findings(read_events(spark, data_dir, domain), domain, expectations)
+        _findings(read_events(spark, data_dir, domain, spread=True), domain, expectations)
         for domain, expectations in _expectations().items()
     ).distinct()

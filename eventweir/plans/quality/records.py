@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventweir.domains import DOMAINS, ENVELOPE
 from eventweir.functions.business import or_none_label
-from eventweir.functions.columns import named, names_where, ratio
+from eventweir.functions.columns import named, names_where, or_zero, ratio
 from eventweir.functions.envelope import envelope_field, envelope_is_valid
 from eventweir.functions.json_values import (
     DOCUMENT,
@@ -17,13 +17,14 @@ from eventweir.functions.json_values import (
     string_member,
     with_document,
 )
+from eventweir.functions.times import utc_date
 from eventweir.jobs import job
 from eventweir.operators.skew import with_group_figures
 from eventweir.settings import DEFAULTS, Settings
 from eventweir.sources.archives import read_catalog
 from eventweir.sources.topics import POSITION, read_records
 from eventweir.validation.contracts import load_contracts
-from eventweir.validation.records import Validator
+from eventweir.validation.records import Validator, is_valid
 
 
 def _checked(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
@@ -131,8 +132,13 @@ def schema_drift_profile(
         .where("member_name is not null")
         .join(registered, ["topic", "member_name"], "left")
         .select(
-            *("topic", "member_name", "json_type"),
-            *("records", "record_share", "first_seen", "last_seen"),
+            "topic",
+            "member_name",
+            "json_type",
+            "records",
+            "record_share",
+            "first_seen",
+            "last_seen",
             drift.alias("drift"),
         )
     )
@@ -189,3 +195,29 @@ def redelivery_audit(spark: SparkSession, data_dir: str, settings: Settings = DE
     )
     kind = F.when(F.col("distinct_values") == 1, "redelivered").otherwise("conflicting")
     return repeats.where("records > 1").withColumn("repeat_kind", kind)
+
+
+@job
+def ingest_yield(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Account for every record per topic and day: as a dead letter, a repeat or a new event.
+
+    These are the row counts that bronze, the dead-letter tables and silver must add up to. An event
+    counts on the day of its first valid record.
+    """
+    event_id = F.when(is_valid(), F.get_json_object("record_value", "$.event_id"))
+    records = _checked(spark, data_dir, settings)
+    days_of_ids = records.groupBy("topic", *named(event_id=event_id, record_date=utc_date("record_time")))
+    # An id has one row per day by now, and so have all dead letters of a topic together.
+    first_date = F.min("record_date").over(Window.partitionBy("topic", "event_id"))
+    is_event = F.col("event_id").isNotNull()
+    valid = or_zero(F.sum(F.when(is_event, F.col("count"))))
+    events = F.count_if(is_event & (F.col("record_date") == F.col("first_date")))
+    figures = named(
+        records=F.sum("count"),
+        dead_letters=F.sum("count") - valid,
+        repeats=valid - events,
+        new_events=events,
+        event_yield=ratio(events, F.sum("count")),
+    )
+    dated = days_of_ids.count().withColumn("first_date", first_date)
+    return dated.groupBy("topic", "record_date").agg(*figures)

@@ -20,7 +20,7 @@ from eventweir.sources.scratch import materialize_counted, scratch_folder
 from eventweir.sources.topics import read_dump, read_records, write_dump
 from eventweir.sources.warehouse import Warehouse
 from eventweir.validation.contracts import load_contracts
-from eventweir.validation.intake import SEND_ORDER, take_in
+from eventweir.validation.intake import SEND_ORDER, quarantine, take_in
 from eventweir.validation.records import Validator
 
 
@@ -74,6 +74,8 @@ def file_replay_backfill(
         records = records.where(F.col("record_time") < instant_literal(sent_before))
     own_records = {d: records.where(F.col("topic") == settings.topic(d)) for d in DOMAINS}
     replays = [partial(_replay, warehouse, data_dir, *own, validator) for own in own_records.items()]
+    strays = validator.check(records.where(~F.col("topic").isin(settings.topics)))
+    *stages, _ = concurrently(spark, [*replays, partial(quarantine, strays, warehouse, "other_topics")])
 
     def rows(stage: str) -> Column:
         return F.count_if(F.col("stage") == stage)
@@ -85,4 +87,4 @@ def file_replay_backfill(
         skipped=rows("offered") - inserted,
         rows_after=rows("after"),
     )
-    return union_all(concurrently(spark, replays)).groupBy("domain", "event_date").agg(*figures)
+    return union_all(stages).groupBy("domain", "event_date").agg(*figures)

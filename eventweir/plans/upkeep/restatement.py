@@ -13,7 +13,7 @@ from eventweir.operators.events import distinct_events
 from eventweir.settings import DEFAULTS, Settings
 from eventweir.sources.archives import read_events
 from eventweir.sources.scratch import materialize
-from eventweir.sources.tables import Table
+from eventweir.sources.tables import Table, folder_date
 from eventweir.sources.warehouse import Warehouse
 
 _KEYS = ["event_date", "region"]
@@ -24,6 +24,14 @@ def daily_activity(deliveries: DataFrame) -> DataFrame:
     return events.groupBy(*_KEYS).agg(*named(events=F.count("*"), users=F.count_distinct("user_id")))
 
 
+def publish(table: Table, punctual: DataFrame) -> None:
+    """Write the days that are new, and again the last known day, which may not have been over."""
+    last_day = max(map(folder_date, table.folders()), default=None)
+    if last_day:
+        punctual = punctual.where(F.col("event_time") >= start_of_date(F.lit(last_day).cast("date")))
+    table.replace(table.folders({last_day}), daily_activity(punctual))
+
+
 def restate(table: Table, deliveries: DataFrame, dates: set[str]) -> None:
     """Recompute some days from all their events. Other days are neither read nor written."""
     if not dates:
@@ -49,8 +57,7 @@ def gold_late_restatement(
     table = Warehouse(spark, settings.warehouse).table("gold", "gold_daily_activity", "event_date")
     deliveries = read_events(spark, data_dir, ACTIVITY).withColumn("event_date", utc_date("event_time"))
     days_late = F.datediff(utc_date("ingestion_time"), "event_date")
-    if not table.exists:
-        table.append(daily_activity(deliveries.where(days_late <= 0)))
+    publish(table, deliveries.where(days_late <= 0))
     published = table.read()
     late = deliveries.where(days_late > 0).groupBy(*_KEYS)
     late = materialize(late.agg(F.max(days_late).alias("max_days_late")))

@@ -47,9 +47,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
-def read_events(spark: SparkSession, data_dir: str, domain: Domain) -> DataFrame:
-    """A domain's archive: one row per delivery, so an event may have copies."""
-    return read_table(spark, data_dir, domain.archive)
+def read_events(spark: SparkSession, data_dir: str, domain: Domain, *, spread: bool = False) -> DataFrame:
+    """A domain's archive: one row per delivery, so an event may have copies.
+
+    Ask for it `spread` over the cores if JSON is going to be read or written for every row.
+    """
+    events = read_table(spark, data_dir, domain.archive)
+    return spread_single_file(events, data_dir, domain.archive) if spread else events
 
 
 def read_all_events(spark: SparkSession, data_dir: str, *columns: ColumnOrName) -> DataFrame:
@@ -71,7 +75,8 @@ def stream_table(
     spark: SparkSession, data_dir: str, name: str, max_files: int | None
 ) -> DataFrame:
     """A table as a stream of its files, oldest first and at most `max_files` to a batch."""
-    reader = spark.readStream.schema(SCHEMAS[name])
+    # By default Spark would skip a file that turns up with a modification time over a week old.
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFileAge", "36500d")
     if max_files is not None:
         reader = reader.option("maxFilesPerTrigger", max_files)
     # The file source takes a single file only through a glob, so spell the exact name as one.
@@ -82,9 +87,8 @@ def stream_table(
 def spread_single_file(rows: DataFrame, data_dir: str, name: str) -> DataFrame:
     """Share the rows of a one-file table among all cores before costly work on each row.
 
-    One file may be one row group and so one task. A table of many files is not shuffled.
+    A row group is read by one task. A table with many files or row groups is not shuffled.
     """
-    spark = rows.sparkSession
-    if Folder(spark, data_dir).is_file(f"{name}.parquet"):
-        return rows.repartition(spark.sparkContext.defaultParallelism)
-    return rows
+    folder, file = Folder(rows.sparkSession, data_dir), f"{name}.parquet"
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if folder.is_file(file) and folder.row_groups(file) < cores else rows

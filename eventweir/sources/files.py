@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -12,7 +13,8 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = str(path).rstrip("/")
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._jvm = spark._jvm
+        self._hadoop_path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self._files = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def _at(self, name: str):
@@ -36,21 +38,21 @@ class Folder:
         summary = self._files.getContentSummary(self._at(name))
         return summary.getFileCount(), summary.getLength()
 
+    def row_groups(self, name: str) -> int:
+        """The number of row groups in a Parquet file."""
+        readers = getattr(self._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+        with closing(readers.open(self._files.getConf(), self._at(name))) as reader:
+            return reader.getRowGroups().size()
+
     def read_text(self, name: str) -> str:
-        stream = self._files.open(self._at(name))
-        try:
+        with closing(self._files.open(self._at(name))) as stream:
             return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
 
     def publish_text(self, name: str, text: str) -> None:
         """Create a file that readers see whole or not at all. It must not exist yet."""
         draft = self._at(f".draft-{uuid.uuid4().hex}")
-        stream = self._files.create(draft, False)
-        try:
+        with closing(self._files.create(draft, False)) as stream:
             stream.write(text.encode())
-        finally:
-            stream.close()
         if self.exists(name) or not self._files.rename(draft, self._at(name)):
             raise FileExistsError(f"{self.path}/{name} was written by someone else")
 

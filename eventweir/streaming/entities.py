@@ -48,7 +48,9 @@ def sessions_of_events(events: DataFrame) -> DataFrame:
         *named(event_count=F.lit(1), purchased=action_is("purchase_complete")),
         *named(first_event=position, entry_page=F.col("page")),
         *named(last_event=position, exit_page=F.col("page")),
-        *("channel", "platform", "region"),
+        "channel",
+        "platform",
+        "region",
     )
 
 
@@ -66,9 +68,16 @@ def combine_sessions(parts: DataFrame) -> DataFrame:
     return sessions.select(
         *SESSION,
         *named(session_start=start, session_end=end, duration_seconds=seconds_between(start, end)),
-        *("event_count", "distinct_pages", "purchased", "opening.entry_page", "closing.exit_page"),
-        *("opening.channel", "opening.platform", "opening.region"),
-        *("opening.first_event", "closing.last_event"),
+        "event_count",
+        "distinct_pages",
+        "purchased",
+        "opening.entry_page",
+        "closing.exit_page",
+        "opening.channel",
+        "opening.platform",
+        "opening.region",
+        "opening.first_event",
+        "closing.last_event",
         utc_date(end).alias("last_date"),
     )
 

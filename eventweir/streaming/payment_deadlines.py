@@ -59,7 +59,10 @@ def payment_outcomes(
     paid = F.col("captures") > 0
     outcome = F.when(paid, "paid").when(_is_overdue(newest_payment), "timed_out")
     return matched.select(
-        *("order_event_id", "order_id", "created_time", "captures"),
+        "order_event_id",
+        "order_id",
+        "created_time",
+        "captures",
         *named(
             payment_id=F.when(paid, F.col("first.payment_id")),
             seconds_to_capture=F.when(paid, seconds_between("created_time", "first.event_time")),

@@ -196,7 +196,8 @@ def test_components_of_chains_stars_and_loops(spark, parents):
 
 
 @pytest.mark.parametrize("minimum", [1, 3])
-def test_frequent_pairs_count_large_baskets_in_full(spark, minimum):
+def test_frequent_pairs_count_large_baskets_in_full(spark, monkeypatch, minimum):
+    monkeypatch.setattr(baskets, "STRIPE", 4)
     chance = random.Random(6)
     contents = [chance.sample(range(60), chance.choice([1, 2, 3, 3, 4, 5, 17, 30])) for _ in range(40)]
     together = Counter(pair for items in contents for pair in combinations(sorted(items), 2))

@@ -12,7 +12,7 @@ from eventweir.plans.upkeep.storage import archive_compaction, retention_expiry
 from eventweir.sources.tables import Table, folder_date
 from eventweir.sources.topics import read_dump, read_records, write_dump
 from eventweir.sources.warehouse import Warehouse
-from tests.helpers import assert_same_rows, read_rows, rows_of
+from tests.helpers import assert_same_rows, distinct_rows, read_rows, rows_of
 
 
 def test_merging_the_same_payments_again_changes_nothing(spark, small, settings):
@@ -46,6 +46,15 @@ def test_a_restatement_rewrites_only_late_days_and_only_once(spark, tiny, settin
     assert_same_rows(rows_of(table.read()), stored)
 
 
+def test_a_later_restatement_publishes_the_new_days_too(spark, tiny, data, settings):
+    deliveries = sorted(read_rows(tiny, ACTIVITY.archive), key=lambda row: row["ingestion_time"])
+    for part in (deliveries[:250], deliveries[250:]):
+        gold_late_restatement(spark, data.add(ACTIVITY.archive, part).path, settings)
+    table = Warehouse(spark, settings.warehouse).table("gold", "gold_daily_activity")
+    expected = Counter((e["event_time"].date(), e["region"]) for e in distinct_rows(tiny, ACTIVITY.archive))
+    assert {(row.event_date, row.region): row.events for row in table.read().collect()} == expected
+
+
 def test_expiry_follows_its_setting_and_rewrites_nothing(spark, tiny, settings):
     first = retention_expiry(spark, tiny, settings, retention_days=3).collect()
     assert all(row.rows_after == (row.rows_before if row.age_days < 3 else 0) for row in first)
