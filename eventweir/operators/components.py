@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from eventweir.functions.columns import named
 from eventweir.operators.skew import join_lookup
-from eventweir.sources.scratch import materialize_counted, materialize_with
+from eventweir.sources.scratch import Iteration
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -23,12 +23,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     ends = edges.columns
     downward = edges.select(*named(high=F.greatest(*ends), low=F.least(*ends)))
-    edges, count = materialize_counted(downward.where("high > low").distinct())
+    iteration = Iteration()
+    edges, figures = iteration.advance(downward.where("high > low").distinct())
     steps, quiet_steps = cycle([_large_star, _small_star]), 0
-    while count and quiet_steps < 2:
-        stepped = next(steps)(edges, count).groupBy("high", "low").agg(F.max("moved").alias("moved"))
-        edges, figures = materialize_with(stepped, edges=F.count("*"), moved=F.count_if("moved"))
-        edges, count = edges.drop("moved"), figures["edges"]
+    while figures["count"] and quiet_steps < 2:
+        stepped = next(steps)(edges.select("high", "low"), figures["count"])
+        merged = stepped.groupBy("high", "low").agg(F.max("moved").alias("moved"))
+        edges, figures = iteration.advance(merged, moved=F.count_if("moved"))
         quiet_steps = 0 if figures["moved"] else quiet_steps + 1
     return edges.select(*named(node=F.col("high"), component=F.col("low")))
 

@@ -16,7 +16,7 @@ from eventweir.functions.columns import named, or_zero
 from eventweir.operators.frames import union_all
 from eventweir.operators.skew import join_lookup
 from eventweir.operators.timeline import Timeline, running_max
-from eventweir.sources.scratch import materialize_counted, materialize_with
+from eventweir.sources.scratch import Iteration, materialize_counted
 
 
 def _with_target(rows: DataFrame, targets: DataFrame, count: int, *columns: str) -> DataFrame:
@@ -31,7 +31,8 @@ def walk_to_ends(links: DataFrame) -> DataFrame:
     The result has `node`, `end` (that node), `before_end` (the one whose link led there) and
     `steps`. The last three are null for a walk that never ends.
     """
-    walks, count = materialize_counted(
+    iteration = Iteration()
+    walks, figures = iteration.advance(
         links.select(
             "node",
             *named(
@@ -42,6 +43,7 @@ def walk_to_ends(links: DataFrame) -> DataFrame:
             ),
         )
     )
+    count = figures["count"]
     # Depths have no gaps, so a pass in which no walk ends leaves only the endless ones.
     going, going_before = count, None
     while going not in (0, going_before):
@@ -54,7 +56,7 @@ def walk_to_ends(links: DataFrame) -> DataFrame:
                 ended=F.coalesce("target.ended", F.lit(True)),
             ),
         )
-        walks, figures = materialize_with(
+        walks, figures = iteration.advance(
             walks.where("ended").unionByName(moved), going=F.count_if(~F.col("ended"))
         )
         going, going_before = figures["going"], going
@@ -90,7 +92,8 @@ def _totals_below(links: DataFrame, measures: Sequence[str]) -> tuple[DataFrame,
     is its ancestor `reach` steps away. It sends that ancestor those totals and its own measures.
     """
     types = {name: _roomy(kind) for name, kind in links.select(*measures).dtypes}
-    nodes, count = materialize_counted(
+    iteration = Iteration()
+    nodes, figures = iteration.advance(
         links.select(
             "node",
             F.struct("parent", *measures).alias("own"),
@@ -98,29 +101,29 @@ def _totals_below(links: DataFrame, measures: Sequence[str]) -> tuple[DataFrame,
             *[F.lit(0).cast(kind).alias(name) for name, kind in types.items()],
         )
     )
-    reach, unfinished, unfinished_before = 1, None if count else 0, -1
-    while unfinished not in (0, unfinished_before):
+    reach, unfinished_before = 1, None
+    while True:
         senders = nodes.where("up is not null")
         kept = nodes.select("node", "own", "generations", *measures)
-        moved = _with_target(senders.select("node", "up"), senders, count, "up")
+        moved = _with_target(senders.select("node", "up"), senders, figures["count"], "up")
         sent = senders.select(
             F.col("up").alias("node"),
             *named(generations=F.col("generations") + reach, unfinished=F.lit(True)),
             *[(F.col(name) + _own(name)).cast(kind).alias(name) for name, kind in types.items()],
         )
         merged = union_all([kept, moved.select("node", "target.up"), sent]).groupBy("node")
-        nodes, figures = materialize_with(
+        nodes, figures = iteration.advance(
             merged.agg(
                 *[F.max(name).alias(name) for name in ("own", "up", "generations")],
                 (F.count("unfinished") > 0).alias("unfinished"),
                 *[F.sum(name).cast(kind).alias(name) for name, kind in types.items()],
             ),
-            nodes=F.count("*"),
             unfinished=F.count_if("unfinished"),
         )
-        count, reach = figures["nodes"], reach * 2
-        unfinished, unfinished_before = figures["unfinished"], unfinished
-    return nodes, unfinished
+        # Heights have no gaps, so a pass that finishes no node leaves only the cycles.
+        if figures["unfinished"] in (0, unfinished_before):
+            return nodes, figures["unfinished"]
+        reach, unfinished_before = reach * 2, figures["unfinished"]
 
 
 def _roomy(data_type: str) -> str:
@@ -167,15 +170,16 @@ def _cycle_totals(below: DataFrame, measures: Sequence[str]) -> DataFrame:
 
 def _places_on_cycles(links: DataFrame) -> DataFrame:
     """For links that form only cycles: each node's `cycle`, its least node, and the steps to it."""
-    nodes, count = materialize_counted(
+    iteration = Iteration()
+    nodes, figures = iteration.advance(
         links.select(
             "node", *named(up=F.col("parent"), cycle=F.col("node"), place=F.lit(0).cast("bigint"))
         )
     )
-    reach, improved = 1, count
+    reach, improved = 1, figures["count"]
     while improved:
         is_better = F.col("target.cycle") < F.col("cycle")
-        moved = _with_target(nodes, nodes, count, "up", "cycle", "place").select(
+        moved = _with_target(nodes, nodes, figures["count"], "up", "cycle", "place").select(
             "node",
             *named(
                 up=F.col("target.up"),
@@ -184,6 +188,6 @@ def _places_on_cycles(links: DataFrame) -> DataFrame:
                 improved=is_better,
             ),
         )
-        nodes, figures = materialize_with(moved, improved=F.count_if("improved"))
+        nodes, figures = iteration.advance(moved, improved=F.count_if("improved"))
         reach, improved = reach * 2, figures["improved"]
     return nodes.select("node", "cycle", "place")

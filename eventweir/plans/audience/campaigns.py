@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from eventweir.domains import ACTIVITY, ORDER
@@ -64,7 +64,7 @@ def reach_from_sketches(sketches: DataFrame) -> DataFrame:
     """The distinct users of each campaign per day, over seven days and since its start."""
     by_day = Window.partitionBy("campaign_id").orderBy(F.unix_date("event_date"))
 
-    def reach(days: WindowSpec):
+    def reach(days: WindowSpec) -> Column:
         return F.hll_sketch_estimate(F.hll_union_agg("users").over(days))
 
     return sketches.select(

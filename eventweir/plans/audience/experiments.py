@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventweir.domains import ACTIVITY
@@ -55,7 +55,7 @@ def experiment_conversion(spark: SparkSession, data_dir: str, *, control: str =
         .agg(*named(users=F.count("*"), converted=converted))
     )
 
-    def of_control(name: str):
+    def of_control(name: str) -> Column:
         """The control's figure, on the rows of the other variants."""
         is_control = F.col("variant") == control
         figure = F.max(F.when(is_control, F.col(name))).over(Window.partitionBy("experiment_id"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventweir.domains import ACTIVITY, TELEMETRY
@@ -39,7 +39,7 @@ def session_telemetry(spark: SparkSession, data_dir: str) -> DataFrame:
         "threshold_breached",
     )
 
-    def measured(metric: str):
+    def measured(metric: str) -> Column:
         return F.when(metric_is(metric) & (F.col("metric_value") >= 0), F.col("metric_value"))
 
     outcomes = actions.groupBy("session_id").agg(

@@ -70,16 +70,15 @@ def score_held_out(
     error = F.col("probability") - F.col(label).cast("double")
     scored, figures = materialize_with(
         scored.select(*kept, label, vector_to_array("probability")[1].alias("probability")),
-        cases=F.count("*"),
         positives=F.count_if(label),
         mean_probability=F.avg("probability"),
         brier_score=F.avg(error * error),
     )
     area = None
-    if 0 < figures["positives"] < figures["cases"]:
+    if 0 < figures["positives"] < figures["count"]:
         labelled = scored.withColumn("label", F.col(label).cast("double"))
         area = BinaryClassificationEvaluator(rawPredictionCol="probability").evaluate(labelled)
-    row = [figures[n] for n in ("cases", "positives", "mean_probability", "brier_score")] + [area]
+    row = [figures[n] for n in ("count", "positives", "mean_probability", "brier_score")] + [area]
     evaluation = small_frame(warehouse.spark, [row], _EVALUATION_SCHEMA)
     warehouse.table("evaluations", name).overwrite(evaluation)
     return scored

@@ -58,7 +58,6 @@ def fit_tastes(purchases: DataFrame) -> TasteModel:
         purchases.groupBy("sku").agg(
             *named(category=or_none_label(F.min("category")), buyers=F.count("*"))
         ),
-        products=F.count("*"),
         purchases=F.sum("buyers"),
     )
     shelved = products.select(
@@ -75,7 +74,7 @@ def fit_tastes(purchases: DataFrame) -> TasteModel:
     )
     categories = products.select("sku", "category")
     categorised = join_lookup(
-        purchases.select(*_PURCHASE), categories, ["sku"], lookup_count=totals["products"]
+        purchases.select(*_PURCHASE), categories, ["sku"], lookup_count=totals["count"]
     )
     tastes = categorised.select("user_id", _shelves_of("category")).groupBy("user_id", "shelf")
     all_bought = F.max("bought").over(Window.partitionBy("user_id"))

@@ -1,9 +1,8 @@
 WITH
 -- include: validation/record_faults.sql
 , fates AS (
-    SELECT topic, record_time, record_id NOT IN (SELECT record_id FROM faults) AS is_valid,
-           row_number() OVER (PARTITION BY topic, is_valid, strings['event_id'] ORDER BY record_time) AS n
-    FROM parsed
+    SELECT *, row_number() OVER (PARTITION BY topic, is_valid, strings['event_id'] ORDER BY record_time) AS n
+    FROM (SELECT *, record_id NOT IN (SELECT record_id FROM faults) AS is_valid FROM parsed)
 )
 SELECT topic, record_time::DATE AS record_date, count(*) AS records,
        count(*) FILTER (NOT is_valid) AS dead_letters, count(*) FILTER (is_valid AND n > 1) AS repeats,

@@ -65,7 +65,7 @@ def file_replay_backfill(
     validator = Validator(load_contracts(spark, data_dir, settings, needed_topics=settings.topics))
     warehouse = Warehouse(spark, settings.warehouse)
     if not dump:
-        dump = f"{scratch_folder(spark, 'dump')}/records"
+        dump = f"{scratch_folder(spark, 'dump').path}/records"
         write_dump(read_records(spark, data_dir, settings), dump)
     records = read_dump(spark, dump)
     if sent_from:

@@ -6,7 +6,7 @@ import datetime
 import math
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventweir.domains import ACTIVITY, DOMAINS, Domain
@@ -87,7 +87,7 @@ def archive_compaction(
     require_at_least(1, appends=appends, target_file_bytes=target_file_bytes)
     table = stored_deliveries(Warehouse(spark, settings.warehouse), data_dir, ACTIVITY, appends)
 
-    def files():
+    def files() -> Column:
         counts = constant(files_per_date(table), "map<string, bigint>")
         return F.element_at(counts, F.col("event_date").cast("string"))
 

@@ -8,6 +8,7 @@ from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import Any
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,13 +29,13 @@ def shared_root(spark: SparkSession) -> str:
     return f"file://{tempfile.gettempdir()}"
 
 
-def scratch_folder(spark: SparkSession, label: str) -> str:
+def scratch_folder(spark: SparkSession, label: str) -> TemporaryFolder:
     """A new folder that lasts until the enclosing `scratch_scope` ends, or else Spark does."""
     folder = TemporaryFolder(spark, shared_root(spark), f"eventweir-{label}")
     scope = _scope.get()
     if scope is not None:
         scope.append(folder)
-    return folder.path
+    return folder
 
 
 @contextmanager
@@ -56,27 +57,44 @@ def materialize(rows: DataFrame) -> DataFrame:
     Unlike a checkpoint, a Parquet table lets later steps read single columns and tells the
     optimizer its true size.
     """
-    path = scratch_folder(rows.sparkSession, "rows")
-    rows.write.mode("append").parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return _store(rows, scratch_folder(rows.sparkSession, "rows"))
 
 
 def materialize_with(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
-    """Like `materialize`, and also aggregate all rows during the same pass."""
-    observation = Observation()
-    stored = materialize(rows.observe(observation, *named(**aggregates)))
-    return stored, observation.get
+    """Like `materialize`, and also `count` and aggregate the rows during the same pass."""
+    return Iteration().advance(rows, **aggregates)
 
 
 def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
-    stored, figures = materialize_with(rows, count=F.count("*"))
+    stored, figures = materialize_with(rows)
     return stored, figures["count"]
 
 
+class Iteration:
+    """The states of an iterative algorithm, each materialized in place of the one before."""
+
+    def __init__(self) -> None:
+        self._folder: TemporaryFolder | None = None
+
+    def advance(self, rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
+        """The stored rows, and their `count` and aggregates. The last state is unreadable after it."""
+        previous, self._folder = self._folder, scratch_folder(rows.sparkSession, "rows")
+        observation = Observation()
+        stored = _store(rows.observe(observation, *named(count=F.count("*"), **aggregates)), self._folder)
+        if previous:
+            previous.remove()
+        return stored, observation.get
+
+
+def _store(rows: DataFrame, folder: TemporaryFolder) -> DataFrame:
+    rows.write.mode("append").parquet(folder.path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows on the executors for the length of a block. Lost parts are recomputed."""
-    rows.persist()
+    """Keep rows compressed on the executors for the length of a block. Lost parts are recomputed."""
+    rows.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         yield rows
     finally:

@@ -8,8 +8,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from eventweir.settings import DEFAULTS, Settings
 from eventweir.sources.archives import SCHEMAS, read_table, spread_single_file, stream_table
@@ -70,7 +71,10 @@ def read_records(
 
 
 def _load_kafka(
-    spark: SparkSession, reader, settings: Settings, topics: Sequence[str] | None
+    spark: SparkSession,
+    reader: DataFrameReader | DataStreamReader,
+    settings: Settings,
+    topics: Sequence[str] | None,
 ) -> DataFrame:
     tasks = spark.sparkContext.defaultParallelism
     options = kafka_source_options(settings, topics or settings.topics, tasks)
@@ -83,8 +87,9 @@ def _subscribed(log: DataFrame, data_dir: str, topics: Sequence[str] | None) ->
 
 
 def write_dump(records: DataFrame, path: str) -> None:
-    """Write topic records to a new folder as JSON lines, with a subfolder per topic."""
-    records.select(*RECORD_COLUMNS).write.partitionBy("topic").options(**_DUMP_OPTIONS).json(path)
+    """Write topic records to a new folder as compressed JSON lines, with a subfolder per topic."""
+    writer = records.select(*RECORD_COLUMNS).write.partitionBy("topic")
+    writer.options(compression="snappy", **_DUMP_OPTIONS).json(path)
 
 
 def read_dump(spark: SparkSession, path: str) -> DataFrame:

@@ -16,7 +16,7 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, root: str = "") -> None:
         self.spark = spark
-        self.root = Folder(spark, root or scratch_folder(spark, "warehouse"))
+        self.root = Folder(spark, root) if root else scratch_folder(spark, "warehouse")
         self._tables: dict[str, Table] = {}
 
     def path(self, *parts: str) -> str:

@@ -74,6 +74,10 @@ class _ClosingWindows:
     def _clock(self) -> _Clock:
         return _Clock(**self._ledger.mark("clock", {}))
 
+    @property
+    def _open_from(self) -> int:
+        return self._closed.mark("open_from", _NEVER)
+
     def apply(self, deliveries: DataFrame, _: BatchId) -> None:
         self._judge(deliveries.distinct())
         concurrently(deliveries.sparkSession, [self._set_late_events_aside, self._close_windows])
@@ -87,11 +91,14 @@ class _ClosingWindows:
         (settled,) = earlier.agg(_newest("event_time")).first()
         clock = self._clock
         watermark = F.greatest(F.unix_micros("newest_seen"), clock.met_by_event()) - self._delay
+        # A window that has been written stays closed even if the delay is raised later.
+        watermark = F.greatest(watermark, F.lit(self._open_from))
         judged = with_window(with_newest_seen(events, like=events)).select(
             *events.columns,
             *named(accepted=_window_end() > watermark, event_date=utc_date("event_time")),
         )
-        marks = {"clock": asdict(clock.followed_by(_Clock(**reached, settled=settled)))}
+        batch_clock = _Clock(reached["last_ingestion"], reached["newest"], settled)
+        marks = {"clock": asdict(clock.followed_by(batch_clock))}
         insert_new(self._ledger, judged, ["event_id"], key_fixes_date=True, marks=marks)
 
     def _set_late_events_aside(self) -> None:
@@ -102,12 +109,12 @@ class _ClosingWindows:
 
     def _close_windows(self) -> None:
         open_from = (self._clock.settled - self._delay) // WINDOW * WINDOW
-        if not self._closed.exists or open_from > self._closed.mark("open_from"):
+        if not self._closed.exists or open_from > self._open_from:
             closing = self._open_windows().where(F.unix_micros("window_start") < open_from)
             self._closed.append(with_window_date(closing), {"open_from": open_from})
 
     def _open_windows(self) -> DataFrame:
-        open_from = F.timestamp_micros(F.lit(self._closed.mark("open_from", _NEVER)))
+        open_from = F.timestamp_micros(F.lit(self._open_from))
         is_open = (F.col("event_date") >= utc_date(open_from)) & (F.col("event_time") >= open_from)
         events = with_window(self._ledger.read().where(is_open & F.col("accepted")))
         return events.groupBy("window_start", "region").agg(

@@ -61,14 +61,21 @@ class WindowMetrics:
     def table(self, warehouse: Warehouse) -> Table:
         return warehouse.table("gold", self.name, "window_date")
 
+    def _table_fed_by(self, warehouse: Warehouse, events: Table) -> Table:
+        """Two sources would overwrite each other's windows, so a table stays with its first."""
+        gold = self.table(warehouse)
+        if gold.exists and gold.mark(events.name) is None:
+            raise ValueError(f"{gold.path} is not built from {events.name}; use another warehouse")
+        return gold
+
     def rebuild(self, warehouse: Warehouse, events: Table) -> None:
         """Compute the whole table from a table of events."""
         rows = with_window_date(self.compute(events.read()))
-        self.table(warehouse).overwrite(rows, position_in(events))
+        self._table_fed_by(warehouse, events).overwrite(rows, position_in(events))
 
     def refresh(self, warehouse: Warehouse, events: Table) -> None:
         """Recompute the groups in which a table of events has changed since the last time."""
-        gold = self.table(warehouse)
+        gold = self._table_fed_by(warehouse, events)
 
         def recompute(changed: DataFrame, marks: Marks) -> None:
             touched = with_window(changed).select("window_start", *self.keys).distinct()

@@ -6,6 +6,7 @@ two writes loses and repeats nothing. The four domains advance side by side.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +19,7 @@ from eventweir.jobs import job
 from eventweir.operators.frames import union_all
 from eventweir.session import concurrently
 from eventweir.settings import DEFAULTS, Settings
-from eventweir.sources.tables import Marks
+from eventweir.sources.tables import Marks, Table
 from eventweir.sources.topics import RECORD_COLUMNS
 from eventweir.sources.warehouse import Warehouse
 from eventweir.streaming.bronze import bronze_table, ingest
@@ -71,7 +72,7 @@ class _DomainLayers:
         self._silver.merge(landed.select(*RECORD_COLUMNS))
         self._silver.table.set_marks(marks)
 
-    def _for_gold(self, step) -> None:
+    def _for_gold(self, step: Callable[[WindowMetrics, Warehouse, Table], None]) -> None:
         steps = [partial(step, gold, self._warehouse, self._silver.table) for gold in self._gold]
         concurrently(self._warehouse.spark, steps)
 

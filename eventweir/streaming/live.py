@@ -27,9 +27,12 @@ from eventweir.streaming.progress import recorded_progress
 from eventweir.streaming.runner import BatchId, append_once, run_batches
 
 
-def _tumbling(stream: DataFrame, clock: str, keys: list[str], measures: list[Column]) -> DataFrame:
-    """Aggregate a watermarked stream per five-minute window, with the rows of a date together."""
-    windows = stream.groupBy(F.window(clock, f"{WINDOW} microseconds"), *keys).agg(*measures)
+def _window_of(clock: str) -> Column:
+    return F.window(clock, f"{WINDOW} microseconds")
+
+
+def _as_table_rows(windows: DataFrame) -> DataFrame:
+    """Aggregates with the bounds in place of their `window`, and the rows of a date together."""
     bounds = named(window_start=F.col("window.start"), window_end=F.col("window.end"))
     return with_window_date(windows.select(*bounds, *windows.columns[1:])).repartition("window_date")
 
@@ -76,12 +79,13 @@ def live_order_metrics_stream(
     table = warehouse.table("gold", "gold_live_order_metrics", "window_date")
     events = (
         stream_table(spark, data_dir, ORDER.archive, settings.max_files_per_batch)
-        .select("event_id", "event_time", *ORDER_METRICS.keys, *ORDER_METRICS.inputs)
         .withWatermark("event_time", settings.watermark_delay)
-        .dropDuplicatesWithinWatermark(["event_id"])
+        # Unlike Spark's streaming deduplication, an aggregation merges copies before the shuffle.
+        .groupBy(_window_of("event_time"), "event_id", *ORDER_METRICS.keys, *ORDER_METRICS.inputs)
+        .count()
     )
-    windows = _tumbling(events, "event_time", list(ORDER_METRICS.keys), ORDER_METRICS.measures())
-    run_batches(table.name, windows, partial(append_once, table), warehouse, settings)
+    windows = events.groupBy("window", *ORDER_METRICS.keys).agg(*ORDER_METRICS.measures())
+    run_batches(table.name, _as_table_rows(windows), partial(append_once, table), warehouse, settings)
     return table.read().drop("window_date")
 
 
@@ -102,7 +106,7 @@ def stream_health_metrics(
         .withWatermark("record_time", settings.watermark_delay)
     )
     measures = named(records=F.count("*"), value_bytes=F.sum("size"))
-    volume = _tumbling(records, "record_time", ["topic"], measures)
+    volume = _as_table_rows(records.groupBy(_window_of("record_time"), "topic").agg(*measures))
     recording = replace(settings, record_health=True)
     run_batches(table.name, volume, partial(append_once, table), warehouse, recording)
     return recorded_progress(warehouse)

@@ -1,6 +1,7 @@
 """Reading, writing and comparing small tables without Spark."""
 
 import datetime
+import json
 import math
 import os
 import shutil
@@ -14,6 +15,7 @@ import pyarrow.parquet as pq
 from eventweir.jobs import sql_definition
 from eventweir.operators.skew import MAX_BROADCAST_ROWS, MIN_SLICE_ROWS
 from eventweir.sources.archives import SCHEMAS
+from tests.plain_json import faults
 
 CATALOGS = ("contract_fields", "metric_catalog", "platform_catalog")
 GROWING_TABLES = [table for table in SCHEMAS if table not in CATALOGS]
@@ -51,6 +53,18 @@ def distinct_rows(data_dir, table):
     return list({row["event_id"]: row for row in read_rows(data_dir, table)}.values())
 
 
+def rules_by_path(rows, topic):
+    return {row["field_path"]: row for row in rows if row["topic"] == topic}
+
+
+def example(data_dir, domain):
+    """A valid record of the sample in which every list has elements."""
+    rules = rules_by_path(read_rows(data_dir, "contract_fields"), domain.topic)
+    texts = [r["record_value"] for r in read_rows(data_dir, "topic_records")]
+    records = (json.loads(text) for text in texts if not faults(text, rules))
+    return next(r for r in records if list(r) == list(domain.layout) and [] not in r.values())
+
+
 def rows_of(frame):
     return frame.toArrow().to_pylist()
 

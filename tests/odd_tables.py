@@ -4,7 +4,7 @@ import datetime
 import random
 
 from eventweir.domains import DOMAINS
-from tests.helpers import DataFolder, distinct_rows, read_rows
+from tests.helpers import DataFolder, at, distinct_rows, read_rows
 
 _ID_COLUMNS = ("user_id", "session_id", "order_id", "merchant_id", "device_id", "partition_key", "trace_id")
 _ODD_PROPERTIES = (
@@ -16,6 +16,19 @@ _ODD_PROPERTIES = (
     '{"scroll_depth_pct": 5',
 )
 _ODD_PAGES = ("/", "//Offers/", "search?q=a/b", "/?x", "#top", "/ÁB/c", " /x")
+_EDGE_SECONDS = (0, 0, 5, 300, 305, 600, 900, 3600, 24 * 3600, 72 * 3600, 168 * 3600, 28 * 24 * 3600)
+_TELLING_VALUES = {
+    "activity": {
+        "action_type": ["page_view", "search", "add_to_cart", "checkout_start", "purchase_complete"],
+        "event_properties": ['{"sku": "s", "search_term": "t", "results_count": 0}'] * 3,
+    },
+    "order": {
+        "order_status": ["created", "created", "delivered"],
+        "items": [[{"item_id": "i", "sku": sku, "quantity": 1, "unit_price": 2} for sku in "sst"], []],
+    },
+    "payment": {"payment_status": ["initiated", "captured", "failed"]},
+    "telemetry": {"metric_name": ["cpu_usage_pct"] * 4, "metric_value": [80.0, 80.0, 80.0, 92.0]},
+}
 
 
 def odd_tables(path, sample):
@@ -43,6 +56,32 @@ def odd_tables(path, sample):
     return folder.path
 
 
+def sparse_tables(path, sample, seed, size):
+    """About `size` rows per table, with few ids and with times that lie right on the jobs' limits."""
+    chance = random.Random(seed)
+    folder = DataFolder(path, sample)
+
+    def instant(start, choices):
+        return start + datetime.timedelta(seconds=chance.choice(choices) + chance.choice([0, 0, 0, 1e-6, -1e-6]))
+
+    for domain in DOMAINS:
+        events = chance.sample(distinct_rows(sample, domain.archive), chance.randint(size // 2, size))
+        for event in events:
+            event["event_time"] = instant(at("2025-03-09T23:55:00"), _EDGE_SECONDS)
+            event["ingestion_time"] = instant(event["event_time"], [0, 0, 5, -5, 300, 305, 86400])
+            for name in event.keys() & {*_ID_COLUMNS, "payment_id", "parent_payment_id", "parent_order_id"}:
+                event[name] = random.Random(f"{seed} {event['event_id']} {name}").choice("aaabbcd")
+            for name, values in _TELLING_VALUES.get(domain.name, {}).items():
+                event[name] = chance.choice([*values, event[name]])
+        if domain.name == "order":
+            events[0]["event_time"] += datetime.timedelta(40)
+        folder.add(domain.archive, events + events[:2])
+    for table in ("topic_records", "outbox_drafts", "consumer_positions"):
+        rows = read_rows(sample, table)
+        folder.add(table, chance.sample(rows, min(size, len(rows))))
+    return folder.path
+
+
 def _twisted(event, optional, chance):
     for name in event:
         if name in optional and chance.random() < 0.15:

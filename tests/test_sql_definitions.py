@@ -4,6 +4,7 @@ import pytest
 
 from eventweir.jobs import all_jobs, sql_definition
 from tests.helpers import AS_IF_LARGE, DataFolder, assert_matches_sql, plan_of
+from tests.odd_tables import sparse_tables
 
 JOBS = all_jobs()
 DEFINED = [name for name, job in JOBS.items() if sql_definition(job)]
@@ -31,6 +32,16 @@ def test_on_odd_tables_as_if_large_and_far_from_utc(spark, odd, run_ahead, name)
     run_ahead(check)
 
 
+@pytest.fixture(scope="module")
+def sparse(tiny, tmp_path_factory):
+    return sparse_tables(tmp_path_factory.mktemp("sparse") / "data", tiny, seed=0, size=80)
+
+
+@pytest.mark.parametrize("name", DEFINED)
+def test_on_few_rows_that_lie_on_the_limits(spark, sparse, run_ahead, name):
+    run_ahead(lambda name: assert_matches_sql(JOBS[name](spark.newSession(), sparse), JOBS[name], sparse))
+
+
 @pytest.fixture(scope="module")
 def empty(tiny, tmp_path_factory):
     return DataFolder(tmp_path_factory.mktemp("empty") / "data", tiny).path

@@ -29,11 +29,11 @@ from tests.helpers import (
     assert_matches_sql,
     assert_same_rows,
     at,
+    example,
     read_rows,
     rows_of,
     sql_rows,
 )
-from tests.test_validation import example
 
 JOBS = all_jobs()
 ORDER_FREE_STREAMS = sorted(
@@ -158,6 +158,8 @@ def test_silver_and_gold_are_built_and_rebuilt_from_bronze_alone(spark, tiny, da
     assert_matches_sql(layers_end_to_end(spark, tiny, settings), layers_end_to_end, tiny)
     assert_matches_sql(layers_end_to_end(spark, data.path, settings, rebuild=True), layers_end_to_end, tiny)
     assert {"bronze", "silver", "gold", "quarantine"} < {p.name for p in Path(settings.warehouse).iterdir()}
+    with pytest.raises(StreamingQueryException, match="use another warehouse"):
+        gold_order_metrics_5m(spark, tiny, settings)
 
 
 def test_closed_windows_never_change_wherever_batches_are_cut(spark, data, settings):
@@ -180,6 +182,11 @@ def test_closed_windows_never_change_wherever_batches_are_cut(spark, data, setti
         closed_before = set(closed)
     assert closed_before
 
+    dropped = sum(row.dropped_events for row in result.collect())
+    data.add(ACTIVITY.archive, [{**events[0], "event_id": "straggler", "ingestion_time": at("2025-03-04T10:00")}])
+    patient = watermarked_window_stream(spark, data.path, replace(settings, watermark_seconds=7200))
+    assert sum(row.dropped_events for row in patient.collect()) == dropped + 1
+
 
 def test_an_outcome_goes_from_waiting_to_timed_out_to_paid(spark, data, settings):
     def outcome_after(*payments):

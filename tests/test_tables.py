@@ -141,9 +141,9 @@ def test_a_scratch_scope_removes_its_own_folders_only(spark):
     def exists(folder):
         return Path(folder.removeprefix("file://")).is_dir()
 
-    outside = scratch.scratch_folder(spark, "outside")
+    outside = scratch.scratch_folder(spark, "outside").path
     with scratch.scratch_scope():
-        inside = scratch.scratch_folder(spark, "inside")
+        inside = scratch.scratch_folder(spark, "inside").path
         assert inside.startswith(scratch.shared_root(spark)) and exists(inside)
     assert exists(outside) and not exists(inside)
 

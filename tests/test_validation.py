@@ -17,7 +17,7 @@ from eventweir.streaming.silver import silver_orders, silver_payments, silver_us
 from eventweir.validation.contracts import build_contracts, load_contracts
 from eventweir.validation.records import Validator, typed_events
 from tests import plain_json
-from tests.helpers import assert_same_rows, at, read_rows, rows_of
+from tests.helpers import assert_same_rows, at, example, read_rows, rows_of, rules_by_path
 
 ODD_VALUES = [
     *("null", "true", "0", "1", "-1", "-0.0", "1.0", "1.5", "1e2", "1.005", "2.675", "36", "37", "999"),
@@ -31,22 +31,10 @@ ODD_VALUES = [
 ]
 
 
-def rules_by_path(rows, topic):
-    return {row["field_path"]: row for row in rows if row["topic"] == topic}
-
-
 def compact(value):
     return json.dumps(value, separators=(",", ":"), ensure_ascii=False)
 
 
-def example(data_dir, domain):
-    """A valid record of the sample in which every list has elements."""
-    rules = rules_by_path(read_rows(data_dir, "contract_fields"), domain.topic)
-    texts = [r["record_value"] for r in read_rows(data_dir, "topic_records")]
-    records = (json.loads(text) for text in texts if not plain_json.faults(text, rules))
-    return next(r for r in records if list(r) == list(domain.layout) and [] not in r.values())
-
-
 def mutations(record):
     """The record as text with each member, at any depth, left out or given each odd value."""
     objects = [record, record["event_properties"]]
