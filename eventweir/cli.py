@@ -1,4 +1,4 @@
-"""The command line: run any job, or look after a stored table.
+"""The command line: run any job, look after a stored table, or import contracts.
 
 A job's options are those of its function: the fields of its settings and its keyword arguments.
 """
@@ -13,6 +13,7 @@ import json
 import logging
 from collections.abc import Sequence
 from functools import partial
+from pathlib import Path
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -21,6 +22,7 @@ from eventweir.jobs import Job, all_jobs
 from eventweir.operators.maintenance import TARGET_FILE_BYTES, compact, expire, export
 from eventweir.session import build_session
 from eventweir.sources.tables import Table
+from eventweir.validation.json_schema import contract_fields
 
 logger = logging.getLogger("eventweir")
 
@@ -63,6 +65,11 @@ def build_parser() -> argparse.ArgumentParser:
     command = add_table_command("export-table", _export_table)
     command.add_argument("--name", required=True, help="name in Spark's catalog")
     command.add_argument("--format", default="parquet", help="for example iceberg, if installed")
+
+    command = add_command("import-contracts", _import_contracts)
+    command.add_argument("data_dir", help="folder that gets the table contract_fields")
+    command.add_argument("schemas", nargs="+", metavar="TOPIC=FILE", help="a JSON Schema per topic")
+    command.set_defaults(run=_import_contracts)
     return parser
 
 
@@ -144,3 +151,11 @@ def _print_unused_folders(arguments: argparse.Namespace) -> None:
 def _export_table(arguments: argparse.Namespace) -> None:
     """Copy a stored table into Spark's catalog, for other SQL engines to read."""
     export(_table(arguments), arguments.name, arguments.format)
+
+
+def _import_contracts(arguments: argparse.Namespace) -> None:
+    """Write the table of contracts from JSON Schema files."""
+    files = dict(pair.split("=", 1) for pair in arguments.schemas)
+    schemas = {topic: json.loads(Path(file).read_text("utf-8")) for topic, file in files.items()}
+    fields = contract_fields(_session(), schemas)
+    fields.write.parquet(f"{arguments.data_dir}/contract_fields.parquet")

@@ -12,7 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventweir.functions.columns import constant, named
+from eventweir.functions.columns import named
+from eventweir.operators.frames import small_frame
 from eventweir.sources.scratch import materialize_counted
 
 # Session settings and their defaults.
@@ -97,12 +98,16 @@ def join_lookup(
     hot = _slices_of_hot_keys(facts, keys, fact_count)
     if not hot:
         return facts.join(lookup, list(keys), how)
-    salts_by_hash = F.map_from_arrays(
-        constant(list(hot), "array<bigint>"), constant(list(hot.values()), "array<bigint>")
-    )
-    salts = F.coalesce(F.try_element_at(salts_by_hash, key_hash(keys)), F.lit(1))
-    salted = facts.withColumn("_salt", F.pmod(F.xxhash64(*facts.columns), salts))
-    repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    # There are no more hot keys than slices, so `MAX_SLICES` bounds this broadcast.
+    hot_keys = F.broadcast(small_frame(facts.sparkSession, hot.items(), "_hot_hash bigint, _salts int"))
+    salts = F.coalesce("_salts", F.lit(1))
+
+    def with_salt(rows: DataFrame, salt: Column) -> DataFrame:
+        marked = rows.join(hot_keys, key_hash(keys) == F.col("_hot_hash"), "left")
+        return marked.select(*rows.columns, salt.alias("_salt"))
+
+    salted = with_salt(facts, F.pmod(F.xxhash64(*facts.columns), salts))
+    repeated = with_salt(lookup, F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
 
 

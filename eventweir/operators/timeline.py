@@ -191,14 +191,15 @@ def _comparable(name: str, data_type: str) -> Column:
 def _with_slice(rows: DataFrame, point: Sequence[Column], is_hot: Column, cuts: list[tuple]) -> DataFrame:
     """Add `SLICE`: for a row of a hot key the number of sorted cuts below its point, else 0.
 
-    This is a binary search with one projection per step, which keeps it in generated code.
+    This is a binary search with one projection per step, which keeps it in generated code. A step
+    decides one more bit of the number and holds only the cuts that it can ask about.
     """
     names = [f"_{index}" for index in range(len(point))]
     types = ["string" if isinstance(value, str) else "bigint" for value in cuts[0]]
     cut_type = struct_type(dict(zip(names, types)))
-    all_cuts = constant([dict(zip(names, cut)) for cut in cuts], f"array<{cut_type}>")
     rows = rows.withColumns({"_point": F.when(is_hot, F.struct(*point).cast(cut_type)), SLICE: F.lit(0)})
     for step in (1 << bit for bit in reversed(range(len(cuts).bit_length()))):
-        is_beyond = F.get(all_cuts, F.col(SLICE) + (step - 1)) < F.col("_point")
-        rows = rows.withColumn(SLICE, F.col(SLICE) + F.when(is_beyond, step).otherwise(0))
+        middles = [dict(zip(names, cut)) for cut in cuts[step - 1 :: 2 * step]]
+        is_beyond = F.get(constant(middles, f"array<{cut_type}>"), SLICE) < F.col("_point")
+        rows = rows.withColumn(SLICE, F.col(SLICE) * 2 + F.when(is_beyond, 1).otherwise(0))
     return rows.drop("_point")

@@ -8,7 +8,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventweir.domains import DOMAINS, ORDER, PAYMENT, TELEMETRY
+from eventweir.domains import ACTIVITY, DOMAINS, ORDER, PAYMENT, TELEMETRY
 from eventweir.functions.business import HOME_CURRENCY, LOST_ORDER_STATUSES
 from eventweir.functions.times import utc_date
 from eventweir.jobs import job
@@ -17,6 +17,7 @@ from eventweir.operators.frames import top_per_group
 from eventweir.settings import DEFAULTS, Settings
 from eventweir.sources.archives import read_catalog, read_events
 from eventweir.sources.warehouse import LAYERS, Warehouse
+from eventweir.streaming.entities import user_sessions
 from eventweir.streaming.gold import (
     ACTIVITY_METRICS,
     ORDER_METRICS,
@@ -79,8 +80,8 @@ def register_archives(spark: SparkSession, data_dir: str) -> None:
 def register_layers(spark: SparkSession, data_dir: str, warehouse: str = "") -> None:
     """Register the archives and the bronze, silver, gold and quarantine tables by their names.
 
-    The silver event tables and the gold window tables are always there: where the warehouse has not
-    stored one, its name is a view that derives it from the archives.
+    The silver event and session tables and the gold window tables are always there: where the
+    warehouse has not stored one, its name is a view that computes it.
     """
     register_archives(spark, data_dir)
     views = {}
@@ -96,6 +97,7 @@ def register_layers(spark: SparkSession, data_dir: str, warehouse: str = "") ->
         stored = Warehouse(spark, warehouse)
         for namespace in (*LAYERS, "quarantine"):
             views |= {name: table.read() for name, table in stored.stored_tables(namespace).items()}
+    views.setdefault("silver_user_sessions", user_sessions(views[SILVER_NAMES[ACTIVITY]]))
     for name, view in views.items():
         view.createOrReplaceTempView(name)
 

@@ -40,10 +40,15 @@ _ORDER_STATE = (
 )
 
 
-def sessions_of_events(events: DataFrame) -> DataFrame:
-    """Each activity event as a session of its own, still without `distinct_pages`."""
+def user_sessions(events: DataFrame) -> DataFrame:
+    """The rows of the session table, computed in one go from activity events without copies."""
+    return _combine_sessions(_session_parts(events, events.select(*SESSION, "page").distinct()))
+
+
+def _session_parts(events: DataFrame, new_pages: DataFrame) -> DataFrame:
+    """Each event as a session of its own, and each page that is new to a session as a count of 1."""
     position = F.struct(*EVENT_ORDER)
-    return events.select(
+    single_events = events.select(
         *SESSION,
         *named(event_count=F.lit(1), purchased=action_is("purchase_complete")),
         *named(first_event=position, entry_page=F.col("page")),
@@ -52,9 +57,10 @@ def sessions_of_events(events: DataFrame) -> DataFrame:
         "platform",
         "region",
     )
+    return union_all([single_events, new_pages.select(*SESSION, F.lit(1).alias("distinct_pages"))])
 
 
-def combine_sessions(parts: DataFrame) -> DataFrame:
+def _combine_sessions(parts: DataFrame) -> DataFrame:
     """Fold parts of sessions into whole ones. A part may have nothing but `distinct_pages`."""
     has_events = F.col("first_event").isNotNull()
     opening = F.struct("first_event", "entry_page", "channel", "platform", "region")
@@ -100,10 +106,8 @@ def silver_user_sessions(
         insert_new(pages, visits, [*SESSION, "page"], key_fixes_date=False, marks=marks)
 
     def fold(events: DataFrame, marks: Marks) -> None:
-        new_pages = pages.changes(sessions.mark(pages.name, 0))
-        page_counts = new_pages.select(*SESSION, F.lit(1).alias("distinct_pages"))
-        parts = union_all([sessions_of_events(events), page_counts])
-        upsert_combined(sessions, parts, SESSION, combine_sessions, {**marks, **position_in(pages)})
+        parts = _session_parts(events, pages.changes(sessions.mark(pages.name, 0)))
+        upsert_combined(sessions, parts, SESSION, _combine_sessions, {**marks, **position_in(pages)})
 
     def update(ledger: Table) -> None:
         follow(ledger, pages, note_pages)

@@ -17,7 +17,7 @@ MAX_CONTRACT_FIELDS = 10_000
 ELEMENT = "[]"
 ANY_MEMBER = "*"
 
-_ALL_TYPES = ("string", "number", "integer", "boolean", "array", "object", "null")
+ALL_TYPES = ("string", "number", "integer", "boolean", "array", "object", "null")
 _PATH_STEP = re.compile(r"\[\]|[^.\[\]]+")
 
 
@@ -29,7 +29,7 @@ class Field:
     of an open object, and `element` the elements of a list.
     """
 
-    json_types: Sequence[str] = _ALL_TYPES
+    json_types: Sequence[str] = ALL_TYPES
     is_required: bool = False
     const_value: str | None = None
     enum_values: Sequence[str] | None = None

@@ -1,5 +1,7 @@
 """The command line, the settings behind it, and SQL for analysts."""
 
+import json
+
 import pyarrow.parquet as pq
 import pytest
 
@@ -8,7 +10,10 @@ from eventweir.jobs import all_jobs
 from eventweir.plans.reporting.analyst_sql import adhoc_sql_queries
 from eventweir.settings import ProducerSettings, Settings
 from eventweir.sources.tables import Table
-from tests.helpers import plan_of, read_rows
+from eventweir.streaming.entities import silver_user_sessions
+from eventweir.validation.json_schema import contract_fields
+from tests.helpers import assert_matches_sql, plan_of, read_rows, rules_by_path
+from tests.plain_json import faults
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -73,3 +78,35 @@ def test_parameters_are_values_and_never_sql(spark, tiny):
 def test_views_read_only_the_columns_asked_for(spark, tiny):
     plan = plan_of(adhoc_sql_queries(spark, tiny, statement="SELECT region FROM current_orders"))
     assert "items" not in plan and "Partial" in plan
+
+
+def test_sessions_are_a_view_where_none_are_stored(spark, odd):
+    statement = "SELECT * EXCEPT (first_event, last_event, last_date) FROM silver_user_sessions"
+    assert_matches_sql(adhoc_sql_queries(spark, odd, statement=statement), silver_user_sessions, odd)
+
+
+def test_contracts_are_imported_from_json_schema(spark, tmp_path):
+    line = {"type": "object", "additionalProperties": False, "required": ["units"]}
+    line["properties"] = {"units": {"type": "integer", "minimum": 1, "maximum": 9}}
+    members = {
+        "size": {"type": ["string", "null"], "enum": ["S", "L", None], "description": "how big"},
+        "lines": {"type": "array", "items": line},
+        "extras": {"type": "object", "additionalProperties": {"type": "string", "maxLength": 3}},
+    }
+    file = tmp_path / "parcels.json"
+    file.write_text(json.dumps({"additionalProperties": False, "required": ["size"], "properties": members}))
+    assert main(["import-contracts", str(tmp_path), f"parcels={file}"]) == 0
+    rules = rules_by_path(read_rows(tmp_path, "contract_fields"), "parcels")
+    assert faults('{"size": null, "lines": [{"units": 9}], "extras": {"a": "abc"}}', rules) == []
+    assert faults('{"lines": [{"units": 0}, {}], "extras": {"a": "abcd"}}', rules) == [
+        ("extras.a", "length"),
+        ("lines[0].units", "range"),
+        ("lines[1].units", "required"),
+        ("size", "required"),
+    ]
+
+
+@pytest.mark.parametrize("member", [{"oneOf": []}, {"pattern": "[a-z]"}, {"items": {"properties": {}}}])
+def test_schemas_that_would_be_enforced_in_part_are_refused(spark, member):
+    with pytest.raises(ValueError, match="cannot enforce"):
+        contract_fields(spark, {"parcels": {"additionalProperties": False, "properties": {"a": member}}})

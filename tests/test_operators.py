@@ -2,6 +2,7 @@
 
 import math
 import random
+import re
 from collections import Counter, defaultdict
 from itertools import combinations
 
@@ -130,7 +131,7 @@ def test_a_salted_lookup_equals_a_plain_join(spark, series, how):
     _, facts = series
     lookup = small_frame(spark, [("hot", 1), ("key1", 2), ("unused", 3), (None, 4)], "key string, label int")
     joined = join_lookup(facts, lookup, ["key"], how)
-    assert "_salt" in plan_of(joined) and "Broadcast" not in plan_of(joined)
+    assert re.search(r"SortMergeJoin \[key#\d+, _salt#", plan_of(joined))
     assert_same_rows(rows_of(joined), rows_of(facts.join(lookup, "key", how)))
 
 
