@@ -1,8 +1,8 @@
 """Tables with one row per entity, kept current from a stream: sessions, orders and devices.
 
 Each new event becomes a row of the table's own shape, and one associative aggregation folds such
-rows together, whether they are new or stored. Rows lie in the partition of their latest event, so
-a batch rewrites the recent dates and leaves dormant entities alone.
+rows together, whether they are new or stored. No earlier event is read again. Rows lie in the
+partition of their latest event, and a batch rewrites only the folders that hold one of its entities.
 """
 
 from __future__ import annotations
