@@ -39,8 +39,12 @@ def is_filled(text: ColumnOrName) -> Column:
 
 
 def names_where(conditions: Mapping[str, Column]) -> Column:
-    """The array of the names whose condition is true."""
-    return F.array_compact(F.array(*[F.when(holds, name) for name, holds in conditions.items()]))
+    """The array of the names whose condition is true.
+
+    It avoids array_compact, whose lambda would keep all the conditions out of generated code.
+    """
+    names = [F.when(holds, name).otherwise("") for name, holds in conditions.items()]
+    return F.array_remove(F.array(*names), "")
 
 
 def fits(value: ColumnOrName, key: ColumnOrName, allowed: Mapping[str, Sequence[str]]) -> Column:

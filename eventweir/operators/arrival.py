@@ -1,18 +1,22 @@
-"""The watermark that each event meets if events arrive one by one in order of ingestion time."""
+"""The watermark that events meet if they arrive in order of ingestion time."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from eventweir.functions.columns import named
 from eventweir.operators.timeline import Timeline, running_max
 
-_ARRIVAL_ORDER = ("ingestion_time", "event_time", "event_id")
 
+def ingestion_instants(deliveries: DataFrame) -> DataFrame:
+    """One row per `ingestion_time`, of which a busy stream has far fewer than events.
 
-def with_newest_seen(events: DataFrame, like: DataFrame | None = None) -> DataFrame:
-    """Add `newest_seen`, the greatest of the event's time and of all that were ingested earlier.
-
-    Events of one ingestion instant are taken oldest first, so none of them overtakes another.
+    It has the number of `deliveries`, their `oldest` and `newest` event time, and `newest_before`,
+    the greatest event time of all that was ingested earlier.
     """
-    timeline = Timeline.of(events, [], _ARRIVAL_ORDER, like=like)
-    return timeline.running(newest_seen=running_max("event_time")).rows
+    instants = deliveries.groupBy("ingestion_time").agg(
+        *named(deliveries=F.count("*"), oldest=F.min("event_time"), newest=F.max("event_time"))
+    )
+    timeline = Timeline.of(instants, [], ["ingestion_time"])
+    return timeline.preceding(newest_before=running_max("newest")).rows

@@ -18,20 +18,26 @@ from eventweir.sources.scratch import materialize_counted
 
 # Session settings and their defaults.
 MIN_SLICE_ROWS = "spark.eventweir.minSliceRows"
-MAX_BROADCAST_ROWS = "spark.eventweir.maxBroadcastRows"
-_DEFAULTS = {MIN_SLICE_ROWS: 5_000, MAX_BROADCAST_ROWS: 200_000}
+MAX_BROADCAST_BYTES = "spark.eventweir.maxBroadcastBytes"
+_DEFAULTS = {MIN_SLICE_ROWS: 5_000, MAX_BROADCAST_BYTES: 100_000_000}
 
 MAX_SLICES = 20_000
 _SLICES_PER_PARTITION = 4
 _SAMPLES_PER_SLICE = 20
-# A broadcast of bare 8-byte hashes may have this many times as many rows as one of whole rows.
-_HASHES_PER_ROW = 25
+# What a broadcast row is taken to need: for its hash entry, and per fixed-size or other column.
+_ENTRY_BYTES, _FIXED_BYTES, _VARIABLE_BYTES = 16, 8, 256
+_FIXED_TYPES = ("boolean", "int", "bigint", "double", "date", "timestamp")
 
 
 def _setting(rows: DataFrame, name: str) -> int:
     return int(rows.sparkSession.conf.get(name, str(_DEFAULTS[name])))
 
 
+def _fits_broadcast(rows: DataFrame, count: int) -> bool:
+    columns = sum(_FIXED_BYTES if kind in _FIXED_TYPES else _VARIABLE_BYTES for _, kind in rows.dtypes)
+    return count * (_ENTRY_BYTES + columns) <= _setting(rows, MAX_BROADCAST_BYTES)
+
+
 def key_hash(keys: Sequence[str]) -> Column:
     return F.xxhash64(*keys) if keys else F.lit(0).cast("bigint")
 
@@ -85,13 +91,13 @@ def join_lookup(
 ) -> DataFrame:
     """An inner or left join of facts, in which a key may be hot, to a lookup of narrow rows.
 
-    A lookup with few rows is broadcast. Otherwise the facts of each hot key are salted by their
-    content and only that key's lookup rows are repeated. Give the counts, or upper bounds, where
-    they are known; a side without one is materialized when it has to be counted.
+    A lookup that is small by its count is broadcast. Otherwise the facts of each hot key are salted
+    and only that key's lookup rows are repeated. Give the counts, or upper bounds, where they are
+    known; a side without one is materialized when it has to be counted.
     """
     if lookup_count is None:
         lookup, lookup_count = materialize_counted(lookup)
-    if lookup_count <= _setting(facts, MAX_BROADCAST_ROWS):
+    if _fits_broadcast(lookup, lookup_count):
         return facts.join(F.broadcast(lookup), list(keys), how)
     if fact_count is None:
         facts, fact_count = materialize_counted(facts)
@@ -106,7 +112,8 @@ def join_lookup(
         marked = rows.join(hot_keys, key_hash(keys) == F.col("_hot_hash"), "left")
         return marked.select(*rows.columns, salt.alias("_salt"))
 
-    salted = with_salt(facts, F.pmod(F.xxhash64(*facts.columns), salts))
+    # The partition id parts even identical rows and, unlike a random number, is the same on a retry.
+    salted = with_salt(facts, F.pmod(F.xxhash64(*facts.columns, F.spark_partition_id()), salts))
     repeated = with_salt(lookup, F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
 
@@ -126,7 +133,7 @@ def rows_with_keys(
     If few keys are wanted, their broadcast hashes thin the table out as it is scanned, and only
     the likely matches are shuffled.
     """
-    if wanted_count <= _setting(stored, MAX_BROADCAST_ROWS) * _HASHES_PER_ROW:
-        hashes = F.broadcast(wanted.select(key_hash(keys).alias("_wanted_hash")))
-        stored = stored.join(hashes, key_hash(keys) == F.col("_wanted_hash"), "left_semi")
+    hashes = wanted.select(key_hash(keys).alias("_wanted_hash"))
+    if _fits_broadcast(hashes, wanted_count):
+        stored = stored.join(F.broadcast(hashes), key_hash(keys) == F.col("_wanted_hash"), "left_semi")
     return stored.join(wanted.select(*keys), list(keys), "left_semi")

@@ -24,7 +24,7 @@ SLICE = "_slice"
 
 @dataclass(frozen=True)
 class Running:
-    """An aggregate over a row and all rows before it that can be computed in parts.
+    """An aggregate over the rows so far that can be computed in parts.
 
     `aggregate` reduces values and partial results alike; `combine` joins the result of the earlier
     slices with that of the row's own.
@@ -37,7 +37,7 @@ class Running:
 
 def running_sum(value: ColumnOrName) -> Running:
     """Nulls count as 0."""
-    return Running(or_zero(value), F.sum, lambda earlier, own: or_zero(earlier) + own)
+    return Running(or_zero(value), F.sum, lambda earlier, own: F.coalesce(earlier + own, earlier, own))
 
 
 def running_count(where: Column | None = None) -> Running:
@@ -94,20 +94,11 @@ class Timeline:
 
     def running(self, **measures: Running) -> Timeline:
         """Add columns that aggregate each row and all earlier rows of its key."""
-        so_far = self._within_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        rows = self.sliced.withColumns(
-            {name: m.aggregate(m.value).over(so_far) for name, m in measures.items()}
-        )
-        if self.is_hot is None:
-            return replace(self, sliced=rows)
-        earlier_slices = self._across_slices.rowsBetween(Window.unboundedPreceding, -1)
-        rows = self._with_handover(
-            rows,
-            [m.aggregate(m.value).alias(name) for name, m in measures.items()],
-            [m.aggregate(F.col(n)).over(earlier_slices).alias(n) for n, m in measures.items()],
-        )
-        combined = {n: m.combine(F.col("_handover")[n], F.col(n)) for n, m in measures.items()}
-        return replace(self, sliced=rows.withColumns(combined).drop("_handover"))
+        return self._accumulated(measures, Window.currentRow)
+
+    def preceding(self, **measures: Running) -> Timeline:
+        """Like `running`, but without the row itself."""
+        return self._accumulated(measures, -1)
 
     def previous(self, **values: ColumnOrName) -> Timeline:
         """Add columns with the values of the row before; they are null in a key's first row."""
@@ -134,6 +125,22 @@ class Timeline:
         rows = rows.withColumns({name: value.over(before) for name, value in aggregates.items()})
         return replace(self, sliced=rows.where("_is_own").drop("_is_own"))
 
+    def _accumulated(self, measures: dict[str, Running], last_row: int) -> Timeline:
+        so_far = self._within_slice.rowsBetween(Window.unboundedPreceding, last_row)
+        rows = self.sliced.withColumns(
+            {name: m.aggregate(m.value).over(so_far) for name, m in measures.items()}
+        )
+        if self.is_hot is None:
+            return replace(self, sliced=rows)
+        earlier_slices = self._across_slices.rowsBetween(Window.unboundedPreceding, -1)
+        rows = self._with_handover(
+            rows,
+            [m.aggregate(m.value).alias(name) for name, m in measures.items()],
+            [m.aggregate(F.col(n)).over(earlier_slices).alias(n) for n, m in measures.items()],
+        )
+        combined = {n: m.combine(F.col("_handover")[n], F.col(n)) for n, m in measures.items()}
+        return replace(self, sliced=rows.withColumns(combined).drop("_handover"))
+
     @property
     def _within_slice(self) -> WindowSpec:
         parts = self.keys if self.is_hot is None else [*self.keys, SLICE]

@@ -25,7 +25,11 @@ def _touches(spark: SparkSession, data_dir: str) -> DataFrame:
 def campaign_attribution(
     spark: SparkSession, data_dir: str, *, lookback_hours: int = 168
 ) -> DataFrame:
-    """Credit each order to the last campaign that its user touched within the lookback."""
+    """Credit each order to the last campaign that its user touched within the lookback.
+
+    A touch is an activity event with a campaign id, up to and including the time of the order's first
+    event. One touch may serve several orders.
+    """
     amount = ["order_currency", "order_amount"]
     orders = first_events(read_events(spark, data_dir, ORDER), ["order_id"], "user_id", *amount)
     orders = orders.select("order_id", "user_id", F.col("event_time").alias("order_time"), *amount)
@@ -53,7 +57,10 @@ def campaign_attribution(
 def campaign_reach_approx(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Store a sketch of each campaign's users per day, and estimate its reach from the sketches."""
+    """Store a sketch of each campaign's users per day, and estimate its reach from the sketches.
+
+    Sketches merge, so the reach of any span of days is found without reading the events again.
+    """
     table = Warehouse(spark, settings.warehouse).table("gold", "gold_campaign_user_sketches")
     days = _touches(spark, data_dir).groupBy("campaign_id", utc_date("event_time").alias("event_date"))
     table.overwrite(days.agg(distinct_sketch("user_id").alias("users")))

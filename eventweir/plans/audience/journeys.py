@@ -14,6 +14,7 @@ from eventweir.functions.json_values import number_member, string_member, with_p
 from eventweir.functions.times import HOUR, SECOND, micros_between, seconds_between, utc_date
 from eventweir.jobs import job
 from eventweir.operators.events import distinct_events, first_events, latest_events
+from eventweir.operators.frames import with_computed_once
 from eventweir.operators.ranges import join_nearby
 from eventweir.operators.skew import join_lookup
 from eventweir.operators.timeline import Timeline, running_min
@@ -107,15 +108,13 @@ def _funnel_times(events: DataFrame) -> DataFrame:
 def search_term_report(spark: SparkSession, data_dir: str, *, cart_seconds: int = 600) -> DataFrame:
     """Report per search term how often it finds nothing and how often the cart follows soon."""
     events = read_events(spark, data_dir, ACTIVITY)
-    searches = distinct_events(
+    searches = with_computed_once(
         with_properties(events.where(action_is("search"))),
-        *SESSION,
-        "event_time",
-        normalised_term(string_member("search_term")).alias("search_term"),
-        (number_member("results_count") == 0).alias("found_nothing"),
-    )
+        search_term=normalised_term(string_member("search_term")),
+        found_nothing=number_member("results_count") == 0,
+    ).where("search_term != ''")
     followed = join_nearby(
-        searches.where("search_term != ''"),
+        distinct_events(searches, *SESSION, "event_time", "search_term", "found_nothing"),
         events.where(action_is("add_to_cart")).select(*SESSION, "event_time").distinct(),
         SESSION,
         probe_at=F.unix_micros("event_time"),
@@ -142,7 +141,7 @@ def cart_abandonment(spark: SparkSession, data_dir: str, *, recovery_hours: int
     """
     events = read_events(spark, data_dir, ACTIVITY)
     cart_events = with_properties(events.where(action_is("add_to_cart", "remove_from_cart")))
-    cart_events = cart_events.withColumn("sku", string_member("sku")).where("sku is not null")
+    cart_events = with_computed_once(cart_events, sku=string_member("sku")).where("sku is not null")
     in_carts = (
         latest_events(cart_events, [*SESSION, "sku"], "action_type")
         .where(action_is("add_to_cart"))

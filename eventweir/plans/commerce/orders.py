@@ -46,7 +46,10 @@ def order_line_items(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def order_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn order events into gapless validity periods, one per run of equal statuses."""
+    """Turn order events into gapless validity periods, one per run of equal statuses.
+
+    They tell an order's status at any past time. A status that comes back starts a new period.
+    """
     deliveries = read_events(spark, data_dir, ORDER).select(*EVENT_ORDER, "order_id", "order_status")
     starts_period = ~F.col("order_status").eqNullSafe(F.col("status_before"))
     events = (
@@ -78,7 +81,11 @@ def order_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def order_fulfilment_times(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare the hours from creation to delivery with the promised ones, per type and region."""
+    """Compare the hours from creation to delivery with the promised ones, per type and region.
+
+    An order counts from its first `created` to its first `delivered` event. The promise is the
+    property `estimated_delivery_hours` at creation. Percentiles are exact.
+    """
     events = read_events(spark, data_dir, ORDER).where(order_is("created", "delivered"))
     creation = ordered_event("fulfilment_type", "region", "event_properties")
     orders = events.groupBy("order_id").agg(
@@ -108,7 +115,10 @@ def order_fulfilment_times(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def order_families(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Roll split and replacement orders up to every order that they descend from, at any depth."""
+    """Roll split and replacement orders up to every order that they descend from, at any depth.
+
+    Each order counts in its latest state. A parent that is empty or unknown links nothing.
+    """
     events = read_events(spark, data_dir, ORDER)
     orders = latest_events(
         events,

@@ -82,7 +82,10 @@ def order_payment_match(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def payment_provider_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rate each provider per day by the latest state of the payments, not refunds, begun then."""
+    """Rate each provider per day by the latest state of the payments, not refunds, begun then.
+
+    A payment that was later refunded or charged back had been approved, and counts as such.
+    """
     payments = latest_events(
         read_events(spark, data_dir, PAYMENT),
         ["payment_id"],

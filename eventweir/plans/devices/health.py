@@ -59,7 +59,11 @@ def session_telemetry(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def app_release_health(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare each app release with the one before by crash-free devices and launch time."""
+    """Compare each app release with the one before by crash-free devices and launch time.
+
+    Releases are ordered per platform by when they were first seen. A bad one shows as a drop in
+    `crash_free_change`.
+    """
     readings = read_events(spark, data_dir, TELEMETRY)
     crashed = metric_is("crash_count") & (F.col("metric_value") > 0)
     devices = readings.groupBy(*RELEASE, "device_id").agg(

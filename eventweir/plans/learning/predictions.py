@@ -78,7 +78,10 @@ def payment_examples(deliveries: DataFrame) -> DataFrame:
 def payment_failure_model(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Learn at a payment's start whether it will fail, and score the payments of the last week."""
+    """Learn at a payment's start whether it will fail, and score the payments of the last week.
+
+    The model learns from the earlier payments only. It is saved, as are its held-out figures.
+    """
     deliveries = read_events(spark, data_dir, PAYMENT)
     is_held_out = F.col("start_time") >= held_out_start(deliveries)
     examples = materialize(payment_examples(deliveries))

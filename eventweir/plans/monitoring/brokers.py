@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from eventweir.functions.columns import named, or_zero
+from eventweir.functions.columns import named, or_zero, ratio
 from eventweir.functions.times import seconds_between
 from eventweir.jobs import job
 from eventweir.operators.ranges import Total, join_nearby
+from eventweir.operators.skew import join_lookup
 from eventweir.operators.timeline import Timeline, running_max
 from eventweir.sources.archives import read_table
 from eventweir.sources.topics import LOG, POSITION
@@ -22,6 +23,36 @@ _TRACKED_KEYS = 4096
 _REPORTED_KEYS = 100
 
 _LOWEST_OFFSET = -(2**63)
+_BLOCKS_PER_POSITION = 32
+
+
+def _record_runs(records: DataFrame, positions: DataFrame) -> DataFrame:
+    """The log summed up into runs of records that no sampled position cuts through.
+
+    Offsets are divided into blocks. The few blocks that hold a position stay record by record; every
+    other becomes one row before the shuffle, with the offset and time of its first record.
+    """
+    ends = positions.select(*PARTITION, F.explode(F.array("next_offset", "end_offset")).alias("offset"))
+    span = F.max("offset").cast("double") - F.min("offset")
+    spans = ends.groupBy(*PARTITION).agg(*named(span=span, ends=F.count("*")))
+    usual_gap, count = spans.agg(or_zero(F.median(ratio("span", "ends"))), or_zero(F.sum("ends"))).first()
+    block_bits = int(usual_gap / _BLOCKS_PER_POSITION).bit_length()
+
+    cut_blocks = ends.select(*PARTITION, *named(block=F.shiftright("offset", block_bits), is_cut=F.lit(True)))
+    blocks = records.select(
+        *POSITION,
+        "record_time",
+        *named(size=F.octet_length("record_value"), block=F.shiftright("record_offset", block_bits)),
+    )
+    offset = F.col("record_offset")
+    return (
+        join_lookup(blocks, cut_blocks.distinct(), [*PARTITION, "block"], "left", lookup_count=count)
+        .groupBy(*PARTITION, "block", F.when(F.col("is_cut"), offset).alias("single_offset"))
+        .agg(
+            *named(first_offset=F.min(offset), first_time=F.min_by("record_time", offset)),
+            *named(records=F.count("*"), size=F.sum("size")),
+        )
+    )
 
 
 @job
@@ -30,22 +61,22 @@ def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Offsets have gaps, so the waiting records are counted rather than subtracted.
     """
-    size = or_zero(F.octet_length("record_value")).alias("size")
+    positions = read_table(spark, data_dir, "consumer_positions")
     last_arrived = F.col("end_offset") - 1
     samples = join_nearby(
-        read_table(spark, data_dir, "consumer_positions"),
-        read_table(spark, data_dir, LOG).select(*POSITION, "record_time", size),
+        positions,
+        _record_runs(read_table(spark, data_dir, LOG), positions),
         PARTITION,
         probe_at=F.coalesce("next_offset", F.lit(_LOWEST_OFFSET)),
-        event_at=F.col("record_offset"),
+        event_at=F.col("first_offset"),
         ahead=True,
-        nearest={"head": F.struct("record_offset", "record_time")},
+        nearest={"head": F.struct("first_offset", "first_time")},
         totals={
-            "lag_records": Total(F.lit(1), last_arrived),
+            "lag_records": Total(F.col("records"), last_arrived),
             "lag_bytes": Total(F.col("size"), last_arrived),
         },
     )
-    head_time = F.when(F.col("lag_records") > 0, F.col("head.record_time"))
+    head_time = F.when(F.col("lag_records") > 0, F.col("head.first_time"))
     return samples.select(
         "group_id",
         *PARTITION,
@@ -58,7 +89,11 @@ def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def partition_balance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how evenly records and keys spread over partitions, and which keys are split."""
+    """Measure how evenly records and keys spread over partitions, and which keys are split.
+
+    A `load_ratio` of 1 is the topic's average. A split key also occurs in another partition of its
+    topic, where its records are no longer in one order.
+    """
     key = F.col("record_key")
     # After this aggregation a key has at most one row per partition, however hot it is.
     keys = read_table(spark, data_dir, LOG).groupBy(*PARTITION, key).count()

@@ -5,15 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventweir.functions.columns import named, ratio
+from eventweir.functions.columns import named, or_zero, ratio
 from eventweir.functions.times import SECOND, micros_between, seconds_between, shift_time, utc_date
 from eventweir.jobs import job
-from eventweir.operators.arrival import with_newest_seen
+from eventweir.operators.arrival import ingestion_instants
 from eventweir.operators.events import EVENT_ORDER
 from eventweir.operators.quantiles import distribution
+from eventweir.operators.skew import join_lookup
 from eventweir.operators.timeline import Timeline, running_max
 from eventweir.settings import DEFAULTS, require_at_least
 from eventweir.sources.archives import read_all_events, read_table
+from eventweir.sources.scratch import materialize_with
 from eventweir.sources.topics import LOG, POSITION
 
 CANDIDATE_DELAY_SECONDS = (0, 5, 30, 60, 300, 3600)
@@ -29,14 +31,20 @@ def late_events(
     """
     require_at_least(0, delay_seconds=delay_seconds)
     deliveries = read_all_events(spark, data_dir, "event_id", "event_time", "ingestion_time")
-    watermark = shift_time("newest_seen", -delay_seconds * SECOND)
+    watermark = shift_time("newest_before", -delay_seconds * SECOND)
+    instants, found = materialize_with(
+        ingestion_instants(deliveries).withColumn("watermark_time", watermark),
+        deliveries=or_zero(F.sum("deliveries")),
+        with_late_events=F.count_if(F.col("oldest") < F.col("watermark_time")),
+    )
+    watermarks = instants.where("oldest < watermark_time").select("ingestion_time", "watermark_time")
+    counts = {"fact_count": found["deliveries"], "lookup_count": found["with_late_events"]}
     return (
-        with_newest_seen(deliveries.distinct(), like=deliveries)
-        .where(F.col("event_time") < watermark)
-        .select(
-            *deliveries.columns,
-            *named(watermark_time=watermark, seconds_behind=seconds_between("event_time", watermark)),
-        )
+        join_lookup(deliveries, watermarks, ["ingestion_time"], **counts)
+        .where("event_time < watermark_time")
+        .select(*deliveries.columns, "watermark_time")
+        .distinct()
+        .withColumn("seconds_behind", seconds_between("event_time", "watermark_time"))
     )
 
 

@@ -29,7 +29,11 @@ def envelope_distinct(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def event_property_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Catalog the keys of the open property maps with their JSON types, shares and value ranges."""
+    """Catalog the keys of the open property maps with their JSON types, shares and value ranges.
+
+    No contract describes these keys, so this is how analysts learn what they can read. Nothing is
+    coerced: a key that comes as 5 and as "5" has two rows.
+    """
     events = read_all_events(spark, data_dir, "event_id", "event_properties").distinct()
     # An event without properties stays as one row without a key, since it counts in the shares.
     found = with_properties(events).select(
@@ -77,7 +81,10 @@ def event_property_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def events_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare the volume of the four domains per region, and flag regions that are not known."""
+    """Compare the volume of the four domains per region, and flag regions that are not known.
+
+    Names are compared exactly, so that each misspelling shows as a row of its own.
+    """
     place = ["country_code", "region"]
     events = read_all_events(spark, data_dir, "event_id", *place, "user_id").distinct()
     counts = {f"{d.name}_count": F.count_if(F.col("domain") == d.name) for d in DOMAINS}

@@ -19,6 +19,7 @@ from eventweir.functions.json_values import (
 )
 from eventweir.functions.times import utc_date
 from eventweir.jobs import job
+from eventweir.operators.frames import with_computed_once
 from eventweir.operators.skew import with_group_figures
 from eventweir.settings import DEFAULTS, Settings
 from eventweir.sources.archives import read_catalog
@@ -58,14 +59,22 @@ def envelope_validity(spark: SparkSession, data_dir: str, settings: Settings = D
 def contract_violations(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """List every rule that a record breaks, with the path of the member at fault."""
+    """List every rule that a record breaks, with the path of the member at fault.
+
+    The rules are required, unknown_field, type, const, enum, pattern, length, range and format. A
+    record that is malformed or of an unknown topic has that one fault, at the path `$`.
+    """
     located = F.transform("faults", lambda fault: fault.dropFields("generic_path"))
     return _checked(spark, data_dir, settings).select(*POSITION, F.inline(F.array_distinct(located)))
 
 
 @job
 def violation_report(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Report which rules each producer version breaks on each topic, how often and since when."""
+    """Report which rules each producer version breaks on each topic, how often and since when.
+
+    This points to the release that needs fixing. `violations` counts each list element, `records`
+    each record once, and the share is of all records of that topic and version.
+    """
     # A plain record is known to be well-formed, so the lenient and faster reader will do for it.
     is_plain, text = F.col("is_plain"), F.col("record_value")
     version = F.when(is_plain, F.get_json_object(text, "$.producer_version"))
@@ -106,7 +115,11 @@ def _with_record_share(counts: DataFrame, within: list[str]) -> DataFrame:
 def schema_drift_profile(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Profile the top-level members and JSON types that are really sent, against the contracts."""
+    """Profile the top-level members and JSON types that are really sent, against the contracts.
+
+    `drift` is `new_member` for a name that the contract lacks and `new_type` for a type that it does
+    not allow, the first signs of a producer that has moved on.
+    """
     found = _well_formed(spark, data_dir, settings).select(
         "topic",
         "record_time",
@@ -146,7 +159,11 @@ def schema_drift_profile(
 
 @job
 def routing_key_audit(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Find well-formed records that went to the wrong topic or under the wrong key."""
+    """Find well-formed records that went to the wrong topic or under the wrong key.
+
+    The event type decides the topic. The record's key, the event's `partition_key` and its domain's
+    own id must all agree, or the events of one entity lose their order.
+    """
     records = _well_formed(spark, data_dir, settings).withColumns(
         {name: string_member(name) for name in ("event_type", "partition_key")}
     )
@@ -177,7 +194,7 @@ def redelivery_audit(spark: SparkSession, data_dir: str, settings: Settings = DE
 
     Values are compared by their SHA-256 digest, so the texts themselves are not shuffled.
     """
-    records = _parsed(spark, data_dir, settings).withColumn("event_id", string_member("event_id"))
+    records = with_computed_once(_parsed(spark, data_dir, settings), event_id=string_member("event_id"))
     digest = F.unhex(F.sha2("record_value", 256))
     values = (
         records.where("event_id is not null")

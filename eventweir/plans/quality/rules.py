@@ -167,6 +167,6 @@ def activity_rule_checks(spark: SparkSession, data_dir: str) -> DataFrame:
         "campaign_id": _present_exactly_if("campaign_id", channel.isin(*CAMPAIGN_CHANNELS)),
         "experiments": (F.array_size(experiments) <= MAX_EXPERIMENTS)
         & (F.array_distinct(experiments) == experiments)
-        & F.forall(variants, lambda variant: variant.isin(*EXPERIMENT_VARIANTS)),
+        & (F.array_size(F.array_except(variants, F.lit(list(EXPERIMENT_VARIANTS)))) == 0),
     }
     return broken_rules(read_events(spark, data_dir, ACTIVITY), ACTIVITY, "user_id", rules)

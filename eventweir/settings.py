@@ -32,7 +32,7 @@ class Settings:
     telemetry_topic: str = _option(TELEMETRY.topic, "topic of device telemetry events")
     keep_running: bool = _option(False, "wait for new input instead of stopping when caught up")
     trigger_seconds: int = _option(30, "time between batches, each of which saves its progress")
-    max_files_per_batch: int = _option(1000, "intake limit of a file source")
+    max_files_per_batch: int = _option(50_000, "intake limit of a file source")
     max_records_per_batch: int = _option(5_000_000, "intake limit of a Kafka source")
     watermark_seconds: int = _option(5, "disorder allowed where a job uses a watermark")
     retries: int = _option(3, "restarts of a stream that fails without making progress")
@@ -77,7 +77,7 @@ class ProducerSettings:
     schema_version: int = _option(1, "schema_version of new envelopes")
     source_system: str = _option("synthetic-event-generator", "source_system of new envelopes")
     partitions: int = _option(3, "partitions per topic when messages go to files")
-    client_id: str = _option("event-producer", "Kafka client id")
+    client_id: str = _option("eventweir", "Kafka client id")
     acks: str = _option("all", "replicas that must confirm a Kafka write")
     linger_ms: int = _option(10, "time that the Kafka client waits to fill a batch")
     batch_bytes: int = _option(32768, "size of a Kafka batch")

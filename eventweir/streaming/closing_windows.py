@@ -16,9 +16,9 @@ from eventweir.domains import ACTIVITY
 from eventweir.functions.columns import named, or_zero
 from eventweir.functions.times import SECOND, utc_date
 from eventweir.jobs import job
-from eventweir.operators.arrival import with_newest_seen
+from eventweir.operators.arrival import ingestion_instants
 from eventweir.operators.frames import union_all
-from eventweir.operators.merge import insert_new
+from eventweir.operators.skew import join_lookup
 from eventweir.session import concurrently
 from eventweir.settings import DEFAULTS, Settings
 from eventweir.sources.archives import stream_table
@@ -26,7 +26,7 @@ from eventweir.sources.scratch import materialize_with
 from eventweir.sources.tables import Marks
 from eventweir.sources.warehouse import Warehouse
 from eventweir.streaming.gold import WINDOW, with_window, with_window_date
-from eventweir.streaming.ledger import follow, open_ledger
+from eventweir.streaming.ledger import admit, follow, open_ledger
 from eventweir.streaming.runner import BatchId, run_batches
 
 _NAME = "gold_closed_activity_windows"
@@ -79,27 +79,31 @@ class _ClosingWindows:
         return self._closed.mark("open_from", _NEVER)
 
     def apply(self, deliveries: DataFrame, _: BatchId) -> None:
-        self._judge(deliveries.distinct())
+        self._admit(deliveries)
         concurrently(deliveries.sparkSession, [self._set_late_events_aside, self._close_windows])
 
-    def _judge(self, events: DataFrame) -> None:
+    def _admit(self, deliveries: DataFrame) -> None:
         """Store each new event with its verdict, together with the clock after the batch."""
-        events, reached = materialize_with(
-            events, last_ingestion=_newest("ingestion_time"), newest=_newest("event_time")
+        instants, reached = materialize_with(
+            ingestion_instants(deliveries),
+            deliveries=or_zero(F.sum("deliveries")),
+            last_ingestion=_newest("ingestion_time"),
+            newest=_newest("newest"),
+            settled=_newest("newest_before"),
         )
-        earlier = events.where(F.unix_micros("ingestion_time") < reached["last_ingestion"])
-        (settled,) = earlier.agg(_newest("event_time")).first()
-        clock = self._clock
-        watermark = F.greatest(F.unix_micros("newest_seen"), clock.met_by_event()) - self._delay
-        # A window that has been written stays closed even if the delay is raised later.
-        watermark = F.greatest(watermark, F.lit(self._open_from))
-        judged = with_window(with_newest_seen(events, like=events)).select(
-            *events.columns,
-            *named(accepted=_window_end() > watermark, event_date=utc_date("event_time")),
+        events = join_lookup(
+            deliveries,
+            instants.select("ingestion_time", "newest_before"),
+            ["ingestion_time"],
+            fact_count=reached["deliveries"],
+            lookup_count=reached["count"],
         )
-        batch_clock = _Clock(reached["last_ingestion"], reached["newest"], settled)
-        marks = {"clock": asdict(clock.followed_by(batch_clock))}
-        insert_new(self._ledger, judged, ["event_id"], key_fixes_date=True, marks=marks)
+        watermark = F.greatest(F.unix_micros("newest_before"), self._clock.met_by_event()) - self._delay
+        # A window that has been written stays closed even if the delay is raised later.
+        accepted = _window_end() > F.greatest(watermark, F.lit(self._open_from))
+        verdicts = with_window(events).select(*deliveries.columns, accepted.alias("accepted"))
+        batch_clock = _Clock(reached["last_ingestion"], reached["newest"], reached["settled"])
+        admit(self._ledger, verdicts, {"clock": asdict(self._clock.followed_by(batch_clock))})
 
     def _set_late_events_aside(self) -> None:
         def append(events: DataFrame, marks: Marks) -> None:

@@ -194,7 +194,11 @@ def gold_order_metrics_5m(
 def gold_payment_success_rate(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Stream payment events into the share of successes per window and payment method."""
+    """Stream payment events into the share of successes per window and payment method.
+
+    Events are counted, not payments. Authorised, captured and settled ones are successes, failed ones
+    failures, and the other statuses leave the rate as it is.
+    """
     return _run(spark, data_dir, settings, PAYMENT_METRICS)
 
 
@@ -202,7 +206,10 @@ def gold_payment_success_rate(
 def gold_user_activity_metrics(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Stream activity events into exact active users and sessions per window and region."""
+    """Stream activity events into exact active users and sessions per window and region.
+
+    A user whose events arrive in several batches still counts once per row.
+    """
     return _run(spark, data_dir, settings, ACTIVITY_METRICS)
 
 
@@ -210,5 +217,8 @@ def gold_user_activity_metrics(
 def gold_device_telemetry_metrics(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Stream telemetry into the statistics of each metric per window, device and app version."""
+    """Stream telemetry into the statistics of each metric per window, device and app version.
+
+    Implausible values are included, and `breaches` counts what the sender claims.
+    """
     return _run(spark, data_dir, settings, TELEMETRY_METRICS)

@@ -1,4 +1,4 @@
-"""Streams that run on Spark's state store alone, with state that does not grow with the events.
+"""Streams that run on Spark's state store alone, with state that does not grow with the history.
 
 They trade exactness for that: by estimating, or by dropping what arrives behind the watermark.
 """

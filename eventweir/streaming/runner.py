@@ -33,6 +33,9 @@ def append_once(table: Table, rows: DataFrame, batch: BatchId) -> None:
     """Append a batch's rows, unless an attempt before a restart has done so already."""
     if table.mark(batch.stream, -1) < batch.number:
         table.append(rows, {batch.stream: batch.number})
+    else:
+        # A stateful stream saves its state only when the batch is computed.
+        rows.write.format("noop").mode("append").save()
 
 
 def run_batches(

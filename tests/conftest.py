@@ -17,6 +17,7 @@ def spark(tmp_path_factory):
     conf = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
+        "spark.stage.maxConsecutiveAttempts": "100",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
     }
     session = build_session("local[*]", conf)
@@ -69,7 +70,7 @@ def as_if_large(spark):
 
 @pytest.fixture(scope="module")
 def _started():
-    with ThreadPoolExecutor(4) as pool:
+    with ThreadPoolExecutor(8) as pool:
         yield pool, {}
         pool.shutdown(cancel_futures=True)
 

@@ -13,7 +13,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from eventweir.jobs import sql_definition
-from eventweir.operators.skew import MAX_BROADCAST_ROWS, MIN_SLICE_ROWS
+from eventweir.operators.skew import MAX_BROADCAST_BYTES, MIN_SLICE_ROWS
 from eventweir.sources.archives import SCHEMAS
 from tests.plain_json import faults
 
@@ -21,7 +21,7 @@ CATALOGS = ("contract_fields", "metric_catalog", "platform_catalog")
 GROWING_TABLES = [table for table in SCHEMAS if table not in CATALOGS]
 
 # Makes small data take the paths of large data: sliced and salted keys, and no broadcasts.
-AS_IF_LARGE = {MIN_SLICE_ROWS: 1, MAX_BROADCAST_ROWS: 0, "spark.sql.autoBroadcastJoinThreshold": -1}
+AS_IF_LARGE = {MIN_SLICE_ROWS: 1, MAX_BROADCAST_BYTES: 0, "spark.sql.autoBroadcastJoinThreshold": -1}
 
 
 def at(text):

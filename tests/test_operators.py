@@ -56,13 +56,14 @@ def test_running_and_previous_cross_slices(series, keys):
     rows, frame = series
     timeline = Timeline.of(frame, keys, ["place", "tie"])
     result = timeline.running(n=running_count(), total=running_sum("value"), peak=running_max("value"))
-    result = result.previous(before="value").rows.select("tie", "n", "total", "peak", "before")
+    result = result.previous(before="value").preceding(earlier=running_count())
     expected = []
     for tie, value, history in with_history(rows, keys):
         known = [v for v in (*history, value) if v is not None]
         figures = {"n": len(history) + 1, "total": sum(known), "peak": max(known, default=None)}
-        expected.append({"tie": tie, **figures, "before": history[-1] if history else None})
-    assert_same_rows(rows_of(result), expected)
+        past = {"before": history[-1] if history else None, "earlier": len(history) or None}
+        expected.append({"tie": tie, **figures, **past})
+    assert_same_rows(rows_of(result.rows.select(*expected[0])), expected)
 
 
 @pytest.mark.parametrize("count", [1, 5, 70])

@@ -88,6 +88,17 @@ def test_any_batches_with_a_stop_and_failed_writes(spark, odd, tiny, tmp_path, f
     run_ahead(check)
 
 
+@pytest.mark.parametrize("name", ["live_order_metrics_stream", "active_users_approx_stream"])
+def test_state_survives_failed_writes(spark, tiny, data, settings, tmp_path, failing_writes, name):
+    for table in (ORDER.archive, ACTIVITY.archive):
+        rows = sorted(read_rows(tiny, table), key=lambda row: row["ingestion_time"])
+        for part in range(3):
+            data.add(table, rows[part * len(rows) // 3 : (part + 1) * len(rows) // 3])
+    unreliable = replace(settings, warehouse=str(tmp_path / "unreliable" / name), retries=3, retry_seconds=0)
+    disturbed, calm = (rows_of(JOBS[name](spark, data.path, chosen)) for chosen in (unreliable, settings))
+    assert_same_rows(disturbed, calm)
+
+
 def test_a_stream_gives_up_after_its_retries(spark, tiny, settings, monkeypatch):
     attempts = []
 
