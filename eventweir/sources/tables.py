@@ -131,8 +131,12 @@ class Table:
         self.replace(self.folders(), rows, marks)
 
     def replace(self, folders: Collection[str], rows: DataFrame, marks: Marks | None = None) -> None:
-        """Put rows in the place of some folders. Large dates are split among many files."""
-        sized = rows.hint("rebalance", self.date_column) if self.date_column else rows
+        """Put rows in the place of some folders.
+
+        Adaptive execution gathers each date's rows into few files and splits large dates among tasks.
+        """
+        is_adaptive = rows.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true"
+        sized = rows.hint("rebalance", self.date_column) if self.date_column and is_adaptive else rows
         written = self._write(sized)
         self._publish(folders, written, [*folders, *written], rows.schema.jsonValue(), marks)
 

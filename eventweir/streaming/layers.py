@@ -115,7 +115,7 @@ def layers_end_to_end(
     """Stream the topics through bronze, silver and gold, and return the business dashboard.
 
     With `rebuild`, no topic is read: silver and gold are computed anew from bronze alone, for
-    example after a contract has changed.
+    example after a contract has changed. Earlier dead letters stay, as a record of what happened.
     """
     validator = Validator(load_contracts(spark, data_dir, settings, needed_topics=settings.topics))
     warehouse = Warehouse(spark, settings.warehouse)

@@ -2,13 +2,10 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventweir.jobs import job
-from eventweir.session import concurrently
 from eventweir.settings import DEFAULTS, Settings
 from eventweir.sources.topics import POSITION, stream_records
 from eventweir.sources.warehouse import Warehouse
@@ -24,21 +21,21 @@ def log_lines(records: DataFrame) -> DataFrame:
 
 @job
 def topic_log_stream(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, *, echo: bool = False
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, *, to_console: bool = False
 ) -> DataFrame:
-    """Log every record of the four topics exactly once, across restarts.
+    """Log every record of the four topics exactly once, across restarts, and return the stored log.
 
     Nothing is parsed. The watermark only shows in the progress reports how far the stream has
-    come; without a stateful step it drops no record. With `echo`, a second stream shows the
-    start of each batch on the console.
+    come; without a stateful step it drops no record. `to_console` is for a quick look: it prints the
+    start of each batch instead of storing it, from a checkpoint of its own.
     """
     warehouse = Warehouse(spark, settings.warehouse)
     records = stream_records(spark, data_dir, settings, settings.topics)
-    lines = log_lines(records.withWatermark("record_time", settings.watermark_delay))
+    writer = log_lines(records.withWatermark("record_time", settings.watermark_delay)).writeStream
+    schema = log_lines(records).schema
+    if to_console:
+        run_stream("topic_console", writer.format("console").option("truncate", False), warehouse, settings)
+        return spark.createDataFrame([], schema)
     path = warehouse.path("logs", "topic_log")
-    writers = {"topic_log": lines.writeStream.format("parquet").option("path", path)}
-    if echo:
-        writers["topic_log_echo"] = lines.writeStream.format("console").option("truncate", False)
-    runs = [partial(run_stream, name, sink, warehouse, settings) for name, sink in writers.items()]
-    concurrently(spark, runs)
-    return spark.read.schema(log_lines(records).schema).parquet(path)
+    run_stream("topic_log", writer.format("parquet").option("path", path), warehouse, settings)
+    return spark.read.schema(schema).parquet(path)

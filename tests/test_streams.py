@@ -130,10 +130,16 @@ def test_a_stream_that_keeps_running_takes_in_new_files(spark, tiny, data, setti
 
 def test_topics_are_a_setting(spark, data, settings):
     data.add("topic_records", [record(1, "2025-04-01", "{}", "shop.orders"), record(2, "2025-04-01", "{}")])
-    logged = topic_log_stream(spark, data.path, replace(settings, order_topic="shop.orders"), echo=True)
+    logged = topic_log_stream(spark, data.path, replace(settings, order_topic="shop.orders"))
     assert [(row.topic, row.log_line) for row in logged.collect()] == [("shop.orders", "EVENT_RECEIVED: {}")]
 
 
+def test_a_look_at_the_console_takes_nothing_from_the_stored_log(spark, data, settings):
+    data.add("topic_records", [record(1, "2025-04-01", "{}")])
+    assert topic_log_stream(spark, data.path, settings, to_console=True).count() == 0
+    assert topic_log_stream(spark, data.path, settings).count() == 1
+
+
 def test_the_gate_keeps_dead_letters_whole_and_can_be_opened(spark, data, settings):
     data.add("topic_records", [record(1, "2025-04-01", "{cut")])
     contract_gate_stream(spark, data.path, settings)
