@@ -27,6 +27,9 @@ from eventweir.sources.files import Folder
 
 FOLDER = "_folder"
 
+# Shuffle partitions of a write: enough that two dates seldom share one.
+_DATE_PARTITIONS = 200
+
 # Progress that a writer saves together with its rows, such as the last batch it has applied.
 Marks = Mapping[str, Any]
 
@@ -135,9 +138,9 @@ class Table:
 
         Adaptive execution gathers each date's rows into few files and splits large dates among tasks.
         """
-        is_adaptive = rows.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true"
-        sized = rows.hint("rebalance", self.date_column) if self.date_column and is_adaptive else rows
-        written = self._write(sized)
+        if self.date_column and rows.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true":
+            rows = rows.hint("rebalance", _DATE_PARTITIONS, self.date_column)
+        written = self._write(rows)
         self._publish(folders, written, [*folders, *written], rows.schema.jsonValue(), marks)
 
     def rearrange(self, folders: Collection[str], same_rows: DataFrame) -> None:
