@@ -119,7 +119,7 @@ def join_lookup(
 
 
 def with_group_figures(rows: DataFrame, keys: Sequence[str], **aggregates: Column) -> DataFrame:
-    """Add aggregates over each row's group, as an unordered window would, but in many tasks."""
+    """Add aggregates over each row's group, as a window would but in many tasks. Keys are not null."""
     rows, count = materialize_counted(rows)
     groups = rows.groupBy(*keys).agg(*named(**aggregates))
     return join_lookup(rows, groups, keys, fact_count=count, lookup_count=count)

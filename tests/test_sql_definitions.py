@@ -47,6 +47,10 @@ def empty(tiny, tmp_path_factory):
     return DataFolder(tmp_path_factory.mktemp("empty") / "data", tiny).path
 
 
-@pytest.mark.parametrize("name", sorted(JOBS.keys() - {"stream_health_metrics"}))
+@pytest.mark.parametrize("name", sorted(JOBS.keys() - {"stream_health_metrics", "kpi_rollup"}))
 def test_empty_tables_give_no_rows(spark, empty, run_ahead, name):
     assert run_ahead(lambda name: JOBS[name](spark.newSession(), empty).collect()) == []
+
+
+def test_empty_tables_have_a_total_of_nothing(spark, empty):
+    assert JOBS["kpi_rollup"](spark, empty).collect() == [("total", None, None, 0, 0, 0, 0)]
