@@ -11,10 +11,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, DecimalType, MapType, StringType, StructType
 
-from eventweir.functions.columns import named
+from eventweir.functions.columns import named, or_zero
 from eventweir.operators.frames import small_frame
-from eventweir.sources.scratch import materialize_counted
+from eventweir.session import parallelism
+from eventweir.sources.scratch import materialize_counted, materialize_with
 
 # Session settings and their defaults.
 MIN_SLICE_ROWS = "spark.eventweir.minSliceRows"
@@ -24,18 +26,49 @@ _DEFAULTS = {MIN_SLICE_ROWS: 5_000, MAX_BROADCAST_BYTES: 100_000_000}
 MAX_SLICES = 20_000
 _SLICES_PER_PARTITION = 4
 _SAMPLES_PER_SLICE = 20
-# What a broadcast row is taken to need: for its hash entry, and per fixed-size or other column.
-_ENTRY_BYTES, _FIXED_BYTES, _VARIABLE_BYTES = 16, 8, 256
-_FIXED_TYPES = ("boolean", "int", "bigint", "double", "date", "timestamp")
+# What a broadcast row needs for its hash entry, and for the slot that each of its values has.
+_ENTRY_BYTES, _SLOT_BYTES = 16, 8
 
 
 def _setting(rows: DataFrame, name: str) -> int:
     return int(rows.sparkSession.conf.get(name, str(_DEFAULTS[name])))
 
 
-def _fits_broadcast(rows: DataFrame, count: int) -> bool:
-    columns = sum(_FIXED_BYTES if kind in _FIXED_TYPES else _VARIABLE_BYTES for _, kind in rows.dtypes)
-    return count * (_ENTRY_BYTES + columns) <= _setting(rows, MAX_BROADCAST_BYTES)
+def _value_bytes(value: Column, kind: DataType) -> Column | int:
+    """The memory that a value needs at most: a number if its type tells, or else an expression."""
+    if isinstance(kind, StructType):
+        return _SLOT_BYTES + sum(_value_bytes(value[field.name], field.dataType) for field in kind)
+    if isinstance(kind, MapType):
+        keys = _value_bytes(F.map_keys(value), ArrayType(kind.keyType))
+        return keys + _value_bytes(F.map_values(value), ArrayType(kind.valueType))
+    if isinstance(kind, ArrayType):
+        nothing = F.lit(0).cast("bigint")
+        content = F.aggregate(value, nothing, lambda total, item: total + _value_bytes(item, kind.elementType))
+        return 3 * _SLOT_BYTES + or_zero(content)
+    if isinstance(kind, StringType | BinaryType):
+        return 2 * _SLOT_BYTES + or_zero(F.octet_length(value)).cast("bigint")
+    return 3 * _SLOT_BYTES if isinstance(kind, DecimalType) else _SLOT_BYTES
+
+
+def _measured(rows: DataFrame, count: int | None) -> tuple[DataFrame, bool]:
+    """The rows, and whether they may be broadcast.
+
+    Unless their count is given and their width is fixed, they are materialized and their bytes
+    are added up on the way.
+    """
+    width = _ENTRY_BYTES + sum(_value_bytes(rows[n], field.dataType) for n, field in enumerate(rows.schema))
+    if isinstance(width, int) and count is not None:
+        size = count * width
+    else:
+        rows, figures = materialize_with(rows, size=or_zero(F.sum(F.lit(width))))
+        size = figures["size"]
+    return rows, size <= _setting(rows, MAX_BROADCAST_BYTES)
+
+
+def broadcast_if_small(rows: DataFrame, count: int | None = None) -> DataFrame:
+    """Mark rows for broadcast if their measured size allows it. `count` may be an upper bound."""
+    rows, small = _measured(rows, count)
+    return F.broadcast(rows) if small else rows
 
 
 def key_hash(keys: Sequence[str]) -> Column:
@@ -45,11 +78,7 @@ def key_hash(keys: Sequence[str]) -> Column:
 def _sample(rows: DataFrame, row_count: int | None) -> DataFrame | None:
     """About `_SAMPLES_PER_SLICE` rows for every slice; None if all rows fit into one."""
     row_count = rows.count() if row_count is None else row_count
-    spark = rows.sparkSession
-    partitions = max(
-        int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism
-    )
-    slices = min(partitions * _SLICES_PER_PARTITION, MAX_SLICES)
+    slices = min(parallelism(rows.sparkSession) * _SLICES_PER_PARTITION, MAX_SLICES)
     slice_rows = max(row_count / slices, _setting(rows, MIN_SLICE_ROWS))
     if row_count <= slice_rows:
         return None
@@ -91,13 +120,12 @@ def join_lookup(
 ) -> DataFrame:
     """An inner or left join of facts, in which a key may be hot, to a lookup of narrow rows.
 
-    A lookup that is small by its count is broadcast. Otherwise the facts of each hot key are salted
-    and only that key's lookup rows are repeated. Give the counts, or upper bounds, where they are
-    known; a side without one is materialized when it has to be counted.
+    A lookup that is small by its measured bytes is broadcast. Otherwise the facts of each hot key
+    are salted and only that key's lookup rows are repeated. Give the counts, or upper bounds, where
+    they are known; a side is materialized when it has to be counted or measured.
     """
-    if lookup_count is None:
-        lookup, lookup_count = materialize_counted(lookup)
-    if _fits_broadcast(lookup, lookup_count):
+    lookup, small = _measured(lookup, lookup_count)
+    if small:
         return facts.join(F.broadcast(lookup), list(keys), how)
     if fact_count is None:
         facts, fact_count = materialize_counted(facts)
@@ -113,7 +141,8 @@ def join_lookup(
         return marked.select(*rows.columns, salt.alias("_salt"))
 
     # The partition id parts even identical rows and, unlike a random number, is the same on a retry.
-    salted = with_salt(facts, F.pmod(F.xxhash64(*facts.columns, F.spark_partition_id()), salts))
+    hashable = [name for name, kind in facts.dtypes if "map<" not in kind and "variant" not in kind]
+    salted = with_salt(facts, F.pmod(F.xxhash64(*hashable, F.spark_partition_id()), salts))
     repeated = with_salt(lookup, F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
 
@@ -133,7 +162,7 @@ def rows_with_keys(
     If few keys are wanted, their broadcast hashes thin the table out as it is scanned, and only
     the likely matches are shuffled.
     """
-    hashes = wanted.select(key_hash(keys).alias("_wanted_hash"))
-    if _fits_broadcast(hashes, wanted_count):
+    hashes, few = _measured(wanted.select(key_hash(keys).alias("_wanted_hash")), wanted_count)
+    if few:
         stored = stored.join(F.broadcast(hashes), key_hash(keys) == F.col("_wanted_hash"), "left_semi")
     return stored.join(wanted.select(*keys), list(keys), "left_semi")

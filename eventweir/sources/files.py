@@ -49,10 +49,13 @@ class Folder:
             return bytes(stream.readAllBytes()).decode()
 
     def publish_text(self, name: str, text: str) -> None:
+        self.publish(name, text.encode())
+
+    def publish(self, name: str, content: bytes) -> None:
         """Create a file that readers see whole or not at all. It must not exist yet."""
         draft = self._at(f".draft-{uuid.uuid4().hex}")
         with closing(self._files.create(draft, False)) as stream:
-            stream.write(text.encode())
+            stream.write(content)
         if self.exists(name) or not self._files.rename(draft, self._at(name)):
             raise FileExistsError(f"{self.path}/{name} was written by someone else")
 

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 from typing import Any
 
 from pyspark import StorageLevel
@@ -15,6 +16,9 @@ from pyspark.sql import functions as F
 from eventweir.functions.columns import named
 from eventweir.sources.files import TemporaryFolder
 
+# By default Parquet buffers 100 rows before it first looks at their size.
+_LARGE_ROWS = {"parquet.block.size": 16 << 20, "parquet.page.size.row.check.min": 1}
+
 _scope: ContextVar[list[TemporaryFolder] | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -70,15 +74,36 @@ def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     return stored, figures["count"]
 
 
+def materialize_bucketed(
+    rows: DataFrame, key: str, buckets: int, **aggregates: Column
+) -> tuple[DataFrame, dict[str, Any]]:
+    """Like `materialize_with`, for rows of megabytes that a later join on `key` must not shuffle.
+
+    Spark knows of buckets only through its catalog, so the table has an entry there for a moment.
+    """
+    spark, folder, observation = rows.sparkSession, scratch_folder(rows.sparkSession, "buckets"), Observation()
+    name = f"eventweir_scratch_{uuid.uuid4().hex}"
+    writer = rows.observe(observation, *named(count=F.count("*"), **aggregates)).write.options(**_LARGE_ROWS)
+    most = int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
+    writer.bucketBy(min(buckets, most), key).saveAsTable(name, "parquet", path=f"{folder.path}/rows")
+    stored = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")
+    return stored, observation.get
+
+
 class Iteration:
-    """The states of an iterative algorithm, each materialized in place of the one before."""
+    """The states of an iterative algorithm, each materialized in place of the one before.
+
+    They belong to the scope in which the iteration began, so each step may have a scope of its own.
+    """
 
     def __init__(self) -> None:
+        self._context = copy_context()
         self._folder: TemporaryFolder | None = None
 
     def advance(self, rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
         """The stored rows, and their `count` and aggregates. The last state is unreadable after it."""
-        previous, self._folder = self._folder, scratch_folder(rows.sparkSession, "rows")
+        previous, self._folder = self._folder, self._context.run(scratch_folder, rows.sparkSession, "rows")
         observation = Observation()
         stored = _store(rows.observe(observation, *named(count=F.count("*"), **aggregates)), self._folder)
         if previous:
