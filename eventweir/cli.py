@@ -11,7 +11,7 @@ import datetime
 import inspect
 import json
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Sequence
 from functools import partial
 from pathlib import Path
 from typing import Any
@@ -19,17 +19,18 @@ from typing import Any
 from pyspark.sql import SparkSession
 
 from eventweir.jobs import Job, all_jobs
-from eventweir.operators.maintenance import TARGET_FILE_BYTES, compact, expire, export
+from eventweir.operators.maintenance import TARGET_FILE_BYTES, compact, expire, export, unused_paths
 from eventweir.session import build_session
+from eventweir.sources.archives import StoredSilver
 from eventweir.sources.tables import Table
 from eventweir.validation.json_schema import contract_fields
 
 logger = logging.getLogger("eventweir")
 
 
-def main(argv: Sequence[str] | None = None) -> int:
+def main(argv: Sequence[str] | None = None, parser: argparse.ArgumentParser | None = None) -> int:
     """Run one command. The exit code is 1 for bad settings or a failed run."""
-    arguments = build_parser().parse_args(argv)
+    arguments = (parser or build_parser()).parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s %(message)s")
     try:
         arguments.run(arguments)
@@ -39,16 +40,29 @@ def main(argv: Sequence[str] | None = None) -> int:
     return 0
 
 
+def jobs_parser(program: str, description: str, jobs: Iterable[Job]) -> argparse.ArgumentParser:
+    """A command line for `main` that offers just some functions of a session and a data folder."""
+    parser = argparse.ArgumentParser(prog=program, description=description)
+    commands = parser.add_subparsers(dest="command", metavar="command", required=True)
+    for function in jobs:
+        _declare_job(_add_command(commands, function.__name__, function), function)
+    return parser
+
+
+def _add_command(commands, name: str, function: Callable) -> argparse.ArgumentParser:
+    text = inspect.getdoc(function)
+    return commands.add_parser(name, help=text.splitlines()[0], description=text)
+
+
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="eventweir", description="An event lakehouse on PySpark.")
     commands = parser.add_subparsers(dest="command", metavar="command", required=True)
-
-    def add_command(name: str, function) -> argparse.ArgumentParser:
-        text = inspect.getdoc(function)
-        return commands.add_parser(name, help=text.splitlines()[0], description=text)
+    add_command = partial(_add_command, commands)
 
     for name, function in all_jobs().items():
-        _declare_job(add_command(name, function), function)
+        _declare_job(command := add_command(name, function), function)
+        if ".plans." in function.__module__ and ".upkeep." not in function.__module__:
+            command.add_argument("--from-silver", metavar="WAREHOUSE", help="read stored silver, not the archives")
 
     def add_table_command(name: str, function) -> argparse.ArgumentParser:
         command = add_command(name, function)
@@ -114,7 +128,8 @@ def _run_job(function: Job, arguments: argparse.Namespace) -> None:
             options[name] = dataclasses.replace(default, **given)
         else:
             options[name] = getattr(arguments, name)
-    result = function(_session(), arguments.data_dir, **options)
+    silver = getattr(arguments, "from_silver", None)
+    result = function(_session(), StoredSilver(arguments.data_dir, silver) if silver else arguments.data_dir, **options)
     if arguments.output:
         result.write.parquet(arguments.output)
     elif arguments.show:
@@ -143,8 +158,8 @@ def _expire_table(arguments: argparse.Namespace) -> None:
 
 
 def _print_unused_folders(arguments: argparse.Namespace) -> None:
-    """List the folders that a table's recent versions no longer need."""
-    for path in _table(arguments).unused_folders(arguments.keep_versions):
+    """List what neither a table's recent versions nor the tables that follow it still need."""
+    for path in unused_paths(_table(arguments), arguments.keep_versions):
         print(path)
 
 

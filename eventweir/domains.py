@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, replace
 
 MONEY = "decimal(18,2)"
 MONEY_TOTAL = "decimal(28,2)"
@@ -40,12 +40,13 @@ def table_schema(layout: Layout) -> str:
 
 @dataclass(frozen=True, eq=False)
 class Domain:
-    """One kind of event. `key` is the member that its `partition_key` should equal."""
+    """One kind of event. `key` is the member that its `partition_key` should equal, `silver` its table."""
 
     name: str
     subject: str
     event_type: str
     key: str
+    silver: str
     body: Layout
 
     @property
@@ -60,12 +61,17 @@ class Domain:
     def layout(self) -> Layout:
         return {**ENVELOPE, **self.body, "event_properties": "string"}
 
+    def with_members(self, names: Sequence[str]) -> Domain:
+        """The domain after its schema has gained some text members."""
+        return replace(self, body={**self.body, **dict.fromkeys(names, "string")})
+
 
 ACTIVITY = Domain(
     name="activity",
     subject="user_activity",
     event_type="user_activity",
     key="user_id",
+    silver="silver_user_activity",
     body={
         "user_id": "string",
         "session_id": "string",
@@ -89,6 +95,7 @@ ORDER = Domain(
     subject="orders",
     event_type="order_event",
     key="order_id",
+    silver="silver_orders",
     body={
         "order_id": "string",
         "parent_order_id": "string",
@@ -128,6 +135,7 @@ PAYMENT = Domain(
     subject="payments",
     event_type="payment_event",
     key="order_id",
+    silver="silver_payments",
     body={
         "payment_id": "string",
         "parent_payment_id": "string",
@@ -161,6 +169,7 @@ TELEMETRY = Domain(
     subject="device_telemetry",
     event_type="device_telemetry",
     key="device_id",
+    silver="silver_device_metrics",
     body={
         "device_id": "string",
         "user_id": "string",

@@ -33,6 +33,13 @@ def bind(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
+def any_of(conditions: Sequence[Column]) -> Column:
+    """True if one of any number of conditions is. The tree is balanced, so that it stays shallow."""
+    if len(conditions) < 2:
+        return conditions[0] if conditions else F.lit(False)
+    return any_of(conditions[::2]) | any_of(conditions[1::2])
+
+
 def is_filled(text: ColumnOrName) -> Column:
     """True if a string is neither null nor empty."""
     return column(text).isNotNull() & (column(text) != "")

@@ -34,6 +34,12 @@ _JSON_TYPES = {
 # input can know. Finding it in its place shows that the text was one value and read to its end.
 _SEAL = f"seal{secrets.token_hex(8)}"
 
+# A variant holds a number with an exponent or over 38 digits as a double, and cannot hold half of a
+# surrogate pair. This finds at least all texts that have one of them.
+_MAY_BE_ALTERED = r"[:,\[][ \t\r\n]*+-?\d(?:[\d.]{30}|[\d.]*+[eE])|\\u[dD]"
+_UP_TO_NUMBER = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++)*+)(-?\d[\d.eE+-]*+)'
+_UP_TO_HALF_PAIR = r"\G((?:[^\\]++|\\u[dD][89abAB]..\\u[dD][c-fC-F]..|\\(?!u[dD][89a-fA-F]).)*+)\\u"
+
 
 def _parse_sealed(text: Column) -> Column:
     is_object = text.startswith("{") | text.rlike(r"\A[ \t\r\n]*\{")
@@ -64,6 +70,30 @@ def parse_object(text: ColumnOrName) -> Column:
     return bind(_parse_sealed(column(text)), _unseal)
 
 
+def may_be_altered(text: ColumnOrName) -> Column:
+    """False for JSON whose every value a variant holds exactly, which is nearly all."""
+    return column(text).rlike(_MAY_BE_ALTERED)
+
+
+def numbers_as_strings(text: ColumnOrName, tag: str = "") -> Column:
+    """Valid JSON with every number in quotes, after a tag, so that parsing keeps its digits."""
+    return F.regexp_replace(text, _UP_TO_NUMBER, f'$1"{tag}$2"')
+
+
+def shielded(text: ColumnOrName) -> Column:
+    """Valid JSON with all that a variant might alter turned into tagged text. `unshielded` undoes it."""
+    return F.regexp_replace(numbers_as_strings(text, f"{_SEAL}n"), _UP_TO_HALF_PAIR, f"$1{_SEAL}u")
+
+
+def unshielded(text: Column) -> Column:
+    return F.replace(F.regexp_replace(text, f'"{_SEAL}n([^"]*)"', "$1"), F.lit(f"{_SEAL}u"), F.lit("\\u"))
+
+
+def compacted(text: ColumnOrName, path: str = "$") -> Column:
+    """A part of valid JSON without white space or needless escapes, and with every value as it was sent."""
+    return unshielded(F.to_json(F.try_variant_get(F.try_parse_json(shielded(text)), path, "variant")))
+
+
 def members(document: ColumnOrName = DOCUMENT) -> Column:
     """An object as a map from its names to their variant values."""
     return column(document).try_cast("map<string, variant>")

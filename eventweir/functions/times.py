@@ -63,10 +63,14 @@ def utc_text(instant: ColumnOrName) -> Column:
     return F.concat(F.replace(wall_clock.cast("string"), F.lit(" "), F.lit("T")), F.lit("Z"))
 
 
-def instant_literal(text: str) -> Column:
-    """An ISO date or instant from a setting as a timestamp; without a zone it is UTC."""
+def parse_iso_instant(text: str) -> datetime.datetime:
+    """An ISO date or instant from a setting; without a zone it is UTC."""
     instant = datetime.datetime.fromisoformat(text)
-    return F.lit(instant if instant.tzinfo else instant.replace(tzinfo=datetime.UTC))
+    return instant if instant.tzinfo else instant.replace(tzinfo=datetime.UTC)
+
+
+def instant_literal(text: str) -> Column:
+    return F.lit(parse_iso_instant(text))
 
 
 def parse_instant(text: ColumnOrName) -> Column:

@@ -1,4 +1,4 @@
-"""Keeping date-partitioned tables in shape: merging small files and expiring old dates."""
+"""Keeping stored tables in shape: merging small files, expiring old dates and finding what is unused."""
 
 from __future__ import annotations
 
@@ -9,8 +9,10 @@ from collections import defaultdict
 from pyspark.sql import functions as F
 
 from eventweir.functions.columns import constant
+from eventweir.operators.folds import Fold, current_rows
 from eventweir.settings import require_at_least
-from eventweir.sources.tables import Table, folder_date
+from eventweir.sources.tables import Table, folder_date, load_prefix
+from eventweir.sources.warehouse import TABLE_NAMESPACES, Warehouse
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 
@@ -38,7 +40,10 @@ def _worth_merging(usage: Usage, target_bytes: int) -> Usage:
 
 
 def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> None:
-    """Merge small files into files of about `target_bytes`, leaving compact dates alone."""
+    """Merge small files into files of about `target_bytes`, leaving compact dates alone.
+
+    In a table that is folded when it is read, the merged rows are folded now.
+    """
     require_at_least(1, target_bytes=target_bytes)
     _require_dates(table)
     folders: list[str] = []
@@ -57,8 +62,11 @@ def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> None:
         F.col(table.date_column).cast("string"),
     )
     # A row's place in its file spreads even identical rows evenly and is the same on every retry.
-    spread = F.pmod(F.hash("_metadata.file_path", "_metadata.row_index"), own_tasks["count"])
-    table.rearrange(folders, table.read(folders).repartitionById(tasks, own_tasks["first"] + spread))
+    rows, identity = table.read(folders), ["_metadata.file_path", "_metadata.row_index"]
+    if fold := Fold.of(table):
+        rows, identity = fold.apply(rows), fold.keys
+    spread = F.pmod(F.hash(*identity), own_tasks["count"])
+    table.rearrange(folders, rows.repartitionById(tasks, own_tasks["first"] + spread))
 
 
 def expire(table: Table, last_expired_date: datetime.date) -> None:
@@ -69,9 +77,27 @@ def expire(table: Table, last_expired_date: datetime.date) -> None:
         table.forget(expired)
 
 
+def unused_paths(table: Table, keep_versions: int) -> list[str]:
+    """The folders and version files of a warehouse's table that may be removed from storage.
+
+    Kept are the newest `keep_versions` versions, for readers that are under way, and all that a
+    table which follows this one has yet to take in, however far it lags.
+    """
+    require_at_least(1, keep_versions=keep_versions)
+    newest, warehouse = table.current.number, Warehouse(table.spark, table.path.rsplit("/", 2)[0])
+    others = (other for namespace in TABLE_NAMESPACES for other in warehouse.stored_tables(namespace).values())
+    oldest = max(min([newest - keep_versions, *(other.mark(table.name, newest) for other in others)]), 0) + 1
+    kept = [table.version(number) for number in table.version_numbers() if oldest <= number <= newest]
+    used = {f for v in kept for f in (*v.folders, *v.changed)}
+    # A load that is numbered after the newest version may still be in the making.
+    loads = [load for load in table.data.entries("") if load_prefix(0) < load < load_prefix(newest + 1)]
+    folders = [f"{table.data.path}/{f}" for load in loads for f in table.folders_of(load) if f not in used]
+    return folders + [f"{table.versions.path}/{n}.json" for n in sorted(table.version_numbers()) if n < oldest]
+
+
 def export(table: Table, name: str, table_format: str = "parquet") -> None:
     """Copy a table to a new table in Spark's catalog, in any format that the cluster has."""
-    table.read().write.saveAsTable(name, format=table_format, partitionBy=table.date_column)
+    current_rows(table).write.saveAsTable(name, format=table_format, partitionBy=table.date_column)
 
 
 def _require_dates(table: Table) -> None:

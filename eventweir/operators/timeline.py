@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from eventweir.domains import struct_type
 from eventweir.functions.columns import ColumnOrName, column, constant, or_zero
 from eventweir.operators.skew import cut_points, key_hash
+from eventweir.session import parallelism
 from eventweir.sources.scratch import materialize_counted
 
 SLICE = "_slice"
@@ -61,6 +62,7 @@ class Timeline:
     keys: Sequence[str]
     order: Sequence[str]
     is_hot: Column | None
+    slices: int = 1
 
     @classmethod
     def of(
@@ -86,12 +88,16 @@ class Timeline:
         if not cuts:
             return cls(rows, keys, order, None)
         is_hot = key_hash(keys).isin(sorted({cut[0] for cut in cuts}))
-        return cls(_with_slice(rows, [key_hash(keys), *position], is_hot, cuts), keys, order, is_hot)
+        return cls(_with_slice(rows, [key_hash(keys), *position], is_hot, cuts), keys, order, is_hot, len(cuts) + 1)
 
     @property
     def rows(self) -> DataFrame:
         return self.sliced.drop(SLICE)
 
+    def without_ties(self) -> Timeline:
+        """Keep one of the rows with equal keys and order. A window after this needs no shuffle of its own."""
+        return replace(self, sliced=self.sliced.repartition(*self._parts).dropDuplicates([*self._parts, *self.order]))
+
     def running(self, **measures: Running) -> Timeline:
         """Add columns that aggregate each row and all earlier rows of its key."""
         return self._accumulated(measures, Window.currentRow)
@@ -141,10 +147,13 @@ class Timeline:
         combined = {n: m.combine(F.col("_handover")[n], F.col(n)) for n, m in measures.items()}
         return replace(self, sliced=rows.withColumns(combined).drop("_handover"))
 
+    @property
+    def _parts(self) -> Sequence[str]:
+        return self.keys if self.is_hot is None else [*self.keys, SLICE]
+
     @property
     def _within_slice(self) -> WindowSpec:
-        parts = self.keys if self.is_hot is None else [*self.keys, SLICE]
-        return Window.partitionBy(*parts).orderBy(*self.order)
+        return Window.partitionBy(*self._parts).orderBy(*self.order)
 
     @property
     def _across_slices(self) -> WindowSpec:
@@ -184,6 +193,15 @@ class Timeline:
         )
 
 
+def in_ranges(rows: DataFrame, order: Sequence[str], like: DataFrame) -> DataFrame:
+    """Like `repartitionByRange`, but sampling the cheap frame `like` instead of computing the rows twice."""
+    timeline = Timeline.of(rows, [], order, like=like)
+    if timeline.is_hot is None:
+        return rows.repartition(1)
+    tasks = min(timeline.slices, parallelism(rows.sparkSession))
+    return timeline.sliced.repartitionById(tasks, F.floor(F.col(SLICE) / timeline.slices * tasks).cast("int")).drop(SLICE)
+
+
 def _comparable(name: str, data_type: str) -> Column:
     """An order column as a string or a bigint, both of which Python sorts as Spark does."""
     if data_type == "timestamp":

@@ -18,6 +18,7 @@ from eventweir.operators.frames import with_computed_once
 from eventweir.operators.ranges import join_nearby
 from eventweir.operators.skew import join_lookup
 from eventweir.operators.timeline import Timeline, running_min
+from eventweir.settings import ALL_DATES, DateRange
 from eventweir.sources.archives import read_events
 
 SESSION = ("user_id", "session_id")
@@ -37,11 +38,11 @@ def normalised_term(term: ColumnOrName) -> Column:
 
 
 @job
-def page_section_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
+def page_section_traffic(spark: SparkSession, data_dir: str, dates: DateRange = ALL_DATES) -> DataFrame:
     """Report the daily traffic, entries from outside and scroll depth of each site section."""
     referrer = F.col("referrer")
     events = distinct_events(
-        with_properties(read_events(spark, data_dir, ACTIVITY, spread=True)),
+        with_properties(read_events(spark, data_dir, ACTIVITY, dates, spread=True)),
         "user_id",
         *named(
             event_date=utc_date("event_time"),

@@ -39,26 +39,26 @@ def device_metric_summaries(deliveries: DataFrame) -> DataFrame:
     )
 
 
-def _by_metric(rows: DataFrame) -> list[Row]:
-    metrics = rows.take(MAX_METRICS + 1)
-    if len(metrics) > MAX_METRICS:
-        raise ValueError(f"the model takes at most {MAX_METRICS} metrics")
+def _by_metric(rows: DataFrame, max_metrics: int) -> list[Row]:
+    metrics = rows.take(max_metrics + 1)
+    if len(metrics) > max_metrics:
+        raise ValueError(f"there are more than max_metrics = {max_metrics} metrics")
     return sorted(metrics, key=lambda metric: metric.metric_name)
 
 
-def _scalings(summaries: DataFrame) -> list[Row]:
+def _scalings(summaries: DataFrame, max_metrics: int) -> list[Row]:
     """Each metric's `mean` and the `scale` that standardises it, which is 0 for a constant one."""
 
     def over_readings(value: Column) -> Column:
         return F.sum(value * F.col("readings")) / F.sum("readings")
 
     metrics = summaries.groupBy("metric_name")
-    means = dict(_by_metric(metrics.agg(over_readings(F.col("device_mean")))))
+    means = dict(_by_metric(metrics.agg(over_readings(F.col("device_mean"))), max_metrics))
     mean = F.element_at(constant(means, "map<string, double>"), F.col("metric_name"))
     variance = over_readings(F.col("variance") + (F.col("device_mean") - mean) ** 2)
     varies = (F.min("least") < F.max("greatest")) & (variance > 0)
     scale = F.when(varies, 1 / F.sqrt(variance)).otherwise(0.0)
-    return _by_metric(metrics.agg(*named(mean=mean, scale=scale)))
+    return _by_metric(metrics.agg(*named(mean=mean, scale=scale)), max_metrics)
 
 
 def _profiles(summaries: DataFrame, metrics: Sequence[Row]) -> DataFrame:
@@ -74,9 +74,9 @@ def _profiles(summaries: DataFrame, metrics: Sequence[Row]) -> DataFrame:
     )
 
 
-def fit_outlier_model(summaries: DataFrame) -> DataFrame:
+def fit_outlier_model(summaries: DataFrame, max_metrics: int = MAX_METRICS) -> DataFrame:
     """The model's table. Spark sums up the devices; only a metrics-by-metrics matrix comes back."""
-    metrics = _scalings(summaries)
+    metrics = _scalings(summaries, max_metrics)
     rows = []
     if metrics:
         entries = _profiles(summaries, metrics).select("profile", F.posexplode("profile"))
@@ -88,9 +88,9 @@ def fit_outlier_model(summaries: DataFrame) -> DataFrame:
     return small_frame(summaries.sparkSession, rows, _MODEL_SCHEMA)
 
 
-def score_devices(summaries: DataFrame, model: DataFrame) -> DataFrame:
+def score_devices(summaries: DataFrame, model: DataFrame, max_metrics: int = MAX_METRICS) -> DataFrame:
     """Each device's Mahalanobis `distance` under a model, which may have been fitted on others."""
-    metrics = _by_metric(model)
+    metrics = _by_metric(model, max_metrics)
 
     def dot(left: Column, right: Column) -> Column:
         return F.aggregate(F.zip_with(left, right, lambda a, b: a * b), F.lit(0.0), lambda a, b: a + b)
@@ -113,11 +113,20 @@ def score_devices(summaries: DataFrame, model: DataFrame) -> DataFrame:
 
 @job
 def device_outlier_model(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, *, threshold: float = 5.0
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = DEFAULTS,
+    *,
+    threshold: float = 5.0,
+    max_metrics: int = MAX_METRICS,
 ) -> DataFrame:
-    """Learn and save what a normal device looks like, and score how far each device is from it."""
+    """Learn and save what a normal device looks like, and score how far each device is from it.
+
+    The model is a matrix of metrics by metrics that becomes part of the plan. More than
+    `max_metrics` metrics are refused, never left out.
+    """
     summaries = materialize(device_metric_summaries(read_events(spark, data_dir, TELEMETRY)))
     model = Warehouse(spark, settings.warehouse).table("models", "device_outliers")
-    model.overwrite(fit_outlier_model(summaries))
-    scored = score_devices(summaries, model.read())
+    model.overwrite(fit_outlier_model(summaries, max_metrics))
+    scored = score_devices(summaries, model.read(), max_metrics)
     return scored.withColumn("is_outlier", F.col("distance") > threshold)

@@ -39,12 +39,17 @@ def save_model(warehouse: Warehouse, name: str, model: PipelineModel) -> None:
     warehouse.root.publish_text(f"models/{name}/{version}.complete", "")
 
 
+def model_versions(warehouse: Warehouse, name: str) -> list[str]:
+    """The whole versions of a saved model, oldest first."""
+    return [e.removesuffix(".complete") for e in warehouse.root.entries(f"models/{name}") if e.endswith(".complete")]
+
+
 def load_model(warehouse: Warehouse, name: str) -> PipelineModel:
     """The newest whole version of a saved model."""
-    markers = [e for e in warehouse.root.entries(f"models/{name}") if e.endswith(".complete")]
-    if not markers:
+    versions = model_versions(warehouse, name)
+    if not versions:
         raise FileNotFoundError(f"no model {name} has been saved in {warehouse.root.path}")
-    return PipelineModel.load(warehouse.path("models", name, markers[-1].removesuffix(".complete")))
+    return PipelineModel.load(warehouse.path("models", name, versions[-1]))
 
 
 def fit_classifier(examples: DataFrame, features: Sequence[str], label: str) -> PipelineModel:

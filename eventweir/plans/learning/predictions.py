@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
+from pyspark.ml.feature import SQLTransformer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventweir.domains import ACTIVITY, ORDER, PAYMENT
 from eventweir.functions.business import payment_is
-from eventweir.functions.columns import is_filled, named, or_zero
-from eventweir.functions.json_values import number_member, with_document
+from eventweir.functions.columns import named, or_zero
 from eventweir.functions.times import DAY, shift_time, utc_date
 from eventweir.jobs import job
 from eventweir.operators.events import date_span, ordered_event
@@ -29,43 +29,41 @@ PAYMENT_MODEL = "payment_failure"
 RETURN_MODEL = "user_return"
 
 _PAYMENT_CATEGORIES = ("payment_method", "payment_provider", "channel")
+START_FEATURES = (*_PAYMENT_CATEGORIES, "risk", "risk_is_unknown", "is_retry", "magnitude")
 _RETURN_FEATURES = ("session_rate", "active_day_rate", "order_rate", "absence")
 
+# As SQL, this is saved as a stage of a model. A risk score outside its scale is as good as none,
+# and would distort the linear model.
+_START_FEATURES_SQL = """
+SELECT * EXCEPT (stated), risk IS NULL AS risk_is_unknown, coalesce(parent_payment_id <> '', false) AS is_retry,
+       log1p(abs(payment_amount)) AS magnitude
+FROM (
+    SELECT *, try_variant_get(try_parse_json(event_properties), '$.risk_score') AS stated,
+           CASE WHEN schema_of_variant(stated) RLIKE '^(BIGINT|DECIMAL|DOUBLE)'
+                 AND try_cast(stated AS DOUBLE) BETWEEN 0 AND 1 THEN try_cast(stated AS DOUBLE) END AS risk
+    FROM __THIS__)
+"""
+
+
+def start_features() -> SQLTransformer:
+    """Adds to payment events the `START_FEATURES`, which come from the event alone."""
+    return SQLTransformer(statement=_START_FEATURES_SQL)
+
+
+def payment_starts(deliveries: DataFrame) -> DataFrame:
+    """Per initiated payment: `payment_id`, whether it `failed`, and what its first `initiated` event said."""
+    stated = ("user_id", "merchant_id", *_PAYMENT_CATEGORIES, "payment_amount", "parent_payment_id", "event_properties")
+    payments = deliveries.where(payment_is("initiated", "failed")).groupBy("payment_id").agg(
+        F.min(F.when(payment_is("initiated"), ordered_event(*stated))).alias("start"),
+        F.max(payment_is("failed")).alias("failed"),
+    )
+    return payments.where("start is not null").select("payment_id", "failed", "start.*")
+
 
 def payment_examples(deliveries: DataFrame) -> DataFrame:
     """Per initiated payment: `payment_id`, `start_time`, `failed`, then what was known at its start."""
-    start = ordered_event(
-        "user_id",
-        "merchant_id",
-        *_PAYMENT_CATEGORIES,
-        "payment_amount",
-        "parent_payment_id",
-        "event_properties",
-    )
-    payments = (
-        deliveries.where(payment_is("initiated", "failed"))
-        .groupBy("payment_id")
-        .agg(
-            F.min(F.when(payment_is("initiated"), start)).alias("start"),
-            F.max(payment_is("failed")).alias("failed"),
-        )
-        .where("start is not null")
-    )
-    payments = with_document(payments, "start.event_properties")
-    payments = payments.withColumn("risk", number_member("risk_score"))
-    # A score outside its scale is as good as none, and would distort the linear model.
-    risk = F.when(F.col("risk").between(0, 1), F.col("risk"))
-    starts = payments.select(
-        "payment_id",
-        F.col("start.event_time").alias("start_time"),
-        "failed",
-        *[f"start.{name}" for name in ("user_id", "merchant_id", *_PAYMENT_CATEGORIES)],
-        *named(
-            risk=risk,
-            risk_is_unknown=risk.isNull(),
-            is_retry=is_filled("start.parent_payment_id"),
-            magnitude=F.log1p(F.abs("start.payment_amount")),
-        ),
+    starts = start_features().transform(payment_starts(deliveries)).select(
+        "payment_id", F.col("event_time").alias("start_time"), "failed", "user_id", "merchant_id", *START_FEATURES
     )
     history = ("user_starts_1h", "user_failures_7d", "merchant_failures_24h")
     return with_payment_history(starts, deliveries).select(

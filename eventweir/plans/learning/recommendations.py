@@ -34,6 +34,7 @@ from eventweir.sources.warehouse import Warehouse
 # How many purchases' worth of weight the taste of all users has in that of each one.
 SMOOTHING = 2.0
 
+_STRIPE = 1024
 # A shelf holds the products of one category or, under this name, all of them.
 _EVERYTHING = "all"
 _PURCHASE = ["user_id", "sku"]
@@ -87,8 +88,11 @@ def scored_candidates(model: TasteModel, purchases: DataFrame, count: int) -> Da
 
     It is enough to go as far down a shelf as the user has bought from it, plus `count` places.
     """
-    places = F.explode(F.sequence(F.lit(1), F.col("bought") + count))
-    offers = join_lookup(model.tastes.withColumn("place", places), model.shelves, ["shelf", "place"])
+    depth = F.col("bought") + count
+    # A shared account has bought nearly everything. Stripes keep its arrays short.
+    stripes = model.tastes.withColumn("stripe", F.explode(F.sequence(F.lit(1), depth, F.lit(_STRIPE))))
+    places = F.explode(F.sequence("stripe", F.least(F.col("stripe") + _STRIPE - 1, depth)))
+    offers = join_lookup(stripes.withColumn("place", places), model.shelves, ["shelf", "place"])
     own_taste = F.when(F.col("shelf") != _EVERYTHING, F.col("bought")).otherwise(0)
     weight = own_taste * F.col("shelf_share") + SMOOTHING * F.col("overall_share")
     scored = offers.select(

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,20 +10,27 @@ from pyspark.sql import functions as F
 from eventweir.domains import ENVELOPE
 from eventweir.functions.columns import bind, constant, is_filled, named
 from eventweir.functions.envelope import derived_id
-from eventweir.functions.json_values import members, with_document
+from eventweir.functions.json_values import DOCUMENT, may_be_altered, members, shielded, unshielded, with_document
 from eventweir.functions.times import utc_date, utc_text
 from eventweir.jobs import job
-from eventweir.operators.merge import insert_new
-from eventweir.session import concurrently
+from eventweir.operators.frames import small_frame, with_computed_once
+from eventweir.operators.timeline import Timeline, running_count
 from eventweir.settings import DEFAULTS, PRODUCER_DEFAULTS, ProducerSettings, Settings
-from eventweir.sources.archives import read_table, spread_single_file
-from eventweir.sources.messages import send_messages
+from eventweir.sources.archives import read_table, spread_single_file, stream_table
+from eventweir.sources.messages import SENDS, send_messages
 from eventweir.sources.scratch import materialize_with
+from eventweir.sources.tables import Table
 from eventweir.sources.warehouse import Warehouse
+from eventweir.streaming.following import require_source
+from eventweir.streaming.runner import BatchId, append_once, in_steps, run_batches
 from eventweir.validation.contracts import Contracts, load_contracts
 
 OUTBOX = "outbox_drafts"
-_SEND_ORDER = ("queued_at", "draft_id")
+DRAFT_ORDER = ("queued_at", "draft_id")
+
+_SENT_SCHEMA = """
+    message_key string, message_value string, queued_at timestamp, draft_id bigint,
+    send string, topic string, partition_no bigint"""
 
 
 class MissingKeyError(ValueError):
@@ -38,18 +44,22 @@ def topics_by_event_type(contracts: Contracts) -> dict[str, str]:
 
 
 def _message_value(producer: ProducerSettings) -> Column:
-    """The envelope, then the body's other members in their own order, as compact JSON."""
+    """The envelope, then the body's other members in their own order and with their exact values, as compact JSON."""
     stamped = ("producer_version", "schema_version", "source_system")
     values = [F.lit(getattr(producer, n)) if n in stamped else F.col(n) for n in ENVELOPE]
     envelope_names = F.lit(list(ENVELOPE))
     envelope_values = F.array(*[value.cast("variant") for value in values])
 
     def message(body_names: Column) -> Column:
-        body_values = F.transform(body_names, lambda name: F.element_at("body_members", name))
+        body_values = F.transform(body_names, lambda name: F.element_at("sent_members", name))
         names, values = F.concat(envelope_names, body_names), F.concat(envelope_values, body_values)
         return F.to_json(F.map_from_arrays(names, values))
 
-    return bind(F.array_except(F.json_object_keys("body"), envelope_names), message)
+    def restored(text: Column) -> Column:
+        return F.when(F.isnull("shielded_body"), text).otherwise(unshielded(text))
+
+    body_names = F.json_object_keys(F.coalesce("shielded_body", "body"))
+    return bind(bind(F.array_except(body_names, envelope_names), message), restored)
 
 
 def encode_drafts(drafts: DataFrame, topics: Mapping[str, str], producer: ProducerSettings) -> DataFrame:
@@ -62,7 +72,7 @@ def encode_drafts(drafts: DataFrame, topics: Mapping[str, str], producer: Produc
     outcome = (
         F.when(F.col("partition_key").isNull(), "missing_key")
         .when(topic.isNull(), "unknown_type")
-        .when(F.col("body_members").isNull(), "bad_body")
+        .when(F.isnull(DOCUMENT), "bad_body")
         .otherwise("published")
     )
     identity = [F.lit(producer.source_system), "draft_id", F.unix_micros("queued_at")]
@@ -73,7 +83,9 @@ def encode_drafts(drafts: DataFrame, topics: Mapping[str, str], producer: Produc
         "event_id": derived_id("event_type", *identity),
         "trace_id": F.when(is_filled("trace_id"), F.col("trace_id")).otherwise(new_trace),
     }
-    parsed = with_document(drafts, "body").withColumn("body_members", members())
+    needs_shield = F.isnotnull(DOCUMENT) & may_be_altered("body")
+    parsed = with_computed_once(with_document(drafts, "body"), shielded_body=F.when(needs_shield, shielded("body")))
+    parsed = with_computed_once(parsed, sent_members=members(F.coalesce(F.try_parse_json("shielded_body"), DOCUMENT)))
     wrapped = parsed.withColumns({"outcome": outcome, "draft": F.struct(*drafts.columns), **envelope})
     message = {
         "topic": topic,
@@ -90,6 +102,26 @@ def encode_drafts(drafts: DataFrame, topics: Mapping[str, str], producer: Produc
     )
 
 
+def rejected_drafts(warehouse: Warehouse) -> Table:
+    return warehouse.table("quarantine", "rejected_drafts", "queued_date")
+
+
+def sent_drafts(warehouse: Warehouse) -> DataFrame:
+    """The drafts' messages that have gone to files, each with its `key_sequence` among those of its topic and key."""
+    sends = [name for name in warehouse.root.entries(SENDS) if name.startswith("send=outbox-")]
+    messages = small_frame(warehouse.spark, [], _SENT_SCHEMA)
+    if sends:
+        reader = warehouse.spark.read.schema(_SENT_SCHEMA).option("basePath", warehouse.path(SENDS))
+        messages = reader.parquet(*[warehouse.path(SENDS, name) for name in sends])
+    timeline = Timeline.of(messages, ["topic", "message_key"], ["send", *DRAFT_ORDER], like=messages)
+    return timeline.running(key_sequence=running_count()).rows
+
+
+def _require_keys(keyless: int) -> None:
+    if keyless:
+        raise MissingKeyError(f"{keyless} drafts have no partition_key; nothing more is sent")
+
+
 @job
 def publish_outbox_events(
     spark: SparkSession,
@@ -99,27 +131,34 @@ def publish_outbox_events(
     *,
     strict: bool = False,
 ) -> DataFrame:
-    """Send the outbox's drafts to their domains' topics, and return the outcome of each.
+    """Send the outbox's new drafts to their domains' topics, and return the outcome of every draft.
+
+    The outbox is read as a stream, so a run sends only the files that no earlier run has read, also
+    a draft that turns up after later ones. What is waiting goes out in the order in which it was
+    queued, in steps of `max_records_per_batch`. Drafts without a key, of an unknown type or with a
+    malformed body are quarantined. If `strict`, a missing key fails the run before anything is sent.
 
-    Drafts without a key, of an unknown type or with a malformed body are quarantined. If `strict`,
-    a missing key fails the run before anything is sent.
+    The outcomes follow from the drafts alone, and are worked out only if the result is used.
     """
     topics = topics_by_event_type(load_contracts(spark, data_dir, settings))
-    drafts = spread_single_file(read_table(spark, data_dir, OUTBOX), data_dir, OUTBOX)
-    encoded, found = materialize_with(
-        encode_drafts(drafts, topics, producer), keyless=F.count_if(F.col("outcome") == "missing_key")
-    )
-    if strict and found["keyless"]:
-        raise MissingKeyError(f"{found['keyless']} drafts have no partition_key; nothing was sent")
-
+    if strict:
+        _require_keys(read_table(spark, data_dir, OUTBOX).where("partition_key is null").count())
     warehouse = Warehouse(spark, settings.warehouse)
-    messages = encoded.where("outcome = 'published'")
-    messages = messages.select("topic", "message_key", "message_value", *_SEND_ORDER)
-    rejected = encoded.where("outcome != 'published'").select(
-        "rejected_draft.*", "outcome", utc_date("queued_at").alias("queued_date")
-    )
-    quarantine = warehouse.table("quarantine", "rejected_drafts", "queued_date")
-    send = partial(send_messages, messages, _SEND_ORDER, warehouse, settings, producer)
-    set_aside = partial(insert_new, quarantine, rejected, ["draft_id"], key_fixes_date=True)
-    concurrently(spark, [send, set_aside])
-    return encoded.drop("queued_at", "rejected_draft")
+    quarantine = rejected_drafts(warehouse)
+
+    def relay(drafts: DataFrame, step: BatchId) -> None:
+        if step.is_in(quarantine):
+            return
+        require_source(quarantine, step.stream)
+        keyless = F.count_if(F.col("outcome") == "missing_key")
+        encoded, found = materialize_with(encode_drafts(drafts, topics, producer), keyless=keyless)
+        _require_keys(found["keyless"] if strict else 0)
+        messages = encoded.where("outcome = 'published'").select("topic", "message_key", "message_value", *DRAFT_ORDER)
+        send_messages(f"outbox-{step.number:010d}-{step.step:06d}", messages, DRAFT_ORDER, warehouse, settings, producer)
+        rejected = encoded.where("outcome != 'published'")
+        append_once(quarantine, rejected.select("rejected_draft.*", "outcome", utc_date("queued_at").alias("queued_date")), step)
+
+    waiting = spread_single_file(stream_table(spark, data_dir, OUTBOX, max_files=None), data_dir, OUTBOX)
+    run_batches("outbox", waiting, in_steps("queued_at", relay, warehouse, settings), warehouse, settings)
+    drafts = spread_single_file(read_table(spark, data_dir, OUTBOX), data_dir, OUTBOX)
+    return encode_drafts(drafts, topics, producer).drop("queued_at", "rejected_draft")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 from collections.abc import Callable
 from itertools import groupby
 
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from eventweir.domains import DOMAINS, Domain, Layout
 from eventweir.functions.columns import named
-from eventweir.functions.json_values import DOCUMENT, with_properties
+from eventweir.functions.json_values import DOCUMENT, compacted, with_document
 from eventweir.functions.times import utc_text
 from eventweir.jobs import job
 from eventweir.operators.events import EVENT_ORDER
@@ -23,12 +24,12 @@ from eventweir.sources.warehouse import Warehouse
 from eventweir.validation.contracts import Field, load_contracts
 
 
-def with_wire_value(events: DataFrame, domain: Domain, contract: Field) -> DataFrame:
-    """Add `message_value`, the event as compact JSON with the members in the order of the columns.
+def wire_value(event: Column, domain: Domain, contract: Field) -> Column:
+    """A struct of an event as compact JSON, in a row whose `DOCUMENT` holds its properties.
 
     A null is written where the contract allows null and left out elsewhere.
     """
-    return with_properties(events).withColumn("message_value", _object_text(F.col, domain.layout, contract))
+    return _object_text(event.getField, domain.layout, contract)
 
 
 def _object_text(get: Callable[[str], Column], layout: Layout, contract: Field) -> Column:
@@ -61,11 +62,29 @@ def _merged(objects: list[Column]) -> Column:
 def _nested_text(value: Column, kind: str | Layout, rules: Field) -> Column:
     """A list of objects, or the properties, whose text is encoded anew only if it may not be compact."""
     if isinstance(kind, str):
-        return F.when(value.rlike(r"[\s\\]") | F.isnull(DOCUMENT), F.to_json(DOCUMENT)).otherwise(value)
+        return F.when(F.isnull(DOCUMENT), None).when(value.rlike(r"[\s\\]"), compacted(value)).otherwise(value)
     objects = F.transform(value, lambda item: _object_text(item.getField, kind, rules.element or Field()))
     return F.concat(F.lit("["), F.array_join(objects, ","), F.lit("]"))
 
 
+def numbered_events(spark: SparkSession, data_dir: str, settings: Settings) -> tuple[DataFrame, DataFrame]:
+    """Each event once, with its headers, its `key_sequence` and a struct named for its domain; and all headers.
+
+    One shuffle of the typed rows both removes the copies and numbers the rest.
+    """
+    deliveries = union_all(
+        read_events(spark, data_dir, domain).select(
+            *named(topic=F.lit(settings.topic(domain)), message_key=F.col("partition_key")),
+            *EVENT_ORDER,
+            F.struct(*domain.layout).alias(domain.name),
+        )
+        for domain in DOMAINS
+    )
+    headers = deliveries.select("topic", "message_key", *EVENT_ORDER)
+    timeline = Timeline.of(deliveries, ["topic", "message_key"], EVENT_ORDER, like=headers)
+    return timeline.without_ties().running(key_sequence=running_count()).rows, headers
+
+
 @job
 def archive_republish(
     spark: SparkSession,
@@ -76,20 +95,14 @@ def archive_republish(
     """Send every archived event to its topic again, once and in event order per key."""
     contracts = load_contracts(spark, data_dir, settings, needed_topics=settings.topics)
 
-    def headers(domain: Domain) -> list[Column | str]:
-        topic = F.lit(settings.topic(domain))
-        return [*named(topic=topic, message_key=F.col("partition_key")), *EVENT_ORDER]
-
-    def encoded(domain: Domain) -> DataFrame:
-        events = read_events(spark, data_dir, domain, spread=True)
-        contract = contracts[settings.topic(domain)]
-        return with_wire_value(events, domain, contract).select(*headers(domain), "message_value")
+    def encode(events: DataFrame) -> DataFrame:
+        properties = F.coalesce(*[F.col(domain.name)["event_properties"] for domain in DOMAINS])
+        values = [F.when(F.isnotnull(d.name), wire_value(F.col(d.name), d, contracts[settings.topic(d)])) for d in DOMAINS]
+        encoded = with_document(events, properties).withColumn("message_value", F.coalesce(*values))
+        return encoded.drop(DOCUMENT, *[domain.name for domain in DOMAINS])
 
-    all_headers = union_all(read_events(spark, data_dir, d).select(*headers(d)) for d in DOMAINS)
-    # Copies are told by their headers, so that counting a hot key's messages need not encode them.
-    messages = union_all(map(encoded, DOMAINS)).dropDuplicates(all_headers.columns)
-    timeline = Timeline.of(messages, ["topic", "message_key"], EVENT_ORDER, like=all_headers)
-    numbered = timeline.running(key_sequence=running_count()).rows
+    events, headers = numbered_events(spark, data_dir, settings)
+    send = f"archive-{datetime.datetime.now(datetime.UTC):%Y%m%dT%H%M%S%f}"
     warehouse = Warehouse(spark, settings.warehouse)
-    sent = send_messages(numbered, EVENT_ORDER, warehouse, settings, producer)
+    sent = send_messages(send, events, EVENT_ORDER, warehouse, settings, producer, like=headers, encode=encode)
     return sent.select("topic", "event_id", "message_key", "key_sequence", "message_value")

@@ -12,20 +12,18 @@ from eventweir.domains import ACTIVITY, DOMAINS, ORDER, PAYMENT, TELEMETRY
 from eventweir.functions.business import HOME_CURRENCY, LOST_ORDER_STATUSES
 from eventweir.functions.times import utc_date
 from eventweir.jobs import job
-from eventweir.operators.events import EVENT_ORDER, distinct_events
+from eventweir.operators.events import EVENT_ORDER
+from eventweir.operators.folds import current_rows
 from eventweir.operators.frames import top_per_group
-from eventweir.settings import DEFAULTS, Settings
+from eventweir.settings import ALL_DATES, DEFAULTS, DateRange, Settings
 from eventweir.sources.archives import read_catalog, read_events
-from eventweir.sources.warehouse import LAYERS, Warehouse
-from eventweir.streaming.entities import user_sessions
-from eventweir.streaming.gold import (
-    ACTIVITY_METRICS,
-    ORDER_METRICS,
-    PAYMENT_METRICS,
-    TELEMETRY_METRICS,
-    with_window_date,
-)
-from eventweir.streaming.silver import SILVER_NAMES, device_metrics
+from eventweir.sources.files import Folder
+from eventweir.sources.topics import LOG, read_records
+from eventweir.sources.warehouse import TABLE_NAMESPACES, Warehouse
+from eventweir.streaming.bronze import bronze_name, bronze_rows
+from eventweir.streaming.entities import SESSIONS_TABLE, user_sessions
+from eventweir.streaming.gold import ACTIVITY_METRICS, ORDER_METRICS, PAYMENT_METRICS, TELEMETRY_METRICS
+from eventweir.streaming.silver import device_metrics
 
 TOP_MERCHANTS = """
 WITH merchants AS (
@@ -34,16 +32,20 @@ WITH merchants AS (
     FROM current_orders
     WHERE order_currency = :currency AND NOT array_contains(:lost_statuses, order_status)
     GROUP BY region, merchant_id
-), regions AS (
-    SELECT region, sum(revenue) AS region_revenue FROM merchants GROUP BY region
+), with_totals AS (
+    SELECT region, merchant_id, grouping(merchant_id) AS is_total, sum(orders) AS orders, sum(buyers) AS buyers,
+           CAST(sum(revenue) AS DECIMAL(28, 2)) AS revenue
+    FROM merchants GROUP BY region, ROLLUP (merchant_id)
 ), ranked AS (
-    SELECT *, row_number() OVER (PARTITION BY region ORDER BY revenue DESC, merchant_id) AS merchant_rank
-    FROM merchants
+    SELECT *, row_number() OVER (PARTITION BY region ORDER BY is_total DESC, revenue DESC, merchant_id) AS place
+    FROM with_totals
+), best AS (
+    SELECT *, first(revenue) OVER (PARTITION BY region ORDER BY place) AS region_revenue
+    FROM ranked WHERE place <= :top + 1
 )
-SELECT region, merchant_rank, merchant_id, orders, buyers, revenue,
+SELECT region, place - 1 AS merchant_rank, merchant_id, orders, buyers, revenue,
        try_divide(double(revenue), double(region_revenue)) AS revenue_share
-FROM ranked JOIN regions USING (region)
-WHERE merchant_rank <= :top
+FROM best WHERE place > 1
 """
 
 DAILY_ORDER_FLOW = """
@@ -63,41 +65,45 @@ SELECT * FROM delivered FULL JOIN kept USING (event_date) FULL JOIN placed USING
 """
 
 
-def _one_per(events: DataFrame, key: str) -> DataFrame:
+def _one_per(events: DataFrame, *keys: str) -> DataFrame:
     """The latest event per key. As a ranked window, the view reads only the columns asked for."""
-    return top_per_group(events, [key], [F.desc(name) for name in EVENT_ORDER], 1, "_n").drop("_n")
+    return top_per_group(events, keys, [F.desc(name) for name in EVENT_ORDER], 1, "_n").drop("_n")
+
 
+def register_archives(spark: SparkSession, data_dir: str, dates: DateRange = ALL_DATES) -> None:
+    """Register the four archives, with an `event_date`, and `current_orders`, `current_payments`.
 
-def register_archives(spark: SparkSession, data_dir: str) -> None:
-    """Register the four archives, with an `event_date`, and `current_orders`, `current_payments`."""
+    With a date range the views hold only the events of those dates, and only they are scanned.
+    """
     for domain in DOMAINS:
-        events = read_events(spark, data_dir, domain)
+        events = read_events(spark, data_dir, domain, dates)
         events.withColumn("event_date", utc_date("event_time")).createOrReplaceTempView(domain.archive)
     for domain, key in ((ORDER, "order_id"), (PAYMENT, "payment_id")):
         _one_per(spark.table(domain.archive), key).createOrReplaceTempView(f"current_{domain.name}s")
 
 
-def register_layers(spark: SparkSession, data_dir: str, warehouse: str = "") -> None:
+def register_layers(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, dates: DateRange = ALL_DATES
+) -> None:
     """Register the archives and the bronze, silver, gold and quarantine tables by their names.
 
-    The silver event and session tables and the gold window tables are always there: where the
-    warehouse has not stored one, its name is a view that computes it.
+    Where the warehouse has not stored a bronze table, a silver event or session table or a gold
+    window table, its name is a view that computes it from the data folder.
     """
-    register_archives(spark, data_dir)
-    views = {}
-    for domain, name in SILVER_NAMES.items():
-        views[name] = _one_per(spark.table(domain.archive), "event_id")
-    catalog = read_catalog(spark, data_dir, "metric_catalog")
-    views[SILVER_NAMES[TELEMETRY]] = device_metrics(views[SILVER_NAMES[TELEMETRY]], catalog)
+    register_archives(spark, data_dir, dates)
+    # Copies share their time. Saying so lets a filter on the time or date pass the window.
+    views = {d.silver: _one_per(spark.table(d.archive), "event_date", "event_time", "event_id") for d in DOMAINS}
+    views[TELEMETRY.silver] = device_metrics(views[TELEMETRY.silver], read_catalog(spark, data_dir, "metric_catalog"))
     for gold in (ORDER_METRICS, PAYMENT_METRICS, ACTIVITY_METRICS, TELEMETRY_METRICS):
-        deliveries = spark.table(gold.domain.archive)
-        events = distinct_events(deliveries, "event_time", *gold.keys, *gold.inputs)
-        views[gold.name] = with_window_date(gold.compute(events))
-    if warehouse:
-        stored = Warehouse(spark, warehouse)
-        for namespace in (*LAYERS, "quarantine"):
-            views |= {name: table.read() for name, table in stored.stored_tables(namespace).items()}
-    views.setdefault("silver_user_sessions", user_sessions(views[SILVER_NAMES[ACTIVITY]]))
+        views[gold.name] = gold.compute(spark.table(gold.domain.archive).select(*gold.event_columns).distinct())
+    if Folder(spark, data_dir).exists(f"{LOG}.parquet"):
+        for domain in DOMAINS:
+            views[bronze_name(domain)] = bronze_rows(read_records(spark, data_dir, settings, [settings.topic(domain)]))
+    if settings.warehouse:
+        stored = Warehouse(spark, settings.warehouse)
+        for namespace in TABLE_NAMESPACES:
+            views |= {name: current_rows(table) for name, table in stored.stored_tables(namespace).items()}
+    views.setdefault(SESSIONS_TABLE, user_sessions(views[ACTIVITY.silver]))
     for name, view in views.items():
         view.createOrReplaceTempView(name)
 
@@ -107,15 +113,18 @@ def adhoc_sql_queries(
     spark: SparkSession,
     data_dir: str,
     settings: Settings = DEFAULTS,
+    dates: DateRange = ALL_DATES,
     *,
     statement: str = DAILY_ORDER_FLOW,
     parameters: Mapping[str, Any] | None = None,
 ) -> DataFrame:
     """Run an analyst's SQL, with `:name` parameters, against the archives and the three layers.
 
-    The default statement follows each day's orders from deliveries through silver to gold.
+    The default statement follows each day's orders from deliveries through silver to gold. Stored
+    tables are pruned by a filter on their date column, archives by one on `event_time` or by the
+    date range.
     """
-    register_layers(spark, data_dir, settings.warehouse)
+    register_layers(spark, data_dir, settings, dates)
     return spark.sql(statement, args=dict(parameters or {}))
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+import operator
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,31 +14,53 @@ from eventweir.functions.columns import named
 from eventweir.functions.times import instant_literal, utc_date
 from eventweir.jobs import job
 from eventweir.operators.frames import union_all
-from eventweir.operators.merge import insert_new
-from eventweir.session import concurrently
+from eventweir.operators.merge import insert_new, upsert_winners
+from eventweir.session import concurrently, parallelism
 from eventweir.settings import DEFAULTS, Settings
-from eventweir.sources.archives import read_events
 from eventweir.sources.scratch import materialize_counted, scratch_folder
+from eventweir.sources.tables import Table
 from eventweir.sources.topics import read_dump, read_records, write_dump
 from eventweir.sources.warehouse import Warehouse
+from eventweir.streaming.runner import BatchId, take_new_files
 from eventweir.validation.contracts import load_contracts
 from eventweir.validation.intake import SEND_ORDER, quarantine, take_in
 from eventweir.validation.records import Validator
 
+_TASKS_PER_DATE_BUCKET = 8
+
+
+def without_copies(deliveries: DataFrame) -> DataFrame:
+    """One row per event, with its `event_date`. The one shuffle also arranges the rows for a table."""
+    buckets = math.ceil(parallelism(deliveries.sparkSession) / _TASKS_PER_DATE_BUCKET)
+    places = {"event_date": utc_date("event_time"), "bucket": F.pmod(F.xxhash64("event_id"), F.lit(buckets))}
+    return deliveries.withColumns(places).repartition(*places).distinct().drop("bucket")
+
+
+def _history(warehouse: Warehouse, data_dir: str, settings: Settings, domain: Domain) -> Table:
+    """A domain's table after it has taken in the archive's new files. An archived event beats a replayed one."""
+    table = warehouse.table("history", domain.archive, "event_date")
+
+    def load(deliveries: DataFrame, _: BatchId) -> None:
+        events = without_copies(deliveries).withColumn("replayed", F.lit(False))
+        if table.folders():
+            upsert_winners(table, events, ["event_id"], ["replayed"], operator.lt)
+        else:
+            table.append(events, arranged=True)
+
+    take_new_files(f"history_{table.name}", data_dir, domain.archive, load, warehouse, settings)
+    return table
+
 
 def _replay(
-    warehouse: Warehouse, data_dir: str, domain: Domain, records: DataFrame, validator: Validator
+    warehouse: Warehouse, data_dir: str, settings: Settings, domain: Domain, records: DataFrame, validator: Validator
 ) -> DataFrame:
     """Insert a domain's unknown events; give the date of each stored, offered and final row."""
-    table = warehouse.table("history", domain.archive, "event_date")
-    if not table.exists:
-        archive = read_events(warehouse.spark, data_dir, domain).distinct()
-        table.append(archive.withColumn("event_date", utc_date("event_time")))
+    table = _history(warehouse, data_dir, settings, domain)
     stages = {"before": table.read()}
 
     def insert(events: DataFrame) -> None:
-        stages["offered"], count = materialize_counted(events.drop(*SEND_ORDER))
-        insert_new(table, stages["offered"], ["event_id"], key_fixes_date=False, count=count)
+        stages["offered"], count = materialize_counted(events.drop(*SEND_ORDER).withColumn("replayed", F.lit(True)))
+        insert_new(table, stages["offered"], ["event_id"], count=count)
 
     take_in(records, domain, validator, warehouse, insert)
     stages["after"] = table.read()
@@ -58,22 +82,22 @@ def file_replay_backfill(
 ) -> DataFrame:
     """Replay dumped records into the event history, and count per domain and day what was new.
 
-    The history starts from the archives, and its rows never change. `dump` is a folder of JSON
-    lines; without one the topics are dumped first. `sent_from` and `sent_before` are ISO instants
-    that limit the record time. A replay that was interrupted can simply be run again.
+    The history first takes in the archives' new files, and a replay changes none of its rows. `dump`
+    is a folder of JSON lines; without one the topics are dumped first. `sent_from` and `sent_before`
+    are ISO instants that limit the record time, for that dump too. A replay that was interrupted
+    can simply be run again.
     """
     validator = Validator(load_contracts(spark, data_dir, settings, needed_topics=settings.topics))
     warehouse = Warehouse(spark, settings.warehouse)
+    wanted = F.col("record_time") >= instant_literal(sent_from) if sent_from else F.lit(True)
+    if sent_before:
+        wanted &= F.col("record_time") < instant_literal(sent_before)
     if not dump:
         dump = f"{scratch_folder(spark, 'dump').path}/records"
-        write_dump(read_records(spark, data_dir, settings), dump)
-    records = read_dump(spark, dump)
-    if sent_from:
-        records = records.where(F.col("record_time") >= instant_literal(sent_from))
-    if sent_before:
-        records = records.where(F.col("record_time") < instant_literal(sent_before))
+        write_dump(read_records(spark, data_dir, settings).where(wanted), dump)
+    records = read_dump(spark, dump).where(wanted)
     own_records = {d: records.where(F.col("topic") == settings.topic(d)) for d in DOMAINS}
-    replays = [partial(_replay, warehouse, data_dir, *own, validator) for own in own_records.items()]
+    replays = [partial(_replay, warehouse, data_dir, settings, *own, validator) for own in own_records.items()]
     strays = validator.check(records.where(~F.col("topic").isin(settings.topics)))
     *stages, _ = concurrently(spark, [*replays, partial(quarantine, strays, warehouse, "other_topics")])
 

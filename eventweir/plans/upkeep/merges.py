@@ -13,10 +13,14 @@ from eventweir.functions.times import utc_date
 from eventweir.jobs import job
 from eventweir.operators.events import EVENT_ORDER, latest_events
 from eventweir.operators.merge import upsert_winners
+from eventweir.operators.skew import rows_with_keys
 from eventweir.settings import DEFAULTS, Settings
 from eventweir.sources.archives import read_events
+from eventweir.sources.scratch import materialize_counted, materialize_with
+from eventweir.sources.tables import FOLDER, Table
 from eventweir.sources.topics import read_records
 from eventweir.sources.warehouse import Warehouse
+from eventweir.streaming.runner import BatchId, take_new_files
 from eventweir.validation.contracts import load_contracts
 from eventweir.validation.intake import take_in
 from eventweir.validation.records import Validator
@@ -24,9 +28,24 @@ from eventweir.validation.records import Validator
 _STATE = ("order_id", "payment_status", "currency", "payment_amount")
 
 
-def _payment_states(events: DataFrame) -> DataFrame:
+def _payment_states(events: DataFrame, *, archived: bool) -> DataFrame:
     states = latest_events(events, ["payment_id"], *_STATE)
-    return states.withColumn("last_date", utc_date("event_time"))
+    return states.withColumns({"archived": F.lit(archived), "last_date": utc_date("event_time")})
+
+
+def _take_in_archived(table: Table, archive: DataFrame, deliveries: DataFrame) -> None:
+    """Merge new deliveries of the archive, whose version of an event replaces one merged from the topic."""
+    if table.folders():
+        deliveries, count = materialize_counted(deliveries)
+        from_topic = table.read(located=True).where("not archived").select("payment_id", "event_id", FOLDER)
+        overruled, found = materialize_with(
+            rows_with_keys(from_topic, deliveries, ["event_id"], count), folders=F.collect_set(FOLDER)
+        )
+        if found["count"]:
+            others = table.read(found["folders"]).join(overruled, "payment_id", "left_anti")
+            anew = _payment_states(rows_with_keys(archive, overruled, ["payment_id"], found["count"]), archived=True)
+            table.replace(found["folders"], others.unionByName(anew))
+    upsert_winners(table, _payment_states(deliveries, archived=True), ["payment_id"], EVENT_ORDER, operator.gt)
 
 
 @job
@@ -35,23 +54,28 @@ def payments_current_merge(
 ) -> DataFrame:
     """Merge the payment topic into the table of current payments, and say what became of each.
 
-    The table starts from the payment archive. Events that the archive holds are ignored, and a
-    stale event never replaces a newer one, so merging the same records again changes nothing.
+    The table first takes in the payment archive's new files. Events that the archive holds are
+    ignored, and a stale event never replaces a newer one, so merging the same records again
+    changes nothing.
     """
     topic = settings.topic(PAYMENT)
     contract = load_contracts(spark, data_dir, settings, needed_topics=[topic])[topic]
     warehouse = Warehouse(spark, settings.warehouse)
     table = warehouse.table("silver", "silver_current_payments", "last_date")
-    archive = read_events(spark, data_dir, PAYMENT)
-    if not table.exists:
-        table.append(_payment_states(archive))
+
+    def load(deliveries: DataFrame, _: BatchId) -> None:
+        _take_in_archived(table, read_events(spark, data_dir, PAYMENT), deliveries)
+
+    take_new_files(table.name, data_dir, PAYMENT.archive, load, warehouse, settings, ["payment_id", *EVENT_ORDER, *_STATE])
     before = table.read().select(
         "payment_id", *named(previous_event=F.col("event_id"), previous_status=F.col("payment_status"))
     )
 
     def merge(events: DataFrame) -> None:
-        new_events = events.join(archive.select("event_id").distinct(), "event_id", "left_anti")
-        upsert_winners(table, _payment_states(new_events), ["payment_id"], EVENT_ORDER, operator.gt)
+        events, count = materialize_counted(events.select("payment_id", *EVENT_ORDER, *_STATE))
+        archived = rows_with_keys(read_events(spark, data_dir, PAYMENT).select("event_id"), events, ["event_id"], count)
+        new_states = _payment_states(events.join(archived.distinct(), "event_id", "left_anti"), archived=False)
+        upsert_winners(table, new_states, ["payment_id"], EVENT_ORDER, operator.gt)
 
     records = read_records(spark, data_dir, settings, [topic])
     take_in(records, PAYMENT, Validator({topic: contract}), warehouse, merge)

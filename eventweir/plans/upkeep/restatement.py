@@ -2,47 +2,51 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventweir.domains import ACTIVITY
-from eventweir.functions.columns import named, or_zero
+from eventweir.functions.columns import named
 from eventweir.functions.times import start_of_date, utc_date
 from eventweir.jobs import job
 from eventweir.operators.events import distinct_events
 from eventweir.settings import DEFAULTS, Settings
 from eventweir.sources.archives import read_events
-from eventweir.sources.scratch import materialize
-from eventweir.sources.tables import Table, folder_date
+from eventweir.sources.tables import Table
 from eventweir.sources.warehouse import Warehouse
+from eventweir.streaming.runner import BatchId, take_new_files
 
 _KEYS = ["event_date", "region"]
 
 
-def daily_activity(deliveries: DataFrame) -> DataFrame:
-    events = distinct_events(deliveries, *_KEYS, "user_id")
-    return events.groupBy(*_KEYS).agg(*named(events=F.count("*"), users=F.count_distinct("user_id")))
+def _days_late() -> Column:
+    return F.datediff(utc_date("ingestion_time"), utc_date("event_time"))
 
 
-def publish(table: Table, punctual: DataFrame) -> None:
-    """Write the days that are new, and again the last known day, which may not have been over."""
-    last_day = max(map(folder_date, table.folders()), default=None)
-    if last_day:
-        punctual = punctual.where(F.col("event_time") >= start_of_date(F.lit(last_day).cast("date")))
-    table.replace(table.folders({last_day}), daily_activity(punctual))
+def daily_activity(deliveries: DataFrame) -> DataFrame:
+    """Per day and region: all `events` and `users`, and beside them the `published_` figures of the punctual ones."""
+    events = distinct_events(deliveries, *_KEYS, "user_id", _days_late().alias("days_late"))
+    users = events.groupBy(*_KEYS, "user_id").agg(
+        *named(events=F.count("*"), punctual=F.count_if(F.col("days_late") <= 0), days_late=F.max("days_late"))
+    )
+    return users.groupBy(*_KEYS).agg(
+        *named(events=F.sum("events"), users=F.count("user_id")),
+        *named(published_events=F.sum("punctual"), published_users=F.count_if(F.col("punctual") > 0)),
+        F.max("days_late").alias("max_days_late"),
+    )
 
 
-def restate(table: Table, deliveries: DataFrame, dates: set[str]) -> None:
-    """Recompute some days from all their events. Other days are neither read nor written."""
-    if not dates:
+def write_days(table: Table, deliveries: DataFrame, dates: set[str]) -> None:
+    """Compute some days from the given deliveries. Other days are neither read nor written."""
+    if not dates and table.exists:
         return
     days = F.lit(sorted(dates)).cast("array<date>")
     # The bounds on the stored column let the scan skip the files of other times.
     in_span = (F.col("event_time") >= start_of_date(F.array_min(days))) & (
         F.col("event_time") < start_of_date(F.date_add(F.array_max(days), 1))
     )
-    affected = deliveries.where(in_span & F.array_contains(days, F.col("event_date")))
-    table.replace(table.folders(dates), daily_activity(affected))
+    affected = deliveries.withColumn("event_date", utc_date("event_time"))
+    table.replace(table.folders(dates), daily_activity(affected.where(in_span & F.array_contains(days, F.col("event_date")))))
 
 
 @job
@@ -51,21 +55,24 @@ def gold_late_restatement(
 ) -> DataFrame:
     """Publish daily activity from the punctual events, apply the late ones and report the changes.
 
-    An event is late if it was ingested on a later date than it happened. Only the days with late
-    events are rewritten, and doing so again changes nothing.
+    An event is late if it was ingested on a later date than it happened. A run writes only the days
+    that the archive's new files touch, whatever their dates. The first figures are stored beside the
+    corrected ones, so every run gives the same report for the same archive.
     """
-    table = Warehouse(spark, settings.warehouse).table("gold", "gold_daily_activity", "event_date")
-    deliveries = read_events(spark, data_dir, ACTIVITY).withColumn("event_date", utc_date("event_time"))
-    days_late = F.datediff(utc_date("ingestion_time"), "event_date")
-    publish(table, deliveries.where(days_late <= 0))
-    published = table.read()
-    late = deliveries.where(days_late > 0).groupBy(*_KEYS)
-    late = materialize(late.agg(F.max(days_late).alias("max_days_late")))
-    restate(table, deliveries, table.dates_of(late))
+    warehouse = Warehouse(spark, settings.warehouse)
+    table = warehouse.table("gold", "gold_daily_activity", "event_date")
+
+    def apply(new_deliveries: DataFrame, _: BatchId) -> None:
+        is_late = dict(new_deliveries.groupBy(utc_date("event_time").cast("string")).agg(F.max(_days_late()) > 0).collect())
+        restated = set()
+        if table.exists:
+            restated = table.dates_of(table.read(table.folders(is_late.keys())).where("max_days_late > 0"))
+        deliveries = read_events(spark, data_dir, ACTIVITY)
+        write_days(table, deliveries.where(_days_late() <= 0), is_late.keys() - restated)
+        write_days(table, deliveries, restated | {date for date, late in is_late.items() if late})
 
-    report, figures = late, []
-    for stage, rows in {"published": published, "restated": table.read()}.items():
-        names = {name: f"{stage}_{name}" for name in ("events", "users")}
-        report = report.join(rows.withColumnsRenamed(names), _KEYS, "left")
-        figures += [or_zero(name).alias(name) for name in names.values()]
-    return report.select(*_KEYS, *figures, "max_days_late")
+    times = ["event_time", "ingestion_time"]
+    take_new_files(table.name, data_dir, ACTIVITY.archive, apply, warehouse, settings, times)
+    restated = named(restated_events=F.col("events"), restated_users=F.col("users"))
+    late_days = table.read().where("max_days_late > 0")
+    return late_days.select(*_KEYS, "published_events", "published_users", *restated, "max_days_late")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime
 import math
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,21 +21,28 @@ from eventweir.settings import DEFAULTS, Settings, require_at_least
 from eventweir.sources.archives import read_all_events, read_events
 from eventweir.sources.tables import Table
 from eventweir.sources.warehouse import Warehouse
+from eventweir.streaming.runner import BatchId, append_once, take_new_files
 
 
-def stored_deliveries(warehouse: Warehouse, data_dir: str, domain: Domain, appends: int = 1) -> Table:
-    """A domain's deliveries, copies included, as a table; it is loaded from the archive once.
+def stored_deliveries(
+    warehouse: Warehouse, data_dir: str, settings: Settings, domain: Domain, appends: int = 1
+) -> Table:
+    """A domain's deliveries, copies included, as a table that has taken in the archive's new files.
 
     Each of the `appends` takes what was ingested in one part of the day, as a stream that flushes
     that often would. A load that was interrupted goes on with the part where it stopped.
     """
     table = warehouse.table("deliveries", domain.archive, "event_date")
-    deliveries = read_events(warehouse.spark, data_dir, domain)
-    deliveries = deliveries.withColumn("event_date", utc_date("event_time"))
     time_of_day = F.pmod(F.unix_micros("ingestion_time"), F.lit(DAY))
-    while (start := table.mark("loaded_until", 0)) < DAY:
-        end = start + math.ceil(DAY / appends)
-        table.append(deliveries.where(time_of_day.between(start, end - 1)), {"loaded_until": end})
+
+    def load(deliveries: DataFrame, batch: BatchId) -> None:
+        dated = deliveries.withColumn("event_date", utc_date("event_time"))
+        number, loaded_until = table.mark(batch.stream, [None, 0])
+        for start in range(loaded_until if number == batch.number else 0, DAY, length := math.ceil(DAY / appends)):
+            part = dated.where(time_of_day.between(start, start + length - 1))
+            append_once(table, part, replace(batch, step=start + length))
+
+    take_new_files(f"deliveries_{table.name}", data_dir, domain.archive, load, warehouse, settings)
     return table
 
 
@@ -49,9 +57,10 @@ def retention_expiry(
     """
     require_at_least(1, retention_days=retention_days)
     warehouse = Warehouse(spark, settings.warehouse)
-    tables = concurrently(spark, [partial(stored_deliveries, warehouse, data_dir, d) for d in DOMAINS])
     ingested = read_all_events(spark, data_dir, "ingestion_time")
     (today,) = ingested.agg(utc_date(F.max("ingestion_time"))).first()
+    # Loaded after today is known, the tables hold at least all that it was worked out from.
+    tables = concurrently(spark, [partial(stored_deliveries, warehouse, data_dir, settings, d) for d in DOMAINS])
 
     def readable_rows(is_after: bool) -> list[DataFrame]:
         return [
@@ -85,7 +94,7 @@ def archive_compaction(
     The new files take the place of the old ones in one step, so an interrupted run changes nothing.
     """
     require_at_least(1, appends=appends, target_file_bytes=target_file_bytes)
-    table = stored_deliveries(Warehouse(spark, settings.warehouse), data_dir, ACTIVITY, appends)
+    table = stored_deliveries(Warehouse(spark, settings.warehouse), data_dir, settings, ACTIVITY, appends)
 
     def files() -> Column:
         counts = constant(files_per_date(table), "map<string, bigint>")

@@ -12,6 +12,8 @@ from pyspark.sql import SparkSession
 
 Result = TypeVar("Result")
 
+_ACTIONS_AT_ONCE = 8
+
 # No result depends on these settings; they only make the jobs faster or their output readable.
 SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
@@ -47,6 +49,6 @@ def concurrently(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -
     All of them have ended, one way or the other, by the time the first failure is raised.
     """
     actions = [inheritable_thread_target(spark)(action) for action in actions]
-    with ThreadPoolExecutor(max(len(actions), 1)) as pool:
+    with ThreadPoolExecutor(_ACTIONS_AT_ONCE) as pool:
         futures = [pool.submit(copy_context().run, action) for action in actions]
     return [future.result() for future in futures]

@@ -2,10 +2,16 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+import datetime
+from collections.abc import Mapping
+from dataclasses import dataclass, field, replace
 from typing import Any
 
 from eventweir.domains import ACTIVITY, DOMAINS, ORDER, PAYMENT, TELEMETRY, Domain
+from eventweir.functions.times import parse_iso_instant
+
+# For some topics, the offset of some partitions by their number as text.
+Offsets = Mapping[str, Mapping[str, int]]
 
 
 def _option(default: Any, meaning: str) -> Any:
@@ -30,10 +36,14 @@ class Settings:
     order_topic: str = _option(ORDER.topic, "topic of order events")
     payment_topic: str = _option(PAYMENT.topic, "topic of payment events")
     telemetry_topic: str = _option(TELEMETRY.topic, "topic of device telemetry events")
+    start_time: str = _option("", "read each partition from its first record at or after this ISO instant")
+    start_offsets: Offsets | None = _option(None, 'read from these offsets: {"topic": {"partition": offset}}')
+    added_members: str = _option("", "optional text members, with commas between, that all contracts have gained")
+    max_contract_fields: int = _option(10_000, "most rows of contract_fields, all of which become part of the plan")
     keep_running: bool = _option(False, "wait for new input instead of stopping when caught up")
     trigger_seconds: int = _option(30, "time between batches, each of which saves its progress")
     max_files_per_batch: int = _option(50_000, "intake limit of a file source")
-    max_records_per_batch: int = _option(5_000_000, "intake limit of a Kafka source")
+    max_records_per_batch: int = _option(5_000_000, "intake limit of Kafka, and of streams that sort their input")
     watermark_seconds: int = _option(5, "disorder allowed where a job uses a watermark")
     retries: int = _option(3, "restarts of a stream that fails without making progress")
     retry_seconds: float = _option(10.0, "pause before a restart")
@@ -47,6 +57,7 @@ class Settings:
             max_files_per_batch=self.max_files_per_batch,
             max_records_per_batch=self.max_records_per_batch,
             compact_every=self.compact_every,
+            max_contract_fields=self.max_contract_fields,
         )
         require_at_least(
             0,
@@ -56,6 +67,17 @@ class Settings:
         )
         if len({topic for topic in self.topics if topic.strip()}) != len(DOMAINS):
             raise ValueError(f"every domain needs a topic of its own, got {self.topics}")
+        if self.start_time:
+            parse_iso_instant(self.start_time)
+            if self.start_offsets is not None:
+                raise ValueError("give either start_time or start_offsets")
+        known = {name for domain in DOMAINS for name in domain.layout}
+        if not all(name.isidentifier() and name not in known for name in self.added_names):
+            raise ValueError(f"added_members must be new and plain names, got {self.added_members}")
+
+    @property
+    def added_names(self) -> list[str]:
+        return list(dict.fromkeys(self.added_members.replace(",", " ").split()))
 
     def topic(self, domain: Domain) -> str:
         return getattr(self, f"{domain.name}_topic")
@@ -95,5 +117,27 @@ class ProducerSettings:
             raise ValueError("producer_version and source_system must not be blank")
 
 
+@dataclass(frozen=True)
+class DateRange:
+    """The UTC dates that a daily report is wanted for, ends included. Their figures are as without it."""
+
+    first_date: str = _option("", "first date to report, as YYYY-MM-DD; by default all history")
+    last_date: str = _option("", "last date to report")
+
+    def __post_init__(self) -> None:
+        given = [date for date in (self.first_date, self.last_date) if date]
+        if given != sorted(datetime.date.fromisoformat(date).isoformat() for date in given):
+            raise ValueError(f"dates are written YYYY-MM-DD, the first not after the last, got {given}")
+
+    def __contains__(self, date: str) -> bool:
+        return (self.first_date or date) <= date <= (self.last_date or date)
+
+    def with_days_before(self, days: int) -> DateRange:
+        if not self.first_date:
+            return self
+        return replace(self, first_date=str(datetime.date.fromisoformat(self.first_date) - datetime.timedelta(days)))
+
+
+ALL_DATES = DateRange()
 DEFAULTS = Settings()
 PRODUCER_DEFAULTS = ProducerSettings()

@@ -6,16 +6,22 @@ A table `name` lies at `<data_dir>/<name>.parquet`, as one file or as a folder o
 from __future__ import annotations
 
 import re
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventweir.domains import DOMAINS, Domain, table_schema
 from eventweir.functions.columns import ColumnOrName
+from eventweir.functions.times import start_of_date
 from eventweir.operators.frames import union_all
+from eventweir.settings import ALL_DATES, DateRange
 from eventweir.sources.files import Folder
+from eventweir.sources.warehouse import Warehouse
 
 MAX_CATALOG_BYTES = 16 * 1024 * 1024
+# A struct in a silver table with the members that the table itself leaves out or corrects.
+AS_SENT = "as_sent"
 
 SCHEMAS = {
     **{domain.archive: table_schema(domain.layout) for domain in DOMAINS},
@@ -43,27 +49,65 @@ SCHEMAS = {
 }
 
 
+@dataclass(frozen=True)
+class StoredSilver:
+    """Give this to any report or model in place of its data folder, and it reads a warehouse's silver events.
+
+    All other inputs, such as the catalogs, still come from the data folder.
+    """
+
+    data_dir: str
+    warehouse: str
+
+    def __str__(self) -> str:
+        return self.data_dir
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
-def read_events(spark: SparkSession, data_dir: str, domain: Domain, *, spread: bool = False) -> DataFrame:
-    """A domain's archive: one row per delivery, so an event may have copies.
+def read_events(
+    spark: SparkSession,
+    data_dir: str | StoredSilver,
+    domain: Domain,
+    dates: DateRange = ALL_DATES,
+    *,
+    spread: bool = False,
+) -> DataFrame:
+    """A domain's events on some `dates`, which the scan prunes by. In an archive an event may have copies.
 
-    Ask for it `spread` over the cores if JSON is going to be read or written for every row.
+    Ask for them `spread` over the cores if JSON is going to be read or written for every row.
     """
-    events = read_table(spark, data_dir, domain.archive)
+    if isinstance(data_dir, StoredSilver):
+        stored = on_dates(Warehouse(spark, data_dir.warehouse).table("silver", domain.silver).read(), "event_date", dates)
+        sent = stored.schema[AS_SENT].dataType.names if AS_SENT in stored.columns else []
+        return stored.select(*[f"{AS_SENT}.{name}" if name in sent else name for name in domain.layout])
+    events = on_dates(read_table(spark, data_dir, domain.archive), "event_time", dates)
     return spread_single_file(events, data_dir, domain.archive) if spread else events
 
 
-def read_all_events(spark: SparkSession, data_dir: str, *columns: ColumnOrName) -> DataFrame:
-    """The given columns of all four archives, after a `domain` column that names the origin."""
+def read_all_events(
+    spark: SparkSession, data_dir: str | StoredSilver, *columns: ColumnOrName, dates: DateRange = ALL_DATES
+) -> DataFrame:
+    """The given columns of all four domains' events, after a `domain` column that names the origin."""
     return union_all(
-        read_events(spark, data_dir, domain).select(F.lit(domain.name).alias("domain"), *columns)
+        read_events(spark, data_dir, domain, dates).select(F.lit(domain.name).alias("domain"), *columns)
         for domain in DOMAINS
     )
 
 
+def on_dates(rows: DataFrame, name: str, dates: DateRange) -> DataFrame:
+    """The rows whose date or instant `name` lies in the range. The column is compared as it is stored."""
+
+    def start_of(date: str, days_later: int) -> Column:
+        day = F.date_add(F.lit(date).cast("date"), days_later)
+        return day if dict(rows.dtypes)[name] == "date" else start_of_date(day)
+
+    rows = rows.where(F.col(name) >= start_of(dates.first_date, 0)) if dates.first_date else rows
+    return rows.where(F.col(name) < start_of(dates.last_date, 1)) if dates.last_date else rows
+
+
 def read_catalog(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A lookup table, marked for broadcast if its files are small."""
     catalog = read_table(spark, data_dir, name)

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import uuid
-from contextlib import closing
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -53,10 +54,16 @@ class Folder:
 
     def publish(self, name: str, content: bytes) -> None:
         """Create a file that readers see whole or not at all. It must not exist yet."""
-        draft = self._at(f".draft-{uuid.uuid4().hex}")
-        with closing(self._files.create(draft, False)) as stream:
+        with self.publishing(name) as draft, closing(self._files.create(self._hadoop_path(draft), False)) as stream:
             stream.write(content)
-        if self.exists(name) or not self._files.rename(draft, self._at(name)):
+
+    @contextmanager
+    def publishing(self, name: str) -> Iterator[str]:
+        """A hidden path to write a file or folder to, which gets the new `name` once the block has succeeded."""
+        draft = f"_draft-{uuid.uuid4().hex}"
+        yield f"{self.path}/{draft}"
+        self._files.mkdirs(self._at(name).getParent())
+        if self.exists(name) or not self._files.rename(self._at(draft), self._at(name)):
             raise FileExistsError(f"{self.path}/{name} was written by someone else")
 
 

@@ -1,20 +1,28 @@
 """Sending keyed messages to Kafka or, without brokers, to partitioned files.
 
-A frame of messages has `topic`, `message_key`, `message_value` and columns that give their order.
+A frame of messages has `topic`, `message_key` and columns that give their order. It has
+`message_value` too, or gets it from an `Encode` step, which runs after the last shuffle.
 """
 
 from __future__ import annotations
 
-import datetime
-import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from eventweir.operators.timeline import in_ranges
 from eventweir.settings import ProducerSettings, Settings
 from eventweir.sources.warehouse import Warehouse
 
+SENDS = "topics"
+
+Encode = Callable[[DataFrame], DataFrame]
+
+
+def _as_they_are(messages: DataFrame) -> DataFrame:
+    return messages
+
 
 def kafka_sink_options(settings: Settings, producer: ProducerSettings) -> dict[str, str]:
     return {
@@ -27,43 +35,51 @@ def kafka_sink_options(settings: Settings, producer: ProducerSettings) -> dict[s
     }
 
 
-def to_kafka(messages: DataFrame, order: Sequence[str]) -> DataFrame:
+def to_kafka(messages: DataFrame, order: Sequence[str], encode: Encode = _as_they_are) -> DataFrame:
     """Rows for Spark's Kafka sink. Kafka keeps order per sender, so one task sends each key."""
     by_key = messages.repartition("topic", "message_key").sortWithinPartitions(*order)
-    return by_key.select(
+    return encode(by_key).select(
         "topic",
         F.col("message_key").cast("binary").alias("key"),
         F.col("message_value").cast("binary").alias("value"),
     )
 
 
-def write_partitions(
-    messages: DataFrame, order: Sequence[str], path: str, partitions: int
+def in_partitions(
+    messages: DataFrame, order: Sequence[str], partitions: int, like: DataFrame, encode: Encode = _as_they_are
 ) -> DataFrame:
-    """Write messages to `<path>/topic=<topic>/partition_no=<n>` and return what is stored there.
+    """Add `partition_no`, which equal keys share, and sort the rows for writing a folder per partition.
 
-    Equal keys share a partition, and a partition's files hold its messages in order when they are
-    read by name. Any number of tasks write one partition, each a range of it.
+    Any number of tasks write one partition, each a range of it, so its files hold its messages in
+    order when they are read by name. `like` is cheap to scan and has about the same order values.
     """
-    layout = ["topic", "partition_no"]
     keyed = messages.withColumn("partition_no", F.pmod(F.xxhash64("message_key"), F.lit(partitions)))
-    ordered = keyed.repartitionByRange(*layout, *order).sortWithinPartitions(*layout, *order)
-    ordered.write.partitionBy(*layout).parquet(path)
-    return messages.sparkSession.read.schema(keyed.schema).parquet(path)
+    return encode(in_ranges(keyed, order, like)).sortWithinPartitions("topic", "partition_no", *order)
 
 
 def send_messages(
+    send: str,
     messages: DataFrame,
     order: Sequence[str],
     warehouse: Warehouse,
     settings: Settings,
     producer: ProducerSettings,
+    *,
+    like: DataFrame | None = None,
+    encode: Encode = _as_they_are,
 ) -> DataFrame:
-    """Send messages, at least once and in order per key, and return them."""
+    """Send messages in order per key, and return them.
+
+    Kafka gets them at least once. Files appear all at once, in the folder
+    `topics/send=<send>/topic=<topic>/partition_no=<n>`, and a send that is there is not repeated.
+    """
     if settings.kafka_servers:
         options = kafka_sink_options(settings, producer)
-        to_kafka(messages, order).write.format("kafka").options(**options).save()
-        return messages
-    send = f"send={datetime.datetime.now(datetime.UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
-    stored = write_partitions(messages, order, warehouse.path("topics", send), producer.partitions)
-    return stored.select(*messages.columns)
+        to_kafka(messages, order, encode).write.format("kafka").options(**options).save()
+        return encode(messages)
+    folder = f"{SENDS}/send={send}"
+    rows = in_partitions(messages, order, producer.partitions, messages if like is None else like, encode)
+    if not warehouse.root.exists(folder):
+        with warehouse.root.publishing(folder) as draft:
+            rows.write.partitionBy("topic", "partition_no").parquet(draft)
+    return warehouse.spark.read.schema(rows.schema).parquet(warehouse.path(folder)).drop("partition_no")

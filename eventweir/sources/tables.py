@@ -6,8 +6,8 @@ write goes to a new folder, and a small version file then names the folders that
     <table>/data/load=<id>/<date column>=<date>/part-*.parquet
     <table>/versions/<n>.json
 
-A table has one writing process at a time. Nothing here deletes data: `unused_folders` tells what
-the storage's own clean-up may remove.
+A table has one writing process at a time. Nothing here deletes data: `maintenance.unused_paths`
+tells what the storage's own clean-up may remove.
 """
 
 from __future__ import annotations
@@ -22,7 +22,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from eventweir.settings import require_at_least
 from eventweir.sources.files import Folder
 
 FOLDER = "_folder"
@@ -56,28 +55,28 @@ class Table:
 
     def __init__(self, spark: SparkSession, path: str, date_column: str | None = None) -> None:
         self.spark = spark
-        self.path = path
-        self.name = path.rpartition("/")[2]
+        self.path = path.rstrip("/")
+        self.name = self.path.rpartition("/")[2]
         self.data = Folder(spark, f"{path}/data")
-        self._versions = Folder(spark, f"{path}/versions")
+        self.versions = Folder(spark, f"{path}/versions")
         self._known = Version()
         self.date_column = date_column or self.current.date_column
 
     @property
     def current(self) -> Version:
-        """The newest version, found by probing in growing steps instead of listing them all."""
-        number, step = self._known.number, 1
-        while step:
-            if self._versions.exists(f"{number + step}.json"):
-                number, step = number + step, step * 2
-            else:
-                step //= 2
+        """The newest version, which is looked for after the last one known."""
+        number = self._known.number or max(self.version_numbers(), default=0)
+        while self.versions.exists(f"{number + 1}.json"):
+            number += 1
         if number != self._known.number:
-            self._known = self._version(number)
+            self._known = self.version(number)
         return self._known
 
-    def _version(self, number: int) -> Version:
-        return Version(**json.loads(self._versions.read_text(f"{number}.json")))
+    def version_numbers(self) -> list[int]:
+        return [int(name.removesuffix(".json")) for name in self.versions.entries("")]
+
+    def version(self, number: int) -> Version:
+        return Version(**json.loads(self.versions.read_text(f"{number}.json")))
 
     @property
     def exists(self) -> bool:
@@ -125,20 +124,23 @@ class Table:
         if since == 0:
             return self.read()
         numbers = range(since + 1, self.current.number + 1)
-        return self.read(sorted({f for number in numbers for f in self._version(number).changed}))
+        return self.read(sorted({f for number in numbers for f in self.version(number).changed}))
 
-    def append(self, rows: DataFrame, marks: Marks | None = None) -> None:
-        self.replace([], rows, marks)
+    def append(self, rows: DataFrame, marks: Marks | None = None, *, arranged: bool = False) -> None:
+        self.replace([], rows, marks, arranged=arranged)
 
     def overwrite(self, rows: DataFrame, marks: Marks | None = None) -> None:
         self.replace(self.folders(), rows, marks)
 
-    def replace(self, folders: Collection[str], rows: DataFrame, marks: Marks | None = None) -> None:
+    def replace(
+        self, folders: Collection[str], rows: DataFrame, marks: Marks | None = None, *, arranged: bool = False
+    ) -> None:
         """Put rows in the place of some folders.
 
         Adaptive execution gathers each date's rows into few files and splits large dates among tasks.
+        That shuffle is spared for rows that an earlier one has `arranged` by date.
         """
-        if self.date_column and rows.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true":
+        if self.date_column and not arranged and rows.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true":
             rows = rows.hint("rebalance", _DATE_PARTITIONS, self.date_column)
         written = self._write(rows)
         self._publish(folders, written, [*folders, *written], rows.schema.jsonValue(), marks)
@@ -154,23 +156,16 @@ class Table:
         """Take folders out of the table. What has been derived from them is meant to stay."""
         self._publish(folders, [], [], self.current.schema)
 
-    def unused_folders(self, keep_versions: int) -> list[str]:
-        """Paths of the folders that only versions before the newest `keep_versions` refer to."""
-        require_at_least(1, keep_versions=keep_versions)
-        newest = self.current.number
-        kept = range(max(newest - keep_versions, 0) + 1, newest + 1)
-        used = {f for v in map(self._version, kept) for f in (*v.folders, *v.changed)}
-        # A load that is numbered after the newest version may still be in the making.
-        loads = [load for load in self.data.entries("") if load < _load_prefix(newest + 1)]
-        found = [folder for load in loads for folder in self._folders_of(load)]
-        return [f"{self.data.path}/{folder}" for folder in found if folder not in used]
-
     def _write(self, rows: DataFrame) -> list[str]:
-        load = f"{_load_prefix(self.current.number + 1)}-{uuid.uuid4().hex[:12]}"
+        load = f"{load_prefix(self.current.number + 1)}-{uuid.uuid4().hex[:12]}"
+        if self.date_column:
+            # In files that are sorted by their first timestamp, a scan can skip the times it does not want.
+            times = [name for name, kind in rows.dtypes if kind == "timestamp"]
+            rows = rows.sortWithinPartitions(self.date_column, *times[:1])
         rows.write.parquet(f"{self.data.path}/{load}", partitionBy=self.date_column)
-        return self._folders_of(load)
+        return self.folders_of(load)
 
-    def _folders_of(self, load: str) -> list[str]:
+    def folders_of(self, load: str) -> list[str]:
         if not self.date_column:
             return [load]
         return [f"{load}/{date}" for date in self.data.entries(load)]
@@ -194,9 +189,9 @@ class Table:
             changed=changed,
             marks={**before.marks, **(marks or {})},
         )
-        self._versions.publish_text(f"{after.number}.json", json.dumps(asdict(after)))
+        self.versions.publish_text(f"{after.number}.json", json.dumps(asdict(after)))
         self._known = after
 
 
-def _load_prefix(version: int) -> str:
+def load_prefix(version: int) -> str:
     return f"load=v{version:010d}"

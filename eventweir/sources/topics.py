@@ -1,17 +1,22 @@
 """Raw topic records from Kafka, from a stored log or from dump files, always in one shape.
 
 The shape is that of the `topic_records` table: topic, partition_no, record_offset, record_time,
-record_key and record_value.
+record_key and record_value. Reading begins at the earliest offsets unless the settings name a
+`start_time` or `start_offsets`; a stream with a checkpoint goes on from there instead.
 """
 
 from __future__ import annotations
 
+import json
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from eventweir.functions.columns import any_of
+from eventweir.functions.times import instant_literal, parse_iso_instant
 from eventweir.settings import DEFAULTS, Settings
 from eventweir.sources.archives import SCHEMAS, read_table, spread_single_file, stream_table
 
@@ -23,13 +28,21 @@ _DUMP_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone
 
 
 def kafka_source_options(settings: Settings, topics: Sequence[str], tasks: int) -> dict[str, str]:
-    """Options that read topics from their start with `tasks` tasks, however few the partitions."""
+    """Options that read topics with `tasks` tasks, however few the partitions.
+
+    Kafka wants `start_offsets` to name every partition; -2 stands for its earliest offset.
+    """
     options = {
         "kafka.bootstrap.servers": settings.kafka_servers,
         "subscribe": ",".join(topics),
-        "startingOffsets": "earliest",
         "minPartitions": str(tasks),
     }
+    if settings.start_time:
+        options["startingTimestamp"] = str(math.ceil(round(parse_iso_instant(settings.start_time).timestamp() * 1000, 3)))
+        options["startingOffsetsByTimestampStrategy"] = "latest"
+    else:
+        offsets = {topic: own for topic, own in (settings.start_offsets or {}).items() if topic in topics}
+        options["startingOffsets"] = json.dumps(offsets) if offsets else "earliest"
     if settings.consumer_group:
         options["kafka.group.id"] = settings.consumer_group
     return options
@@ -55,7 +68,7 @@ def stream_records(
         reader = spark.readStream.option("maxOffsetsPerTrigger", settings.max_records_per_batch)
         return _load_kafka(spark, reader, settings, topics)
     log = stream_table(spark, data_dir, LOG, settings.max_files_per_batch)
-    return _subscribed(log, data_dir, topics)
+    return _subscribed(log, data_dir, settings, topics)
 
 
 def read_records(
@@ -67,7 +80,7 @@ def read_records(
     """The same records as `stream_records`, as one batch."""
     if settings.kafka_servers:
         return _load_kafka(spark, spark.read, settings, topics)
-    return _subscribed(read_table(spark, data_dir, LOG), data_dir, topics)
+    return _subscribed(read_table(spark, data_dir, LOG), data_dir, settings, topics)
 
 
 def _load_kafka(
@@ -81,8 +94,21 @@ def _load_kafka(
     return from_kafka(reader.format("kafka").options(**options).load())
 
 
-def _subscribed(log: DataFrame, data_dir: str, topics: Sequence[str] | None) -> DataFrame:
+def _subscribed(log: DataFrame, data_dir: str, settings: Settings, topics: Sequence[str] | None) -> DataFrame:
+    """The conditions are on stored columns alone, so the scan skips the records before the start."""
+
+    def in_partition(topic: str, partition: int | str) -> Column:
+        return (F.col("topic") == topic) & (F.col("partition_no") == int(partition))
+
+    offset = F.col("record_offset")
     wanted = log if topics is None else log.where(F.col("topic").isin(*topics))
+    if settings.start_time:
+        later = read_table(log.sparkSession, data_dir, LOG).where(F.col("record_time") >= instant_literal(settings.start_time))
+        starts = later.groupBy("topic", "partition_no").agg(F.min(offset)).collect()
+        wanted = wanted.where(any_of([in_partition(*place) & (offset >= start) for *place, start in starts]))
+    elif settings.start_offsets:
+        starts = [(topic, *item) for topic, own in settings.start_offsets.items() for item in own.items()]
+        wanted = wanted.where(~any_of([in_partition(*place) & (offset < start) for *place, start in starts]))
     return spread_single_file(wanted, data_dir, LOG)
 
 

@@ -9,6 +9,8 @@ from eventweir.sources.scratch import scratch_folder
 from eventweir.sources.tables import Table
 
 LAYERS = ("bronze", "silver", "gold")
+# Where the tables lie that analysts query, and with them all that follow another table.
+TABLE_NAMESPACES = (*LAYERS, "quarantine")
 
 
 class Warehouse:

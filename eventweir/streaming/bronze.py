@@ -16,15 +16,19 @@ from eventweir.jobs import job
 from eventweir.operators.frames import union_all
 from eventweir.session import concurrently
 from eventweir.settings import DEFAULTS, Settings
-from eventweir.sources.scratch import cached
 from eventweir.sources.tables import Table
 from eventweir.sources.topics import RECORD_COLUMNS, stream_records
 from eventweir.sources.warehouse import Warehouse
+from eventweir.streaming.memory import EARLIER, recalled, remembering_ids
 from eventweir.streaming.runner import BatchId, append_once, run_batches
 
 
+def bronze_name(domain: Domain) -> str:
+    return f"bronze_{domain.subject}_events"
+
+
 def bronze_table(warehouse: Warehouse, domain: Domain) -> Table:
-    return warehouse.table("bronze", f"bronze_{domain.subject}_events", "event_date")
+    return warehouse.table("bronze", bronze_name(domain), "event_date")
 
 
 def bronze_rows(records: DataFrame) -> DataFrame:
@@ -40,19 +44,22 @@ def ingest(
     settings: Settings,
     after_landing: Callable[[Domain], None] = lambda domain: None,
 ) -> None:
-    """Stream the four topics into bronze, calling `after_landing` per domain and batch."""
+    """Stream the four topics into bronze, calling `after_landing` per domain and batch.
+
+    Each record is stored with what the stream remembers of its event id, for silver to go by.
+    """
 
     def land(rows: DataFrame, batch: BatchId, domain: Domain) -> None:
         own_rows = rows.where(F.col("topic") == settings.topic(domain))
         append_once(bronze_table(warehouse, domain), own_rows, batch)
         after_landing(domain)
 
-    def apply(rows: DataFrame, batch: BatchId) -> None:
-        with cached(rows):
+    def apply(mixed: DataFrame, batch: BatchId) -> None:
+        with recalled(mixed, batch) as rows:
             concurrently(warehouse.spark, [partial(land, rows, batch, d) for d in DOMAINS])
 
     records = stream_records(warehouse.spark, data_dir, settings, settings.topics)
-    run_batches("bronze", bronze_rows(records), apply, warehouse, settings)
+    run_batches("bronze", remembering_ids(records, bronze_rows(records)), apply, warehouse, settings)
 
 
 @job
@@ -67,4 +74,4 @@ def bronze_ingest_stream(
     warehouse = Warehouse(spark, settings.warehouse)
     ingest(warehouse, data_dir, settings)
     tables = [bronze_table(warehouse, domain) for domain in DOMAINS]
-    return union_all(t.read().select(F.lit(t.name).alias("bronze_table"), "*") for t in tables)
+    return union_all(t.read().select(F.lit(t.name).alias("bronze_table"), "*") for t in tables).drop(EARLIER)

@@ -1,4 +1,4 @@
-"""Five-minute activity counts that close for good behind a watermark.
+"""Five-minute windows that close for good behind a watermark.
 
 Spark's own watermark moves once per batch and discards late rows, so its results depend on where
 batches are cut. Here every event meets the watermark of the events that were ingested before it,
@@ -7,7 +7,8 @@ and those that come too late go to a table of their own.
 
 from __future__ import annotations
 
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,19 +18,31 @@ from eventweir.functions.columns import named, or_zero
 from eventweir.functions.times import SECOND, utc_date
 from eventweir.jobs import job
 from eventweir.operators.arrival import ingestion_instants
-from eventweir.operators.frames import union_all
+from eventweir.operators.folds import each
+from eventweir.operators.frames import small_frame, union_all
 from eventweir.operators.skew import join_lookup
+from eventweir.operators.time_spans import rows_during
 from eventweir.session import concurrently
 from eventweir.settings import DEFAULTS, Settings
 from eventweir.sources.archives import stream_table
 from eventweir.sources.scratch import materialize_with
 from eventweir.sources.tables import Marks
 from eventweir.sources.warehouse import Warehouse
-from eventweir.streaming.gold import WINDOW, with_window, with_window_date
-from eventweir.streaming.ledger import admit, follow, open_ledger
-from eventweir.streaming.runner import BatchId, run_batches
-
-_NAME = "gold_closed_activity_windows"
+from eventweir.streaming.following import follow
+from eventweir.streaming.gold import ORDER_METRICS, WINDOW, WindowMetrics, with_window
+from eventweir.streaming.memory import first_sightings
+from eventweir.streaming.runner import BatchId, append_once, in_steps, run_batches
+
+_ACCEPTED_ACTIVITY = WindowMetrics(
+    name="gold_closed_activity_windows",
+    domain=ACTIVITY,
+    keys=("region",),
+    inputs=("user_id",),
+    measures=lambda: named(accepted_events=F.count("event_id")),
+    folds=each("sum({})", "accepted_events", "accepted_users"),
+    distinct={"accepted_users": ["user_id"]},
+)
+_LIVE_ORDERS = replace(ORDER_METRICS, name="gold_live_order_metrics")
 # In microseconds since the epoch: a time before that of any event.
 _NEVER = -(2**57)
 
@@ -64,11 +77,32 @@ class _Clock:
 
 
 class _ClosingWindows:
-    def __init__(self, warehouse: Warehouse, delay_seconds: int) -> None:
-        self._delay = delay_seconds * SECOND
-        self._ledger = open_ledger(warehouse, _NAME)
-        self._late = warehouse.table("quarantine", "late_activity_events", "event_date")
-        self._closed = warehouse.table("gold", _NAME, "window_date")
+    """A ledger of events with their verdicts, from which the `closed` windows and the `late` events follow."""
+
+    def __init__(self, spark: SparkSession, settings: Settings, metrics: WindowMetrics) -> None:
+        self._warehouse = warehouse = Warehouse(spark, settings.warehouse)
+        self._settings, self._metrics = settings, metrics
+        self._delay = settings.watermark_seconds * SECOND
+        self._ledger = warehouse.table("ledgers", f"{metrics.name}_events", "event_date")
+        self.late = warehouse.table("quarantine", f"late_{metrics.domain.name}_events", "event_date")
+        self.closed = metrics.table(warehouse)
+
+    def run(self, data_dir: str) -> None:
+        deliveries = stream_table(self._warehouse.spark, data_dir, self._metrics.domain.archive, max_files=None)
+        events = first_sightings(deliveries.select(*self._metrics.event_columns, "ingestion_time"))
+        apply = in_steps("ingestion_time", self._apply, self._warehouse, self._settings)
+        run_batches(self._metrics.name, events, apply, self._warehouse, self._settings)
+
+    @property
+    def watermark(self) -> int:
+        return self._clock.newest - self._delay
+
+    def open_windows(self) -> DataFrame:
+        """The metrics of the accepted events whose windows have not been written yet."""
+        span = small_frame(self._warehouse.spark, [(self._open_from, self._clock.newest)], "first timestamp, last timestamp")
+        is_recent = self._open_from > _NEVER
+        events = rows_during(self._ledger, "event_time", span) if is_recent else self._ledger.read()
+        return self._metrics.compute(events.where("accepted"))
 
     @property
     def _clock(self) -> _Clock:
@@ -76,13 +110,16 @@ class _ClosingWindows:
 
     @property
     def _open_from(self) -> int:
-        return self._closed.mark("open_from", _NEVER)
+        return self.closed.mark("open_from", _NEVER)
 
-    def apply(self, deliveries: DataFrame, _: BatchId) -> None:
-        self._admit(deliveries)
-        concurrently(deliveries.sparkSession, [self._set_late_events_aside, self._close_windows])
+    def _apply(self, events: DataFrame, batch: BatchId) -> None:
+        if not batch.is_in(self._ledger):
+            self._admit(events, batch)
+        concurrently(events.sparkSession, [partial(self._set_late_events_aside, batch), self._close_windows])
+        batch.figures["late_rows_dropped"] = self._dropped_in(batch)
+        batch.figures["watermark_time"] = self.watermark if self._clock.newest > _NEVER else None
 
-    def _admit(self, deliveries: DataFrame) -> None:
+    def _admit(self, deliveries: DataFrame, batch: BatchId) -> None:
         """Store each new event with its verdict, together with the clock after the batch."""
         instants, reached = materialize_with(
             ingestion_instants(deliveries),
@@ -101,41 +138,28 @@ class _ClosingWindows:
         watermark = F.greatest(F.unix_micros("newest_before"), self._clock.met_by_event()) - self._delay
         # A window that has been written stays closed even if the delay is raised later.
         accepted = _window_end() > F.greatest(watermark, F.lit(self._open_from))
-        verdicts = with_window(events).select(*deliveries.columns, accepted.alias("accepted"))
+        verdicts = with_window(events).select(
+            *deliveries.columns, *named(accepted=accepted, event_date=utc_date("event_time"))
+        )
         batch_clock = _Clock(reached["last_ingestion"], reached["newest"], reached["settled"])
-        admit(self._ledger, verdicts, {"clock": asdict(self._clock.followed_by(batch_clock))})
+        append_once(self._ledger, verdicts, batch, {"clock": asdict(self._clock.followed_by(batch_clock))})
 
-    def _set_late_events_aside(self) -> None:
+    def _dropped_in(self, batch: BatchId) -> int:
+        number, dropped = self.late.mark("dropped", [None, 0])
+        return dropped if number == batch.number else 0
+
+    def _set_late_events_aside(self, batch: BatchId) -> None:
         def append(events: DataFrame, marks: Marks) -> None:
-            self._late.append(events.where("not accepted").drop("accepted"), marks)
+            late = events.where("not accepted").drop("accepted")
+            self.late.append(late, {**marks, "dropped": [batch.number, self._dropped_in(batch) + late.count()]})
 
-        follow(self._ledger, self._late, append)
+        follow(self._ledger, self.late, append)
 
     def _close_windows(self) -> None:
         open_from = (self._clock.settled - self._delay) // WINDOW * WINDOW
-        if not self._closed.exists or open_from > self._open_from:
-            closing = self._open_windows().where(F.unix_micros("window_start") < open_from)
-            self._closed.append(with_window_date(closing), {"open_from": open_from})
-
-    def _open_windows(self) -> DataFrame:
-        open_from = F.timestamp_micros(F.lit(self._open_from))
-        is_open = (F.col("event_date") >= utc_date(open_from)) & (F.col("event_time") >= open_from)
-        events = with_window(self._ledger.read().where(is_open & F.col("accepted")))
-        return events.groupBy("window_start", "region").agg(
-            *named(accepted_events=F.count("*"), accepted_users=F.count_distinct("user_id"))
-        )
-
-    def report(self) -> DataFrame:
-        dropped = with_window(self._late.read()).select(
-            "window_start", "region", F.lit(1).alias("dropped_events")
-        )
-        counts = ("accepted_events", "dropped_events", "accepted_users")
-        return (
-            union_all([self._closed.read(), self._open_windows(), dropped])
-            .groupBy("window_start", "region")
-            .agg(*[or_zero(F.sum(name)).alias(name) for name in counts])
-            .withColumn("closed", _window_end() <= self._clock.newest - self._delay)
-        )
+        if not self.closed.exists or open_from > self._open_from:
+            closing = self.open_windows().where(F.unix_micros("window_start") < open_from)
+            self.closed.append(closing, {"open_from": open_from})
 
 
 def _window_end() -> Column:
@@ -148,13 +172,31 @@ def watermarked_window_stream(
 ) -> DataFrame:
     """Count activity per window and region, write closed windows once and set late events aside.
 
-    An event is too late if its window ended at or before its watermark. Files that wait together
-    are in no particular order, so each batch takes all of them and orders the rows itself.
+    An event is too late if its window ended at or before its watermark. A backlog is worked off in
+    order of ingestion time, in steps of `max_records_per_batch` events that are saved one by one.
     """
-    warehouse = Warehouse(spark, settings.warehouse)
-    windows = _ClosingWindows(warehouse, settings.watermark_seconds)
-    deliveries = stream_table(spark, data_dir, ACTIVITY.archive, max_files=None).select(
-        "event_id", "event_time", "ingestion_time", "user_id", "region"
+    windows = _ClosingWindows(spark, settings, _ACCEPTED_ACTIVITY)
+    windows.run(data_dir)
+    dropped = with_window(windows.late.read()).select("window_start", "region", F.lit(1).alias("dropped_events"))
+    counts = ("accepted_events", "dropped_events", "accepted_users")
+    return (
+        union_all([windows.closed.read(), windows.open_windows(), dropped])
+        .groupBy("window_start", "region")
+        .agg(*[or_zero(F.sum(name)).alias(name) for name in counts])
+        .withColumn("closed", _window_end() <= windows.watermark)
     )
-    run_batches(_NAME, deliveries, windows.apply, warehouse, settings)
-    return windows.report()
+
+
+@job
+def live_order_metrics_stream(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Append each window's order metrics, once and for good, as soon as the watermark has passed it.
+
+    This is the counterpart of `gold_order_metrics_5m` for alerts, which must not be revised. Every
+    event is in a closed window, in one that is still open, or in the table `late_order_events`.
+    Which of them depends on the order of ingestion alone, never on the intake limits.
+    """
+    windows = _ClosingWindows(spark, settings, _LIVE_ORDERS)
+    windows.run(data_dir)
+    return windows.closed.read().drop("window_date")

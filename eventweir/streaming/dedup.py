@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventweir.domains import DOMAINS
+from eventweir.functions.times import utc_date
 from eventweir.jobs import job
 from eventweir.operators.frames import union_all
 from eventweir.settings import DEFAULTS, Settings
 from eventweir.sources.archives import stream_table
 from eventweir.sources.warehouse import Warehouse
-from eventweir.streaming.ledger import admit
-from eventweir.streaming.runner import run_batches
+from eventweir.streaming.memory import first_sightings
+from eventweir.streaming.runner import append_once, run_batches
 
 _COLUMNS = ("event_id", "event_type", "event_time", "ingestion_time", "partition_key", "trace_id")
 
@@ -23,7 +26,7 @@ def dedup_events_stream(
 ) -> DataFrame:
     """Stream the at-least-once deliveries of all domains into a table with each event once.
 
-    The output is its own ledger, so a copy is recognised after any time and a first delivery is
+    The stream forgets no event, so a copy is recognised after any time and a first delivery is
     never dropped for being late.
     """
     warehouse = Warehouse(spark, settings.warehouse)
@@ -34,5 +37,6 @@ def dedup_events_stream(
         )
         for domain in DOMAINS
     )
-    run_batches(events.name, deliveries, lambda rows, _: admit(events, rows), warehouse, settings)
+    new_events = first_sightings(deliveries).withColumn("event_date", utc_date("event_time"))
+    run_batches(events.name, new_events, partial(append_once, events), warehouse, settings)
     return events.read().drop("event_date")

@@ -1,90 +1,114 @@
 """Tables with one row per entity, kept current from a stream: sessions, orders and devices.
 
 Each new event becomes a row of the table's own shape, and one associative aggregation folds such
-rows together, whether they are new or stored. No earlier event is read again. Rows lie in the
-partition of their latest event, and a batch rewrites only the folders that hold one of its entities.
+rows together. A batch appends one folded row for each entity that it changes and reads nothing
+that is stored (see `operators.folds`).
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventweir.domains import ACTIVITY, ORDER, TELEMETRY
+from eventweir.domains import ACTIVITY, ORDER, TELEMETRY, Domain
 from eventweir.functions.business import action_is, severity
 from eventweir.functions.columns import named
-from eventweir.functions.times import seconds_between, utc_date
+from eventweir.functions.times import SECOND, utc_date
 from eventweir.jobs import job
-from eventweir.operators.events import EVENT_ORDER, latest_events
+from eventweir.operators.events import EVENT_ORDER
+from eventweir.operators.folds import Fold, current_rows, each
 from eventweir.operators.frames import union_all
-from eventweir.operators.merge import insert_new, upsert_combined
 from eventweir.settings import DEFAULTS, Settings
-from eventweir.sources.archives import read_catalog
-from eventweir.sources.tables import Marks, Table
+from eventweir.sources.archives import read_catalog, stream_table
 from eventweir.sources.warehouse import Warehouse
-from eventweir.streaming.ledger import follow, position_in, run_on_ledger
-
-SESSION = ("user_id", "session_id")
-DEVICE_METRIC = ("device_id", "metric_name")
-
-_SESSION_INPUTS = ("ingestion_time", *SESSION, "action_type", "page", "channel", "platform", "region")
-_ORDER_STATE = (
-    "user_id",
-    "merchant_id",
-    "order_status",
-    "payment_status",
-    "order_currency",
-    "net_amount",
+from eventweir.streaming.memory import EVENT, FACT, as_facts, first_sightings
+from eventweir.streaming.runner import BatchId, append_once, run_batches
+
+SESSIONS_TABLE = "silver_user_sessions"
+# The stored columns that only serve to fold and to partition the sessions.
+SESSION_BOOKKEEPING = ("first_event", "last_event", "last_date")
+
+_SESSION = ("user_id", "session_id")
+_DEVICE_METRIC = ("device_id", "metric_name")
+_ORDER_STATE = ("user_id", "merchant_id", "order_status", "payment_status", "order_currency", "net_amount")
+_OF_LATEST_EVENT = f"max_by({{}}, struct({', '.join(EVENT_ORDER)}))"
+
+_SESSIONS = Fold(
+    _SESSION,
+    {
+        "session_start": "min(first_event.event_time)",
+        "session_end": "max(last_event.event_time)",
+        "duration_seconds": (
+            f"(unix_micros(max(last_event.event_time)) - unix_micros(min(first_event.event_time))) / {SECOND}"
+        ),
+        **each("sum({})", "event_count", "distinct_pages"),
+        "purchased": "max(purchased)",
+        "entry_page": "min_by(entry_page, first_event)",
+        "exit_page": "max_by(exit_page, last_event)",
+        **each("min_by({}, first_event)", "channel", "platform", "region"),
+        "first_event": "min(first_event)",
+        **each("max({})", "last_event", "last_date"),
+    },
 )
+_ORDERS = Fold(
+    ["order_id"],
+    {
+        **each(_OF_LATEST_EVENT, "event_id", "event_time", "ingestion_time", *_ORDER_STATE),
+        "first_event_time": "min(first_event_time)",
+        "event_count": "sum(event_count)",
+        "last_date": "max(last_date)",
+    },
+)
+_DEVICES = Fold(
+    _DEVICE_METRIC,
+    {
+        **each(_OF_LATEST_EVENT, *EVENT_ORDER, "metric_value", "app_version", "severity"),
+        **each("sum({})", "readings", "total_value"),
+        **each("max({})", "max_value", "last_critical_time", "last_date"),
+    },
+)
+
+
+def _keep_current(
+    name: str, facts: DataFrame, as_rows: Callable[[DataFrame], DataFrame], fold: Fold, settings: Settings
+) -> DataFrame:
+    """Fold each of a stream's facts into the named silver table once, and return that table."""
+    warehouse = Warehouse(facts.sparkSession, settings.warehouse)
+    table = warehouse.table("silver", name, "last_date")
+
+    def append(new_facts: DataFrame, batch: BatchId) -> None:
+        append_once(table, fold.apply(as_rows(new_facts)), batch, fold.marks)
+
+    run_batches(name, first_sightings(facts), append, warehouse, settings)
+    return current_rows(table)
+
+
+def _deliveries(spark: SparkSession, data_dir: str, settings: Settings, domain: Domain) -> DataFrame:
+    return stream_table(spark, data_dir, domain.archive, settings.max_files_per_batch)
 
 
 def user_sessions(events: DataFrame) -> DataFrame:
     """The rows of the session table, computed in one go from activity events without copies."""
-    return _combine_sessions(_session_parts(events, events.select(*SESSION, "page").distinct()))
+    facts, is_event = _session_facts(events), F.col(FACT) == EVENT
+    return _SESSIONS.apply(_session_parts(union_all([facts.where(is_event), facts.where(~is_event).distinct()])))
+
 
+def _session_facts(events: DataFrame) -> DataFrame:
+    inputs = events.select(*EVENT_ORDER, *_SESSION, "action_type", "page", "channel", "platform", "region")
+    return as_facts(inputs, page=[*_SESSION, "page"])
 
-def _session_parts(events: DataFrame, new_pages: DataFrame) -> DataFrame:
+
+def _session_parts(facts: DataFrame) -> DataFrame:
     """Each event as a session of its own, and each page that is new to a session as a count of 1."""
-    position = F.struct(*EVENT_ORDER)
-    single_events = events.select(
-        *SESSION,
-        *named(event_count=F.lit(1), purchased=action_is("purchase_complete")),
-        *named(first_event=position, entry_page=F.col("page")),
-        *named(last_event=position, exit_page=F.col("page")),
-        "channel",
-        "platform",
-        "region",
-    )
-    return union_all([single_events, new_pages.select(*SESSION, F.lit(1).alias("distinct_pages"))])
-
-
-def _combine_sessions(parts: DataFrame) -> DataFrame:
-    """Fold parts of sessions into whole ones. A part may have nothing but `distinct_pages`."""
-    has_events = F.col("first_event").isNotNull()
-    opening = F.struct("first_event", "entry_page", "channel", "platform", "region")
-    sessions = parts.groupBy(*SESSION).agg(
-        F.min(F.when(has_events, opening)).alias("opening"),
-        F.max(F.when(has_events, F.struct("last_event", "exit_page"))).alias("closing"),
-        *named(event_count=F.sum("event_count"), distinct_pages=F.sum("distinct_pages")),
-        F.max("purchased").alias("purchased"),
-    )
-    start, end = F.col("opening.first_event.event_time"), F.col("closing.last_event.event_time")
-    return sessions.select(
-        *SESSION,
-        *named(session_start=start, session_end=end, duration_seconds=seconds_between(start, end)),
-        "event_count",
-        "distinct_pages",
-        "purchased",
-        "opening.entry_page",
-        "closing.exit_page",
-        "opening.channel",
-        "opening.platform",
-        "opening.region",
-        "opening.first_event",
-        "closing.last_event",
-        utc_date(end).alias("last_date"),
+    is_event = F.col(FACT) == EVENT
+    position = F.when(is_event, F.struct(*EVENT_ORDER))
+    return facts.select(
+        "*",
+        *named(event_count=is_event.cast("int"), distinct_pages=(~is_event).cast("int")),
+        *named(first_event=position, entry_page=F.col("page"), last_event=position, exit_page=F.col("page")),
+        *named(purchased=action_is("purchase_complete"), last_date=utc_date("event_time")),
     )
 
 
@@ -94,57 +118,11 @@ def silver_user_sessions(
 ) -> DataFrame:
     """Stream activity events into one row per user and session id.
 
-    The ids alone make a session; there is no idle gap. The pages of a session are rows of a second
-    ledger, so a session that never ends has a row of constant size all the same.
+    The ids alone make a session; there is no idle gap. The stream remembers each page of a session
+    by itself, so a session that never ends has a row of constant size all the same.
     """
-    warehouse = Warehouse(spark, settings.warehouse)
-    sessions = warehouse.table("silver", "silver_user_sessions", "last_date")
-    pages = warehouse.table("ledgers", "silver_user_sessions_pages", "event_date")
-
-    def note_pages(events: DataFrame, marks: Marks) -> None:
-        visits = events.groupBy(*SESSION, "page").agg(F.min("event_date").alias("event_date"))
-        insert_new(pages, visits, [*SESSION, "page"], key_fixes_date=False, marks=marks)
-
-    def fold(events: DataFrame, marks: Marks) -> None:
-        parts = _session_parts(events, pages.changes(sessions.mark(pages.name, 0)))
-        upsert_combined(sessions, parts, SESSION, _combine_sessions, {**marks, **position_in(pages)})
-
-    def update(ledger: Table) -> None:
-        follow(ledger, pages, note_pages)
-        follow(ledger, sessions, fold)
-
-    run_on_ledger(sessions.name, warehouse, data_dir, settings, ACTIVITY, _SESSION_INPUTS, update)
-    return sessions.read().drop("first_event", "last_event", "last_date")
-
-
-def _fold_into(
-    table: Table,
-    keys: Sequence[str],
-    as_rows: Callable[[DataFrame], DataFrame],
-    combine: Callable[[DataFrame], DataFrame],
-) -> Callable[[Table], None]:
-    """The step that folds a ledger's new events into an entity table."""
-
-    def fold(events: DataFrame, marks: Marks) -> None:
-        upsert_combined(table, as_rows(events), keys, combine, marks)
-
-    return lambda ledger: follow(ledger, table, fold)
-
-
-def _orders_of_events(events: DataFrame) -> DataFrame:
-    return events.withColumns({"first_event_time": F.col("event_time"), "event_count": F.lit(1)})
-
-
-def _combine_orders(parts: DataFrame) -> DataFrame:
-    totals = {"first_event_time": F.min("first_event_time"), "event_count": F.sum("event_count")}
-    return _latest_with_totals(parts, ["order_id"], _ORDER_STATE, totals)
-
-
-def _latest_with_totals(
-    parts: DataFrame, keys: Sequence[str], latest: Sequence[str], totals: Mapping[str, Column]
-) -> DataFrame:
-    combined = latest_events(parts, keys, *latest, **totals)
-    return combined.withColumn("last_date", utc_date("event_time"))
+    facts = _session_facts(_deliveries(spark, data_dir, settings, ACTIVITY))
+    return _keep_current(SESSIONS_TABLE, facts, _session_parts, _SESSIONS, settings).drop(*SESSION_BOOKKEEPING)
 
 
 @job
@@ -155,25 +133,14 @@ def orders_current_upsert(
 
     The latest event by event time decides, so a stale event that arrives late is only counted.
     """
-    warehouse = Warehouse(spark, settings.warehouse)
-    orders = warehouse.table("silver", "silver_current_orders", "last_date")
-    update = _fold_into(orders, ["order_id"], _orders_of_events, _combine_orders)
-    inputs = ["ingestion_time", "order_id", *_ORDER_STATE]
-    run_on_ledger(orders.name, warehouse, data_dir, settings, ORDER, inputs, update)
-    return orders.read().select(
-        "order_id", "event_id", "event_time", *_ORDER_STATE, "first_event_time", "event_count"
-    )
 
+    def as_orders(events: DataFrame) -> DataFrame:
+        totals = named(first_event_time=F.col("event_time"), event_count=F.lit(1), last_date=utc_date("event_time"))
+        return events.select("*", *totals)
 
-def _combine_devices(parts: DataFrame) -> DataFrame:
-    totals = {
-        "readings": F.sum("readings"),
-        "total_value": F.sum("total_value"),
-        "max_value": F.max("max_value"),
-        "last_critical_time": F.max("last_critical_time"),
-    }
-    latest = ["metric_value", "app_version", "severity"]
-    return _latest_with_totals(parts, DEVICE_METRIC, latest, totals)
+    events = _deliveries(spark, data_dir, settings, ORDER).select(*EVENT_ORDER, "order_id", *_ORDER_STATE)
+    orders = _keep_current("silver_current_orders", events, as_orders, _ORDERS, settings)
+    return orders.drop("ingestion_time", "last_date")
 
 
 @job
@@ -184,23 +151,21 @@ def device_state_stream(
 
     Severity comes from the metric catalog, not from the sender.
     """
-    warehouse = Warehouse(spark, settings.warehouse)
-    devices = warehouse.table("silver", "silver_device_state", "last_date")
     catalog = read_catalog(spark, data_dir, "metric_catalog")
 
-    def states_of_events(readings: DataFrame) -> DataFrame:
+    def as_states(readings: DataFrame) -> DataFrame:
         value = F.col("metric_value")
         return readings.join(catalog, "metric_name", "left").select(
             *readings.columns,
             *named(severity=severity(value), readings=F.lit(1), total_value=value, max_value=value),
             F.when(value >= F.col("critical_at"), F.col("event_time")).alias("last_critical_time"),
+            utc_date("event_time").alias("last_date"),
         )
 
-    update = _fold_into(devices, DEVICE_METRIC, states_of_events, _combine_devices)
-    inputs = ["ingestion_time", *DEVICE_METRIC, "metric_value", "app_version"]
-    run_on_ledger(devices.name, warehouse, data_dir, settings, TELEMETRY, inputs, update)
-    return devices.read().select(
-        *DEVICE_METRIC,
+    readings = _deliveries(spark, data_dir, settings, TELEMETRY)
+    readings = readings.select(*EVENT_ORDER, *_DEVICE_METRIC, "metric_value", "app_version")
+    return _keep_current("silver_device_state", readings, as_states, _DEVICES, settings).select(
+        *_DEVICE_METRIC,
         "readings",
         (F.col("total_value") / F.col("readings")).alias("mean_value"),
         "max_value",

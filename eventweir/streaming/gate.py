@@ -18,7 +18,7 @@ from eventweir.sources.warehouse import Warehouse
 from eventweir.streaming.runner import BatchId, append_once, run_batches
 from eventweir.validation.contracts import load_contracts
 from eventweir.validation.faults import no_faults
-from eventweir.validation.records import Validator, dead_letters, is_valid
+from eventweir.validation.records import Validator, broken_rules, dead_letters, is_valid
 
 
 @job
@@ -61,8 +61,7 @@ def contract_gate_stream(
 
 
 def _verdicts(stored: DataFrame, destination: str) -> DataFrame:
-    rules = F.array_join(F.sort_array(F.array_distinct("faults.rule")), ",")
     return stored.select(
         *POSITION,
-        *named(destination=F.lit(destination), violations=F.size("faults"), broken_rules=rules),
+        *named(destination=F.lit(destination), violations=F.size("faults"), broken_rules=broken_rules()),
     )

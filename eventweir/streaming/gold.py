@@ -1,18 +1,19 @@
 """The gold layer: business metrics per five-minute window, corrected by late events.
 
-Each table is one aggregation that runs the same over an archive, a ledger or a silver table. A
-batch recomputes just the groups that it touches, which keeps distinct counts exact.
+A batch appends, for each group that it touches, the metrics of its new events alone, and readers
+fold those rows (see `operators.folds`). Distinct counts add up too, and stay exact, because a batch
+counts only the users or sessions that are new to their group.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventweir.domains import ACTIVITY, ORDER, PAYMENT, TELEMETRY, Domain
+from eventweir.domains import ACTIVITY, MONEY_TOTAL, ORDER, PAYMENT, TELEMETRY, Domain
 from eventweir.functions.business import (
     SUCCESSFUL_PAYMENT_STATUSES,
     action_is,
@@ -23,13 +24,16 @@ from eventweir.functions.business import (
 from eventweir.functions.columns import money_total, named, or_zero
 from eventweir.functions.times import MINUTE, floor_time, shift_time, utc_date
 from eventweir.jobs import job
-from eventweir.operators.merge import replace_groups
-from eventweir.operators.skew import join_lookup
+from eventweir.operators.folds import Fold, current_rows, each
+from eventweir.operators.frames import union_all
+from eventweir.operators.time_spans import rows_during
 from eventweir.settings import DEFAULTS, Settings
-from eventweir.sources.scratch import materialize_counted
-from eventweir.sources.tables import Marks, Table
+from eventweir.sources.archives import stream_table
+from eventweir.sources.tables import Table
 from eventweir.sources.warehouse import Warehouse
-from eventweir.streaming.ledger import follow, position_in, run_on_ledger
+from eventweir.streaming.following import derive, position_in, require_source
+from eventweir.streaming.memory import EVENT, FACT, as_facts, first_sightings
+from eventweir.streaming.runner import BatchId, append_once, run_batches
 
 WINDOW = 5 * MINUTE
 
@@ -44,58 +48,75 @@ def with_window_date(windows: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class WindowMetrics:
-    """A gold table: `measures` of a domain's `inputs` columns per window and `keys`."""
+    """A gold table: `measures` of a domain's `inputs` columns per window and `keys`.
+
+    `distinct` names further measures that count the different values of some inputs. `folds` has
+    the SQL aggregate that folds each measure, in the order of the table's columns.
+    """
 
     name: str
     domain: Domain
     keys: Sequence[str]
     inputs: Sequence[str]
     measures: Callable[[], list[Column]]
+    folds: Mapping[str, str]
+    distinct: Mapping[str, Sequence[str]] = field(default_factory=dict)
 
-    def compute(self, events: DataFrame) -> DataFrame:
-        """The table's rows for events without copies."""
-        window_end = shift_time("window_start", WINDOW).alias("window_end")
-        groups = with_window(events).groupBy("window_start", window_end, *self.keys)
-        return groups.agg(*self.measures())
+    @property
+    def event_columns(self) -> list[str]:
+        return ["event_id", "event_time", *self.keys, *self.inputs]
+
+    @property
+    def fold(self) -> Fold:
+        return Fold(["window_start", "window_end", *self.keys, "window_date"], self.folds)
 
     def table(self, warehouse: Warehouse) -> Table:
         return warehouse.table("gold", self.name, "window_date")
 
-    def _table_fed_by(self, warehouse: Warehouse, events: Table) -> Table:
-        """Two sources would overwrite each other's windows, so a table stays with its first."""
-        gold = self.table(warehouse)
-        if gold.exists and gold.mark(events.name) is None:
-            raise ValueError(f"{gold.path} is not built from {events.name}; use another warehouse")
-        return gold
+    def compute(self, events: DataFrame) -> DataFrame:
+        """The table's rows for events without copies."""
+        return self._rows(with_window(events), {name: F.count_distinct(*of) for name, of in self.distinct.items()})
+
+    def facts(self, events: DataFrame) -> DataFrame:
+        """The events, and for each distinct count the value that they have in their group."""
+        values = {name: ["window_start", *self.keys, *of] for name, of in self.distinct.items()}
+        return as_facts(with_window(events.select(*self.event_columns)), **values)
+
+    def changes(self, new_facts: DataFrame) -> DataFrame:
+        """The rows to append for facts that have never been seen before."""
+        return self._rows(new_facts, {name: F.count_if(F.col(FACT) == name) for name in self.distinct})
 
     def rebuild(self, warehouse: Warehouse, events: Table) -> None:
         """Compute the whole table from a table of events."""
-        rows = with_window_date(self.compute(events.read()))
-        self._table_fed_by(warehouse, events).overwrite(rows, position_in(events))
+        require_source(self.table(warehouse), events.name)
+        self.table(warehouse).overwrite(self.compute(events.read()), {**position_in(events), **self.fold.marks})
 
     def refresh(self, warehouse: Warehouse, events: Table) -> None:
-        """Recompute the groups in which a table of events has changed since the last time."""
-        gold = self._table_fed_by(warehouse, events)
-
-        def recompute(changed: DataFrame, marks: Marks) -> None:
-            touched = with_window(changed).select("window_start", *self.keys).distinct()
-            groups, count = materialize_counted(touched)
-            dates = gold.dates_of(with_window_date(groups))
-            nearby = events.read(events.folders(dates))
-            nearby = nearby.select("event_id", "event_time", *self.keys, *self.inputs)
-            affected = join_lookup(with_window(nearby), groups, groups.columns, lookup_count=count)
-            replace_groups(gold, groups, dates, with_window_date(self.compute(affected)), marks)
-
-        if gold.exists:
-            follow(events, gold, recompute)
-        else:
-            self.rebuild(warehouse, events)
+        """Take in what a table of events has gained. Only distinct counts read more, namely the touched windows."""
+
+        def changes(new_events: DataFrame) -> DataFrame:
+            facts = self.facts(new_events)
+            if not self.distinct:
+                return self.changes(facts)
+            window_last = shift_time("window_start", WINDOW - 1).alias("window_last")
+            stored = rows_during(events, "event_time", with_window(new_events).select("window_start", window_last))
+            # The new events are among the stored ones. A value that no other event has is new.
+            signed = union_all([self.facts(stored).withColumn("sign", F.lit(1)), facts.withColumn("sign", F.lit(-1))])
+            values = signed.where(F.col(FACT) != EVENT).groupBy(*facts.columns).agg(F.sum("sign").alias("others"))
+            return self.changes(union_all([facts.where(F.col(FACT) == EVENT), values.where("others = 0")]))
+
+        derive(events, self.table(warehouse), self.compute, changes, self.fold.marks)
+
+    def _rows(self, windowed: DataFrame, distinct_counts: Mapping[str, Column]) -> DataFrame:
+        window_end = shift_time("window_start", WINDOW).alias("window_end")
+        groups = windowed.groupBy("window_start", *self.keys).agg(*self.measures(), *named(**distinct_counts))
+        return with_window_date(groups.select("window_start", window_end, *self.keys, *self.folds))
 
 
 def _order_measures() -> list[Column]:
     created = order_is("created")
     return named(
-        event_count=F.count("*"),
+        event_count=F.count("event_id"),
         orders=F.count_if(created),
         gross_amount=money_total("order_amount", created),
         net_amount=money_total("net_amount", created),
@@ -108,7 +129,7 @@ def _payment_measures() -> list[Column]:
     successes = F.count_if(payment_is(*SUCCESSFUL_PAYMENT_STATUSES))
     failures = F.count_if(payment_is("failed"))
     return named(
-        event_count=F.count("*"),
+        event_count=F.count("event_id"),
         successes=successes,
         failures=failures,
         success_rate=success_rate(successes, failures),
@@ -116,12 +137,7 @@ def _payment_measures() -> list[Column]:
 
 
 def _activity_measures() -> list[Column]:
-    return named(
-        event_count=F.count("*"),
-        active_users=F.count_distinct("user_id"),
-        sessions=F.count_distinct("user_id", "session_id"),
-        purchases=F.count_if(action_is("purchase_complete")),
-    )
+    return named(event_count=F.count("event_id"), purchases=F.count_if(action_is("purchase_complete")))
 
 
 def telemetry_metrics(breach_claim: str) -> WindowMetrics:
@@ -129,7 +145,7 @@ def telemetry_metrics(breach_claim: str) -> WindowMetrics:
 
     def measures() -> list[Column]:
         return named(
-            readings=F.count("*"),
+            readings=F.count("event_id"),
             min_value=F.min("metric_value"),
             max_value=F.max("metric_value"),
             mean_value=F.avg("metric_value"),
@@ -138,7 +154,14 @@ def telemetry_metrics(breach_claim: str) -> WindowMetrics:
 
     keys = ("device_id", "app_version", "metric_name")
     inputs = ("metric_value", breach_claim)
-    return WindowMetrics("gold_device_telemetry_metrics", TELEMETRY, keys, inputs, measures)
+    folds = {
+        "readings": "sum(readings)",
+        "min_value": "min(min_value)",
+        "max_value": "max(max_value)",
+        "mean_value": "if(count(*) = 1, max(mean_value), sum(mean_value * readings) / sum(readings))",
+        "breaches": "sum(breaches)",
+    }
+    return WindowMetrics("gold_device_telemetry_metrics", TELEMETRY, keys, inputs, measures, folds)
 
 
 ORDER_METRICS = WindowMetrics(
@@ -147,6 +170,11 @@ ORDER_METRICS = WindowMetrics(
     keys=("region", "order_currency"),
     inputs=("order_status", "order_amount", "net_amount", "item_count"),
     measures=_order_measures,
+    folds={
+        **each("sum({})", "event_count", "orders"),
+        **each(f"CAST(sum({{}}) AS {MONEY_TOTAL})", "gross_amount", "net_amount"),
+        **each("sum({})", "units", "cancelled"),
+    },
 )
 PAYMENT_METRICS = WindowMetrics(
     name="gold_payment_success_rate",
@@ -154,6 +182,10 @@ PAYMENT_METRICS = WindowMetrics(
     keys=("payment_method",),
     inputs=("payment_status",),
     measures=_payment_measures,
+    folds={
+        **each("sum({})", "event_count", "successes", "failures"),
+        "success_rate": "try_divide(sum(successes), sum(successes) + sum(failures))",
+    },
 )
 ACTIVITY_METRICS = WindowMetrics(
     name="gold_user_activity_metrics",
@@ -161,22 +193,22 @@ ACTIVITY_METRICS = WindowMetrics(
     keys=("region",),
     inputs=("user_id", "session_id", "action_type"),
     measures=_activity_measures,
+    folds=each("sum({})", "event_count", "active_users", "sessions", "purchases"),
+    distinct={"active_users": ["user_id"], "sessions": ["user_id", "session_id"]},
 )
 TELEMETRY_METRICS = telemetry_metrics("threshold_breached")
 
 
 def _run(spark: SparkSession, data_dir: str, settings: Settings, metrics: WindowMetrics) -> DataFrame:
     warehouse = Warehouse(spark, settings.warehouse)
-    run_on_ledger(
-        metrics.name,
-        warehouse,
-        data_dir,
-        settings,
-        metrics.domain,
-        columns=[*metrics.keys, *metrics.inputs],
-        update=lambda ledger: metrics.refresh(warehouse, ledger),
-    )
-    return metrics.table(warehouse).read().drop("window_date")
+    gold = metrics.table(warehouse)
+
+    def append(new_facts: DataFrame, batch: BatchId) -> None:
+        append_once(gold, metrics.changes(new_facts), batch, metrics.fold.marks)
+
+    deliveries = stream_table(spark, data_dir, metrics.domain.archive, settings.max_files_per_batch)
+    run_batches(gold.name, first_sightings(metrics.facts(deliveries)), append, warehouse, settings)
+    return current_rows(gold).drop("window_date")
 
 
 @job

@@ -12,10 +12,11 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventweir.domains import ACTIVITY, DOMAINS, Domain
+from eventweir.domains import ACTIVITY
 from eventweir.functions.business import in_home_currency, success_rate
 from eventweir.functions.columns import money_total, named, or_zero
 from eventweir.jobs import job
+from eventweir.operators.folds import current_rows, each
 from eventweir.operators.frames import union_all
 from eventweir.session import concurrently
 from eventweir.settings import DEFAULTS, Settings
@@ -23,6 +24,7 @@ from eventweir.sources.tables import Marks, Table
 from eventweir.sources.topics import RECORD_COLUMNS
 from eventweir.sources.warehouse import Warehouse
 from eventweir.streaming.bronze import bronze_table, ingest
+from eventweir.streaming.following import follow, position_in
 from eventweir.streaming.gold import (
     ACTIVITY_METRICS,
     ORDER_METRICS,
@@ -30,10 +32,8 @@ from eventweir.streaming.gold import (
     WindowMetrics,
     telemetry_metrics,
 )
-from eventweir.streaming.ledger import follow, position_in
-from eventweir.streaming.silver import SilverTable
-from eventweir.validation.contracts import load_contracts
-from eventweir.validation.records import Validator
+from eventweir.streaming.memory import EARLIER
+from eventweir.streaming.silver import SilverTable, silver_tables
 
 # Distinct users don't add up over regions, so the dashboard needs them per window as well.
 ACTIVE_USERS = WindowMetrics(
@@ -41,7 +41,9 @@ ACTIVE_USERS = WindowMetrics(
     domain=ACTIVITY,
     keys=(),
     inputs=("user_id",),
-    measures=lambda: named(event_count=F.count("*"), active_users=F.count_distinct("user_id")),
+    measures=lambda: named(event_count=F.count("event_id")),
+    folds=each("sum({})", "event_count", "active_users"),
+    distinct={"active_users": ["user_id"]},
 )
 DEVICE_METRICS = telemetry_metrics("stated_breached")
 GOLD_TABLES = (ORDER_METRICS, PAYMENT_METRICS, ACTIVITY_METRICS, ACTIVE_USERS, DEVICE_METRICS)
@@ -50,38 +52,49 @@ GOLD_TABLES = (ORDER_METRICS, PAYMENT_METRICS, ACTIVITY_METRICS, ACTIVE_USERS, D
 class _DomainLayers:
     """The bronze, silver and gold tables of one domain."""
 
-    def __init__(
-        self, warehouse: Warehouse, data_dir: str, domain: Domain, validator: Validator
-    ) -> None:
+    def __init__(self, warehouse: Warehouse, silver: SilverTable) -> None:
         self._warehouse = warehouse
-        self._bronze = bronze_table(warehouse, domain)
-        self._silver = SilverTable(warehouse, data_dir, domain, validator)
-        self._gold = [metrics for metrics in GOLD_TABLES if metrics.domain is domain]
+        self._bronze = bronze_table(warehouse, silver.domain)
+        self._silver = silver
+        self._gold = [metrics for metrics in GOLD_TABLES if metrics.domain is silver.domain]
 
     def catch_up(self) -> None:
         follow(self._bronze, self._silver.table, self._merge_into_silver)
         self._for_gold(WindowMetrics.refresh)
 
     def rebuild(self) -> None:
-        self._silver.rebuild(self._bronze.read().select(*RECORD_COLUMNS))
-        self._silver.table.set_marks(position_in(self._bronze))
+        self._silver.rebuild(self._bronze.read().select(*RECORD_COLUMNS), position_in(self._bronze), self._stream)
         self._for_gold(WindowMetrics.rebuild)
 
+    @property
+    def _stream(self) -> str:
+        """A bronze table is filled by one stream for all its life, so its name can stand for that stream."""
+        return self._bronze.name
+
     def _merge_into_silver(self, landed: DataFrame, marks: Marks) -> None:
-        # The position moves only after both the events and the dead letters are stored.
-        self._silver.merge(landed.select(*RECORD_COLUMNS))
-        self._silver.table.set_marks(marks)
+        self._silver.merge(landed.select(*RECORD_COLUMNS, EARLIER), marks, self._stream)
 
     def _for_gold(self, step: Callable[[WindowMetrics, Warehouse, Table], None]) -> None:
         steps = [partial(step, gold, self._warehouse, self._silver.table) for gold in self._gold]
         concurrently(self._warehouse.spark, steps)
 
 
+def update_layers(warehouse: Warehouse, data_dir: str, settings: Settings, *, rebuild: bool = False) -> None:
+    """Bring bronze, silver and gold up to date with the topics or, with `rebuild`, with bronze alone."""
+    layers = {silver.domain: _DomainLayers(warehouse, silver) for silver in silver_tables(warehouse, data_dir, settings)}
+    if rebuild:
+        concurrently(warehouse.spark, [own.rebuild for own in layers.values()])
+    else:
+        ingest(warehouse, data_dir, settings, lambda domain: layers[domain].catch_up())
+        # Bronze may be ahead although no batch came, if it was filled by the ingest job alone.
+        concurrently(warehouse.spark, [own.catch_up for own in layers.values()])
+
+
 def dashboard(warehouse: Warehouse) -> DataFrame:
     """The business per five-minute window, read from the stored gold tables."""
 
     def stored(metrics: WindowMetrics) -> DataFrame:
-        return metrics.table(warehouse).read()
+        return current_rows(metrics.table(warehouse))
 
     gross_brl = F.when(in_home_currency(), F.col("gross_amount")).alias("gross_brl")
     device_figures = named(
@@ -117,13 +130,6 @@ def layers_end_to_end(
     With `rebuild`, no topic is read: silver and gold are computed anew from bronze alone, for
     example after a contract has changed. Earlier dead letters stay, as a record of what happened.
     """
-    validator = Validator(load_contracts(spark, data_dir, settings, needed_topics=settings.topics))
     warehouse = Warehouse(spark, settings.warehouse)
-    layers = {domain: _DomainLayers(warehouse, data_dir, domain, validator) for domain in DOMAINS}
-    if rebuild:
-        concurrently(spark, [own.rebuild for own in layers.values()])
-    else:
-        ingest(warehouse, data_dir, settings, lambda domain: layers[domain].catch_up())
-        # Bronze may be ahead although no batch came, if it was filled by the ingest job alone.
-        concurrently(spark, [own.catch_up for own in layers.values()])
+    update_layers(warehouse, data_dir, settings, rebuild=rebuild)
     return dashboard(warehouse)

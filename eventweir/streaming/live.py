@@ -11,18 +11,17 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventweir.domains import ACTIVITY, ORDER
+from eventweir.domains import ACTIVITY
 from eventweir.functions.columns import named, or_zero
 from eventweir.functions.sketches import distinct_sketch
 from eventweir.functions.times import utc_date
 from eventweir.jobs import job
-from eventweir.operators.merge import replace_groups
+from eventweir.operators.folds import Fold, current_rows, each
 from eventweir.settings import DEFAULTS, Settings
 from eventweir.sources.archives import stream_table
-from eventweir.sources.scratch import cached
-from eventweir.sources.topics import stream_records
+from eventweir.sources.topics import POSITION, stream_records
 from eventweir.sources.warehouse import Warehouse
-from eventweir.streaming.gold import ORDER_METRICS, WINDOW, with_window_date
+from eventweir.streaming.gold import WINDOW, with_window_date
 from eventweir.streaming.progress import recorded_progress
 from eventweir.streaming.runner import BatchId, append_once, run_batches
 
@@ -32,9 +31,9 @@ def _window_of(clock: str) -> Column:
 
 
 def _as_table_rows(windows: DataFrame) -> DataFrame:
-    """Aggregates with the bounds in place of their `window`, and the rows of a date together."""
+    """Aggregates with the bounds in place of their `window`."""
     bounds = named(window_start=F.col("window.start"), window_end=F.col("window.end"))
-    return with_window_date(windows.select(*bounds, *windows.columns[1:])).repartition("window_date")
+    return with_window_date(windows.select(*bounds, *windows.columns[1:]))
 
 
 @job
@@ -56,37 +55,13 @@ def active_users_approx_stream(
         )
     )
 
-    def store(changed: DataFrame, _: BatchId) -> None:
-        with cached(changed):
-            groups = changed.select("event_date", "region")
-            replace_groups(table, groups, table.dates_of(changed), changed)
+    latest = Fold(["event_date", "region"], each("max_by({}, batch_no)", *estimates.columns[2:], "batch_no"))
 
-    by_date = estimates.repartition("event_date")
-    run_batches(table.name, by_date, store, warehouse, settings, output_mode="update")
-    return table.read()
+    def append(changed: DataFrame, batch: BatchId) -> None:
+        append_once(table, changed.withColumn("batch_no", F.lit(batch.number).cast("bigint")), batch, latest.marks)
 
-
-@job
-def live_order_metrics_stream(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
-) -> DataFrame:
-    """Append each window's order metrics as soon as the watermark has passed it.
-
-    This is the cheap counterpart of `gold_order_metrics_5m` for alerts and wall displays: the same
-    figures without a ledger, but events behind the watermark are left out and never made up for.
-    """
-    warehouse = Warehouse(spark, settings.warehouse)
-    table = warehouse.table("gold", "gold_live_order_metrics", "window_date")
-    events = (
-        stream_table(spark, data_dir, ORDER.archive, settings.max_files_per_batch)
-        .withWatermark("event_time", settings.watermark_delay)
-        # Unlike Spark's streaming deduplication, an aggregation merges copies before the shuffle.
-        .groupBy(_window_of("event_time"), "event_id", *ORDER_METRICS.keys, *ORDER_METRICS.inputs)
-        .count()
-    )
-    windows = events.groupBy("window", *ORDER_METRICS.keys).agg(*ORDER_METRICS.measures())
-    run_batches(table.name, _as_table_rows(windows), partial(append_once, table), warehouse, settings)
-    return table.read().drop("window_date")
+    run_batches(table.name, estimates, append, warehouse, settings)
+    return current_rows(table).drop("batch_no")
 
 
 @job
@@ -95,18 +70,21 @@ def stream_health_metrics(
 ) -> DataFrame:
     """Report input rate, batch duration, state size and dropped late rows per stream and batch.
 
-    It runs a light watermarked stream that counts the records per topic and window. The report
-    also holds every other stream of the warehouse that was run with `record_health`.
+    It runs a light watermarked stream that counts the records per topic and window; each record
+    is either counted or reported as dropped. Every batch has a row. The report also holds every
+    other stream of the warehouse that was run with `record_health`.
     """
     warehouse = Warehouse(spark, settings.warehouse)
     table = warehouse.table("gold", "gold_topic_volume_5m", "window_date")
     records = (
         stream_records(spark, data_dir, settings)
-        .select("topic", "record_time", or_zero(F.octet_length("record_value")).alias("size"))
+        .select(*POSITION, "record_time", or_zero(F.octet_length("record_value")).alias("size"))
         .withWatermark("record_time", settings.watermark_delay)
+        # Dropped here, late records are counted one by one. The aggregation would count them in groups.
+        .dropDuplicatesWithinWatermark(list(POSITION))
     )
     measures = named(records=F.count("*"), value_bytes=F.sum("size"))
     volume = _as_table_rows(records.groupBy(_window_of("record_time"), "topic").agg(*measures))
     recording = replace(settings, record_health=True)
-    run_batches(table.name, volume, partial(append_once, table), warehouse, recording)
+    run_batches(table.name, volume, partial(append_once, table), warehouse, recording, output_mode="append")
     return recorded_progress(warehouse)

@@ -1,7 +1,8 @@
 """Matching the order stream with the payment stream to find orders that are not paid in time.
 
 A stream-stream join forgets rows behind its watermark and cannot take an outcome back. Here both
-sides go to one ledger, and each batch decides anew the orders that it could have affected.
+sides go to one ledger, and each batch decides anew the orders that it could have affected, from
+the quarter of an hour around its events. The outcomes are appended, and the newest one counts.
 """
 
 from __future__ import annotations
@@ -15,22 +16,28 @@ from eventweir.functions.columns import named
 from eventweir.functions.times import SECOND, seconds_between, shift_time, utc_date
 from eventweir.jobs import job
 from eventweir.operators.events import EVENT_ORDER, ordered_event
-from eventweir.operators.frames import union_all
-from eventweir.operators.merge import replace_groups
+from eventweir.operators.folds import Fold, current_rows, each
+from eventweir.operators.frames import small_frame, union_all
 from eventweir.operators.ranges import Total, join_nearby
-from eventweir.operators.skew import join_lookup
+from eventweir.operators.skew import rows_with_keys
+from eventweir.operators.time_spans import rows_during
 from eventweir.settings import DEFAULTS, Settings
 from eventweir.sources.archives import stream_table
-from eventweir.sources.scratch import materialize_counted
+from eventweir.sources.scratch import materialize_counted, materialize_with
 from eventweir.sources.tables import Marks
 from eventweir.sources.warehouse import Warehouse
-from eventweir.streaming.ledger import admit, follow, open_ledger
-from eventweir.streaming.runner import BatchId, run_batches
+from eventweir.streaming.following import follow
+from eventweir.streaming.memory import first_sightings
+from eventweir.streaming.runner import BatchId, append_once, run_batches
 
 # The time that an order has for its payment to be captured; less than a day.
 DEADLINE = 900 * SECOND
 
 _NAME = "gold_order_payment_outcomes"
+_NEWEST_OUTCOME = Fold(
+    ["order_event_id", "order_id", "created_time", "event_date"],
+    each("max_by({}, revision)", "captures", "payment_id", "seconds_to_capture", "outcome", "revision"),
+)
 
 
 def _is_overdue(newest_payment: int | None) -> Column:
@@ -75,42 +82,41 @@ def payment_outcomes(
 class _Outcomes:
     def __init__(self, warehouse: Warehouse) -> None:
         self.table = warehouse.table("gold", _NAME, "event_date")
-        self._ledger = open_ledger(warehouse, _NAME)
+        self._ledger = warehouse.table("ledgers", f"{_NAME}_events", "event_date")
 
-    def apply(self, deliveries: DataFrame, _: BatchId) -> None:
-        payments = deliveries.where("kind != 'order'")
+    def apply(self, new_events: DataFrame, batch: BatchId) -> None:
         known = F.lit(self._ledger.mark("newest_payment")).cast("bigint")
-        (newest,) = payments.agg(F.greatest(F.max(F.unix_micros("event_time")), known)).first()
-        admit(self._ledger, deliveries.where("kind != 'other'"), {"newest_payment": newest})
-        follow(self._ledger, self.table, self._revise if self.table.exists else self._create)
-
-    def _decide(self, orders: DataFrame, captures: DataFrame) -> DataFrame:
-        return payment_outcomes(
-            orders.where("kind = 'order'"),
-            captures.where("kind = 'capture'"),
-            self._ledger.mark("newest_payment"),
-        )
-
-    def _create(self, events: DataFrame, marks: Marks) -> None:
-        self.table.append(self._decide(events, events), marks)
-
-    def _revise(self, new_events: DataFrame, marks: Marks) -> None:
-        """Decide again the orders that have new events or have just run out of time."""
-        order_dates = F.array("event_date", utc_date(shift_time("event_time", -DEADLINE)))
-        touched = new_events.select("order_id", F.explode(order_dates).alias("event_date"))
-        waiting = self.table.read().where("outcome = 'waiting'")
-        overdue = waiting.where(_is_overdue(self._ledger.mark("newest_payment")))
-        groups, count = materialize_counted(
-            touched.unionByName(overdue.select(*touched.columns)).distinct()
-        )
-        that_day_and_next = F.explode(F.array("event_date", F.date_add("event_date", 1)))
-        reach = groups.withColumn("event_date", that_day_and_next).distinct()
-        nearby = self._ledger.read(self._ledger.folders(self._ledger.dates_of(reach)))
-        decided = self._decide(
-            join_lookup(nearby, groups, groups.columns, lookup_count=count),
-            join_lookup(nearby, reach, groups.columns, lookup_count=2 * count),
-        )
-        replace_groups(self.table, groups, self.table.dates_of(groups), decided, marks)
+        payment_time = F.when(F.col("kind") != "order", F.unix_micros("event_time"))
+        new_events, found = materialize_with(new_events, newest=F.greatest(F.max(payment_time), known))
+        entries = new_events.where("kind != 'other'").withColumn("event_date", utc_date("event_time"))
+        append_once(self._ledger, entries, batch, {"newest_payment": found["newest"]})
+        follow(self._ledger, self.table, self._revise)
+
+    def _revise(self, new_entries: DataFrame, marks: Marks) -> None:
+        """Decide the orders that have new events or have just run out of time."""
+        newest = self._ledger.mark("newest_payment")
+        orders = captures = new_entries
+        if self.table.exists:
+            affected = union_all([self._orders_concerned(new_entries), self._newly_overdue(newest)])
+            orders, count = materialize_counted(affected.where("kind = 'order'").distinct())
+            waits = orders.select("event_time", shift_time("event_time", DEADLINE).alias("deadline"))
+            captures = rows_with_keys(rows_during(self._ledger, "event_time", waits), orders, ["order_id"], count)
+        decided = payment_outcomes(orders.where("kind = 'order'"), captures.where("kind = 'capture'"), newest)
+        revised = decided.withColumn("revision", F.lit(self._ledger.current.number).cast("bigint"))
+        self.table.append(revised, {**marks, **_NEWEST_OUTCOME.marks, "newest_payment": newest})
+
+    def _orders_concerned(self, new_entries: DataFrame) -> DataFrame:
+        before = new_entries.select(shift_time("event_time", -DEADLINE).alias("earliest"), "event_time")
+        nearby = rows_during(self._ledger, "event_time", before)
+        return rows_with_keys(nearby, new_entries, ["order_id"], new_entries.count())
+
+    def _newly_overdue(self, newest: int | None) -> DataFrame:
+        """The entries from the times whose deadlines the payment stream has passed since the last batch."""
+        previous = self.table.mark("newest_payment")
+        if previous is None or previous == newest:
+            return self._ledger.read([] if previous == newest else None)
+        passed = small_frame(self.table.spark, [(previous - DEADLINE, newest - DEADLINE)], "first timestamp, last timestamp")
+        return rows_during(self._ledger, "event_time", passed)
 
 
 @job
@@ -129,9 +135,11 @@ def order_payment_stream_join(
         .where(order_is("created") & F.col("payment_required"))
         .select(*EVENT_ORDER, "order_id", F.lit("order").alias("kind"))
     )
-    kind = F.when(payment_is("captured"), "capture").otherwise("other")
+    # Of a payment event that is no capture, only the time matters.
+    captured = payment_is("captured")
+    details = [F.when(captured, F.col(name)).alias(name) for name in (*EVENT_ORDER[1:], "order_id", "payment_id")]
     payments = stream_table(spark, data_dir, PAYMENT.archive, settings.max_files_per_batch).select(
-        *EVENT_ORDER, "order_id", "payment_id", kind.alias("kind")
+        "event_time", *details, F.when(captured, "capture").otherwise("other").alias("kind")
     )
-    run_batches(_NAME, union_all([orders, payments]), outcomes.apply, warehouse, settings)
-    return outcomes.table.read().drop("event_date")
+    run_batches(_NAME, first_sightings(union_all([orders, payments])), outcomes.apply, warehouse, settings)
+    return current_rows(outcomes.table).drop("event_date", "revision")

@@ -3,10 +3,18 @@
 from __future__ import annotations
 
 import datetime
+import queue
+from collections.abc import Iterator
+from typing import Any
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.listener import StreamingQueryProgress
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery, StreamingQueryListener
+from pyspark.sql.streaming.listener import (
+    QueryProgressEvent,
+    QueryTerminatedEvent,
+    StateOperatorProgress,
+    StreamingQueryProgress,
+)
 
 from eventweir.functions.times import utc_date
 from eventweir.operators.frames import small_frame, union_all
@@ -15,44 +23,101 @@ from eventweir.sources.tables import Table
 from eventweir.sources.warehouse import Warehouse
 
 NAMESPACE = "health"
+# A stream that reads more rows than it subscribes to observes the count of its own under this name.
+INTAKE = "intake"
 _COMPACT_EVERY = 100
+_PATIENCE_SECONDS = 60
 _SCHEMA = """
     stream string, run_id string, batch_no bigint, started_at timestamp, input_rows bigint,
     input_rows_per_second double, processed_rows_per_second double, batch_ms bigint,
     state_rows bigint, state_bytes bigint, late_rows_dropped bigint, watermark_time timestamp"""
 
 
-def record_progress(warehouse: Warehouse, stream: str, query: StreamingQuery) -> None:
-    """Store the reports of the batches that a query has finished since the last call."""
-    # Opened past the warehouse, whose tables are compacted by the thread that runs the batches.
-    table = Table(warehouse.spark, warehouse.path(NAMESPACE, stream), "batch_date")
-    recorded = table.mark(str(query.id), -1)
-    reports = [r for r in query.recentProgress if r.batchId > recorded and "addBatch" in r.durationMs]
-    if not reports:
-        return
-    rows = small_frame(warehouse.spark, [_figures(stream, report) for report in reports], _SCHEMA)
-    dated = rows.withColumn("batch_date", utc_date("started_at"))
-    table.append(dated, {str(query.id): reports[-1].batchId})
-    if table.current.number % _COMPACT_EVERY == 0:
-        compact(table)
-
-
-def _figures(stream: str, report: StreamingQueryProgress) -> tuple:
-    watermark = report.eventTime.get("watermark")
-    return (
-        stream,
-        str(report.runId),
-        report.batchId,
-        datetime.datetime.fromisoformat(report.timestamp),
-        report.numInputRows,
-        report.inputRowsPerSecond,
-        report.processedRowsPerSecond,
-        report.batchDuration,
-        sum(state.numRowsTotal for state in report.stateOperators),
-        sum(state.memoryUsedBytes for state in report.stateOperators),
-        sum(state.numRowsDroppedByWatermark for state in report.stateOperators),
-        watermark and datetime.datetime.fromisoformat(watermark),
-    )
+class HealthRecorder(StreamingQueryListener):
+    """Stores the report of every batch of a stream as the batch ends.
+
+    Spark counts a row again each time that a plan scans it, and knows nothing of a watermark that a
+    job keeps itself. So `own_figures` has, by batch number, the values that the job has reported.
+    """
+
+    def __init__(self, warehouse: Warehouse, stream: str) -> None:
+        self.own_figures: dict[int, dict[str, Any]] = {}
+        self._warehouse, self._stream = warehouse, stream
+        self._heard: queue.Queue[StreamingQueryProgress | QueryTerminatedEvent] = queue.Queue()
+
+    def onQueryStarted(self, event: object) -> None:
+        """Only batches are recorded."""
+
+    def onQueryProgress(self, event: QueryProgressEvent) -> None:
+        self._heard.put(event.progress)
+
+    def onQueryTerminated(self, event: QueryTerminatedEvent) -> None:
+        self._heard.put(event)
+
+    def start(self, writer: DataStreamWriter) -> StreamingQuery:
+        """Start a query such that not even its first batch goes unheard."""
+        self._warehouse.spark.streams.addListener(self)
+        try:
+            return writer.start()
+        except BaseException:
+            self._warehouse.spark.streams.removeListener(self)
+            raise
+
+    def record_to_the_end(self, query: StreamingQuery) -> None:
+        """Return when the query has ended and all its batches are stored. A lost report is an error."""
+        # Opened past the warehouse, whose tables are compacted by the thread that runs the batches.
+        table = Table(self._warehouse.spark, self._warehouse.path(NAMESPACE, self._stream), "batch_date")
+        numbers: list[int] = []
+        try:
+            for reports in self._finished_batches(query):
+                numbers = numbers[-1:] + [report.batchId for report in reports]
+                rows = small_frame(self._warehouse.spark, map(self._figures, reports), _SCHEMA)
+                table.append(rows.withColumn("batch_date", utc_date("started_at")))
+                if numbers != list(range(numbers[0], numbers[-1] + 1)):
+                    raise RuntimeError(f"{self._stream}: reports are missing between those of the batches {numbers}")
+                if table.current.number % _COMPACT_EVERY == 0:
+                    compact(table)
+        finally:
+            self._warehouse.spark.streams.removeListener(self)
+
+    def _finished_batches(self, query: StreamingQuery) -> Iterator[list[StreamingQueryProgress]]:
+        ended = False
+        while not ended:
+            was_active = query.isActive
+            try:
+                heard = [self._heard.get(timeout=_PATIENCE_SECONDS) for _ in range(max(self._heard.qsize(), 1))]
+            except queue.Empty:
+                if was_active:
+                    continue
+                raise RuntimeError(f"{self._stream}: the last reports never came") from None
+            own = [event for event in heard if str(event.runId) == query.runId]
+            reports = [event for event in own if isinstance(event, StreamingQueryProgress)]
+            ended = len(reports) < len(own)
+            if batches := [report for report in reports if "addBatch" in report.durationMs]:
+                yield batches
+
+    def _figures(self, report: StreamingQueryProgress) -> tuple:
+        own, watermark = self.own_figures.pop(report.batchId, {}), report.eventTime.get("watermark")
+        input_rows = own.get("input_rows", report.observedMetrics.get(INTAKE, [report.numInputRows])[0])
+        per_counted_row = input_rows / (report.numInputRows or 1)
+        return (
+            self._stream,
+            str(report.runId),
+            report.batchId,
+            datetime.datetime.fromisoformat(report.timestamp),
+            input_rows,
+            report.inputRowsPerSecond * per_counted_row,
+            report.processedRowsPerSecond * per_counted_row,
+            report.batchDuration,
+            sum(state.numRowsTotal for state in report.stateOperators),
+            sum(map(_state_bytes, report.stateOperators)),
+            own.get("late_rows_dropped", sum(state.numRowsDroppedByWatermark for state in report.stateOperators)),
+            own.get("watermark_time", watermark and datetime.datetime.fromisoformat(watermark)),
+        )
+
+
+def _state_bytes(state: StateOperatorProgress) -> int:
+    return state.memoryUsedBytes + state.customMetrics.get("rocksdbSstFileSize", 0)
 
 
 def recorded_progress(warehouse: Warehouse) -> DataFrame:

@@ -2,66 +2,160 @@
 
 from __future__ import annotations
 
+import json
 import logging
+import math
 import time
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass, field, replace
+from itertools import pairwise
+from typing import Any
 
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from eventweir.operators.maintenance import compact
 from eventweir.settings import Settings
-from eventweir.sources.scratch import scratch_scope
-from eventweir.sources.tables import Table
+from eventweir.sources.archives import stream_table
+from eventweir.sources.scratch import materialize, materialize_counted, scratch_scope
+from eventweir.sources.tables import Marks, Table
 from eventweir.sources.warehouse import Warehouse
-from eventweir.streaming.progress import record_progress
+from eventweir.streaming.following import require_source
+from eventweir.streaming.progress import HealthRecorder
 
 logger = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class BatchId:
-    """Names a batch across restarts. `stream` changes only with a new checkpoint."""
+    """Names a batch, or a `step` of one, across restarts. `stream` changes only with a new checkpoint.
+
+    A job may put into `figures` the columns of the health table that it knows better than Spark.
+    """
 
     stream: str
     number: int
+    step: int = 0
+    figures: dict[str, Any] = field(default_factory=dict, compare=False)
 
+    @property
+    def marks(self) -> Marks:
+        return {self.stream: [self.number, self.step]}
 
-def append_once(table: Table, rows: DataFrame, batch: BatchId) -> None:
-    """Append a batch's rows, unless an attempt before a restart has done so already."""
-    if table.mark(batch.stream, -1) < batch.number:
-        table.append(rows, {batch.stream: batch.number})
-    else:
+    def is_in(self, table: Table) -> bool:
+        """Whether an attempt before a restart has already written to the table with these `marks`."""
+        return table.mark(self.stream, []) >= [self.number, self.step]
+
+
+Apply = Callable[[DataFrame, BatchId], None]
+
+
+def append_once(table: Table, rows: DataFrame, batch: BatchId, marks: Marks | None = None) -> None:
+    """Append a batch's rows, unless an attempt before a restart has done so already.
+
+    A stream that starts over from a new checkpoint would append everything again, and is refused.
+    """
+    require_source(table, batch.stream)
+    if batch.is_in(table):
         # A stateful stream saves its state only when the batch is computed.
         rows.write.format("noop").mode("append").save()
+    else:
+        table.append(rows, {**batch.marks, **(marks or {})})
+
+
+def in_steps(clock: str, apply: Apply, warehouse: Warehouse, settings: Settings) -> Apply:
+    """Limit the intake of a stream whose rows must be taken in the order of the timestamp `clock`.
+
+    Waiting files are in no particular order, so such a stream takes them all. The batch is then
+    worked off in spans of the clock with about `max_records_per_batch` rows, each a step that is
+    saved by itself. The spans are saved first, so that a retry makes the same steps.
+    """
+
+    def apply_all(rows: DataFrame, batch: BatchId) -> None:
+        rows, count = materialize_counted(rows)
+        steps = math.ceil(count / settings.max_records_per_batch)
+        saved = f"checkpoints/steps/{batch.stream.replace(':', '-')}-{batch.number}.json"
+        if steps > 1 and not warehouse.root.exists(saved):
+            shares = [step / steps for step in range(1, steps)]
+            (cuts,) = rows.agg(F.percentile_approx(F.unix_micros(clock), shares, 20 * steps)).first()
+            warehouse.root.publish_text(saved, json.dumps(sorted(set(cuts))))
+        cuts = json.loads(warehouse.root.read_text(saved)) if warehouse.root.exists(saved) else []
+        rows = materialize(rows.orderBy(clock)) if cuts else rows
+        for step, (after, through) in enumerate(pairwise([None, *cuts, None])):
+            span = rows if after is None else rows.where(F.col(clock) > F.timestamp_micros(F.lit(after)))
+            span = span if through is None else span.where(F.col(clock) <= F.timestamp_micros(F.lit(through)))
+            with scratch_scope():
+                apply(span, replace(batch, step=step))
+
+    return apply_all
+
+
+def take_new_files(
+    name: str,
+    data_dir: str,
+    table: str,
+    apply: Apply,
+    warehouse: Warehouse,
+    settings: Settings,
+    columns: Sequence[str] = ("*",),
+) -> None:
+    """Pass `apply` the rows that an input table has gained since the last run under this name, and return."""
+    files = stream_table(warehouse.spark, data_dir, table, settings.max_files_per_batch).select(*columns)
+    run_batches(name, files, apply, warehouse, replace(settings, keep_running=False), tidy=False)
 
 
 def run_batches(
     name: str,
     stream: DataFrame,
-    apply: Callable[[DataFrame, BatchId], None],
+    apply: Apply,
     warehouse: Warehouse,
     settings: Settings,
-    output_mode: str = "append",
+    output_mode: str = "update",
+    *,
+    tidy: bool = True,
 ) -> None:
-    """Run a stream through `apply`, which must be idempotent: a failed batch is given again."""
+    """Run a stream through `apply`, which must be idempotent: a failed batch is given again.
+
+    If `tidy`, the stream is the only writer of the tables in use and compacts them now and then.
+    """
+    health = HealthRecorder(warehouse, name)
 
     def apply_batch(rows: DataFrame, number: int) -> None:
         stream_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        with scratch_scope():
-            apply(rows, BatchId(f"{name}:{stream_id}", number))
-        if (number + 1) % settings.compact_every == 0:
+        batch = BatchId(f"{name}:{stream_id}", number)
+        with scratch_scope(), _adaptive_like(warehouse.spark, rows.sparkSession):
+            apply(rows, batch)
+        if settings.record_health:
+            health.own_figures[number] = batch.figures
+        if tidy and (number + 1) % settings.compact_every == 0:
             for table in warehouse.tables_in_use:
-                compact(table)
+                if table.date_column:
+                    compact(table)
 
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(apply_batch)
-    run_stream(name, writer, warehouse, settings)
+    run_stream(name, writer, warehouse, settings, health)
+
+
+@contextmanager
+def _adaptive_like(original: SparkSession, of_stream: SparkSession) -> Iterator[None]:
+    """A stream with state turns adaptive execution off in its session. What is done with its batches needs it."""
+    setting = "spark.sql.adaptive.enabled"
+    for_planning = of_stream.conf.get(setting)
+    of_stream.conf.set(setting, original.conf.get(setting))
+    try:
+        yield
+    finally:
+        of_stream.conf.set(setting, for_planning)
 
 
-def run_stream(name: str, writer: DataStreamWriter, warehouse: Warehouse, settings: Settings) -> None:
+def run_stream(
+    name: str, writer: DataStreamWriter, warehouse: Warehouse, settings: Settings, health: HealthRecorder | None = None
+) -> None:
     """Run a stream from its checkpoint until it has caught up or, if it keeps running, is stopped."""
+    health = health or HealthRecorder(warehouse, name)
     writer = writer.option("checkpointLocation", warehouse.path("checkpoints", name))
     if settings.keep_running:
         writer = writer.trigger(processingTime=f"{settings.trigger_seconds} seconds")
@@ -69,9 +163,14 @@ def run_stream(name: str, writer: DataStreamWriter, warehouse: Warehouse, settin
         writer = writer.trigger(availableNow=True)
     failures = 0
     while True:
-        query = writer.start()
+        query = health.start(writer) if settings.record_health else writer.start()
         try:
-            return _await(name, query, warehouse, settings)
+            if settings.record_health:
+                health.record_to_the_end(query)
+            # Waiting in turns lets an interrupt through.
+            while not query.awaitTermination(settings.trigger_seconds):
+                pass
+            return
         except StreamingQueryException as error:
             failures = 1 if query.lastProgress else failures + 1
             if failures > settings.retries:
@@ -80,13 +179,3 @@ def run_stream(name: str, writer: DataStreamWriter, warehouse: Warehouse, settin
         finally:
             query.stop()
         time.sleep(settings.retry_seconds)
-
-
-def _await(name: str, query: StreamingQuery, warehouse: Warehouse, settings: Settings) -> None:
-    finished = False
-    while not finished:
-        try:
-            finished = query.awaitTermination(settings.trigger_seconds)
-        finally:
-            if settings.record_health:
-                record_progress(warehouse, name, query)

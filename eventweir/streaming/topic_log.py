@@ -9,6 +9,7 @@ from eventweir.jobs import job
 from eventweir.settings import DEFAULTS, Settings
 from eventweir.sources.topics import POSITION, stream_records
 from eventweir.sources.warehouse import Warehouse
+from eventweir.streaming.progress import INTAKE
 from eventweir.streaming.runner import run_stream
 
 LOG_PREFIX = "EVENT_RECEIVED: "
@@ -20,22 +21,16 @@ def log_lines(records: DataFrame) -> DataFrame:
 
 
 @job
-def topic_log_stream(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, *, to_console: bool = False
-) -> DataFrame:
+def topic_log_stream(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Log every record of the four topics exactly once, across restarts, and return the stored log.
 
     Nothing is parsed. The watermark only shows in the progress reports how far the stream has
-    come; without a stateful step it drops no record. `to_console` is for a quick look: it prints the
-    start of each batch instead of storing it, from a checkpoint of its own.
+    come; without a stateful step it drops no record.
     """
     warehouse = Warehouse(spark, settings.warehouse)
-    records = stream_records(spark, data_dir, settings, settings.topics)
+    records = stream_records(spark, data_dir, settings, settings.topics).observe(INTAKE, F.count("*"))
     writer = log_lines(records.withWatermark("record_time", settings.watermark_delay)).writeStream
     schema = log_lines(records).schema
-    if to_console:
-        run_stream("topic_console", writer.format("console").option("truncate", False), warehouse, settings)
-        return spark.createDataFrame([], schema)
     path = warehouse.path("logs", "topic_log")
     run_stream("topic_log", writer.format("parquet").option("path", path), warehouse, settings)
     return spark.read.schema(schema).parquet(path)

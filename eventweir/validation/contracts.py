@@ -13,7 +13,6 @@ from eventweir.domains import DOMAINS
 from eventweir.settings import DEFAULTS, Settings
 from eventweir.sources.archives import read_table
 
-MAX_CONTRACT_FIELDS = 10_000
 ELEMENT = "[]"
 ANY_MEMBER = "*"
 
@@ -96,13 +95,19 @@ def load_contracts(
     settings: Settings = DEFAULTS,
     needed_topics: Sequence[str] = (),
 ) -> Contracts:
-    """The contracts of a data folder. A renamed topic keeps the contract of its domain."""
-    rows = read_table(spark, data_dir, "contract_fields").take(MAX_CONTRACT_FIELDS + 1)
-    if len(rows) > MAX_CONTRACT_FIELDS:
-        raise ValueError(f"contract_fields has more than {MAX_CONTRACT_FIELDS} rows")
+    """The contracts of a data folder. A renamed topic keeps the contract of its domain.
+
+    The settings' `added_members` become optional top-level members of all, for any string or null.
+    """
+    rows = read_table(spark, data_dir, "contract_fields").take(settings.max_contract_fields + 1)
+    if len(rows) > settings.max_contract_fields:
+        raise ValueError(f"contract_fields has more than max_contract_fields = {settings.max_contract_fields} rows")
     renamed = {domain.topic: settings.topic(domain) for domain in DOMAINS}
     stored = build_contracts(row.asDict() for row in rows)
     contracts = {renamed.get(topic, topic): contract for topic, contract in stored.items()}
+    for contract in contracts.values():
+        for name in settings.added_names:
+            contract.child(name, {"json_types": ["string", "null"]})
     missing = [topic for topic in needed_topics if topic not in contracts]
     if missing:
         raise ValueError(f"contract_fields has no contract for {', '.join(missing)}")

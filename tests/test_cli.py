@@ -8,7 +8,7 @@ import pytest
 from eventweir.cli import build_parser, main
 from eventweir.jobs import all_jobs
 from eventweir.plans.reporting.analyst_sql import adhoc_sql_queries
-from eventweir.settings import ProducerSettings, Settings
+from eventweir.settings import DateRange, ProducerSettings, Settings
 from eventweir.sources.tables import Table
 from eventweir.streaming.entities import silver_user_sessions
 from eventweir.validation.json_schema import contract_fields
@@ -25,6 +25,10 @@ pytestmark = pytest.mark.usefixtures("spark")
         (Settings, {"retries": -1}),
         (Settings, {"order_topic": " "}),
         (Settings, {"order_topic": "same", "payment_topic": "same"}),
+        (Settings, {"start_time": "yesterday"}),
+        (Settings, {"start_time": "2025-04-01", "start_offsets": {}}),
+        (Settings, {"added_members": "region"}),
+        (DateRange, {"first_date": "2025-04-02", "last_date": "2025-04-01"}),
         (ProducerSettings, {"schema_version": 0}),
         (ProducerSettings, {"source_system": ""}),
     ],
@@ -66,7 +70,8 @@ def test_stored_tables_can_be_queried_and_looked_after(spark, tiny, tmp_path, ca
     assert main(["compact-table", table]) == 0
     assert main(["expire-table", table, "--through", "2030-01-01"]) == 0
     assert main(["unused-folders", table, "--keep-versions", "1"]) == 0
-    assert capsys.readouterr().out.split() == [f"{table}/data/{folder}" for folder in folders]
+    unused = [*[f"{table}/data/{folder}" for folder in folders], f"{table}/versions/1.json"]
+    assert capsys.readouterr().out.split() == unused
 
 
 def test_parameters_are_values_and_never_sql(spark, tiny):
@@ -80,6 +85,27 @@ def test_views_read_only_the_columns_asked_for(spark, tiny):
     assert "items" not in plan and "Partial" in plan
 
 
+def test_one_day_of_a_view_is_all_that_is_scanned(spark, tiny):
+    by_range = adhoc_sql_queries(spark, tiny, dates=DateRange("2025-03-18", "2025-03-18"), statement="FROM silver_orders")
+    statement = "SELECT * FROM silver_orders WHERE event_time >= '2025-03-18' AND event_time < '2025-03-19'"
+    for one_day in (by_range, adhoc_sql_queries(spark, tiny, statement=statement)):
+        assert "GreaterThanOrEqual(event_time,2025-03-18" in plan_of(one_day)
+    plan = plan_of(adhoc_sql_queries(spark, tiny, statement="SELECT * FROM silver_orders WHERE event_date = '2025-03-18'"))
+    assert plan.rindex("Exchange") < plan.index("2025-03-18")
+
+
+def test_bronze_is_a_view_where_none_is_stored(spark, tiny):
+    orders = [row for row in read_rows(tiny, "topic_records") if row["topic"] == "events.orders.v1"]
+    assert adhoc_sql_queries(spark, tiny, statement="FROM bronze_orders_events").count() == len(orders)
+
+
+def test_input_beyond_a_limit_is_refused_and_not_cut(spark, tiny):
+    with pytest.raises(ValueError, match="max_contract_fields"):
+        all_jobs()["contract_violations"](spark, tiny, Settings(max_contract_fields=100))
+    with pytest.raises(ValueError, match="max_metrics"):
+        all_jobs()["device_outlier_model"](spark, tiny, max_metrics=3)
+
+
 def test_sessions_are_a_view_where_none_are_stored(spark, odd):
     statement = "SELECT * EXCEPT (first_event, last_event, last_date) FROM silver_user_sessions"
     assert_matches_sql(adhoc_sql_queries(spark, odd, statement=statement), silver_user_sessions, odd)

@@ -15,9 +15,9 @@ from eventweir.operators.frames import small_frame
 from eventweir.operators.hierarchy import descendant_totals, walk_to_ends
 from eventweir.operators.quantiles import distribution
 from eventweir.operators.ranges import Total, join_nearby
-from eventweir.operators.skew import join_lookup, rows_with_keys
+from eventweir.operators.skew import MAX_BROADCAST_BYTES, join_lookup, rows_with_keys
 from eventweir.operators.timeline import SLICE, Timeline, running_count, running_max, running_sum
-from tests.helpers import assert_same_rows, plan_of, rows_of
+from tests.helpers import assert_same_rows, plan_of, rows_of, session_settings
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
@@ -214,3 +214,13 @@ def test_giant_baskets_are_not_expanded_into_pairs(spark):
     contents = [list(range(50_000)), list(range(50_000)), *[[item, item + 1] for item in range(0, 50_000, 2)]]
     frame = small_frame(spark, enumerate(contents), "basket int, items array<int>").repartition(4)
     assert baskets.frequent_pairs(frame, 3).count() == 25_000
+
+
+@pytest.mark.parametrize("shape", ["{}", "array('', {})", "named_struct('m', map('k', {}))"])
+def test_a_lookup_is_broadcast_by_its_bytes_and_not_its_rows(spark, shape):
+    def is_broadcast(length):
+        lookup = spark.range(3).selectExpr("id", shape.format(f"repeat('x', {length})") + " AS value")
+        return "BroadcastHashJoin" in plan_of(join_lookup(spark.range(9), lookup, ["id"], fact_count=9, lookup_count=3))
+
+    with session_settings(spark, {MAX_BROADCAST_BYTES: 10_000, "spark.sql.autoBroadcastJoinThreshold": -1}):
+        assert is_broadcast(10) and not is_broadcast(5_000)

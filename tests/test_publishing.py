@@ -1,6 +1,7 @@
 """Wire messages parse back into what they were made from, and lie keyed and in order."""
 
 import datetime
+import decimal
 import json
 import re
 from collections import defaultdict
@@ -10,22 +11,34 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from eventweir.domains import DOMAINS, ENVELOPE, ORDER
+from eventweir.domains import DOMAINS, ENVELOPE, MONEY, ORDER
+from eventweir.jobs import all_jobs
+from eventweir.operators.events import EVENT_ORDER
 from eventweir.operators.frames import small_frame
-from eventweir.plans.publishing.outbox import MissingKeyError, publish_outbox_events
-from eventweir.plans.publishing.republish import archive_republish
+from eventweir.plans.publishing.outbox import MissingKeyError, publish_outbox_events, rejected_drafts, sent_drafts
+from eventweir.plans.publishing.republish import archive_republish, numbered_events
+from eventweir.plans.upkeep.backfill import without_copies
 from eventweir.settings import ProducerSettings, Settings
-from eventweir.sources.messages import kafka_sink_options, to_kafka
+from eventweir.sources.archives import read_events
+from eventweir.sources.messages import in_partitions, kafka_sink_options, to_kafka
+from eventweir.sources.tables import Table
 from eventweir.sources.topics import RECORD_COLUMNS, from_kafka, kafka_source_options
 from eventweir.sources.warehouse import Warehouse
-from tests.helpers import at, distinct_rows, read_rows, rows_of
+from tests.helpers import at, distinct_rows, example, plan_of, read_rows, record, rows_of
 from tests.plain_json import strict_object
 
 TOPICS = {domain.event_type: domain.topic for domain in DOMAINS}
-# Made up for the test: awkward and malformed bodies.
+# Made up for the test: values that neither a double nor UTF-8 can hold, and awkward and malformed bodies.
+AWKWARD_VALUES = (
+    r'{"huge": 1e400, "tiny": -1e-400, "long": 1234567890123456789012345678901234567890123, "half": "a\ud83d",'
+    r' "whole": "\ud83d\ude00\ude00", "text": ":1e5 \" 2 \\", "no escape": "\\ud83d"}'
+)
 ODD_BODIES = [
     '{ "z": null, "a b": " x\\ty ", "event_id": "own", "n": [1.50, {"k": -2e3}], "é": "\\u00e9\\ud83d\\ude00" }',
     '{"big": 12345678901234567890.123456789}',
+    AWKWARD_VALUES,
+    f'{{"nested": [{AWKWARD_VALUES}, [2E+2]], "\\udc00": 1e0}}',
+    *('{"a": 01e1}', "{1e1: 2}"),
     *("{}", "[]", "", '{"a":1} x', '{"a":1,"a":2}', None),
 ]
 
@@ -36,7 +49,7 @@ def wire_time(instant):
 
 def assert_compact(text):
     assert not re.search(r"\s", re.sub(r'"([^"\\]|\\.)*"', "", text))
-    assert not re.search(r"\\u(?!00[01])", text)
+    assert not re.search(r"\\u(?!00[01]|d[89a-f])|\\ud[89ab]..\\ud[c-f]", text)
 
 
 def assert_keyed_and_ordered(warehouse, partitions, order):
@@ -105,6 +118,64 @@ def test_strict_mode_sends_nothing_if_a_key_is_missing(spark, data, settings):
     assert not Path(settings.warehouse).exists()
 
 
+def test_later_runs_send_only_new_drafts_in_order_despite_limits_and_failures(spark, small, data, settings, monkeypatch):
+    straggler, *drafts = sorted(
+        (d for d in read_rows(small, "outbox_drafts")), key=lambda d: (d["partition_key"] != "user_guest", d["queued_at"])
+    )
+    straggler = {**straggler, "event_type": DOMAINS[0].event_type, "body": "{}"}
+    append, failed = Table.append, []
+
+    def fail_once_after_a_send(table, *arguments):
+        if table.current.number == 1 and not failed:
+            failed.append(table)
+            raise OSError("storage failure made up for the test")
+        append(table, *arguments)
+
+    monkeypatch.setattr(Table, "append", fail_once_after_a_send)
+    limited = replace(settings, max_records_per_batch=len(drafts) // 3, retries=1, retry_seconds=0)
+    publish_outbox_events(spark, data.add("outbox_drafts", drafts[::2]).add("outbox_drafts", drafts[1::2]).path, limited)
+    first_run = assert_keyed_and_ordered(settings.warehouse, 3, "queued_at")
+    assert failed and len(list(Path(settings.warehouse, "topics").iterdir())) >= 3
+    data.add("outbox_drafts", [straggler])
+    for _ in range(2):
+        publish_outbox_events(spark, data.path, limited)
+
+    warehouse = Warehouse(spark, settings.warehouse)
+    sent = sorted(rows_of(sent_drafts(warehouse)), key=lambda row: row["key_sequence"])
+    handled = [row["draft_id"] for row in sent + rows_of(rejected_drafts(warehouse).read())]
+    assert sorted(handled) == sorted(draft["draft_id"] for draft in [straggler, *drafts])
+    assert len(sent) == first_run + 1 and sent[-1]["draft_id"] == straggler["draft_id"]
+
+
+@pytest.mark.parametrize("domain", DOMAINS[:3], ids=lambda domain: domain.name)
+def test_values_reach_silver_as_they_were_sent(spark, tiny, data, domain):
+    amounts = {"1.00499999999999999e0": "1.00", "100.5e-2": "1.01", "1e-999999999": "0.00", f"0.004{'9' * 50}": "0.00", "1e400": None}
+    money = next((name for name, kind in domain.layout.items() if kind == MONEY), None)
+    template = {**example(tiny, domain), "event_properties": "PROPERTIES", "schema_version": "VERSION"}
+    for offset, amount in enumerate(amounts):
+        text = json.dumps({**template, "event_id": f"{template['event_id']}{offset}", **({money: "AMOUNT"} if money else {})})
+        text = text.replace('"PROPERTIES"', AWKWARD_VALUES).replace('"VERSION"', "0.2e1").replace('"AMOUNT"', amount)
+        data.add("topic_records", [record(offset, "2025-04-01", text, domain.topic)])
+    events = sorted(rows_of(all_jobs()[domain.silver](spark, data.path)), key=lambda row: row["event_id"])
+    for event, rounded in zip(events, amounts.values(), strict=True):
+        assert strict_object(event["event_properties"]) == strict_object(AWKWARD_VALUES) and event["schema_version"] == 2
+        assert not money or event[money] == (rounded and decimal.Decimal(rounded))
+
+
+def test_values_are_republished_as_they_were_sent(spark, tiny, data):
+    data.add(ORDER.archive, [{**read_rows(tiny, ORDER.archive)[0], "event_properties": AWKWARD_VALUES}])
+    (message,) = rows_of(archive_republish(spark, data.path))
+    assert strict_object(message["message_value"])["event_properties"] == strict_object(AWKWARD_VALUES)
+    assert_compact(message["message_value"])
+
+
+def test_whole_events_are_shuffled_once_for_a_backfill_and_twice_to_be_republished(spark, tiny):
+    assert plan_of(without_copies(read_events(spark, tiny, ORDER))).count("Exchange") == 1
+    events, headers = numbered_events(spark, tiny, Settings())
+    plan = plan_of(in_partitions(events, EVENT_ORDER, 3, headers, lambda rows: rows.selectExpr("*", "to_json(order)")))
+    assert plan.count("Exchange") == 2 and "ToJson" not in plan[plan.index("Exchange") :]
+
+
 def on_the_wire(row, nullable, prefix=""):
     members = {}
     for name, value in row.items():
@@ -156,6 +227,11 @@ def test_kafka_options():
     source = kafka_source_options(settings, settings.topics, tasks=64)
     assert source["subscribe"].split(",") == list(TOPICS.values())
     assert (source["startingOffsets"], source["kafka.group.id"]) == ("earliest", "lakehouse")
+    by_time = kafka_source_options(replace(settings, start_time="1970-01-01T00:00:01.0005"), settings.topics, tasks=1)
+    assert by_time["startingTimestamp"] == "1001" and "startingOffsets" not in by_time
+    offsets = {ORDER.topic: {"0": 7, "1": -2}}
+    by_offsets = kafka_source_options(replace(settings, start_offsets={**offsets, "other": {}}), settings.topics, tasks=1)
+    assert json.loads(by_offsets["startingOffsets"]) == offsets
     sink = kafka_sink_options(settings, ProducerSettings(linger_ms=25))
     assert (sink["kafka.acks"], sink["kafka.linger.ms"], sink["kafka.compression.type"]) == ("all", "25", "lz4")
     assert source["kafka.bootstrap.servers"] == sink["kafka.bootstrap.servers"] == "broker.example:9092"

@@ -47,7 +47,7 @@ def empty(tiny, tmp_path_factory):
     return DataFolder(tmp_path_factory.mktemp("empty") / "data", tiny).path
 
 
-@pytest.mark.parametrize("name", sorted(JOBS.keys() - {"stream_health_metrics", "kpi_rollup"}))
+@pytest.mark.parametrize("name", sorted(JOBS.keys() - {"stream_health_metrics", "kpi_rollup", "warehouse_catalog"}))
 def test_empty_tables_give_no_rows(spark, empty, run_ahead, name):
     assert run_ahead(lambda name: JOBS[name](spark.newSession(), empty).collect()) == []
 

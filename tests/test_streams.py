@@ -9,18 +9,19 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from eventweir.domains import ACTIVITY, ORDER, PAYMENT
+from eventweir.domains import ACTIVITY, DOMAINS, ORDER, PAYMENT
 from eventweir.jobs import all_jobs, sql_definition
 from eventweir.settings import Settings
 from eventweir.sources.files import Folder
 from eventweir.sources.warehouse import Warehouse
 from eventweir.streaming.bronze import bronze_ingest_stream
-from eventweir.streaming.closing_windows import watermarked_window_stream
+from eventweir.streaming.closing_windows import live_order_metrics_stream, watermarked_window_stream
 from eventweir.streaming.gate import contract_gate_stream
 from eventweir.streaming.gold import gold_order_metrics_5m, gold_payment_success_rate
 from eventweir.streaming.layers import layers_end_to_end
-from eventweir.streaming.live import live_order_metrics_stream, stream_health_metrics
+from eventweir.streaming.live import stream_health_metrics
 from eventweir.streaming.payment_deadlines import order_payment_stream_join
+from eventweir.streaming.progress import HealthRecorder, recorded_progress
 from eventweir.streaming.silver import silver_orders
 from eventweir.streaming.topic_log import topic_log_stream
 from tests.helpers import (
@@ -29,17 +30,20 @@ from tests.helpers import (
     assert_matches_sql,
     assert_same_rows,
     at,
+    distinct_rows,
     example,
     read_rows,
+    record,
     rows_of,
-    sql_rows,
 )
 
 JOBS = all_jobs()
+# What these have once closed, or where they have started, holds for all that comes in later runs.
+ORDERED_STREAMS = ("watermarked_window_stream", "live_order_metrics_stream", "topic_replay_from_point")
 ORDER_FREE_STREAMS = sorted(
     name
     for name, job in JOBS.items()
-    if ".streaming." in job.__module__ and sql_definition(job) and job is not watermarked_window_stream
+    if ".streaming." in job.__module__ and sql_definition(job) and name not in ORDERED_STREAMS
 )
 
 
@@ -48,11 +52,6 @@ def event(domain, name, happened, sent=None, **fields):
     return {"event_id": name, "event_type": domain.event_type, **times, **fields}
 
 
-def record(offset, sent, value, topic=ORDER.topic):
-    position = {"topic": topic, "partition_no": 0, "record_offset": offset}
-    return {**position, "record_time": at(sent), "record_value": value}
-
-
 @pytest.fixture(scope="module")
 def failing_writes():
     """Under a folder named `unreliable`, each table's second write fails and its third only seems to."""
@@ -94,7 +93,8 @@ def test_state_survives_failed_writes(spark, tiny, data, settings, tmp_path, fai
         rows = sorted(read_rows(tiny, table), key=lambda row: row["ingestion_time"])
         for part in range(3):
             data.add(table, rows[part * len(rows) // 3 : (part + 1) * len(rows) // 3])
-    unreliable = replace(settings, warehouse=str(tmp_path / "unreliable" / name), retries=3, retry_seconds=0)
+    warehouse = str(tmp_path / "unreliable" / name)
+    unreliable = replace(settings, warehouse=warehouse, max_records_per_batch=60, retries=9, retry_seconds=0)
     disturbed, calm = (rows_of(JOBS[name](spark, data.path, chosen)) for chosen in (unreliable, settings))
     assert_same_rows(disturbed, calm)
 
@@ -134,12 +134,6 @@ def test_topics_are_a_setting(spark, data, settings):
     assert [(row.topic, row.log_line) for row in logged.collect()] == [("shop.orders", "EVENT_RECEIVED: {}")]
 
 
-def test_a_look_at_the_console_takes_nothing_from_the_stored_log(spark, data, settings):
-    data.add("topic_records", [record(1, "2025-04-01", "{}")])
-    assert topic_log_stream(spark, data.path, settings, to_console=True).count() == 0
-    assert topic_log_stream(spark, data.path, settings).count() == 1
-
-
 def test_the_gate_keeps_dead_letters_whole_and_can_be_opened(spark, data, settings):
     data.add("topic_records", [record(1, "2025-04-01", "{cut")])
     contract_gate_stream(spark, data.path, settings)
@@ -195,7 +189,7 @@ def test_closed_windows_never_change_wherever_batches_are_cut(spark, data, setti
         result = watermarked_window_stream(spark, data.path, settings)
         assert_matches_sql(result, watermarked_window_stream, data.path)
         closed = Warehouse(spark, settings.warehouse).table("gold", "gold_closed_activity_windows").read().collect()
-        assert closed_before <= set(closed) and len({row[:2] for row in closed}) == len(closed)
+        assert closed_before <= set(closed) and len({(row.window_start, row.region) for row in closed}) == len(closed)
         closed_before = set(closed)
     assert closed_before
 
@@ -221,26 +215,71 @@ def test_an_outcome_goes_from_waiting_to_timed_out_to_paid(spark, data, settings
     assert outcome_after(payment("p3", "2025-03-05T00:10:00", "captured")) == ("paid", 900)
 
 
-def test_live_metrics_are_the_closed_windows_of_the_exact_ones(spark, small):
-    newest = max(row["event_time"] for row in read_rows(small, ORDER.archive)).replace(tzinfo=None)
-    exact = sql_rows(small, sql_definition(gold_order_metrics_5m))
-    closed = [row for row in exact if (newest - row["window_end"]).total_seconds() >= 5]
-    assert_same_rows(rows_of(live_order_metrics_stream(spark, small)), closed)
+@pytest.mark.parametrize("job", [watermarked_window_stream, live_order_metrics_stream])
+def test_a_backlog_is_worked_off_in_saved_steps_that_change_no_verdict(spark, odd, data, settings, job):
+    domain, name = (ORDER, "gold_live_order_metrics") if job is live_order_metrics_stream else (ACTIVITY, "gold_closed_activity_windows")
+    for part in range(4):
+        data.add(domain.archive, read_rows(odd, domain.archive)[part::4])
+    events = len(distinct_rows(odd, domain.archive))
+    limited = replace(settings, max_records_per_batch=events // 3, record_health=True)
+    assert_matches_sql(job(spark, data.path, limited), job, odd)
+
+    warehouse = Warehouse(spark, settings.warehouse)
+    ledger, late = warehouse.table("ledgers", f"{name}_events"), warehouse.table("quarantine", f"late_{domain.name}_events")
+    assert ledger.current.number >= 3
+    assert ledger.read().where("accepted").count() + late.read().count() == events
+    (health,) = recorded_progress(warehouse).collect()
+    assert (health.input_rows, health.state_rows) == (len(read_rows(odd, domain.archive)), events)
+    assert health.late_rows_dropped == late.read().count() > 0 and health.watermark_time and health.state_bytes
+
+
+STREAM_INPUTS = {
+    "topic_log_stream": ["topic_records"],
+    "contract_gate_stream": ["topic_records"],
+    "layers_end_to_end": ["topic_records"],
+    "stream_health_metrics": ["topic_records"],
+    "publish_outbox_events": ["outbox_drafts"],
+    "active_users_approx_stream": [ACTIVITY.archive],
+    "gold_user_activity_metrics": [ACTIVITY.archive],
+    "silver_user_sessions": [ACTIVITY.archive],
+    "order_payment_stream_join": [ORDER.archive, PAYMENT.archive],
+    "dedup_events_stream": [domain.archive for domain in DOMAINS],
+}
+
+
+@pytest.mark.parametrize("name", STREAM_INPUTS)
+def test_health_has_every_batch_and_the_rows_that_were_fed(spark, tiny, data, settings, run_ahead, name):
+    for table in GROWING_TABLES:
+        for part in range(3):
+            data.add(table, read_rows(tiny, table)[part::3])
+
+    def check(name):
+        session, own = spark.newSession(), replace(settings, warehouse=f"{settings.warehouse}/{name}", record_health=True)
+        session.conf.set("spark.sql.streaming.numRecentProgressUpdates", 2)
+        JOBS[name](session, data.path, own)
+        health = rows_of(recorded_progress(Warehouse(session, own.warehouse)))
+        assert sorted(row["batch_no"] for row in health) == list(range(len(health)))
+        fed = [row for table in STREAM_INPUTS[name] for row in read_rows(tiny, table)]
+        if name in ("topic_log_stream", "layers_end_to_end"):
+            fed = [row for row in fed if row["topic"] in own.topics]
+        assert sum(row["input_rows"] for row in health) == len(fed)
+        stateless = name in ("topic_log_stream", "contract_gate_stream", "publish_outbox_events")
+        assert any(row["state_rows"] and row["state_bytes"] for row in health) != stateless
+
+    run_ahead(check)
 
 
-def test_health_shows_what_the_watermark_drops(spark, data, settings):
-    def order(name, time):
-        return event(ORDER, name, f"2025-03-04T{time}", order_status="created", region="south")
+def test_health_counts_each_record_that_the_watermark_drops(spark, data, settings):
+    for offset, times in enumerate([["12:00:05"], ["12:20:00"], ["12:21:00"], ["12:04:58", "12:04:59", "12:21:30"]]):
+        data.add("topic_records", [record(10 * offset + n, f"2025-04-01T{time}", "{}") for n, time in enumerate(times)])
+    health = stream_health_metrics(spark, data.path, settings)
+    assert tuple(health.groupBy().sum("input_rows", "late_rows_dropped").first()) == (6, 2)
 
-    data.add(ORDER.archive, [order("a", "12:00:05"), order("b", "12:05:04")])
-    data.add(ORDER.archive, [order("in_time", "12:04:59.5"), order("b", "12:05:04"), order("c", "12:20:00")])
-    data.add(ORDER.archive, [order("d", "12:21:00")])
-    data.add(ORDER.archive, [order("too_late", "12:04:59")])
-    windows = live_order_metrics_stream(spark, data.path, replace(settings, record_health=True))
-    assert [row.orders for row in windows.orderBy("window_start").collect()] == [2, 1]
 
-    data.add("topic_records", [record(1, "2025-04-01", "{}")])
-    health = stream_health_metrics(spark, data.path, settings).groupBy("stream")
-    totals = health.sum("input_rows", "late_rows_dropped").collect()
-    assert sorted(totals) == [("gold_live_order_metrics", 7, 1), ("gold_topic_volume_5m", 1, 0)]
-    assert all(min(row[1:]) > 0 for row in health.max("state_rows", "state_bytes", "batch_ms").collect())
+def test_a_lost_health_report_fails_the_run(spark, data, settings, monkeypatch):
+    hear = HealthRecorder.onQueryProgress
+    monkeypatch.setattr(HealthRecorder, "onQueryProgress", lambda own, event: event.progress.batchId == 1 or hear(own, event))
+    for offset in range(2):
+        data.add("topic_records", [record(offset, "2025-04-01", "{}")])
+    with pytest.raises(RuntimeError, match="missing"):
+        topic_log_stream(spark, data.path, replace(settings, record_health=True))

@@ -9,7 +9,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from eventweir.operators.frames import small_frame
-from eventweir.operators.maintenance import compact, expire, export, files_per_date
+from eventweir.operators.maintenance import compact, expire, export, files_per_date, unused_paths
 from eventweir.operators.merge import insert_new, upsert_winners
 from eventweir.sources import scratch
 from eventweir.sources.tables import Table, folder_date
@@ -18,7 +18,7 @@ from tests.helpers import plan_of
 
 @pytest.fixture
 def table(spark, tmp_path):
-    return Table(spark, str(tmp_path / "table"), "day")
+    return Table(spark, str(tmp_path / "silver" / "table"), "day")
 
 
 @pytest.fixture
@@ -86,10 +86,10 @@ def test_changes_are_the_appended_rows_even_across_a_compaction(table, rows):
     assert content(table.changes(seen)) == [("b", 1, 1), ("c", 1, 2)]
 
 
-def test_insert_new_searches_other_dates_only_if_keys_can_move(table, rows):
+def test_insert_new_finds_a_key_on_any_date(table, rows):
     table.append(rows(("a", 1, 1)))
-    insert_new(table, rows(("a", 2, 2), ("b", 2, 2)), ["id"], key_fixes_date=False)
-    insert_new(table, rows(("b", 3, 2), ("c", 3, 2)), ["id"], key_fixes_date=True)
+    insert_new(table, rows(("a", 2, 2), ("b", 2, 2)), ["id"])
+    insert_new(table, rows(("b", 3, 2), ("c", 3, 2)), ["id"])
     assert content(table.read()) == [("a", 1, 1), ("b", 2, 2), ("c", 3, 2)]
 
 
@@ -123,12 +123,14 @@ def test_expiry_leaves_files_for_the_storage_to_remove(table, rows):
     table.append(rows(("a", 1, 1), ("b", 1, 2), ("c", 1, 3)))
     expire(table, datetime.date(2025, 3, 2))
     assert content(table.read()) == [("c", 1, 3)]
-    assert table.unused_folders(keep_versions=2) == []
-    unused = table.unused_folders(keep_versions=1)
+    assert unused_paths(table, keep_versions=2) == []
+    *unused, old_version = unused_paths(table, keep_versions=1)
     assert [folder_date(path) for path in unused] == ["2025-03-01", "2025-03-02"]
     assert all(Path(path).is_dir() for path in unused)
+    Path(old_version).unlink()
+    assert content(Table(table.spark, table.path).read()) == [("c", 1, 3)]
     with pytest.raises(ValueError):
-        table.unused_folders(keep_versions=0)
+        unused_paths(table, keep_versions=0)
 
 
 def test_export_to_the_catalog(spark, table, rows):

@@ -1,18 +1,21 @@
 """The upkeep jobs can be run again, limited and interrupted without harm."""
 
+import json
 from collections import Counter
 
 import pytest
 
-from eventweir.domains import ACTIVITY
+from eventweir.domains import ACTIVITY, DOMAINS, PAYMENT
+from eventweir.jobs import all_jobs
 from eventweir.plans.upkeep.backfill import file_replay_backfill
 from eventweir.plans.upkeep.merges import payments_current_merge
 from eventweir.plans.upkeep.restatement import gold_late_restatement
 from eventweir.plans.upkeep.storage import archive_compaction, retention_expiry
+from eventweir.settings import Settings
 from eventweir.sources.tables import Table, folder_date
 from eventweir.sources.topics import read_dump, read_records, write_dump
 from eventweir.sources.warehouse import Warehouse
-from tests.helpers import assert_same_rows, distinct_rows, read_rows, rows_of
+from tests.helpers import DataFolder, assert_same_rows, at, distinct_rows, example, read_rows, record, rows_of
 
 
 def test_merging_the_same_payments_again_changes_nothing(spark, small, settings):
@@ -42,19 +45,53 @@ def test_a_restatement_rewrites_only_late_days_and_only_once(spark, tiny, settin
     late_days = {str(row.event_date) for row in first}
     assert set(map(folder_date, table.current.changed)) == late_days < set(map(folder_date, table.folders()))
     stored = rows_of(table.read())
-    gold_late_restatement(spark, tiny, settings)
+    assert sorted(gold_late_restatement(spark, tiny, settings).collect()) == sorted(first)
     assert_same_rows(rows_of(table.read()), stored)
 
 
-def test_a_later_restatement_publishes_the_new_days_too(spark, tiny, data, settings):
+def test_a_later_restatement_publishes_the_new_days_despite_an_event_from_the_future(spark, tiny, data, settings):
     deliveries = sorted(read_rows(tiny, ACTIVITY.archive), key=lambda row: row["ingestion_time"])
-    for part in (deliveries[:250], deliveries[250:]):
+    early = {**deliveries[0], "event_id": "from_the_future", "event_time": at("2026-03-01")}
+    for part in ([early, *deliveries[:250]], deliveries[250:]):
         gold_late_restatement(spark, data.add(ACTIVITY.archive, part).path, settings)
     table = Warehouse(spark, settings.warehouse).table("gold", "gold_daily_activity")
-    expected = Counter((e["event_time"].date(), e["region"]) for e in distinct_rows(tiny, ACTIVITY.archive))
+    expected = Counter((e["event_time"].date(), e["region"]) for e in distinct_rows(data.path, ACTIVITY.archive))
     assert {(row.event_date, row.region): row.events for row in table.read().collect()} == expected
 
 
+STORED_BY = {
+    "retention_expiry": "deliveries/order_events",
+    "archive_compaction": "deliveries/activity_events",
+    "payments_current_merge": "silver/silver_current_payments",
+    "file_replay_backfill": "history/payment_events",
+    "gold_late_restatement": "gold/gold_daily_activity",
+}
+
+
+@pytest.mark.parametrize("name", STORED_BY)
+def test_after_the_archives_have_grown_the_stored_rows_are_those_of_a_fresh_run(spark, tiny, tmp_path, run_ahead, name):
+    def check(name):
+        session, folder = spark.newSession(), DataFolder(tmp_path / name, tiny)
+
+        def stored_after_run(warehouse):
+            settings = Settings(warehouse=str(tmp_path / warehouse / name), retries=0)
+            all_jobs()[name](session, folder.path, settings)
+            return rows_of(Table(session, f"{settings.warehouse}/{STORED_BY[name]}").read())
+
+        # The topic brings another version of an event that the archive gets only later.
+        archived_later = read_rows(tiny, PAYMENT.archive)[1]
+        rival = {**example(tiny, PAYMENT), "event_id": archived_later["event_id"], "payment_id": "pay_rival"}
+        folder.add("topic_records", [*read_rows(tiny, "topic_records"), record(-1, "2025-04-01", json.dumps(rival), PAYMENT.topic)])
+        for part in range(2):
+            for domain in DOMAINS:
+                folder.add(domain.archive, read_rows(tiny, domain.archive)[part::2])
+            grown = stored_after_run("kept")
+        assert grown
+        assert_same_rows(grown, stored_after_run("fresh"))
+
+    run_ahead(check)
+
+
 def test_expiry_follows_its_setting_and_rewrites_nothing(spark, tiny, settings):
     first = retention_expiry(spark, tiny, settings, retention_days=3).collect()
     assert all(row.rows_after == (row.rows_before if row.age_days < 3 else 0) for row in first)
