@@ -10,14 +10,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from eventweir.functions.columns import named
 from eventweir.llm.merging import merge_words
 from eventweir.llm.other_columns import OtherColumns
 from eventweir.llm.ragged import Ragged
 from eventweir.llm.vocabularies import BytePairVocabulary
-from eventweir.llm.word_exchange import BLOCK_BYTES, AnsweredBlock, WordExchange
-from eventweir.llm.workers import share, ship_package
+from eventweir.llm.word_exchange import BLOCK_BYTES, AnsweredTexts, WordExchange
+from eventweir.llm.workers import prepare_workers, share
 from eventweir.operators.frames import small_frame
+from eventweir.sources.scratch import materialize
 
+_IDS_PER_RUN = 16
 _UNKNOWN = "\N{REPLACEMENT CHARACTER}".encode()
 
 
@@ -37,9 +40,9 @@ def encode(
         ids = merge_words(words, shared.value)
         return Ragged(ids.values.astype(id_type), ids.lengths).to_binary()
 
-    def in_text_order(block: AnsweredBlock) -> list[pa.Array]:
-        ids = Ragged.from_binary(block.answers.take(block.slots), id_type)
-        return [ids.joined(block.words_per_text).to_lists(pa.int32())]
+    def in_text_order(texts: AnsweredTexts) -> list[pa.Array]:
+        ids = Ragged.from_binary(texts.answers.take(texts.slots), id_type)
+        return [ids.joined(texts.words_per_text).to_lists(pa.int32())]
 
     keep = OtherColumns(docs, text, "token_ids")
     exchange = WordExchange(docs, text, lambda value: shared.value.pre_tokens(value), keep, block_bytes=block_bytes)
@@ -56,25 +59,26 @@ def decode(
     broadcast, so a row's tokens stay together and are put back by position without a shuffle.
     """
     spark = encoded.sparkSession
-    ship_package(spark)
-    token_bytes = small_frame(spark, vocabulary.tokens.items(), "id int, bytes binary")
+    prepare_workers(spark)
+    token_bytes = F.broadcast(materialize(small_frame(spark, vocabulary.tokens.items(), "id int, bytes binary")))
     others = OtherColumns(encoded, "decoded", *([] if keep_ids else [ids]))
-    rows = encoded.select(others.packed.alias("row"), F.col(ids).alias("ids"))
-    tokens = rows.select("row", F.size("ids").alias("size"), F.posexplode_outer("ids").alias("position", "id"))
-    tokens = tokens.join(F.broadcast(token_bytes), "id", "left")
-    # A row travels with its last token only.
-    is_last = F.coalesce(F.col("position") == F.col("size") - 1, F.lit(True))
-    missing = F.when(F.col("position").isNull(), F.lit(b"")).otherwise(F.lit(_UNKNOWN))
-    pieces = tokens.select(
-        F.when(is_last, F.col("row")).alias("row"),
-        F.coalesce("position", F.lit(0)).alias("position"),
-        F.coalesce("bytes", missing).alias("bytes"),
-    )
+    rows = encoded.select(*named(row=others.packed, ids=F.col(ids), size=F.greatest(F.size(ids), F.lit(0))))
+
+    # A join costs far less than a row, so each exploded row takes a run of ids through several joins.
+    starts = F.sequence(F.lit(0), F.greatest(F.col("size") - 1, F.lit(0)), F.lit(_IDS_PER_RUN))
+    runs, spelled = rows.select("*", F.posexplode(starts).alias("position", "start")), []
+    for n in range(_IDS_PER_RUN):
+        place = F.col("start") + n
+        runs = runs.join(token_bytes.toDF(f"id_{n}", f"bytes_{n}"), F.get("ids", place) == F.col(f"id_{n}"), "left")
+        spelled.append(F.when(place < F.col("size"), F.coalesce(f"bytes_{n}", F.lit(_UNKNOWN))).otherwise(F.lit(b"")))
+    # A row's other columns travel with its last run only.
+    is_last = F.col("start") + _IDS_PER_RUN >= F.col("size")
+    pieces = runs.select(F.when(is_last, F.col("row")).alias("row"), "position", F.concat(*spelled).alias("bytes"))
     layout = StructType([pieces.schema["row"]]).add("decoded", "binary")
-    return pieces.mapInArrow(_concatenate_tokens, layout).select(*others.unpacked("row"), "decoded")
+    return pieces.mapInArrow(_concatenate_runs, layout).select(*others.unpacked("row"), "decoded")
 
 
-def _concatenate_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _concatenate_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     begun, expected = bytearray(), 0
     for batch in filter(len, batches):
         is_last = batch["row"].is_valid().to_numpy(zero_copy_only=False)
@@ -83,8 +87,8 @@ def _concatenate_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
         if positions[0] != expected or (positions[1:] != following[:-1]).any():
             raise RuntimeError("the tokens of a row did not arrive in the order of their positions")
         expected, ends = following[-1], np.flatnonzero(is_last)
-        tokens_per_row = np.diff(ends + 1, prepend=0, append=len(batch))
-        *ended, rest = Ragged.from_binary(batch["bytes"]).joined(tokens_per_row).to_binary().to_pylist()
+        runs_per_row = np.diff(ends + 1, prepend=0, append=len(batch))
+        *ended, rest = Ragged.from_binary(batch["bytes"]).joined(runs_per_row).to_binary().to_pylist()
         if ended:
             ended[0], begun = bytes(begun) + ended[0], bytearray()
             yield pa.record_batch({"row": batch["row"].take(ends), "decoded": pa.array(ended, pa.binary())})

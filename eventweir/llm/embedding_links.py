@@ -25,7 +25,7 @@ from eventweir.functions.columns import named, or_zero
 from eventweir.llm.ragged import Ragged
 from eventweir.llm.tiles import least_ids, local_roots, tile_pairs
 from eventweir.llm.vectors import as_matrix, is_usable
-from eventweir.llm.workers import ship_package
+from eventweir.llm.workers import prepare_workers
 from eventweir.operators.skew import join_lookup
 from eventweir.sources.scratch import materialize, materialize_counted, materialize_with
 
@@ -84,7 +84,7 @@ def link_embeddings(
     A shorter vector is filled up with zeros. Repeated rows link with each other. A null id is never
     the least one, so only a component without any id is labelled null.
     """
-    ship_package(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     rows = rows.select(*named(id=F.col(id_column), vector=F.col(vector), group=F.col(group) if group else F.lit(0)))
     # Equal vectors are compared once. They are recognised by a digest of 128 bits.
     comparable = is_usable("vector") & F.col("group").isNotNull()

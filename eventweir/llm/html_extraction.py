@@ -22,7 +22,7 @@ from eventweir.llm.html_articles import article_text
 from eventweir.llm.html_pages import read_page
 from eventweir.llm.other_columns import OtherColumns
 from eventweir.llm.texts import or_empty
-from eventweir.llm.workers import ship_package
+from eventweir.llm.workers import prepare_workers
 from eventweir.llm.wrappers import PAGE, Node, absorb
 from eventweir.operators.skew import join_lookup
 
@@ -44,7 +44,7 @@ def infer_wrappers(pages: DataFrame, url: str = "url", html: str = "html", max_n
     A wrapper stops growing at `max_nodes`, which bounds memory. No text is lost by that: a part of
     a page that the wrapper lacks is judged by that page alone.
     """
-    ship_package(pages.sparkSession)
+    prepare_workers(pages.sparkSession)
 
     def aligned(partials: DataFrame) -> DataFrame:
         ordered = partials.repartition("host", "share").sortWithinPartitions("host", "share", "shape")
@@ -67,7 +67,7 @@ def extract_articles(
     or empty HTML gives an empty text. Pages without a host share one wrapper. Copies of a page are
     no evidence that its text belongs to the template.
     """
-    ship_package(pages.sparkSession)
+    prepare_workers(pages.sparkSession)
     wrappers = infer_wrappers(pages, url, html) if wrappers is None else wrappers
 
     @F.arrow_udf("string")

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from eventweir.functions.columns import ColumnOrName, constant, named
 from eventweir.llm.ragged import Ragged
 from eventweir.llm.texts import or_empty
-from eventweir.llm.workers import share, ship_package
+from eventweir.llm.workers import prepare_workers, share
 
 UNDETERMINED = "und"
 
@@ -86,7 +86,7 @@ def fit_languages(
     labelled: DataFrame, text: str = "text", lang: str = "lang", settings: LanguageSettings = LanguageSettings()
 ) -> LanguageModel:
     """Learn from the whole texts that have a label and a letter. Without any, no language is known."""
-    ship_package(labelled.sparkSession)
+    prepare_workers(labelled.sparkSession)
     examples = labelled.select(*named(text=F.col(text), lang=F.col(lang).cast("string")))
     examples = examples.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     sample = _sample(examples, settings)

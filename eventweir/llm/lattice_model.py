@@ -20,7 +20,7 @@ from eventweir.llm.lattice import PieceScores
 from eventweir.llm.other_columns import OtherColumns
 from eventweir.llm.ragged import Ragged
 from eventweir.llm.texts import lowered_words
-from eventweir.llm.word_exchange import BLOCK_BYTES, AnsweredBlock, WordExchange
+from eventweir.llm.word_exchange import BLOCK_BYTES, AnsweredTexts, WordExchange
 from eventweir.llm.workers import share
 from eventweir.sources.scratch import materialize_with
 
@@ -82,16 +82,16 @@ def score_texts(
     def base_score(count: np.ndarray | int) -> np.ndarray:
         return np.log10((count + smoothing) / (tokens + smoothing * (distinct_tokens + 1)))
 
-    def text_figures(block: AnsweredBlock) -> list[pa.Array]:
-        words = Ragged.from_binary(block.answers, _WORD_FIGURES).values
+    def text_figures(texts: AnsweredTexts) -> list[pa.Array]:
+        words = Ragged.from_binary(texts.answers, _WORD_FIGURES).values[texts.slots]
 
         def total(per_word: np.ndarray) -> np.ndarray:
-            return Ragged(per_word[block.slots], block.words_per_text).sums()
+            return Ragged(per_word, texts.words_per_text).sums()
 
         return [
-            pa.array(block.words_per_text.astype(np.int64) + 1),
+            pa.array(texts.words_per_text.astype(np.int64) + 1),
             pa.array(total(words["count"] > 0) + (ends > 0)),
-            pa.array(np.full(len(block.words_per_text), tokens)),
+            pa.array(np.full(len(texts.words_per_text), tokens)),
             pa.array(total(base_score(words["count"])) + base_score(ends)),
             pa.array((total(words["log_likelihood"]) + math.log(end_probability)) / math.log(10)),
         ]

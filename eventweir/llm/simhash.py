@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from eventweir.functions.columns import ColumnOrName, constant, named
 from eventweir.llm.texts import lowered_words, or_empty
 from eventweir.llm.tiles import least_ids, local_roots, tile_pairs
-from eventweir.llm.workers import ship_package
+from eventweir.llm.workers import prepare_workers
 from eventweir.operators.frames import top_per_group
 from eventweir.operators.skew import broadcast_if_small, join_lookup
 from eventweir.sources.scratch import materialize_counted, materialize_with
@@ -53,7 +53,7 @@ def fingerprint(spark: SparkSession, text: ColumnOrName, shingle_words: int = 3)
     A bit is set if it is set in the XXH64 of more than half of the text's shingles, repeats
     included. A text of fewer words is one shingle; one that is null or has no word gets 0.
     """
-    ship_package(spark)
+    prepare_workers(spark)
 
     @F.arrow_udf("long")
     def simhash(texts: pa.Array) -> pa.Array:
@@ -117,7 +117,7 @@ def link_fingerprints(nodes: DataFrame, count: int, settings: SimHashSettings =
     steps = [step for step in _steps(len(widths), settings.radius, max(widths), base) if step >= 0]
     partners = F.transform(constant(steps, "array<bigint>"), lambda step: F.col("cell") + step)
     rows = nodes.select("node", *named(cell=cell, member=F.col("node")))
-    ship_package(nodes.sparkSession)
+    prepare_workers(nodes.sparkSession)
     pairs = tile_pairs(rows, count, settings.tile_size, partners)
     return pairs.mapInArrow(partial(_compare_tiles, radius=settings.radius), "node long, root long")
 

@@ -19,7 +19,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, wraps
 
 import numpy as np
 import pyarrow as pa
@@ -34,20 +34,22 @@ from eventweir.functions.columns import named, or_zero
 from eventweir.llm.other_columns import OtherColumns
 from eventweir.llm.ragged import Ragged, spans, whole
 from eventweir.llm.texts import or_empty
-from eventweir.llm.workers import ship_package
+from eventweir.llm.workers import prepare_workers
 from eventweir.session import parallelism
 from eventweir.sources.scratch import materialize_bucketed
 
 BLOCK_BYTES = 16 << 20
-_WORDS_PER_SHARD = 1_000_000
+_WORDS_PER_SHARD = 500_000
+_WORDS_AT_ONCE = 250_000
+_PARTS_PER_BLOCK = 8
 _ROW_BYTES = 64
 _PARCEL = "shard int, block long, content binary, lengths array<int>"
 _ENCODINGS = {"word": "DELTA_BYTE_ARRAY", "count": "BYTE_STREAM_SPLIT", "slot": "BYTE_STREAM_SPLIT"}
 
 
 @dataclass(frozen=True)
-class AnsweredBlock:
-    """The texts of a block: the word at position p has the answer `answers[slots[p]]`."""
+class AnsweredTexts:
+    """Some texts of a block: the word at position p has the answer `answers[slots[p]]`."""
 
     answers: pa.Array
     slots: np.ndarray
@@ -56,7 +58,7 @@ class AnsweredBlock:
 
 Split = Callable[[str], pa.Array]
 Answer = Callable[[pa.Array, np.ndarray], pa.Array]
-Assemble = Callable[[AnsweredBlock], Sequence[pa.Array]]
+Assemble = Callable[[AnsweredTexts], Sequence[pa.Array]]
 
 
 class WordExchange:
@@ -75,7 +77,7 @@ class WordExchange:
         counted: Column | None = None,
         block_bytes: int = BLOCK_BYTES,
     ) -> None:
-        ship_package(rows.sparkSession)
+        prepare_workers(rows.sparkSession)
         counted = F.lit(False) if counted is None else F.coalesce(counted, F.lit(False))
         texts = rows.select(*named(text=or_empty(text), counted=counted, kept=keep.packed))
         layout = StructType.fromDDL("words binary, slots binary, words_per_text array<int>, distinct_words int")
@@ -94,20 +96,20 @@ class WordExchange:
 
     def word_counts(self) -> DataFrame:
         """Each `word` of the counted rows, and its `count` there."""
-        return self._by_shard().applyInArrow(_count_shard, "word binary, count long")
+        return self._by_shard().applyInArrow(lambda parcels: _count_shard(parcels), "word binary, count long")
 
     def resolve(self, answer: Answer, assemble: Assemble, columns: str) -> DataFrame:
         """One row for every input row: its kept columns, and then `columns`, given as DDL.
 
         `answer(words, counts)` gives a byte string for each of some distinct words, knowing their
-        counts in the whole corpus. `assemble(block)` gives the `columns` for the texts of a block.
+        counts in the whole corpus. `assemble(texts)` gives the `columns` for some answered texts.
         """
         answers = self._by_shard().applyInArrow(lambda parcels: _answer_shard(parcels, answer), _PARCEL)
         result = StructType([*self._kept, *StructType.fromDDL(columns)]).toNullable()
         # Renaming tells the two sides apart, which come from the same table.
         by_block = answers.withColumnRenamed("block", "to_block").groupBy("to_block")
-        reassemble = _reassembler(self._shards, assemble, result.names)
-        return self._blocks.groupBy("block").cogroup(by_block).applyInArrow(reassemble, result)
+        both, arguments = self._blocks.groupBy("block").cogroup(by_block), (self._shards, assemble, result.names)
+        return both.applyInArrow(lambda block, parcels: _reassemble(block, parcels, *arguments), result)
 
     def _by_shard(self) -> GroupedData:
         post = partial(_post_parcels, shards=self._shards)
@@ -116,41 +118,61 @@ class WordExchange:
 
 
 def _cut_blocks(batches: Iterator[pa.RecordBatch], split: Split, block_bytes: int) -> Iterator[pa.RecordBatch]:
-    """Blocks of four quarters. A task's last block has up to six, which spares it a tiny one."""
-    waiting: list[pa.RecordBatch] = []
-    sizes: list[int] = []
-    for batch in batches:
-        row_bytes = pc.binary_length(batch["text"]).to_numpy() + _ROW_BYTES
-        row_bytes += batch["kept"].nbytes // max(len(batch), 1)
-        for span in spans(row_bytes, max(block_bytes // 4, 1)):
-            waiting.append(batch[span])
-            sizes.append(int(row_bytes[span].sum()))
-            if sum(sizes) > 1.5 * block_bytes:
+    """Blocks of about `block_bytes`. A task's last one may be half as large again, which spares it a tiny one."""
+    parts: list[_Part] = []
+    for batch in filter(len, batches):
+        row_bytes = pc.binary_length(batch["text"]).to_numpy() + _ROW_BYTES + batch["kept"].nbytes // len(batch)
+        for span in spans(row_bytes, max(block_bytes // _PARTS_PER_BLOCK, 1)):
+            parts.append(_Part(batch[span], split, int(row_bytes[span].sum())))
+            if sum(sizes := [part.size for part in parts]) > 1.5 * block_bytes:
                 first = spans(np.array(sizes), block_bytes)[0]
-                yield _block(pa.Table.from_batches(waiting[first]), split)
-                del waiting[first], sizes[first]
-    if sum(sizes):
-        yield _block(pa.Table.from_batches(waiting), split)
+                yield _block(parts[first])
+                del parts[first]
+    if parts:
+        yield _block(parts)
+
+
+class _Part:
+    """Some texts, exploded into words. Only the distinct words are held as strings."""
+
+    def __init__(self, texts: pa.RecordBatch, split: Split, size: int) -> None:
+        exploded = [split(text.as_py()) for text in texts["text"]]
+        self.words, self.size = pa.concat_arrays(exploded).dictionary_encode(), size
+        # Unlike a slice, a copy lets go of the batch with all its text.
+        rows = texts.select(["counted", "kept"]).take(np.arange(len(texts)))
+        self.rows = rows.append_column("words", pa.array(map(len, exploded), pa.int32()))
+
 
+def _returning_memory(function: Callable) -> Callable:
+    """Workers are reused, and Arrow would otherwise keep the peak of each step to itself."""
 
-def _block(texts: pa.Table, split: Split) -> pa.RecordBatch:
-    exploded = [split(text.as_py()) for text in texts["text"]]
-    words_per_text = np.fromiter(map(len, exploded), np.int32)
-    coded = pa.concat_arrays(exploded).dictionary_encode()
-    del exploded
-    found, distinct = coded.indices.to_numpy(), len(coded.dictionary)
-    counted = np.repeat(texts["counted"].to_numpy(), words_per_text)
-    words = pa.table({"word": coded.dictionary, "count": np.bincount(found[counted], minlength=distinct)})
+    @wraps(function)
+    def step(*arguments):
+        result = function(*arguments)
+        pa.default_memory_pool().release_unused()
+        return result
+
+    return step
+
+
+@_returning_memory
+def _block(parts: list[_Part]) -> pa.RecordBatch:
+    texts = pa.Table.from_batches([part.rows for part in parts])
+    coded = pa.chunked_array([part.words for part in parts]).unify_dictionaries().chunks
+    distinct, found = coded[0].dictionary, [chunk.indices.to_numpy() for chunk in coded]
+    counted = (np.repeat(*(part.rows[name].to_numpy(False) for name in ("counted", "words"))) for part in parts)
+    counts = sum(np.bincount(own[chosen], minlength=len(distinct)) for own, chosen in zip(found, counted))
+    uses = sum(np.bincount(own, minlength=len(distinct)) for own in found)
 
     # Frequent words get the small numbers and equally frequent ones are sorted, for the sake of compression.
-    by_frequency = pa.table({"uses": np.bincount(found, minlength=distinct), "word": coded.dictionary})
-    order = pc.sort_indices(by_frequency, [("uses", "descending"), ("word", "ascending")]).to_numpy()
-    slots = np.argsort(order).astype(np.int32)[found]
+    words = pa.table({"word": distinct, "count": counts, "uses": uses})
+    order = pc.sort_indices(words, [("uses", "descending"), ("word", "ascending")]).to_numpy()
+    slot_of_word = np.argsort(order).astype(np.int32)
     return pa.record_batch({
-        "words": [_pack(words.take(order))],
-        "slots": [_pack(pa.table({"slot": slots}))],
-        "words_per_text": [words_per_text],
-        "distinct_words": pa.array([distinct], pa.int32()),
+        "words": [_pack(words.drop_columns("uses").take(order))],
+        "slots": [_pack(pa.table({"slot": pa.chunked_array([slot_of_word[own] for own in found])}))],
+        "words_per_text": [texts["words"].to_numpy()],
+        "distinct_words": pa.array([len(distinct)], pa.int32()),
         "kept": pa.ListArray.from_arrays([0, len(texts)], whole(texts["kept"])),
     })
 
@@ -202,11 +224,13 @@ def _distinct(parcels: pa.Table) -> tuple[pa.DictionaryArray, np.ndarray]:
     return coded, counts.astype(np.int64)
 
 
+@_returning_memory
 def _count_shard(parcels: pa.Table) -> pa.Table:
     coded, counts = _distinct(parcels)
     return pa.table({"word": coded.dictionary, "count": counts}).filter(counts > 0)
 
 
+@_returning_memory
 def _answer_shard(parcels: pa.Table, answer: Answer) -> pa.Table:
     coded, counts = _distinct(parcels)
     answers = answer(coded.dictionary, counts).take(coded.indices)
@@ -214,12 +238,10 @@ def _answer_shard(parcels: pa.Table, answer: Answer) -> pa.Table:
     return pa.table({"shard": parcels["shard"], "block": parcels["block"], **_parcels(answers, per_parcel)})
 
 
-def _reassembler(shards: int, assemble: Assemble, names: list[str]) -> Callable[[pa.Table, pa.Table], pa.Table]:
-    def reassemble(block: pa.Table, parcels: pa.Table) -> pa.Table:
-        posted = np.argsort(_shard_of(_unpack(block["words"][0])["word"], shards), kind="stable")
-        answers = _contents(parcels.sort_by("shard")) if len(posted) else pa.array([], pa.binary())
-        slots = _unpack(block["slots"][0])["slot"].to_numpy()
-        answered = AnsweredBlock(answers.take(np.argsort(posted)), slots, block["words_per_text"][0].values.to_numpy())
-        return pa.table([*block["kept"][0].values.flatten()[:-1], *assemble(answered)], names)
-
-    return reassemble
+@_returning_memory
+def _reassemble(block: pa.Table, parcels: pa.Table, shards: int, assemble: Assemble, names: list[str]) -> pa.Table:
+    posted = np.argsort(_shard_of(_unpack(block["words"][0])["word"], shards), kind="stable")
+    answers = _contents(parcels.sort_by("shard")).take(np.argsort(posted)) if len(posted) else pa.array([], pa.binary())
+    texts = Ragged(_unpack(block["slots"][0])["slot"].to_numpy(), block["words_per_text"][0].values.to_numpy())
+    results = zip(*(assemble(AnsweredTexts(answers, *some)) for _, some in texts.chunks(_WORDS_AT_ONCE)))
+    return pa.table([*block["kept"][0].values.flatten()[:-1], *map(pa.chunked_array, results)], names)

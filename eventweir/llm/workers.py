@@ -18,13 +18,20 @@ from eventweir.sources.scratch import shared_root
 
 Model = TypeVar("Model")
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _ARCHIVE = "eventweir-workers.zip"
 _served: weakref.WeakSet = weakref.WeakSet()
 _lock = threading.Lock()
 
 
-def ship_package(spark: SparkSession) -> None:
-    """Make this library importable on executors that do not have it installed."""
+def prepare_workers(spark: SparkSession) -> None:
+    """Make this library importable on executors that do not have it installed, and keep their batches small.
+
+    A batch is copied several times on its way to Python, outside the JVM's heap. So unless the
+    session has chosen a size for Arrow batches, it gets an eighth of Spark's default.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, "8m")
     context = spark.sparkContext
     with _lock:
         if context in _served:
@@ -40,7 +47,7 @@ def ship_package(spark: SparkSession) -> None:
 
 def share(spark: SparkSession, model: Model) -> Broadcast[Model]:
     """Broadcast a model whose size does not depend on the data, with the code that it needs."""
-    ship_package(spark)
+    prepare_workers(spark)
     return spark.sparkContext.broadcast(model)
 
 
