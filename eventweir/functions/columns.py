@@ -18,6 +18,11 @@ def column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def quoted(name: str) -> str:
+    """A name in a form that means just that name, even if it has dots or backticks in it."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def named(**columns: Column) -> list[Column]:
     """The columns aliased to their keywords, for `select` and `agg`."""
     return [value.alias(name) for name, value in columns.items()]

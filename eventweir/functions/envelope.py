@@ -5,13 +5,14 @@ from __future__ import annotations
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventweir.domains import ENVELOPE
 from eventweir.functions.columns import ColumnOrName, column
-from eventweir.functions.json_values import instant_member, int_member, string_member
+from eventweir.functions.json_values import instant_value, int_value, member, string_value
 from eventweir.functions.times import utc_text
+from eventweir.operators.frames import with_computed_once
 
 # The printed form of an envelope in audit logs.
 ENVELOPE_FORMAT = (
@@ -19,12 +20,18 @@ ENVELOPE_FORMAT = (
     "producerVersion='%s', schemaVersion=%s, sourceSystem='%s', partitionKey='%s', traceId='%s'}"
 )
 
-_READERS = {"string": string_member, "int": int_member, "timestamp": instant_member}
+_READERS = {"string": string_value, "int": int_value, "timestamp": instant_value}
 
 
 def envelope_field(name: str) -> Column:
     """One envelope field of a parsed record, null unless the member has the right type."""
-    return _READERS[ENVELOPE[name]](name).alias(name)
+    return _READERS[ENVELOPE[name]](member(name)).alias(name)
+
+
+def with_envelope(parsed: DataFrame) -> DataFrame:
+    """Add every `envelope_field` to parsed records, looking each member up only once."""
+    members = with_computed_once(parsed, **{name: member(name) for name in ENVELOPE})
+    return members.withColumns({name: _READERS[kind](F.col(name)) for name, kind in ENVELOPE.items()})
 
 
 def envelope_is_valid() -> Column:

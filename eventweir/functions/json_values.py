@@ -138,11 +138,15 @@ def number_member(name: str) -> Column:
     return F.when(json_type(member(name)) == "number", member(name, "double"))
 
 
-def int_member(name: str) -> Column:
-    """A member that is a whole number and fits 32 bits."""
-    return F.when(is_whole_number(member(name)), member(name, "int"))
+def string_value(value: Column) -> Column:
+    return F.when(F.schema_of_variant(value) == "STRING", value.try_cast("string"))
 
 
-def instant_member(name: str) -> Column:
-    """A member in the wire format of instants, which no value but a string can look like."""
-    return parse_instant(member(name, "string"))
+def int_value(value: Column) -> Column:
+    """A variant that is a whole number and fits 32 bits."""
+    return F.when(is_whole_number(value), value.try_cast("int"))
+
+
+def instant_value(value: Column) -> Column:
+    """A variant in the wire format of instants, which no value but a string can look like."""
+    return parse_instant(value.try_cast("string"))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from eventweir.functions.columns import any_of
 from eventweir.functions.times import HOUR, floor_time, utc_date
+from eventweir.operators.frames import small_frame
 from eventweir.sources.tables import Table, folder_date
 
 # More spans are joined across their shortest gaps, which keeps the pushed-down filter small.
@@ -33,6 +34,12 @@ def rows_during(table: Table, time: str, spans: DataFrame, *, located: bool = Fa
     return table.read(table.folders(dates), located=located).where(any_of([F.col(time).between(*b) for b in bounds]))
 
 
+def rows_between(table: Table, time: str, first_micros: int, last_micros: int) -> DataFrame:
+    """The rows of one span, ends included."""
+    span = small_frame(table.spark, [(first_micros, last_micros)], "first timestamp, last timestamp")
+    return rows_during(table, time, span)
+
+
 def _merged(spans: DataFrame) -> list[tuple[_Bound, _Bound]]:
     """Disjoint spans that cover all given ones. One row is collected per hour in which a span begins."""
     first, last = spans.columns

@@ -199,7 +199,8 @@ def in_ranges(rows: DataFrame, order: Sequence[str], like: DataFrame) -> DataFra
     if timeline.is_hot is None:
         return rows.repartition(1)
     tasks = min(timeline.slices, parallelism(rows.sparkSession))
-    return timeline.sliced.repartitionById(tasks, F.floor(F.col(SLICE) / timeline.slices * tasks).cast("int")).drop(SLICE)
+    task = F.floor(F.col(SLICE) / timeline.slices * tasks).cast("int")
+    return timeline.sliced.repartitionById(tasks, task).drop(SLICE)
 
 
 def _comparable(name: str, data_type: str) -> Column:

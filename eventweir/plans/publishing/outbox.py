@@ -154,9 +154,10 @@ def publish_outbox_events(
         encoded, found = materialize_with(encode_drafts(drafts, topics, producer), keyless=keyless)
         _require_keys(found["keyless"] if strict else 0)
         messages = encoded.where("outcome = 'published'").select("topic", "message_key", "message_value", *DRAFT_ORDER)
-        send_messages(f"outbox-{step.number:010d}-{step.step:06d}", messages, DRAFT_ORDER, warehouse, settings, producer)
-        rejected = encoded.where("outcome != 'published'")
-        append_once(quarantine, rejected.select("rejected_draft.*", "outcome", utc_date("queued_at").alias("queued_date")), step)
+        send = f"outbox-{step.number:010d}-{step.step:06d}"
+        send_messages(send, messages, DRAFT_ORDER, warehouse, settings, producer)
+        rejected = encoded.where("outcome != 'published'").select("rejected_draft.*", "outcome")
+        append_once(quarantine, rejected.withColumn("queued_date", utc_date("queued_at")), step)
 
     waiting = spread_single_file(stream_table(spark, data_dir, OUTBOX, max_files=None), data_dir, OUTBOX)
     run_batches("outbox", waiting, in_steps("queued_at", relay, warehouse, settings), warehouse, settings)

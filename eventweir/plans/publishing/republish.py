@@ -95,10 +95,13 @@ def archive_republish(
     """Send every archived event to its topic again, once and in event order per key."""
     contracts = load_contracts(spark, data_dir, settings, needed_topics=settings.topics)
 
+    def value_if(domain: Domain) -> Column:
+        event = F.col(domain.name)
+        return F.when(event.isNotNull(), wire_value(event, domain, contracts[settings.topic(domain)]))
+
     def encode(events: DataFrame) -> DataFrame:
         properties = F.coalesce(*[F.col(domain.name)["event_properties"] for domain in DOMAINS])
-        values = [F.when(F.isnotnull(d.name), wire_value(F.col(d.name), d, contracts[settings.topic(d)])) for d in DOMAINS]
-        encoded = with_document(events, properties).withColumn("message_value", F.coalesce(*values))
+        encoded = with_document(events, properties).withColumn("message_value", F.coalesce(*map(value_if, DOMAINS)))
         return encoded.drop(DOCUMENT, *[domain.name for domain in DOMAINS])
 
     events, headers = numbered_events(spark, data_dir, settings)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from eventweir.domains import DOMAINS, ENVELOPE
 from eventweir.functions.business import or_none_label
 from eventweir.functions.columns import named, names_where, or_zero, ratio
-from eventweir.functions.envelope import envelope_field, envelope_is_valid
+from eventweir.functions.envelope import envelope_is_valid, with_envelope
 from eventweir.functions.json_values import (
     DOCUMENT,
     is_whole_number,
@@ -51,7 +51,7 @@ def envelope_validity(spark: SparkSession, data_dir: str, settings: Settings = D
 
     This is a far lighter test than the contract: no field may be missing, mistyped or blank.
     """
-    envelopes = _parsed(spark, data_dir, settings).select(*POSITION, *map(envelope_field, ENVELOPE))
+    envelopes = with_envelope(_parsed(spark, data_dir, settings)).select(*POSITION, *ENVELOPE)
     return envelopes.withColumn("is_valid", envelope_is_valid())
 
 

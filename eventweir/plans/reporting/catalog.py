@@ -9,13 +9,14 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from eventweir.domains import ACTIVITY, DOMAINS
+from eventweir.functions.columns import quoted
 from eventweir.jobs import job
 from eventweir.operators.folds import Fold, current_rows
 from eventweir.session import concurrently
 from eventweir.settings import DEFAULTS, Settings
 from eventweir.sources.tables import Table
 from eventweir.sources.warehouse import Warehouse
-from eventweir.streaming.bronze import bronze_table
+from eventweir.streaming.bronze import bronze_name
 from eventweir.streaming.entities import SESSION_BOOKKEEPING, SESSIONS_TABLE, user_sessions
 from eventweir.streaming.following import follow, require_source
 from eventweir.streaming.layers import ACTIVE_USERS, GOLD_TABLES, update_layers
@@ -34,21 +35,20 @@ def register_namespaces(warehouse: Warehouse, namespaces: Mapping[str, str]) ->
 
     def register(layer: str, table: Table) -> None:
         columns = current_rows(table).drop(*_HIDDEN_COLUMNS[layer]).columns
-        name = f"{_quoted(namespaces[layer])}.{_quoted(table.name)}"
-        selected = ", ".join(map(_quoted, columns))
+        name = f"{quoted(namespaces[layer])}.{quoted(table.name)}"
+        selected = ", ".join(map(quoted, columns))
         warehouse.spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT {selected} FROM ({_current_rows_sql(table)})")
 
     for layer, namespace in namespaces.items():
-        warehouse.spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quoted(namespace)}")
+        warehouse.spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(namespace)}")
         concurrently(warehouse.spark, [partial(register, layer, t) for t in warehouse.stored_tables(layer).values()])
 
 
 def _current_rows_sql(table: Table) -> str:
     _write_empty_file(table)
-    levels = "".join(f", '/{name}=', {name}" for name in [table.date_column] if name)
-    stored = f"""(
-        SELECT * FROM parquet.{_quoted(table.data.path)} WHERE array_contains(
-            (SELECT max_by(folders, number) FROM json.{_quoted(table.versions.path)}), concat('load=', load{levels})))"""
+    folder = "'load=' || load" + (f" || '/{table.date_column}=' || {table.date_column}" if table.date_column else "")
+    folders = f"SELECT max_by(folders, number) FROM json.{quoted(table.versions.path)}"
+    stored = f"(SELECT * FROM parquet.{quoted(table.data.path)} WHERE array_contains(({folders}), {folder}))"
     fold = Fold.of(table)
     return fold.sql(stored) if fold else stored
 
@@ -57,14 +57,19 @@ def _write_empty_file(table: Table) -> None:
     """SQL takes a folder's columns from its first file. This one has them all, even in an empty table."""
     columns = table.read([]).drop(table.date_column or "")
     # The more columns, the earlier the name comes.
-    folder = f"load=columns{9999 - len(columns.columns)}" + (f"/{table.date_column}=1970-01-01" if table.date_column else "")
+    folder = f"load=columns{9999 - len(columns.columns)}"
+    if table.date_column:
+        folder += f"/{table.date_column}=1970-01-01"
     if not table.data.exists(folder):
         with table.data.publishing(folder) as draft:
             columns.write.parquet(draft)
 
 
-def _quoted(name: str) -> str:
-    return "`" + name.replace("`", "``") + "`"
+def _update_sessions(warehouse: Warehouse) -> None:
+    activity = warehouse.table("silver", ACTIVITY.silver)
+    sessions = warehouse.table("silver", SESSIONS_TABLE, "last_date")
+    require_source(sessions, activity.name)
+    follow(activity, sessions, lambda _, marks: sessions.overwrite(user_sessions(activity.read()), marks))
 
 
 @job
@@ -87,20 +92,18 @@ def warehouse_catalog(
     warehouse, namespaces = Warehouse(spark, settings.warehouse), {"bronze": bronze, "silver": silver, "gold": gold}
     if load_first:
         update_layers(warehouse, data_dir, replace(settings, keep_running=False))
-        activity, sessions = warehouse.table("silver", ACTIVITY.silver), warehouse.table("silver", SESSIONS_TABLE, "last_date")
-        require_source(sessions, activity.name)
-        follow(activity, sessions, lambda _, marks: sessions.overwrite(user_sessions(activity.read()), marks))
+        _update_sessions(warehouse)
     register_namespaces(warehouse, namespaces)
 
     clocks = [
-        *[("bronze", bronze_table(warehouse, domain).name, "record_time") for domain in DOMAINS],
+        *[("bronze", bronze_name(domain), "record_time") for domain in DOMAINS],
         *[("silver", domain.silver, "event_time") for domain in DOMAINS],
         ("silver", SESSIONS_TABLE, "session_end"),
         *[("gold", metrics.name, "window_start") for metrics in GOLD_TABLES if metrics is not ACTIVE_USERS],
     ]
     figures = [
         f"""SELECT :{layer} AS namespace, '{name}' AS table_name, count(*) AS row_count, max({clock}) AS newest_time
-            FROM {_quoted(namespaces[layer])}.{name}"""
+            FROM {quoted(namespaces[layer])}.{name}"""
         for layer, name, clock in clocks
         if warehouse.table(layer, name).exists
     ]

@@ -23,7 +23,7 @@ from eventweir.sources.topics import read_dump, read_records, write_dump
 from eventweir.sources.warehouse import Warehouse
 from eventweir.streaming.runner import BatchId, take_new_files
 from eventweir.validation.contracts import load_contracts
-from eventweir.validation.intake import SEND_ORDER, quarantine, take_in
+from eventweir.validation.intake import OTHER_TOPICS, SEND_ORDER, quarantine, take_in
 from eventweir.validation.records import Validator
 
 _TASKS_PER_DATE_BUCKET = 8
@@ -99,7 +99,7 @@ def file_replay_backfill(
     own_records = {d: records.where(F.col("topic") == settings.topic(d)) for d in DOMAINS}
     replays = [partial(_replay, warehouse, data_dir, settings, *own, validator) for own in own_records.items()]
     strays = validator.check(records.where(~F.col("topic").isin(settings.topics)))
-    *stages, _ = concurrently(spark, [*replays, partial(quarantine, strays, warehouse, "other_topics")])
+    *stages, _ = concurrently(spark, [*replays, partial(quarantine, strays, warehouse, OTHER_TOPICS)])
 
     def rows(stage: str) -> Column:
         return F.count_if(F.col("stage") == stage)

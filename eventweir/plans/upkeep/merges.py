@@ -26,6 +26,7 @@ from eventweir.validation.intake import take_in
 from eventweir.validation.records import Validator
 
 _STATE = ("order_id", "payment_status", "currency", "payment_amount")
+_INPUTS = ("payment_id", *EVENT_ORDER, *_STATE)
 
 
 def _payment_states(events: DataFrame, *, archived: bool) -> DataFrame:
@@ -66,13 +67,13 @@ def payments_current_merge(
     def load(deliveries: DataFrame, _: BatchId) -> None:
         _take_in_archived(table, read_events(spark, data_dir, PAYMENT), deliveries)
 
-    take_new_files(table.name, data_dir, PAYMENT.archive, load, warehouse, settings, ["payment_id", *EVENT_ORDER, *_STATE])
+    take_new_files(table.name, data_dir, PAYMENT.archive, load, warehouse, settings, _INPUTS)
     before = table.read().select(
         "payment_id", *named(previous_event=F.col("event_id"), previous_status=F.col("payment_status"))
     )
 
     def merge(events: DataFrame) -> None:
-        events, count = materialize_counted(events.select("payment_id", *EVENT_ORDER, *_STATE))
+        events, count = materialize_counted(events.select(*_INPUTS))
         archived = rows_with_keys(read_events(spark, data_dir, PAYMENT).select("event_id"), events, ["event_id"], count)
         new_states = _payment_states(events.join(archived.distinct(), "event_id", "left_anti"), archived=False)
         upsert_winners(table, new_states, ["payment_id"], EVENT_ORDER, operator.gt)

@@ -19,7 +19,7 @@ from eventweir.sources.scratch import materialize_counted
 from eventweir.sources.topics import POSITION, RECORD_COLUMNS
 from eventweir.sources.warehouse import Warehouse
 from eventweir.streaming.silver import SilverTable, silver_tables, stream_into
-from eventweir.validation.intake import OTHER_TOPICS, SEND_ORDER, dead_letter_table, first_sent
+from eventweir.validation.intake import OTHER_TOPICS, SEND_ORDER, dead_letter_table
 from eventweir.validation.records import broken_rules, dead_letters, is_valid
 
 
@@ -28,14 +28,15 @@ def _verdicts(silver: SilverTable, checked: DataFrame, count: int, added: list[s
     members = F.json_tuple("record_value", "event_id", *added).alias("event_id", *added)
     valid = checked.where(is_valid()).select("*", members)
     known = rows_with_keys(silver.table.read().select("event_id"), valid, ["event_id"], count)
-    firsts = valid.groupBy("event_id").agg(F.min(F.struct(*SEND_ORDER)).alias("first")).join(known, "event_id", "left_anti")
+    firsts = valid.groupBy("event_id").agg(F.min(F.struct(*SEND_ORDER)).alias("first"))
+    firsts = firsts.join(known, "event_id", "left_anti")
     outcome = F.when(F.struct(*SEND_ORDER) == F.col("first"), "recovered").otherwise("duplicate")
     passed = join_lookup(valid, firsts, ["event_id"], "left", fact_count=count).withColumn("outcome", outcome)
     return union_all([passed, checked.where(~is_valid())])
 
 
 def _move(warehouse: Warehouse, silver: SilverTable, checked: DataFrame) -> None:
-    silver.insert(first_sent(checked, silver.evolved_domain))
+    silver.recover(checked)
     dead_letter_table(warehouse, silver.domain.subject).overwrite(dead_letters(checked))
 
 
@@ -71,21 +72,22 @@ def dead_letter_redrive(
     report = warehouse.table("quarantine", "last_redrive")
     settings = replace(settings, keep_running=False)
     evolved = replace(settings, added_members=f"{settings.added_members},{new_members}")
-    is_resumed = report.mark("unfinished") == evolved.added_names
+    added = evolved.added_names
+    is_resumed = report.mark("unfinished") == added
     if load_first and not is_resumed:
         stream_into(silver_tables(warehouse, data_dir, settings), warehouse, data_dir, settings)
 
     checked = _checked_again(warehouse, silver_tables(warehouse, data_dir, evolved))
     if not is_resumed:
-        judged = concurrently(spark, [partial(_verdicts, silver, *own, evolved.added_names) for silver, own in checked.items()])
+        judged = concurrently(spark, [partial(_verdicts, silver, *own, added) for silver, own in checked.items()])
         strays = dead_letter_table(warehouse, OTHER_TOPICS)
         verdicts = union_all([*judged, *([strays.read()] if strays.exists else [])]).select(
             *POSITION,
             *named(outcome=F.coalesce("outcome", F.lit("still_invalid")), broken_rules=broken_rules()),
             "event_id",
-            *evolved.added_names,
+            *added,
         )
-        report.overwrite(verdicts, {"unfinished": evolved.added_names})
+        report.overwrite(verdicts, {"unfinished": added})
     concurrently(spark, [partial(_move, warehouse, silver, rows) for silver, (rows, _) in checked.items()])
     report.set_marks({"unfinished": None})
     return report.read()

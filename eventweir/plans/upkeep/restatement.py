@@ -45,8 +45,9 @@ def write_days(table: Table, deliveries: DataFrame, dates: set[str]) -> None:
     in_span = (F.col("event_time") >= start_of_date(F.array_min(days))) & (
         F.col("event_time") < start_of_date(F.date_add(F.array_max(days), 1))
     )
-    affected = deliveries.withColumn("event_date", utc_date("event_time"))
-    table.replace(table.folders(dates), daily_activity(affected.where(in_span & F.array_contains(days, F.col("event_date")))))
+    dated = deliveries.withColumn("event_date", utc_date("event_time"))
+    affected = dated.where(in_span & F.array_contains(days, F.col("event_date")))
+    table.replace(table.folders(dates), daily_activity(affected))
 
 
 @job
@@ -63,7 +64,8 @@ def gold_late_restatement(
     table = warehouse.table("gold", "gold_daily_activity", "event_date")
 
     def apply(new_deliveries: DataFrame, _: BatchId) -> None:
-        is_late = dict(new_deliveries.groupBy(utc_date("event_time").cast("string")).agg(F.max(_days_late()) > 0).collect())
+        by_date = new_deliveries.groupBy(utc_date("event_time").cast("string"))
+        is_late = dict(by_date.agg(F.max(_days_late()) > 0).collect())
         restated = set()
         if table.exists:
             restated = table.dates_of(table.read(table.folders(is_late.keys())).where("max_days_late > 0"))

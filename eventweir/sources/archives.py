@@ -80,7 +80,8 @@ def read_events(
     Ask for them `spread` over the cores if JSON is going to be read or written for every row.
     """
     if isinstance(data_dir, StoredSilver):
-        stored = on_dates(Warehouse(spark, data_dir.warehouse).table("silver", domain.silver).read(), "event_date", dates)
+        table = Warehouse(spark, data_dir.warehouse).table("silver", domain.silver)
+        stored = on_dates(table.read(), "event_date", dates)
         sent = stored.schema[AS_SENT].dataType.names if AS_SENT in stored.columns else []
         return stored.select(*[f"{AS_SENT}.{name}" if name in sent else name for name in domain.layout])
     events = on_dates(read_table(spark, data_dir, domain.archive), "event_time", dates)

@@ -38,7 +38,8 @@ def kafka_source_options(settings: Settings, topics: Sequence[str], tasks: int)
         "minPartitions": str(tasks),
     }
     if settings.start_time:
-        options["startingTimestamp"] = str(math.ceil(round(parse_iso_instant(settings.start_time).timestamp() * 1000, 3)))
+        milliseconds = round(parse_iso_instant(settings.start_time).timestamp() * 1000, 3)
+        options["startingTimestamp"] = str(math.ceil(milliseconds))
         options["startingOffsetsByTimestampStrategy"] = "latest"
     else:
         offsets = {topic: own for topic, own in (settings.start_offsets or {}).items() if topic in topics}
@@ -103,7 +104,8 @@ def _subscribed(log: DataFrame, data_dir: str, settings: Settings, topics: Seque
     offset = F.col("record_offset")
     wanted = log if topics is None else log.where(F.col("topic").isin(*topics))
     if settings.start_time:
-        later = read_table(log.sparkSession, data_dir, LOG).where(F.col("record_time") >= instant_literal(settings.start_time))
+        is_later = F.col("record_time") >= instant_literal(settings.start_time)
+        later = read_table(log.sparkSession, data_dir, LOG).where(is_later)
         starts = later.groupBy("topic", "partition_no").agg(F.min(offset)).collect()
         wanted = wanted.where(any_of([in_partition(*place) & (offset >= start) for *place, start in starts]))
     elif settings.start_offsets:

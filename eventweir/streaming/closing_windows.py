@@ -19,9 +19,9 @@ from eventweir.functions.times import SECOND, utc_date
 from eventweir.jobs import job
 from eventweir.operators.arrival import ingestion_instants
 from eventweir.operators.folds import each
-from eventweir.operators.frames import small_frame, union_all
+from eventweir.operators.frames import union_all
 from eventweir.operators.skew import join_lookup
-from eventweir.operators.time_spans import rows_during
+from eventweir.operators.time_spans import rows_between
 from eventweir.session import concurrently
 from eventweir.settings import DEFAULTS, Settings
 from eventweir.sources.archives import stream_table
@@ -99,9 +99,10 @@ class _ClosingWindows:
 
     def open_windows(self) -> DataFrame:
         """The metrics of the accepted events whose windows have not been written yet."""
-        span = small_frame(self._warehouse.spark, [(self._open_from, self._clock.newest)], "first timestamp, last timestamp")
-        is_recent = self._open_from > _NEVER
-        events = rows_during(self._ledger, "event_time", span) if is_recent else self._ledger.read()
+        if self._open_from > _NEVER:
+            events = rows_between(self._ledger, "event_time", self._open_from, self._clock.newest)
+        else:
+            events = self._ledger.read()
         return self._metrics.compute(events.where("accepted"))
 
     @property

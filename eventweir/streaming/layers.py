@@ -81,7 +81,8 @@ class _DomainLayers:
 
 def update_layers(warehouse: Warehouse, data_dir: str, settings: Settings, *, rebuild: bool = False) -> None:
     """Bring bronze, silver and gold up to date with the topics or, with `rebuild`, with bronze alone."""
-    layers = {silver.domain: _DomainLayers(warehouse, silver) for silver in silver_tables(warehouse, data_dir, settings)}
+    silvers = silver_tables(warehouse, data_dir, settings)
+    layers = {silver.domain: _DomainLayers(warehouse, silver) for silver in silvers}
     if rebuild:
         concurrently(warehouse.spark, [own.rebuild for own in layers.values()])
     else:

@@ -40,7 +40,8 @@ def as_facts(events: DataFrame, **other_facts: Sequence[str]) -> DataFrame:
     """
 
     def fact(name: str, columns: Sequence[str]) -> Column:
-        return F.struct(F.lit(name).alias(FACT), *[F.when(F.lit(c in columns), F.col(c)).alias(c) for c in events.columns])
+        values = [F.when(F.lit(column in columns), F.col(column)).alias(column) for column in events.columns]
+        return F.struct(F.lit(name).alias(FACT), *values)
 
     return events.select(F.inline(F.array(*[fact(*item) for item in {EVENT: events.columns, **other_facts}.items()])))
 

@@ -17,10 +17,10 @@ from eventweir.functions.times import SECOND, seconds_between, shift_time, utc_d
 from eventweir.jobs import job
 from eventweir.operators.events import EVENT_ORDER, ordered_event
 from eventweir.operators.folds import Fold, current_rows, each
-from eventweir.operators.frames import small_frame, union_all
+from eventweir.operators.frames import union_all
 from eventweir.operators.ranges import Total, join_nearby
 from eventweir.operators.skew import rows_with_keys
-from eventweir.operators.time_spans import rows_during
+from eventweir.operators.time_spans import rows_between, rows_during
 from eventweir.settings import DEFAULTS, Settings
 from eventweir.sources.archives import stream_table
 from eventweir.sources.scratch import materialize_counted, materialize_with
@@ -115,8 +115,7 @@ class _Outcomes:
         previous = self.table.mark("newest_payment")
         if previous is None or previous == newest:
             return self._ledger.read([] if previous == newest else None)
-        passed = small_frame(self.table.spark, [(previous - DEADLINE, newest - DEADLINE)], "first timestamp, last timestamp")
-        return rows_during(self._ledger, "event_time", passed)
+        return rows_between(self._ledger, "event_time", previous - DEADLINE, newest - DEADLINE)
 
 
 @job

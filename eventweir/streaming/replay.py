@@ -28,7 +28,10 @@ _EARLIEST = -2
 
 
 def group_offsets(positions: DataFrame, point: str) -> dict[str, Offsets]:
-    """Where each consumer group would have gone on reading at an instant. One row per group and partition is collected."""
+    """Where each consumer group would have gone on reading at an instant.
+
+    One row per group and partition is collected.
+    """
     sample = F.when(F.col("sampled_at") <= instant_literal(point), F.struct("sampled_at", "next_offset"))
     latest = positions.groupBy("group_id", "topic", "partition_no").agg(F.max(sample)["next_offset"])
     offsets: dict = defaultdict(lambda: defaultdict(dict))
@@ -37,9 +40,15 @@ def group_offsets(positions: DataFrame, point: str) -> dict[str, Offsets]:
     return offsets
 
 
+def _before_newest(records: DataFrame, hours: int) -> str:
+    (newest,) = records.agg(or_zero(F.unix_micros(F.max("record_time")))).first()
+    return str(datetime.datetime(1970, 1, 1) + datetime.timedelta(microseconds=newest - hours * HOUR))
+
+
 def _replay(warehouse: Warehouse, data_dir: str, name: str, kind: str, group: str, settings: Settings) -> DataFrame:
     own_name = f"replay-{name}-{kind}-{hashlib.sha256(group.encode()).hexdigest()[:16]}"
-    path, records = warehouse.path("replays", own_name), stream_records(warehouse.spark, data_dir, settings, settings.topics)
+    path = warehouse.path("replays", own_name)
+    records = stream_records(warehouse.spark, data_dir, settings, settings.topics)
     run_stream(own_name, records.writeStream.format("parquet").option("path", path), warehouse, settings)
     stored = warehouse.spark.read.schema(records.schema).parquet(path)
     return stored.select(*named(start_kind=F.lit(kind), group_id=F.lit(group)), "*")
@@ -63,10 +72,7 @@ def topic_replay_from_point(
     """
     warehouse, saved = Warehouse(spark, settings.warehouse), f"replays/{name}.json"
     if not warehouse.root.exists(saved):
-        point = settings.start_time
-        if not point:
-            (newest,) = read_records(spark, data_dir, settings).agg(or_zero(F.unix_micros(F.max("record_time")))).first()
-            point = str(datetime.datetime(1970, 1, 1) + datetime.timedelta(microseconds=newest - hours_back * HOUR))
+        point = settings.start_time or _before_newest(read_records(spark, data_dir, settings), hours_back)
         groups = group_offsets(read_table(spark, data_dir, "consumer_positions"), point)
         warehouse.root.publish_text(saved, json.dumps({"time": point, "groups": groups}))
 
@@ -74,5 +80,6 @@ def topic_replay_from_point(
     to_the_end = replace(settings, keep_running=False, start_time="", start_offsets=None)
     replay = partial(_replay, warehouse, data_dir, name)
     replays = [partial(replay, "time", "", replace(to_the_end, start_time=starts["time"]))]
-    replays += [partial(replay, "offsets", g, replace(to_the_end, start_offsets=o)) for g, o in starts["groups"].items()]
+    for group, offsets in starts["groups"].items():
+        replays.append(partial(replay, "offsets", group, replace(to_the_end, start_offsets=offsets)))
     return union_all(concurrently(spark, replays))

@@ -86,11 +86,15 @@ def test_views_read_only_the_columns_asked_for(spark, tiny):
 
 
 def test_one_day_of_a_view_is_all_that_is_scanned(spark, tiny):
-    by_range = adhoc_sql_queries(spark, tiny, dates=DateRange("2025-03-18", "2025-03-18"), statement="FROM silver_orders")
+    by_range = adhoc_sql_queries(
+        spark, tiny, dates=DateRange("2025-03-18", "2025-03-18"), statement="FROM silver_orders"
+    )
     statement = "SELECT * FROM silver_orders WHERE event_time >= '2025-03-18' AND event_time < '2025-03-19'"
     for one_day in (by_range, adhoc_sql_queries(spark, tiny, statement=statement)):
         assert "GreaterThanOrEqual(event_time,2025-03-18" in plan_of(one_day)
-    plan = plan_of(adhoc_sql_queries(spark, tiny, statement="SELECT * FROM silver_orders WHERE event_date = '2025-03-18'"))
+    plan = plan_of(
+        adhoc_sql_queries(spark, tiny, statement="SELECT * FROM silver_orders WHERE event_date = '2025-03-18'")
+    )
     assert plan.rindex("Exchange") < plan.index("2025-03-18")
 
 

@@ -118,9 +118,13 @@ def test_strict_mode_sends_nothing_if_a_key_is_missing(spark, data, settings):
     assert not Path(settings.warehouse).exists()
 
 
-def test_later_runs_send_only_new_drafts_in_order_despite_limits_and_failures(spark, small, data, settings, monkeypatch):
+def test_later_runs_send_only_new_drafts_in_order_despite_limits_and_failures(
+    spark, small, data, settings, monkeypatch
+):
     straggler, *drafts = sorted(
-        (d for d in read_rows(small, "outbox_drafts")), key=lambda d: (d["partition_key"] != "user_guest", d["queued_at"])
+        (d for d in read_rows(small, "outbox_drafts")), key=lambda d: (
+            d["partition_key"] != "user_guest", d["queued_at"]
+        )
     )
     straggler = {**straggler, "event_type": DOMAINS[0].event_type, "body": "{}"}
     append, failed = Table.append, []
@@ -133,7 +137,9 @@ def test_later_runs_send_only_new_drafts_in_order_despite_limits_and_failures(sp
 
     monkeypatch.setattr(Table, "append", fail_once_after_a_send)
     limited = replace(settings, max_records_per_batch=len(drafts) // 3, retries=1, retry_seconds=0)
-    publish_outbox_events(spark, data.add("outbox_drafts", drafts[::2]).add("outbox_drafts", drafts[1::2]).path, limited)
+    publish_outbox_events(
+        spark, data.add("outbox_drafts", drafts[::2]).add("outbox_drafts", drafts[1::2]).path, limited
+    )
     first_run = assert_keyed_and_ordered(settings.warehouse, 3, "queued_at")
     assert failed and len(list(Path(settings.warehouse, "topics").iterdir())) >= 3
     data.add("outbox_drafts", [straggler])
@@ -149,16 +155,26 @@ def test_later_runs_send_only_new_drafts_in_order_despite_limits_and_failures(sp
 
 @pytest.mark.parametrize("domain", DOMAINS[:3], ids=lambda domain: domain.name)
 def test_values_reach_silver_as_they_were_sent(spark, tiny, data, domain):
-    amounts = {"1.00499999999999999e0": "1.00", "100.5e-2": "1.01", "1e-999999999": "0.00", f"0.004{'9' * 50}": "0.00", "1e400": None}
+    amounts = {
+        "1.00499999999999999e0": "1.00",
+        "100.5e-2": "1.01",
+        "1e-999999999": "0.00",
+        f"0.004{'9' * 50}": "0.00",
+        "1e400": None,
+    }
     money = next((name for name, kind in domain.layout.items() if kind == MONEY), None)
     template = {**example(tiny, domain), "event_properties": "PROPERTIES", "schema_version": "VERSION"}
     for offset, amount in enumerate(amounts):
-        text = json.dumps({**template, "event_id": f"{template['event_id']}{offset}", **({money: "AMOUNT"} if money else {})})
+        text = json.dumps(
+            {**template, "event_id": f"{template['event_id']}{offset}", **({money: "AMOUNT"} if money else {})}
+        )
         text = text.replace('"PROPERTIES"', AWKWARD_VALUES).replace('"VERSION"', "0.2e1").replace('"AMOUNT"', amount)
         data.add("topic_records", [record(offset, "2025-04-01", text, domain.topic)])
     events = sorted(rows_of(all_jobs()[domain.silver](spark, data.path)), key=lambda row: row["event_id"])
     for event, rounded in zip(events, amounts.values(), strict=True):
-        assert strict_object(event["event_properties"]) == strict_object(AWKWARD_VALUES) and event["schema_version"] == 2
+        assert strict_object(
+            event["event_properties"]
+        ) == strict_object(AWKWARD_VALUES) and event["schema_version"] == 2
         assert not money or event[money] == (rounded and decimal.Decimal(rounded))
 
 
@@ -230,7 +246,9 @@ def test_kafka_options():
     by_time = kafka_source_options(replace(settings, start_time="1970-01-01T00:00:01.0005"), settings.topics, tasks=1)
     assert by_time["startingTimestamp"] == "1001" and "startingOffsets" not in by_time
     offsets = {ORDER.topic: {"0": 7, "1": -2}}
-    by_offsets = kafka_source_options(replace(settings, start_offsets={**offsets, "other": {}}), settings.topics, tasks=1)
+    by_offsets = kafka_source_options(
+        replace(settings, start_offsets={**offsets, "other": {}}), settings.topics, tasks=1
+    )
     assert json.loads(by_offsets["startingOffsets"]) == offsets
     sink = kafka_sink_options(settings, ProducerSettings(linger_ms=25))
     assert (sink["kafka.acks"], sink["kafka.linger.ms"], sink["kafka.compression.type"]) == ("all", "25", "lz4")

@@ -49,13 +49,21 @@ def years_earlier(row, years):
     moved = {n: v.replace(year=v.year - years) if isinstance(v, datetime.datetime) else v for n, v in row.items()}
     if "event_id" in row:
         return {**moved, "event_id": f"{years}{row['event_id']}"}
-    value = (row["record_value"] or "").replace('"2025-', f'"{2025 - years}-').replace('"event_id":"', f'"event_id":"{years}')
-    return {**moved, "record_offset": -years * 10**12 - row["record_offset"], "record_value": value if f'_id":"{years}' in value else ""}
+    value = (row["record_value"] or "").replace('"2025-', f'"{2025 - years}-').replace(
+        '"event_id":"', f'"event_id":"{years}'
+    )
+    return {
+        **moved,
+        "record_offset": -years * 10**12 - row["record_offset"],
+        "record_value": value if f'_id":"{years}' in value else "",
+    }
 
 
 @pytest.mark.parametrize("name", ["layers_end_to_end", "silver_user_sessions", "order_payment_stream_join"])
 def test_a_batch_reads_no_more_after_ten_times_the_history(spark, small, tmp_path, settings, name):
-    recent = {table: sorted(read_rows(small, table), key=lambda row: row[clock])[-300:] for table, clock in CLOCKS.items()}
+    recent = {
+        table: sorted(read_rows(small, table), key=lambda row: row[clock])[-300:] for table, clock in CLOCKS.items()
+    }
 
     def rows_read(histories):
         folder = DataFolder(tmp_path / f"data{histories}", small)
@@ -76,7 +84,10 @@ def test_a_batch_reads_no_more_after_ten_times_the_history(spark, small, tmp_pat
 
 @pytest.mark.parametrize(
     ("name", "table"),
-    [("gold_device_telemetry_metrics", "gold/gold_device_telemetry_metrics"), ("device_state_stream", "silver/silver_device_state")],
+    [
+        ("gold_device_telemetry_metrics", "gold/gold_device_telemetry_metrics"),
+        ("device_state_stream", "silver/silver_device_state"),
+    ],
 )
 def test_sixteen_batches_write_only_the_rows_that_they_change(spark, small, data, settings, name, table):
     def rows_written():
@@ -108,6 +119,8 @@ def test_only_the_times_of_a_batch_are_read(spark, tmp_path):
     few = during([(instants[70], instants[73]), (instants[72], instants[74]), (instants[700],) * 2, (None, None)])
     assert sorted(row["time"] for row in rows_of(few)) == [*instants[70:75], instants[700]]
     assert len(few.inputFiles()) == 3 and "PushedFilters: [Or(" in plan_of(few)
-    many = {row["time"] for row in rows_of(during([(instant, instant) for instant in instants[:300:3] + instants[-1:]]))}
+    many = {
+        row["time"] for row in rows_of(during([(instant, instant) for instant in instants[:300:3] + instants[-1:]]))
+    }
     assert {*instants[:300:3], instants[-1]} <= many <= {*instants[:300], instants[-1]}
     assert during([]).count() == 0

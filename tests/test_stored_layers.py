@@ -2,7 +2,6 @@
 
 import json
 from collections import Counter
-from dataclasses import replace
 
 import pytest
 
@@ -50,7 +49,9 @@ def test_reports_and_features_read_what_the_stream_put_into_silver(spark, tiny,
         data.add(domain.archive, rows)
     for job in (kpi_daily, user_features, JOBS["telemetry_rule_checks"]):
         assert_matches_sql(job(spark, silver), job, data.path)
-    assert main(["kpi_daily", data.path, "--from-silver", settings.warehouse, "--first-date", "2025-04-02", "--show", "0"]) == 0
+    assert main(
+        ["kpi_daily", data.path, "--from-silver", settings.warehouse, "--first-date", "2025-04-02", "--show", "0"]
+    ) == 0
 
 
 @pytest.mark.parametrize("name", ["kpi_daily", "kpi_rollup", "page_section_traffic"])
@@ -80,7 +81,9 @@ def test_the_nightly_batch_after_growth_equals_a_fresh_one(spark, odd, data, set
 
 def test_catalog_names_show_later_loads_and_need_only_the_warehouse(spark, tiny, data, settings, tmp_path):
     def listing(session, data_dir, **options):
-        return rows_of(warehouse_catalog(session, data_dir, settings, bronze="raw", silver="clean", gold="ready", **options))
+        return rows_of(
+            warehouse_catalog(session, data_dir, settings, bronze="raw", silver="clean", gold="ready", **options)
+        )
 
     empty = listing(spark, data.path)
     assert len(empty) == 13 and {(row["row_count"], row["newest_time"]) for row in empty} == {(0, None)}
@@ -100,7 +103,9 @@ def test_catalog_names_show_later_loads_and_need_only_the_warehouse(spark, tiny,
 def test_nothing_that_a_lagging_silver_needs_is_listed_as_unused(spark, tiny, data, settings):
     records = read_rows(tiny, "topic_records")
     layers_end_to_end(spark, data.add("topic_records", records[::3]).path, settings)
-    bronze_ingest_stream(spark, data.add("topic_records", records[1::3]).add("topic_records", records[2::3]).path, settings)
+    bronze_ingest_stream(
+        spark, data.add("topic_records", records[1::3]).add("topic_records", records[2::3]).path, settings
+    )
     warehouse = Warehouse(spark, settings.warehouse)
     bronze = bronze_table(warehouse, ORDER)
     compact(bronze)
@@ -119,7 +124,9 @@ def test_an_interrupted_redrive_is_run_again_and_a_second_recovers_nothing(spark
         value = {**example(tiny, ORDER), "event_id": f"order_event_{name * 32}", **members}
         return record(offset, f"2025-04-01T10:{offset:02d}", json.dumps(value))
 
-    records = [order(1, "a", tenant="t1"), order(2, "a"), order(3, "b", tenant="t\N{EURO SIGN}"), order(4, "b", tenant=None)]
+    records = [
+        order(1, "a", tenant="t1"), order(2, "a"), order(3, "b", tenant="t\N{EURO SIGN}"), order(4, "b", tenant=None)
+    ]
     data.add("topic_records", [*records, order(5, "c", tenant=5), record(6, "2025-04-01", "{}", "other")])
     overwrite = Table.overwrite
 
@@ -131,16 +138,25 @@ def test_an_interrupted_redrive_is_run_again_and_a_second_recovers_nothing(spark
     with monkeypatch.context() as patch, pytest.raises(OSError):
         patch.setattr(Table, "overwrite", fail_on_dead_letters)
         dead_letter_redrive(spark, data.path, settings)
-    first = sorted((row.record_offset, row.outcome, row.broken_rules, row.tenant) for row in dead_letter_redrive(spark, data.path, settings).collect())
+    first = sorted(
+        (row.record_offset, row.outcome, row.broken_rules, row.tenant)
+        for row in dead_letter_redrive(spark, data.path, settings).collect()
+    )
     invalid = [(5, "still_invalid", "type", None), (6, "still_invalid", "unknown_topic", None)]
-    assert first == [(1, "duplicate", "", "t1"), (3, "recovered", "", "t\N{EURO SIGN}"), (4, "duplicate", "", None), *invalid]
+    assert first == [
+        (1, "duplicate", "", "t1"), (3, "recovered", "", "t\N{EURO SIGN}"), (4, "duplicate", "", None), *invalid
+    ]
 
     warehouse = Warehouse(spark, settings.warehouse)
     silver = warehouse.table("silver", ORDER.silver)
     folders = silver.folders()
-    assert Counter(row.outcome for row in dead_letter_redrive(spark, data.path, settings).collect()) == {"still_invalid": 2}
+    assert Counter(
+        row.outcome for row in dead_letter_redrive(spark, data.path, settings).collect()
+    ) == {"still_invalid": 2}
     assert silver.folders() == folders and len(folders) == 2
-    assert sorted((row.record_offset, row.tenant) for row in silver.read().collect()) == [(2, None), (3, "t\N{EURO SIGN}")]
+    assert sorted(
+        (row.record_offset, row.tenant) for row in silver.read().collect()
+    ) == [(2, None), (3, "t\N{EURO SIGN}")]
     (letter,) = warehouse.table("quarantine", "orders_dead_letters").read().collect()
     assert letter.faults == [("tenant", "tenant", "type")]
 
@@ -149,7 +165,12 @@ def test_a_replay_resumes_from_its_own_start_and_leaves_other_streams_alone(spar
     for table in ("topic_records", "consumer_positions"):
         data.add(table, read_rows(tiny, table))
     first = rows_of(topic_replay_from_point(spark, data.path, settings))
-    newcomer = {**record(10**15, "2030-01-01", "{}"), "partition_no": next(r for r in first if r["start_kind"] == "time" and r["topic"] == ORDER.topic)["partition_no"]}
+    newcomer = {
+        **record(10**15, "2030-01-01", "{}"),
+        "partition_no": next(
+            r for r in first if r["start_kind"] == "time" and r["topic"] == ORDER.topic
+        )["partition_no"],
+    }
     again = rows_of(topic_replay_from_point(spark, data.add("topic_records", [newcomer]).path, settings))
     assert_same_rows([row for row in again if row["record_offset"] != 10**15], first)
     assert len(again) - len(first) == 1 + len({row["group_id"] for row in read_rows(tiny, "consumer_positions")})
@@ -159,18 +180,26 @@ def test_a_replay_resumes_from_its_own_start_and_leaves_other_streams_alone(spar
 def test_scores_do_not_depend_on_batches_and_a_restart_does_not_train(spark, small, data, settings):
     data.add(PAYMENT.archive, read_rows(small, PAYMENT.archive))
     for part in range(2):
-        scores = payment_scoring_stream(spark, data.add("topic_records", read_rows(small, "topic_records")[part::2]).path, settings)
+        scores = payment_scoring_stream(
+            spark, data.add("topic_records", read_rows(small, "topic_records")[part::2]).path, settings
+        )
     assert_same_rows(rows_of(scores), rows_of(payment_scoring_stream(spark, small)))
     warehouse = Warehouse(spark, settings.warehouse)
     stored = warehouse.table("gold", "gold_payment_scores").read()
-    assert [row.model_version for row in stored.select("model_version").distinct().collect()] == model_versions(warehouse, START_MODEL)
+    assert [
+        row.model_version for row in stored.select("model_version").distinct().collect()
+    ] == model_versions(warehouse, START_MODEL)
 
 
 def test_scores_tell_failing_payments_apart(spark, medium):
     events, scores = rows_of(silver_payments(spark, medium)), rows_of(payment_scoring_stream(spark, medium))
     archived = {row["payment_id"] for row in read_rows(medium, PAYMENT.archive)}
-    new_starts = [e["event_id"] for e in events if e["payment_status"] == "initiated" and e["payment_id"] not in archived]
+    new_starts = [
+        e["event_id"] for e in events if e["payment_status"] == "initiated" and e["payment_id"] not in archived
+    ]
     assert sorted(row["event_id"] for row in scores) == sorted(new_starts)
     failed = {event["payment_id"] for event in events if event["payment_status"] == "failed"}
-    bad, good = ([r["failure_probability"] for r in scores if (r["payment_id"] in failed) == label] for label in (True, False))
+    bad, good = (
+        [r["failure_probability"] for r in scores if (r["payment_id"] in failed) == label] for label in (True, False)
+    )
     assert sum(b > g for b in bad for g in good) / (len(bad) * len(good)) >= 0.8

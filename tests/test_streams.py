@@ -217,7 +217,9 @@ def test_an_outcome_goes_from_waiting_to_timed_out_to_paid(spark, data, settings
 
 @pytest.mark.parametrize("job", [watermarked_window_stream, live_order_metrics_stream])
 def test_a_backlog_is_worked_off_in_saved_steps_that_change_no_verdict(spark, odd, data, settings, job):
-    domain, name = (ORDER, "gold_live_order_metrics") if job is live_order_metrics_stream else (ACTIVITY, "gold_closed_activity_windows")
+    domain, name = (ORDER, "gold_live_order_metrics") if job is live_order_metrics_stream else (
+        ACTIVITY, "gold_closed_activity_windows"
+    )
     for part in range(4):
         data.add(domain.archive, read_rows(odd, domain.archive)[part::4])
     events = len(distinct_rows(odd, domain.archive))
@@ -225,7 +227,9 @@ def test_a_backlog_is_worked_off_in_saved_steps_that_change_no_verdict(spark, od
     assert_matches_sql(job(spark, data.path, limited), job, odd)
 
     warehouse = Warehouse(spark, settings.warehouse)
-    ledger, late = warehouse.table("ledgers", f"{name}_events"), warehouse.table("quarantine", f"late_{domain.name}_events")
+    ledger, late = warehouse.table("ledgers", f"{name}_events"), warehouse.table(
+        "quarantine", f"late_{domain.name}_events"
+    )
     assert ledger.current.number >= 3
     assert ledger.read().where("accepted").count() + late.read().count() == events
     (health,) = recorded_progress(warehouse).collect()
@@ -254,7 +258,9 @@ def test_health_has_every_batch_and_the_rows_that_were_fed(spark, tiny, data, se
             data.add(table, read_rows(tiny, table)[part::3])
 
     def check(name):
-        session, own = spark.newSession(), replace(settings, warehouse=f"{settings.warehouse}/{name}", record_health=True)
+        session, own = spark.newSession(), replace(
+            settings, warehouse=f"{settings.warehouse}/{name}", record_health=True
+        )
         session.conf.set("spark.sql.streaming.numRecentProgressUpdates", 2)
         JOBS[name](session, data.path, own)
         health = rows_of(recorded_progress(Warehouse(session, own.warehouse)))
@@ -278,7 +284,9 @@ def test_health_counts_each_record_that_the_watermark_drops(spark, data, setting
 
 def test_a_lost_health_report_fails_the_run(spark, data, settings, monkeypatch):
     hear = HealthRecorder.onQueryProgress
-    monkeypatch.setattr(HealthRecorder, "onQueryProgress", lambda own, event: event.progress.batchId == 1 or hear(own, event))
+    monkeypatch.setattr(
+        HealthRecorder, "onQueryProgress", lambda own, event: event.progress.batchId == 1 or hear(own, event)
+    )
     for offset in range(2):
         data.add("topic_records", [record(offset, "2025-04-01", "{}")])
     with pytest.raises(RuntimeError, match="missing"):

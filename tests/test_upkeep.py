@@ -81,7 +81,10 @@ def test_after_the_archives_have_grown_the_stored_rows_are_those_of_a_fresh_run(
         # The topic brings another version of an event that the archive gets only later.
         archived_later = read_rows(tiny, PAYMENT.archive)[1]
         rival = {**example(tiny, PAYMENT), "event_id": archived_later["event_id"], "payment_id": "pay_rival"}
-        folder.add("topic_records", [*read_rows(tiny, "topic_records"), record(-1, "2025-04-01", json.dumps(rival), PAYMENT.topic)])
+        folder.add(
+            "topic_records",
+            [*read_rows(tiny, "topic_records"), record(-1, "2025-04-01", json.dumps(rival), PAYMENT.topic)],
+        )
         for part in range(2):
             for domain in DOMAINS:
                 folder.add(domain.archive, read_rows(tiny, domain.archive)[part::2])
