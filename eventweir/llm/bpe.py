@@ -2,21 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from eventweir.functions.columns import named
 from eventweir.llm.merging import merge_words
 from eventweir.llm.other_columns import OtherColumns
 from eventweir.llm.ragged import Ragged
 from eventweir.llm.vocabularies import BytePairVocabulary
-from eventweir.llm.word_exchange import BLOCK_BYTES, AnsweredTexts, WordExchange
-from eventweir.llm.workers import prepare_workers, share
+from eventweir.llm.word_exchange import BLOCK, BLOCK_BYTES, AnsweredTexts, WordExchange
+from eventweir.llm.workers import share
 from eventweir.operators.frames import small_frame
 from eventweir.sources.scratch import materialize
 
@@ -30,8 +27,9 @@ def encode(
     """Replace the column `text` by `token_ids`, the ids of the whole text without special tokens.
 
     Each distinct pre-token of the corpus is merged once, and its ids are joined back to all its
-    positions (see `word_exchange`). Every input row gives one row, repeated ones too, and no
-    column has to be a key. A null or empty text has no ids.
+    positions (see `word_exchange`). The result is partitioned by one more column, `text_block`.
+    Every input row gives one row, repeated ones too, and no column has to be a key. A null or
+    empty text has no ids.
     """
     shared = share(docs.sparkSession, vocabulary)
     id_type = np.min_scalar_type(max(vocabulary.tokens))
@@ -44,52 +42,48 @@ def encode(
         ids = Ragged.from_binary(texts.answers.take(texts.slots), id_type)
         return [ids.joined(texts.words_per_text).to_lists(pa.int32())]
 
-    keep = OtherColumns(docs, text, "token_ids")
+    keep = OtherColumns(docs, text, "token_ids", BLOCK)
     exchange = WordExchange(docs, text, lambda value: shared.value.pre_tokens(value), keep, block_bytes=block_bytes)
     return exchange.resolve(encode_words, in_text_order, "token_ids array<int>")
 
 
 def decode(
-    encoded: DataFrame, vocabulary: BytePairVocabulary, ids: str = "token_ids", *, keep_ids: bool = False
+    encoded: DataFrame,
+    vocabulary: BytePairVocabulary,
+    ids: str = "token_ids",
+    *,
+    keep_ids: bool = False,
+    partitioned_by: str | None = None,
 ) -> DataFrame:
     """Replace the array `ids` by `decoded`, the bytes that it stands for. Cast them to string for the text.
 
-    A null or empty array gives no bytes, and a null or unknown id gives U+FFFD. The ids are
-    exploded and joined to the table of token bytes. That table has the vocabulary's size and is
-    broadcast, so a row's tokens stay together and are put back by position without a shuffle.
+    The ids are exploded, joined to the table of token bytes, which has the vocabulary's size and is
+    broadcast, and put together again by position. The rows are shuffled once beforehand, unless
+    `partitioned_by` names a column that Spark knows them to be partitioned by.
+
+    Every input row gives one row. A null or empty array gives no bytes, and a null or unknown id
+    gives U+FFFD.
     """
-    spark = encoded.sparkSession
-    prepare_workers(spark)
-    token_bytes = F.broadcast(materialize(small_frame(spark, vocabulary.tokens.items(), "id int, bytes binary")))
+    token_bytes = small_frame(encoded.sparkSession, vocabulary.tokens.items(), "id int, bytes binary")
+    token_bytes = F.broadcast(materialize(token_bytes))
     others = OtherColumns(encoded, "decoded", *([] if keep_ids else [ids]))
-    rows = encoded.select(*named(row=others.packed, ids=F.col(ids), size=F.greatest(F.size(ids), F.lit(0))))
+    part = F.col(partitioned_by) if partitioned_by else F.xxhash64(ids, F.spark_partition_id())
+    rows = encoded.select(*named(part=part, others=others.packed, ids=F.col(ids)))
+    rows = (rows if partitioned_by else rows.repartition("part")).select(
+        "*", *named(row=F.monotonically_increasing_id(), size=F.greatest(F.size("ids"), F.lit(0)))
+    )
 
     # A join costs far less than a row, so each exploded row takes a run of ids through several joins.
     starts = F.sequence(F.lit(0), F.greatest(F.col("size") - 1, F.lit(0)), F.lit(_IDS_PER_RUN))
-    runs, spelled = rows.select("*", F.posexplode(starts).alias("position", "start")), []
+    runs, spelled = rows.withColumn("start", F.explode(starts)), []
     for n in range(_IDS_PER_RUN):
         place = F.col("start") + n
         runs = runs.join(token_bytes.toDF(f"id_{n}", f"bytes_{n}"), F.get("ids", place) == F.col(f"id_{n}"), "left")
         spelled.append(F.when(place < F.col("size"), F.coalesce(f"bytes_{n}", F.lit(_UNKNOWN))).otherwise(F.lit(b"")))
-    # A row's other columns travel with its last run only.
-    is_last = F.col("start") + _IDS_PER_RUN >= F.col("size")
-    pieces = runs.select(F.when(is_last, F.col("row")).alias("row"), "position", F.concat(*spelled).alias("bytes"))
-    layout = StructType([pieces.schema["row"]]).add("decoded", "binary")
-    return pieces.mapInArrow(_concatenate_runs, layout).select(*others.unpacked("row"), "decoded")
-
-
-def _concatenate_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    begun, expected = bytearray(), 0
-    for batch in filter(len, batches):
-        is_last = batch["row"].is_valid().to_numpy(zero_copy_only=False)
-        positions = batch["position"].to_numpy()
-        following = np.where(is_last, 0, positions + 1)
-        if positions[0] != expected or (positions[1:] != following[:-1]).any():
-            raise RuntimeError("the tokens of a row did not arrive in the order of their positions")
-        expected, ends = following[-1], np.flatnonzero(is_last)
-        runs_per_row = np.diff(ends + 1, prepend=0, append=len(batch))
-        *ended, rest = Ragged.from_binary(batch["bytes"]).joined(runs_per_row).to_binary().to_pylist()
-        if ended:
-            ended[0], begun = bytes(begun) + ended[0], bytearray()
-            yield pa.record_batch({"row": batch["row"].take(ends), "decoded": pa.array(ended, pa.binary())})
-        begun += rest
+    once_per_row = F.when(F.col("start") == 0, F.col("others"))
+    pieces = runs.select("part", "row", "start", *named(others=once_per_row, bytes=F.concat(*spelled)))
+    decoded = pieces.groupBy("part", "row").agg(
+        F.first("others", ignorenulls=True).alias("others"),
+        F.expr("listagg(bytes) WITHIN GROUP (ORDER BY start)").alias("decoded"),
+    )
+    return decoded.select(*others.unpacked("others"), "decoded")

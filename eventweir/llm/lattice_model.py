@@ -20,7 +20,7 @@ from eventweir.llm.lattice import PieceScores
 from eventweir.llm.other_columns import OtherColumns
 from eventweir.llm.ragged import Ragged
 from eventweir.llm.texts import lowered_words
-from eventweir.llm.word_exchange import BLOCK_BYTES, AnsweredTexts, WordExchange
+from eventweir.llm.word_exchange import BLOCK, BLOCK_BYTES, AnsweredTexts, WordExchange
 from eventweir.llm.workers import share
 from eventweir.sources.scratch import materialize_with
 
@@ -60,7 +60,7 @@ def score_texts(
     vocabulary's scores stand as they are.
     """
     training = training.cast("boolean")
-    exchange = WordExchange(docs, text, _words, OtherColumns(docs, text, *_RESULT), training, block_bytes)
+    exchange = WordExchange(docs, text, _words, OtherColumns(docs, text, BLOCK, *_RESULT), training, block_bytes)
     counts, figures = materialize_with(exchange.word_counts(), words=or_zero(F.sum("count")))
     ends = docs.where(training).count()
     tokens, distinct_tokens = figures["words"] + ends, figures["count"] + (ends > 0)
@@ -96,7 +96,7 @@ def score_texts(
             pa.array((total(words["log_likelihood"]) + math.log(end_probability)) / math.log(10)),
         ]
 
-    return exchange.resolve(word_figures, text_figures, ", ".join(map(" ".join, _RESULT.items())))
+    return exchange.resolve(word_figures, text_figures, ", ".join(map(" ".join, _RESULT.items()))).drop(BLOCK)
 
 
 def _words(text: str) -> pa.Array:

@@ -23,6 +23,7 @@ from eventweir.llm.simhash import near_duplicate_groups
 from eventweir.llm.texts import or_empty, word_count
 from eventweir.llm.token_counts import token_count
 from eventweir.llm.vocabularies import BytePairVocabulary, tokenizer_file
+from eventweir.llm.word_exchange import BLOCK
 from eventweir.sources.archives import spread_single_file
 from eventweir.sources.scratch import materialize
 
@@ -116,8 +117,9 @@ def round_trips(docs: DataFrame, tokenizer_dir: str = "", *, keep_ids: bool = Fa
     vocabulary = BytePairVocabulary.from_ranks(tokenizer_file("byte_bpe_50k.tiktoken", tokenizer_dir))
     spelled_out = F.concat_ws(" ", F.col("token_ids").cast("array<string>"))
     figures = {"n_tokens": F.size("token_ids").cast("bigint"), "ids_sha256": F.sha2(spelled_out, 256)}
-    decoded = bpe.decode(bpe.encode(docs, vocabulary).withColumns(figures), vocabulary, keep_ids=keep_ids)
-    return decoded.withColumn("decoded_sha256", F.sha2("decoded", 256)).drop("decoded")
+    encoded = bpe.encode(docs, vocabulary).withColumns(figures)
+    decoded = bpe.decode(encoded, vocabulary, keep_ids=keep_ids, partitioned_by=BLOCK)
+    return decoded.withColumn("decoded_sha256", F.sha2("decoded", 256)).drop("decoded", BLOCK)
 
 
 def _in_fold(fold: int, folds: int) -> Column:

@@ -38,12 +38,16 @@ from eventweir.llm.workers import prepare_workers
 from eventweir.session import parallelism
 from eventweir.sources.scratch import materialize_bucketed
 
+BLOCK = "text_block"
 BLOCK_BYTES = 16 << 20
+
+# Blocks fall into buckets at random, so more buckets than cores even out the tasks.
+_BUCKETS_PER_CORE = 4
 _WORDS_PER_SHARD = 500_000
 _WORDS_AT_ONCE = 250_000
 _PARTS_PER_BLOCK = 8
 _ROW_BYTES = 64
-_PARCEL = "shard int, block long, content binary, lengths array<int>"
+_PARCEL = f"shard int, {BLOCK} long, content binary, lengths array<int>"
 _ENCODINGS = {"word": "DELTA_BYTE_ARRAY", "count": "BYTE_STREAM_SPLIT", "slot": "BYTE_STREAM_SPLIT"}
 
 
@@ -86,9 +90,9 @@ class WordExchange:
 
         self._kept = keep.schema
         self._blocks, figures = materialize_bucketed(
-            blocks.withColumn("block", F.monotonically_increasing_id()),
-            "block",
-            parallelism(rows.sparkSession),
+            blocks.withColumn(BLOCK, F.monotonically_increasing_id()),
+            BLOCK,
+            _BUCKETS_PER_CORE * parallelism(rows.sparkSession),
             words=or_zero(F.sum("distinct_words")),
         )
         cores = rows.sparkSession.sparkContext.defaultParallelism
@@ -99,21 +103,28 @@ class WordExchange:
         return self._by_shard().applyInArrow(lambda parcels: _count_shard(parcels), "word binary, count long")
 
     def resolve(self, answer: Answer, assemble: Assemble, columns: str) -> DataFrame:
-        """One row for every input row: its kept columns, and then `columns`, given as DDL.
+        """One row for every input row: its kept columns, `columns` given as DDL, and its `BLOCK`.
 
         `answer(words, counts)` gives a byte string for each of some distinct words, knowing their
         counts in the whole corpus. `assemble(texts)` gives the `columns` for some answered texts.
+        Spark knows that the result is partitioned by block, so grouping by it needs no shuffle.
         """
         answers = self._by_shard().applyInArrow(lambda parcels: _answer_shard(parcels, answer), _PARCEL)
-        result = StructType([*self._kept, *StructType.fromDDL(columns)]).toNullable()
-        # Renaming tells the two sides apart, which come from the same table.
-        by_block = answers.withColumnRenamed("block", "to_block").groupBy("to_block")
-        both, arguments = self._blocks.groupBy("block").cogroup(by_block), (self._shards, assemble, result.names)
-        return both.applyInArrow(lambda block, parcels: _reassemble(block, parcels, *arguments), result)
+        by_block = answers.groupBy(BLOCK).agg(F.collect_list(F.struct("shard", "content", "lengths")).alias("parcels"))
+        result, shards = StructType([*self._kept, *StructType.fromDDL(columns)]).toNullable(), self._shards
+
+        # Each group is one row. An aggregate, unlike a function of a row, keeps the partitioning known.
+        @F.arrow_udf(ArrayType(result))
+        def reassemble(block: pa.Array) -> pa.Scalar:
+            return _reassemble(block[0], shards, assemble, result.names)
+
+        rows = reassemble(F.struct("words", "slots", "words_per_text", "kept", "parcels")).alias("rows")
+        blocks = self._blocks.join(by_block, BLOCK, "left").groupBy(BLOCK).agg(rows)
+        return blocks.select(F.inline_outer("rows"), BLOCK)
 
     def _by_shard(self) -> GroupedData:
         post = partial(_post_parcels, shards=self._shards)
-        parcels = self._blocks.select("block", "words").mapInArrow(post, f"{_PARCEL}, counts array<int>")
+        parcels = self._blocks.select(BLOCK, "words").mapInArrow(post, f"{_PARCEL}, counts array<int>")
         return parcels.repartitionById(self._shards, "shard").groupBy("shard")
 
 
@@ -204,14 +215,14 @@ def _contents(parcels: pa.Table) -> pa.Array:
 
 def _post_parcels(batches: Iterator[pa.RecordBatch], shards: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for block, packed in zip(batch["block"], batch["words"]):
+        for block, packed in zip(batch[BLOCK], batch["words"]):
             words = _unpack(packed)
             shard = _shard_of(words["word"], shards)
             words = words.take(np.argsort(shard, kind="stable"))
             used, per_parcel = np.unique(shard, return_counts=True)
             yield pa.record_batch({
                 "shard": pa.array(used, pa.int32()),
-                "block": pa.repeat(block, len(used)),
+                BLOCK: pa.repeat(block, len(used)),
                 **_parcels(words["word"], per_parcel),
                 "counts": Ragged(words["count"].to_numpy(), per_parcel).to_lists(pa.int32()),
             })
@@ -235,13 +246,18 @@ def _answer_shard(parcels: pa.Table, answer: Answer) -> pa.Table:
     coded, counts = _distinct(parcels)
     answers = answer(coded.dictionary, counts).take(coded.indices)
     per_parcel = pc.list_value_length(parcels["lengths"]).to_numpy()
-    return pa.table({"shard": parcels["shard"], "block": parcels["block"], **_parcels(answers, per_parcel)})
+    return pa.table({"shard": parcels["shard"], BLOCK: parcels[BLOCK], **_parcels(answers, per_parcel)})
 
 
 @_returning_memory
-def _reassemble(block: pa.Table, parcels: pa.Table, shards: int, assemble: Assemble, names: list[str]) -> pa.Table:
-    posted = np.argsort(_shard_of(_unpack(block["words"][0])["word"], shards), kind="stable")
-    answers = _contents(parcels.sort_by("shard")).take(np.argsort(posted)) if len(posted) else pa.array([], pa.binary())
-    texts = Ragged(_unpack(block["slots"][0])["slot"].to_numpy(), block["words_per_text"][0].values.to_numpy())
+def _reassemble(block: pa.StructScalar, shards: int, assemble: Assemble, names: list[str]) -> pa.ListScalar:
+    """A list of a block's rows. The words are sorted by shard again, to tell which answer is whose."""
+    posted = np.argsort(_shard_of(_unpack(block["words"])["word"], shards), kind="stable")
+    answers = pa.array([], pa.binary())
+    if len(posted):
+        parcels = pa.Table.from_struct_array(block["parcels"].values)
+        answers = _contents(parcels.sort_by("shard")).take(np.argsort(posted))
+    texts = Ragged(_unpack(block["slots"])["slot"].to_numpy(), block["words_per_text"].values.to_numpy())
     results = zip(*(assemble(AnsweredTexts(answers, *some)) for _, some in texts.chunks(_WORDS_AT_ONCE)))
-    return pa.table([*block["kept"][0].values.flatten()[:-1], *map(pa.chunked_array, results)], names)
+    rows = pa.StructArray.from_arrays([*block["kept"].values.flatten()[:-1], *map(pa.concat_arrays, results)], names)
+    return pa.ListArray.from_arrays([0, len(rows)], rows)[0]

@@ -1,6 +1,7 @@
 """Token counts, encoding and decoding against the libraries that define the vocabularies."""
 
 import hashlib
+import re
 from collections import Counter
 
 import numpy as np
@@ -111,8 +112,8 @@ def test_decoding_null_and_unknown_ids(spark, ranks):
 
 def test_round_trips_of_the_sample(spark, small, ranks):
     result, encode = document_round_trips(spark, small), library_encoder(ranks)
-    assert "Bucketed: true" in plan_of(result) or "SelectedBucketsCount" in plan_of(result)
-    assert "hashpartitioning(block" not in plan_of(result)
+    shuffles = re.findall(r"Exchange (?!Hashed)(\w+)", plan_of(result))
+    assert len(shuffles) == 2, "only the distinct words and their ids are shuffled"
     digests = by(result, "doc_id")
     for doc in read_rows(small, "documents"):
         ids = encode(doc["text"])
