@@ -7,7 +7,8 @@ in none of the known languages.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import re
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, field, replace
 from functools import cache
 
@@ -26,6 +27,9 @@ UNDETERMINED = "und"
 
 _OTHER, _MARK, _LETTER = range(3)
 _HASH_MULTIPLIER = np.uint32(0x9E3779B1)
+# Addresses, paths and keys say nothing of the language around them.
+_CODE_MARK = re.compile(r"[0-9@/=_]")
+_CODE = re.compile(r"(?<![!-~])(?=[!-~]*?[0-9@/=_])[!-~]++")
 _CLUSTERING_STEPS = 10
 # A smaller share of a language's sample is taken to be stray texts and gets no centroid.
 _MIN_CLUSTER_SHARE = 0.03
@@ -46,7 +50,7 @@ class LanguageSettings:
     feature_bits: int = 16
     centroids: int = 4
     sample_per_language: int = 1000
-    rejection_ratio: float = 0.4
+    rejection_ratio: float = 0.3
     max_languages: int = 250
 
 
@@ -89,9 +93,13 @@ def fit_languages(
     prepare_workers(labelled.sparkSession)
     examples = labelled.select(*named(text=F.col(text), lang=F.col(lang).cast("string")))
     examples = examples.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    sample = _sample(examples, settings)
-    model = LanguageModel(settings, _inverse_document_frequencies(examples, settings))
-    model = _with_centroids(model, sample)
+    examples = examples.withColumn("draw", F.xxhash64("text") / 2.0**64 + 0.5)
+    sizes = examples.groupBy("lang").agg(F.count("*"), F.approx_count_distinct("draw")).take(settings.max_languages + 1)
+    if len(sizes) > settings.max_languages:
+        raise ValueError(f"there are more than max_languages = {settings.max_languages} languages")
+    idf = _inverse_document_frequencies(examples, {language: texts for language, texts, _ in sizes}, settings)
+    sample = _sample(examples, {language: distinct for language, _, distinct in sizes}, settings)
+    model = _with_centroids(LanguageModel(settings, idf), sample)
     return _with_usual_cosines(model, examples)
 
 
@@ -103,7 +111,9 @@ def predicted_language(spark: SparkSession, text: ColumnOrName, model: LanguageM
     nothing to be far from. Ties go to the first language in alphabetical order.
     """
     shared = share(spark, model)
-    layout = pa.struct({"lang": pa.string(), "score": pa.float64(), "rejected": pa.bool_(), "length_band": pa.float64()})
+    layout = pa.struct(
+        {"lang": pa.string(), "score": pa.float64(), "rejected": pa.bool_(), "length_band": pa.float64()}
+    )
 
     @F.arrow_udf("struct<lang: string, score: double, rejected: boolean, length_band: double>")
     def nearest_centroid(texts: pa.Array) -> pa.Array:
@@ -127,10 +137,19 @@ def _character_classes() -> np.ndarray:
     return classes
 
 
-def _ngram_counts(text: str, settings: LanguageSettings) -> tuple[np.ndarray, np.ndarray]:
-    """Hashed n-grams of the text in lower case, with one space for whatever stands between words."""
+def _classified(text: str) -> tuple[np.ndarray, np.ndarray]:
     points = np.frombuffer(f" {text.lower()} ".encode("utf-32-le"), "<u4")
-    classes = _character_classes().take(points)
+    return points, _character_classes().take(points)
+
+
+def _ngram_counts(text: str, settings: LanguageSettings) -> tuple[np.ndarray, np.ndarray]:
+    """Hashed n-grams of the text in lower case, with one space for whatever stands between words.
+
+    Codes are left out, unless they have the only letters.
+    """
+    points, classes = _classified(_CODE.sub(" ", text) if _CODE_MARK.search(text) else text)
+    if classes.max() != _LETTER:
+        points, classes = _classified(text)
     if classes.max() != _LETTER:
         return np.empty(0, np.uint32), np.empty(0, np.int64)
     in_word = classes != _OTHER
@@ -149,33 +168,33 @@ def _length_band(distinct_ngrams: int) -> float:
     return 2 * float(np.log2(distinct_ngrams))
 
 
-def _inverse_document_frequencies(examples: DataFrame, settings: LanguageSettings) -> np.ndarray:
-    size = 1 << settings.feature_bits
+def _inverse_document_frequencies(
+    examples: DataFrame, texts_by_language: Mapping[str, int], settings: LanguageSettings
+) -> np.ndarray:
+    """All languages weigh the same. Otherwise the n-grams of the commonest would count least in a mixed text."""
+    size, all_texts = 1 << settings.feature_bits, sum(texts_by_language.values())
+    # Whole numbers add up the same in any order.
+    weights = {language: 16 * all_texts // texts for language, texts in texts_by_language.items()}
 
-    def count_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # One feature beyond the real ones is in every text.
-        texts = np.zeros(size + 1, np.int64)
+    def weigh_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = np.zeros(size, np.int64)
         for batch in batches:
-            texts[size] += len(batch)
-            for value in batch["text"]:
-                texts[_ngram_counts(value.as_py(), settings)[0]] += 1
-        yield pa.record_batch({"feature": np.flatnonzero(texts), "texts": texts[texts > 0]})
-
-    per_task = examples.select("text").mapInArrow(count_texts, "feature long, texts long")
-    totals = per_task.groupBy("feature").agg(F.sum("texts").alias("texts")).toArrow()
-    texts = np.bincount(totals["feature"].to_numpy(), totals["texts"].to_numpy(), size + 1)
-    return (1 + np.log((1 + texts[size]) / (1 + texts[:size]))).astype(np.float32)
-
-
-def _sample(examples: DataFrame, settings: LanguageSettings) -> DataFrame:
-    """Somewhat more than the wanted number of distinct texts per language, with a `draw` from 0 to 1."""
-    drawn = examples.withColumn("draw", F.xxhash64("text") / 2.0**64 + 0.5)
-    distinct = drawn.groupBy("lang").agg(F.approx_count_distinct("draw")).take(settings.max_languages + 1)
-    if len(distinct) > settings.max_languages:
-        raise ValueError(f"there are more than max_languages = {settings.max_languages} languages")
-    shares = {language: 1.5 * settings.sample_per_language / max(texts, 1) for language, texts in distinct}
+            for value, language in zip(batch["text"], batch["lang"].to_pylist()):
+                totals[_ngram_counts(value.as_py(), settings)[0]] += weights[language]
+        yield pa.record_batch({"feature": np.flatnonzero(totals), "weight": totals[totals > 0]})
+
+    per_task = examples.select("text", "lang").mapInArrow(weigh_texts, "feature long, weight long")
+    features, totals = per_task.groupBy("feature").agg(F.sum("weight")).toArrow().columns
+    all_weight = sum(weights[language] * texts for language, texts in texts_by_language.items())
+    shares = np.bincount(features.to_numpy(), totals.to_numpy(), size) / (all_weight or 1)
+    return (1 + np.log((1 + all_texts) / (1 + all_texts * shares))).astype(np.float32)
+
+
+def _sample(examples: DataFrame, distinct_texts: Mapping[str, int], settings: LanguageSettings) -> DataFrame:
+    """Somewhat more than the wanted number of distinct texts per language, by their `draw` from 0 to 1."""
+    shares = {language: 1.5 * settings.sample_per_language / texts for language, texts in distinct_texts.items()}
     wanted = F.col("draw") <= constant(shares, "map<string, double>")[F.col("lang")]
-    return drawn.where(wanted).dropDuplicates(["lang", "draw"])
+    return examples.where(wanted).dropDuplicates(["lang", "draw"])
 
 
 def _with_centroids(model: LanguageModel, sample: DataFrame) -> LanguageModel:

@@ -54,6 +54,12 @@ def test_odd_foreign_and_long_texts(spark, model):
     assert sorted(by(kept, "doc_id")) == [5, 6, 7, 8] and kept.columns == docs.columns
 
 
+def test_a_key_does_not_get_a_short_text_rejected(model):
+    plain = model.classify("kita nami")
+    assert model.classify("kita XQ7ZWVJ2HQPB9FXW nami jo@made-up.example") == plain and not plain["rejected"]
+    assert model.classify("kita2")["lang"] == "ka"
+
+
 def test_a_tie_goes_to_the_first_language(spark):
     twins = fit_languages(frame(spark, [{"text": "same text", "lang": lang} for lang in ("b", "a", "b")]))
     assert twins.classify("same text")["lang"] == "a"
