@@ -63,7 +63,9 @@ def replace_entities(docs: DataFrame, text: str = "text", secret: str | None = N
     )
     per_row = replaced.groupBy("row").agg(F.sort_array(F.collect_list("replaced")).alias("replaced"))
     woven = F.zip_with(F.split("text", pattern), "replaced.surrogate", lambda gap, new: F.concat_ws("", gap, new))
-    rewritten = flagged.join(per_row, "row").select(
+    # What looked like a name may have been nothing but titles, so a flagged text can lack mentions.
+    or_none = F.coalesce("replaced", F.array().cast(per_row.schema["replaced"].dataType))
+    rewritten = flagged.join(per_row, "row", "left").withColumn("replaced", or_none).select(
         *others.unpacked("others"),
         F.array_join(woven, "").alias(text),
         F.transform("replaced", lambda entity: entity.dropFields("place")).alias("entities"),

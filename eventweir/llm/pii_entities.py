@@ -36,6 +36,10 @@ _PERSON = (
     rf"(?:\p{{Lu}}\. )?{_NAME_WORD}"
 )
 _OCTET, _HEX = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)", r"\p{XDigit}"
+_IPV6_PART = rf"{_HEX}{{1,4}}"
+_SHORTENED_IPV6 = rf"(?=[A-Fa-f]*+\d){_HEX}{{4}}:(?:{_IPV6_PART}:){{0,5}}(?::{_IPV6_PART}){{1,6}}"
+# Punctuation at its end is taken to belong to the sentence.
+_PASSWORD = r"""[^\s"']{5,}[\p{L}\d]"""
 _SECRET_WORD = r"(?i:(?:access|api|auth|client|private|secret)[_-]?(?:key|secret|token)|token|secret|passw(?:or)?d)"
 
 
@@ -56,8 +60,8 @@ class Form:
 # Of several forms that fit, the first counts.
 FORMS = (
     Form("secret", r"[A-Za-z0-9+/=\s]{16,}+", "-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----"),
-    Form("secret", r"""[^\s"']{8,}+""", rf"""{_SECRET_WORD}["']? {{0,3}}(?:= {{0,3}}["']?|: {{0,3}}["'])"""),
-    Form("secret", r"""(?=[^\s\d]{0,64}\d)[^\s"']{8,}+""", rf"{_SECRET_WORD}: {{0,3}}|Bearer "),
+    Form("secret", _PASSWORD, rf"""{_SECRET_WORD}["']? {{0,3}}(?:= {{0,3}}["']?|: {{0,3}}["'])"""),
+    Form("secret", rf"(?=[^\s\d]{{0,64}}\d){_PASSWORD}", rf"{_SECRET_WORD}: {{0,3}}|Bearer "),
     Form("secret", r"[\w-]{16,}+(?:\.[\w-]{10,}+){0,2}", r"A[KS]IA|AIza|eyJ|gh[oprsu]_|sk-|sk_live_|xox[abprs]-"),
     Form("email", r"[\p{L}\d][\p{L}\d._%+-]{0,63}+@(?:[\p{L}\d-]{1,63}+\.){1,8}", tail=r"\p{L}{2,24}"),
     Form("secret", rf"(?=[A-Fa-f]{{0,31}}\d)(?=\d{{0,31}}[A-Fa-f]){_HEX}{{32,}}+"),
@@ -65,13 +69,13 @@ FORMS = (
     Form("card", r"\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5}|\d{15,16}|[3-6]\d{12,18}", separators=" -"),
     Form("ssn", r"\d{3}-\d\d-\d{4}", separators="-"),
     Form("ipv4", rf"(?<!\d\.){_OCTET}(?:\.{_OCTET}){{3}}(?!\.\d)"),
-    Form("ipv6", rf"(?:{_HEX}{{1,4}}+:){{7}}{_HEX}{{1,4}}|(?=[A-Fa-f]*+\d){_HEX}{{4}}:(?:{_HEX}{{1,4}}:){{0,5}}(?::{_HEX}{{1,4}}){{1,6}}"),
+    Form("ipv6", rf"(?:{_IPV6_PART}:){{7}}{_IPV6_PART}|{_SHORTENED_IPV6}"),
     Form("phone", r"(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}", r"(?:\+1[ .-]?|1[.-])?", separators=" .-()"),
     Form("phone", r"\(?\d(?:[ .()-]{0,2}\d){6,11}", r"\+(?:\d{1,3}[ .-]|[17]|\d\d)", separators=" .-()"),
 )
 _FORMS = "|".join(f"(?:{form.lead})(?:{form.value})(?:{form.tail})" for form in FORMS)
 # Almost all words are plain letters up to the next space, and one look at them rules out every form.
-_NOT_A_PLAIN_WORD = r"(?![\p{Ll}\p{Lu}]++[.,]?\s(?![ :=])(?<!Bearer ))"
+_NOT_A_PLAIN_WORD = r"(?!\p{Lu}?+\p{Ll}++[.,]?\s(?![ :=])(?<!Bearer ))"
 _ANY_FORM = f"{_NOT_A_PLAIN_WORD}(?:{_FORMS})"
 
 

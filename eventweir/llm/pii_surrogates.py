@@ -26,12 +26,12 @@ _ATTEMPTS_PER_WIDTH = 3
 
 
 def draw_surrogate(kind: Column, identity: Column, lead: Column, key: bytes, attempt: int) -> Column:
-    """A new identity of the same kind and shape. It depends only on the arguments, and without the key on nothing."""
+    """A new identity of the same kind and shape. Without the key, it tells nothing else of the old one."""
     widening = attempt // _ATTEMPTS_PER_WIDTH
 
     def from_seed(seed: Column) -> Column:
         is_hex = (kind == "ipv6") | (kind == "secret") & identity.rlike(r"\A[0-9a-f]+\z")
-        redrawn = _redraw(F.concat(F.lit("0" * widening), identity), seed, is_hex)
+        redrawn = bind(is_hex, lambda once: _redraw(F.concat(F.lit("0" * widening), identity), seed, once))
         by_kind = F.when(kind == NAME, _name(identity, seed, widening))
         return by_kind.when(kind == "ipv4", _ipv4(identity, seed, widening)).otherwise(
             bind(redrawn, lambda drawn: _with_check_digits(kind, identity, lead, drawn))
@@ -97,7 +97,8 @@ def _ipv4(identity: Column, seed: Column, widening: int) -> Column:
     """Each part keeps its number of digits. Widening allows any part first, and then ones above 255."""
 
     def other(part: Column, index: Column) -> Column:
-        low, count = (constant(by_digits, "array<int>")[F.length(part) - 1] for by_digits in ([0, 10, 100], [10, 90, 156]))
+        low = F.when(F.length(part) == 1, 0).when(F.length(part) == 2, 10).otherwise(100)
+        count = F.when(F.length(part) == 1, 10).when(F.length(part) == 2, 100).otherwise(256) - low
         drawn = _below(256 << widening // 4, seed, index) if widening else low + _below(count, seed, index)
         return drawn.cast("string")
 
