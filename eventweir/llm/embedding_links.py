@@ -211,8 +211,8 @@ def _compare_tiles(
 
 
 def _verified_pairs(queries: _Tile, others: _Tile, settings: LinkSettings) -> tuple[np.ndarray, np.ndarray]:
-    pairs, enough = [], settings.min_collisions
-    for start, collisions in count_collisions(queries.projected, others.projected, _WINDOW_DEVIATIONS * settings.distance):
+    pairs, enough, reach = [], settings.min_collisions, _WINDOW_DEVIATIONS * settings.distance
+    for start, collisions in count_collisions(queries.projected, others.projected, reach):
         query, other = np.divmod(np.flatnonzero(collisions >= enough), len(others.nodes))
         query += start
         due = (queries.guest[query] & others.guest[other] == 0) & ((query < other) | (queries is not others))

@@ -111,7 +111,7 @@ class _Match:
                 yield from self._content(part, tag_of(node))
 
     def _headline(self, path: list[Node], first_block: int) -> list[int]:
-        """The nearest `h1` in or before the body. Outside `article` and `main`, one in a header must be seen to vary."""
+        """The nearest `h1` in or before the body. One in the page's own header must be seen to vary."""
         for depth in reversed(range(len(path))):
             inside = any(tag_of(node) in ("article", "main") for node in path[: depth + 1])
             for heading in (node for node in path[depth].walk() if tag_of(node) == "h1"):

@@ -38,7 +38,9 @@ def host_of(url: ColumnOrName) -> Column:
     return F.lower(F.regexp_extract(or_empty(url), r"^\s*(?:[a-zA-Z][\w+.-]*:)?//(?:[^/?#@]*@)?([^/?#:\s]*)", 1))
 
 
-def infer_wrappers(pages: DataFrame, url: str = "url", html: str = "html", max_nodes: int = MAX_WRAPPER_NODES) -> DataFrame:
+def infer_wrappers(
+    pages: DataFrame, url: str = "url", html: str = "html", max_nodes: int = MAX_WRAPPER_NODES
+) -> DataFrame:
     """Each `host` with its `wrapper`, which `Node.from_bytes` reads and `str` then shows as an expression.
 
     A wrapper stops growing at `max_nodes`, which bounds memory. No text is lost by that: a part of
@@ -72,7 +74,9 @@ def extract_articles(
 
     @F.arrow_udf("string")
     def main_text(sources: pa.Array, stored: pa.Array) -> pa.Array:
-        texts = (article_text(read_page(page.as_py()), _load(wrapper.as_py())) for page, wrapper in zip(sources, stored))
+        texts = (
+            article_text(read_page(page.as_py()), _load(wrapper.as_py())) for page, wrapper in zip(sources, stored)
+        )
         return pa.array(texts, pa.string(), size=len(sources))
 
     others = OtherColumns(pages, html, "text")

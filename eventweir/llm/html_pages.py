@@ -176,7 +176,7 @@ def _decoded(text: str) -> str:
 
 @lru_cache(4096)
 def _label(tag: str, attributes: str) -> str | None:
-    """What an element is called in a wrapper: its tag and first class or id, without digits. None if it is not shown."""
+    """An element's name in a wrapper: its tag and first class or id, without digits. None if it is not shown."""
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
     names = " ".join(values.get(name, "") for name in ("class", "id", "role")).split()
     # A class such as "has-sidebar" or "tag-cookies" describes the content, it does not name the element.

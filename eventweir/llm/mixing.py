@@ -12,7 +12,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from eventweir.functions.columns import ColumnOrName, bind, column, constant, named, or_zero
@@ -102,12 +102,12 @@ def in_training_order(plan: DataFrame) -> DataFrame:
     return copies.drop("positions").orderBy("position")
 
 
-def _all_sources():
+def _all_sources() -> WindowSpec:
     """A window over one row per source. It never sees documents."""
     return Window.partitionBy(F.lit(0))
 
 
-def _before(window):
+def _before(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, -1)
 
 

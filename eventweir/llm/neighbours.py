@@ -18,7 +18,7 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from eventweir.functions.columns import named, or_zero
@@ -30,6 +30,8 @@ from eventweir.sources.scratch import materialize_with
 
 _MAX_BITS = 64
 _ROTATION_STEPS = 30
+# Tasks fall into partitions at random, and with spare ones they seldom share one.
+_PARTITIONS_PER_TASK, _MAX_PARTITIONS = 3, 50_000
 _FOUND = "query long, query_id long, id long, score double"
 
 
@@ -152,18 +154,15 @@ class NeighbourIndex:
         shards = max(math.ceil(self._count / settings.shard_size), 1)
         blocks = max(math.ceil(figures["count"] / settings.block_size), 1)
 
-        def each_of(count: int) -> Column:
-            return F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(count - 1)))
-
         def search_shard(shard: pa.Table, block: pa.Table) -> pa.Table:
             return _search(shard, block, shared.value, dimensions, radius, settings.neighbours)
 
         # Of more identical rows than there are places in a result, the rest can never be in one.
         rows = self._rows.groupBy("id", "vector").agg(F.least(F.count("*"), F.lit(settings.neighbours)).alias("copies"))
-        rows = rows.select("*", F.pmod(F.xxhash64("id", "vector"), shards).alias("shard"), each_of(blocks).alias("block"))
-        queries = queries.select("*", each_of(shards).alias("shard"), F.pmod(F.xxhash64("query"), blocks).alias("block"))
-        tasks = min(shards * blocks, 100 * spark.sparkContext.defaultParallelism)
-        rows, queries = (side.repartition(tasks, "shard", "block").groupBy("shard", "block") for side in (rows, queries))
+        # There is a task for each pair of a shard and a block.
+        shard, block = F.pmod(F.xxhash64("id", "vector"), shards), F.pmod(F.xxhash64("query"), blocks)
+        rows = _to_tasks(rows, F.sequence(shard * blocks, (shard + 1) * blocks - 1), shards * blocks)
+        queries = _to_tasks(queries, F.sequence(block, F.lit(shards * blocks - 1), F.lit(blocks)), shards * blocks)
         found = rows.cogroup(queries).applyInArrow(search_shard, _FOUND)
         best = top_per_group(found, ["query"], ["score", "id"], settings.neighbours, "rank")
         return best.select("query_id", "rank", F.col("id").alias(self._id_column), "score")
@@ -200,7 +199,14 @@ class NeighbourIndex:
         return radius, float((bits <= radius).mean())
 
 
-def _search(shard: pa.Table, block: pa.Table, coder: BinaryCoder, dimensions: int, radius: int, wanted: int) -> pa.Table:
+def _to_tasks(rows: DataFrame, tasks: Column, task_count: int) -> GroupedData:
+    partitions = min(_PARTITIONS_PER_TASK * task_count, _MAX_PARTITIONS)
+    return rows.withColumn("task", F.explode(tasks)).repartition(partitions, "task").groupBy("task")
+
+
+def _search(
+    shard: pa.Table, block: pa.Table, coder: BinaryCoder, dimensions: int, radius: int, wanted: int
+) -> pa.Table:
     """The nearest rows of one shard for one block of queries."""
     found = [(np.empty(0, np.int64),) * 3 + (np.empty(0),)]
     if len(shard) and len(block):

@@ -47,7 +47,9 @@ def document_token_counts(
 ) -> DataFrame:
     """The bytes and tokens of every document, and whether it is longer than a context of `limit` tokens."""
     vocabulary = BytePairVocabulary.from_json(tokenizer_file("byte_bpe_50k.json", tokenizer_dir))
-    sizes = named(n_bytes=F.octet_length(or_empty("text")).cast("bigint"), n_tokens=token_count(spark, "text", vocabulary))
+    sizes = named(
+        n_bytes=F.octet_length(or_empty("text")).cast("bigint"), n_tokens=token_count(spark, "text", vocabulary)
+    )
     counts = read_corpus_table(spark, data_dir, "documents").select("doc_id", *sizes)
     return counts.withColumn("over_limit", F.col("n_tokens") > limit)
 

@@ -98,7 +98,8 @@ def drop_near_duplicates(
     kept = with_id_in(exceptions, "left_anti").select("row.*")
     if not figures["ambiguous"]:
         return kept
-    leaders = by_id.where(leading).groupBy("component", F.col("id").alias("leader")).agg(F.min("fingerprint").alias("own"))
+    leaders = by_id.where(leading).groupBy("component", F.col("id").alias("leader"))
+    leaders = leaders.agg(F.min("fingerprint").alias("own"))
     doubtful = with_id_in(exceptions.where("ambiguous"), "left_semi")
     doubtful = doubtful.withColumn("fingerprint", fingerprint(docs.sparkSession, "text", settings.shingle_words))
     firsts = top_per_group(doubtful, ["id", "fingerprint"], ["text", F.col("row").cast("string")], 1, "place")
@@ -172,15 +173,20 @@ def _steps(parts: int, radius: int, width: int, base: int) -> list[int]:
     return [rest * base + change for change in changes for rest in _steps(parts - 1, radius - abs(change), width, base)]
 
 
+def _within(left: np.ndarray, right: np.ndarray, radius: int) -> tuple[np.ndarray, np.ndarray]:
+    """The places of all pairs within the radius. A few rows at a time stay in the processor's cache."""
+    hits = []
+    for row in range(0, len(left), _ROWS_AT_ONCE):
+        distances = np.bitwise_count(left[row : row + _ROWS_AT_ONCE, None] ^ right)
+        hits.append(np.flatnonzero(distances <= radius) + row * len(right))
+    return np.divmod(np.concatenate(hits), len(right))
+
+
 def _compare_tiles(batches: Iterator[pa.RecordBatch], radius: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for left, right, same in zip(batch["left"], batch["right"], batch["same"].to_pylist()):
             left, right = left.values.to_numpy().view(np.uint64), right.values.to_numpy().view(np.uint64)
-            hits = [
-                np.flatnonzero(np.bitwise_count(left[row : row + _ROWS_AT_ONCE, None] ^ right) <= radius) + row * len(right)
-                for row in range(0, len(left), _ROWS_AT_ONCE)
-            ]
-            in_left, in_right = np.divmod(np.concatenate(hits), len(right))
+            in_left, in_right = _within(left, right, radius)
             nodes = (left if same else np.concatenate((left, right))).view(np.int64)
             roots = nodes[local_roots(len(nodes), in_left, in_right + len(nodes) - len(right))]
             if (linked := roots != nodes).any():

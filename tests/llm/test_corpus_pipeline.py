@@ -14,13 +14,26 @@ from tests.test_lost_executors import losing_executor_data
 
 def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     texts = {n: prose(("ka", "zu")[n % 2], 150, n) for n in range(60)}
-    texts |= {60: texts[0], 61: long_text(4_000), 62: long_text(4_000) + " ka", 63: f"{prose('zu', 150, 63)} jo@made-up.example"}
+    texts |= {
+        60: texts[0],
+        61: long_text(4_000),
+        62: long_text(4_000) + " ka",
+        63: f"{prose('zu', 150, 63)} jo@made-up.example",
+    }
     texts |= {64: None, 65: "", 66: "12 34", 67: "Совсем другой язык, которого никто не учил"}
     rows = [
-        {"doc_id": n, "text": text, "lang": ("ka", "zu")[n % 2] if n < 60 else None, "source": ("a", "b", None)[n % 3], "n_chars": -1}
+        {
+            "doc_id": n,
+            "text": text,
+            "lang": ("ka", "zu")[n % 2] if n < 60 else None,
+            "source": ("a", "b", None)[n % 3],
+            "n_chars": -1,
+        }
         for n, text in texts.items()
     ]
-    docs = with_clashing_columns(frame(spark, [*rows, rows[5], {}]), "row", "size", "position", "entities", "fingerprint", "shard")
+    docs = with_clashing_columns(
+        frame(spark, [*rows, rows[5], {}]), "row", "size", "position", "entities", "fingerprint", "shard"
+    )
     columns, results = docs.dtypes, {}
     for name, stage in corpus_pipeline.STAGES:
         assert docs.dtypes == columns

@@ -25,8 +25,10 @@ TEMPLATES = {
     "semantic": f"""<html><head><title>{{title}}</title></head><body><header><h1>The Site</h1><nav>{MENU}</nav></header>
         <div class="cookie-notice"><p>{{noise}}</p></div><main><article><header><h1>{{title}}</h1></header>{{body}}
         <div class="ad">{{noise}}</div><form><label>Mail</label><input></form></article>
-        <section id="comments">{{comments}}</section></main><aside><p>{{noise}}</p></aside><footer>{{noise}}</footer>""",
-    "nameless": f"""<div><div>{MENU}</div><div><div><h1>{{title}}</h1><div>{{body}}<p>Thanks for reading!</p></div></div>
+        <section id="comments">{{comments}}</section></main>
+        <aside><p>{{noise}}</p></aside><footer>{{noise}}</footer>""",
+    "nameless": f"""<div><div>{MENU}</div>
+        <div><div><h1>{{title}}</h1><div>{{body}}<p>Thanks for reading!</p></div></div>
         <div>{{comments}}</div></div><div><h4>About</h4><p>{SMALL_PRINT}</p></div></div>""",
     "tabular": f"""<form><table><tr><td class="c1">{MENU}<td class="c2"><h1>{{title}}</h1>{{body}}
         <div>Printed with care</div><tr><td>{SMALL_PRINT}</table></form>""",
@@ -41,8 +43,12 @@ def made_up_page(site, number):
     title, *blocks = (prose("ka", chance.randint(20, 60), f"{number} {n}") for n in range(chance.randint(3, 9)))
     markup = ["<p>{}</p>"] * 4 + ["<h2>{}</h2>", "<blockquote><p>{}</p></blockquote>", "<ul><li>{}</ul>"]
     body = "".join((chance.choice(markup) if n else markup[0]).format(block) for n, block in enumerate(blocks))
-    comments = (f"<div><h5>Reader {n}</h5><p>{prose('zu', 25, f'{number} {n}')}</p></div>" for n in range(chance.randint(0, 12)))
-    source = TEMPLATES[site].format(title=title, body=body + "<p></p>", comments="".join(comments), noise=prose("zu", 9, number))
+    comments = (
+        f"<div><h5>Reader {n}</h5><p>{prose('zu', 25, f'{number} {n}')}</p></div>" for n in range(chance.randint(0, 12))
+    )
+    source = TEMPLATES[site].format(
+        title=title, body=body + "<p></p>", comments="".join(comments), noise=prose("zu", 9, number)
+    )
     return {"url": f"https://{site}.example/{number}", "html": source}, "\n".join([title, *blocks])
 
 
@@ -78,7 +84,10 @@ def test_a_wrapper_matches_every_page_that_it_was_inferred_from(pages):
     [
         ("just  text,\n no tags < here", "just text, no tags < here"),
         ("<P>a &amp;amp; b&nbsp;&#233;&#x41; &lt;p&gt; &#" + "9" * 5000 + ";", "a &amp; b éA <p> �"),
-        ("<p>un<b>broken</b> <a href=x>link</a><svg><g><title>i</title></g></svg> on<br>next", "unbroken link on\nnext"),
+        (
+            "<p>un<b>broken</b> <a href=x>link</a><svg><g><title>i</title></g></svg> on<br>next",
+            "unbroken link on\nnext",
+        ),
         ("<script>a='</p><p>b'</script><!-- <p>c --><style>p{}</style><p title='1>2'>d", "d"),
         ("<p hidden>a</p><p>b<span style='display: none'>c<span>d</span>e</span>f</div><p>g<!-- open", "bf\ng"),
         ("<div>" * 5000 + "deep<p>down" + "</div>" * 10, "deep\ndown"),
@@ -108,12 +117,20 @@ def test_a_story_that_all_pages_of_a_host_repeat_is_not_template():
 
 def test_odd_rows_copies_and_pages_beyond_the_wrapper(spark):
     copy = {"page_id": 1, "url": "http://copies.example/", "html": "<h1>Title</h1><p>Same text"}
-    huge = {"page_id": 2, "url": "no host", "html": f"<p>{long_text()}" + "".join(f"<h{n % 6 + 1}>x<p>y" for n in range(3_000))}
+    huge = {
+        "page_id": 2,
+        "url": "no host",
+        "html": f"<p>{long_text()}" + "".join(f"<h{n % 6 + 1}>x<p>y" for n in range(3_000)),
+    }
     rows = [copy] * 8 + [huge, {}, {"page_id": 3, "html": ""}, {"page_id": 4, "html": "<p>Nowhere"}]
     pages = with_clashing_columns(frame(spark, rows, PAGES), "text", "host", "wrapper", "others")
-    expected = {(1, "Title\nSame text"): 8, (2, long_text() + "\nx\ny" * 3_000): 1, (None, ""): 1, (3, ""): 1, (4, "Nowhere"): 1}
+    expected = {
+        (1, "Title\nSame text"): 8, (2, long_text() + "\nx\ny" * 3_000): 1, (None, ""): 1, (3, ""): 1, (4, "Nowhere"): 1
+    }
     for wrappers in (None, infer_wrappers(pages, max_nodes=3)):
-        assert Counter((row["page_id"], row["text"]) for row in rows_of(extract_articles(pages, wrappers=wrappers))) == expected
+        assert Counter(
+            (row["page_id"], row["text"]) for row in rows_of(extract_articles(pages, wrappers=wrappers))
+        ) == expected
     assert extract_articles(frame(spark, [], PAGES)).count() == 0
 
 
@@ -123,5 +140,7 @@ def test_the_sample(spark, medium):
         article = re.search("<article>(.*)</article>", page["html"], re.DOTALL)[1]
         blocks = (" ".join(html.unescape(block).split()) for block in re.split("<[^>]*>", article))
         text = "\n".join(filter(None, blocks))
-        assert found.pop(page["page_id"]) == {"page_id": page["page_id"], "url": page["url"], "text": text, "n_chars": len(text)}
+        assert found.pop(page["page_id"]) == {
+            "page_id": page["page_id"], "url": page["url"], "text": text, "n_chars": len(text)
+        }
     assert not found

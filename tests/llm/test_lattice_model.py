@@ -50,7 +50,9 @@ def assert_word_model(scored, texts, training):
     assert scored.keys() == texts.keys()
     for id_, text in texts.items():
         row, own = scored[id_], [counts[token] for token in tokens(text)]
-        assert (row["n_tokens"], row["n_known"], row["train_tokens"]) == (len(own), np.count_nonzero(own), counts.total())
+        assert (
+            row["n_tokens"], row["n_known"], row["train_tokens"]
+        ) == (len(own), np.count_nonzero(own), counts.total())
         assert row["base_score"] == pytest.approx(sum(math.log10((count + 0.1) / total) for count in own))
         assert -math.inf < row["score"] < 0
 
@@ -89,7 +91,9 @@ def test_odd_and_long_texts_in_small_blocks(spark, vocabulary):
 
 def test_adaptation_favours_unseen_text_of_the_training_language(spark, vocabulary):
     docs = documents(spark, [prose("ka", 200, -1), prose("zu", 200, -1), *(prose("ka", 500, n) for n in range(40))])
-    plain, adapted = (by(score_texts(docs, vocabulary, F.col("doc_id") > 1, adaptation_steps=n), "doc_id") for n in (0, 2))
+    plain, adapted = (
+        by(score_texts(docs, vocabulary, F.col("doc_id") > 1, adaptation_steps=n), "doc_id") for n in (0, 2)
+    )
     assert adapted[0]["score"] > 0.6 * plain[0]["score"] and adapted[1]["score"] < plain[1]["score"]
 
 

@@ -85,7 +85,9 @@ def test_one_row_of_each_group_stays(spark):
 
 
 def test_texts_with_distinct_ids_are_not_shuffled_to_be_dropped(spark, tiny):
-    assert "Exchange hashpartitioning" not in plan_of(drop_near_duplicates(spark.read.parquet(f"{tiny}/documents.parquet")))
+    assert "Exchange hashpartitioning" not in plan_of(
+        drop_near_duplicates(spark.read.parquet(f"{tiny}/documents.parquet"))
+    )
 
 
 def test_collisions_are_those_within_the_window():
@@ -100,7 +102,9 @@ def test_links_of_clustered_vectors(spark, as_if_large, tile_size):
     centres = chance.standard_normal((60, 24))[np.where(chance.random(900) < 1 / 3, 0, chance.integers(60, size=900))]
     vectors = (centres + chance.standard_normal(centres.shape) * chance.choice([0, 0.1, 0.15], (900, 1))) * 3
     labels = chance.integers(2, size=900)
-    rows = [{"vec_id": n, "embedding": vector, "label": label} for n, (vector, label) in enumerate(zip(vectors, labels))]
+    rows = [
+        {"vec_id": n, "embedding": vector, "label": label} for n, (vector, label) in enumerate(zip(vectors, labels))
+    ]
     settings = LinkSettings(tile_size=tile_size, recall=0.999_999)
     found = by(link_embeddings(frame(spark, rows, VECTORS), settings=settings), "vec_id")
 

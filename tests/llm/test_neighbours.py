@@ -23,7 +23,9 @@ def recall_of(result, vectors, queries):
     for n, query in enumerate(queries):
         distances, own = np.linalg.norm(vectors - vectors[query], axis=1), found[10 * n : 10 * n + 10]
         distances[query] = np.inf
-        assert [row["score"] for row in own] == pytest.approx(sorted(distances[row["vec_id"]] for row in own), rel=1e-12)
+        assert [row["score"] for row in own] == pytest.approx(
+            sorted(distances[row["vec_id"]] for row in own), rel=1e-12
+        )
         hits += len({row["vec_id"] for row in own} & set(np.argsort(distances, kind="stable")[:10]))
     return hits / len(found)
 
@@ -39,13 +41,17 @@ def test_probing_finds_every_code_within_the_radius(bits):
 def test_the_learned_rotation_finds_a_hidden_cube():
     chance = np.random.default_rng(0)
     corners = chance.choice([-1.0, 1.0], (2_000, 3))
-    vectors = 5 + (corners + 0.1 * chance.standard_normal(corners.shape)) @ np.linalg.qr(chance.standard_normal((3, 3))).Q
+    vectors = 5 + (
+        corners + 0.1 * chance.standard_normal(corners.shape)
+    ) @ np.linalg.qr(chance.standard_normal((3, 3))).Q
     codes = BinaryCoder.fit(vectors, seed=0).codes(vectors)
     assert len(set(zip(map(tuple, corners), codes))) == 8
 
 
 def test_recall_on_the_sample(spark, medium):
-    vectors = np.array([row["embedding"] for row in sorted(read_rows(medium, "embeddings"), key=lambda row: row["vec_id"])])
+    vectors = np.array(
+        [row["embedding"] for row in sorted(read_rows(medium, "embeddings"), key=lambda row: row["vec_id"])]
+    )
     result = embedding_neighbours(spark, medium)
     assert result.dtypes == [("query_id", "bigint"), ("rank", "int"), ("vec_id", "bigint"), ("score", "double")]
     assert recall_of(result, vectors, range(0, len(vectors), 100)) >= 0.93
@@ -53,7 +59,9 @@ def test_recall_on_the_sample(spark, medium):
 
 def test_many_shards_and_blocks_with_a_third_of_the_rows_equal(spark):
     chance = np.random.default_rng(3)
-    vectors = 20 + 3 * chance.standard_normal((30, 100))[chance.integers(30, size=1_500)] + chance.standard_normal((1_500, 100))
+    vectors = 20 + 3 * chance.standard_normal((30, 100))[
+        chance.integers(30, size=1_500)
+    ] + chance.standard_normal((1_500, 100))
     vectors[::3] = vectors[0]
     rows = table(spark, enumerate(vectors))
     index = NeighbourIndex(rows, settings=SearchSettings(sample_size=400, shard_size=300, block_size=20))
@@ -63,8 +71,12 @@ def test_many_shards_and_blocks_with_a_third_of_the_rows_equal(spark):
 
 def test_odd_rows_ties_and_too_few_candidates(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [float("nan"), 1.0], [float("-inf"), 1.0]]
-    usable = [(10, [1.0, 0.0]), (13, [1.0, 2.0]), (12, [1.0, -2.0]), (12, [1.0, -2.0]), (14, [-9.0]), (None, [1.0, 0.0])]
-    rows = with_clashing_columns(table(spark, [*enumerate(unusable), *usable]), "id", "vector", "rank", "score", "query")
+    usable = [
+        (10, [1.0, 0.0]), (13, [1.0, 2.0]), (12, [1.0, -2.0]), (12, [1.0, -2.0]), (14, [-9.0]), (None, [1.0, 0.0])
+    ]
+    rows = with_clashing_columns(
+        table(spark, [*enumerate(unusable), *usable]), "id", "vector", "rank", "score", "query"
+    )
     found = NeighbourIndex(rows).search(rows.where("vec_id <= 10"))
     expected = [(10, 1, 12, 2.0), (10, 2, 12, 2.0), (10, 3, 13, 2.0), (10, 4, 14, 10.0)]
     assert sorted(tuple(row.values()) for row in rows_of(found)) == expected

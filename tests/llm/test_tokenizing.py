@@ -128,7 +128,9 @@ def test_round_trips_of_the_sample(spark, small, ranks):
 
 def test_each_distinct_word_is_answered_once_for_all_blocks(spark):
     docs = documents(spark, [f"same{n % 3}" for n in range(60)])
-    exchange = WordExchange(docs, "text", lambda text: pa.array([text], pa.binary()), OtherColumns(docs), block_bytes=300)
+    exchange = WordExchange(
+        docs, "text", lambda text: pa.array([text], pa.binary()), OtherColumns(docs), block_bytes=300
+    )
 
     def ticket(words, counts):
         return Ragged(np.random.default_rng().integers(1 << 62, size=len(words)), np.ones(len(words), int)).to_binary()
