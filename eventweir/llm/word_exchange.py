@@ -39,10 +39,10 @@ from eventweir.session import parallelism
 from eventweir.sources.scratch import materialize_bucketed
 
 BLOCK = "text_block"
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 10 << 20
 
 # Blocks fall into buckets at random, so more buckets than cores even out the tasks.
-_BUCKETS_PER_CORE = 4
+_BUCKETS_PER_CORE, _MAX_BUCKETS = 4, 100_000
 _WORDS_PER_SHARD = 500_000
 _WORDS_AT_ONCE = 250_000
 _PARTS_PER_BLOCK = 8
@@ -89,10 +89,11 @@ class WordExchange:
         blocks = texts.mapInArrow(partial(_cut_blocks, split=split, block_bytes=block_bytes), layout)
 
         self._kept = keep.schema
+        self._buckets = min(_BUCKETS_PER_CORE * parallelism(rows.sparkSession), _MAX_BUCKETS)
         self._blocks, figures = materialize_bucketed(
             blocks.withColumn(BLOCK, F.monotonically_increasing_id()),
             BLOCK,
-            _BUCKETS_PER_CORE * parallelism(rows.sparkSession),
+            self._buckets,
             words=or_zero(F.sum("distinct_words")),
         )
         cores = rows.sparkSession.sparkContext.defaultParallelism
@@ -110,7 +111,8 @@ class WordExchange:
         Spark knows that the result is partitioned by block, so grouping by it needs no shuffle.
         """
         answers = self._by_shard().applyInArrow(lambda parcels: _answer_shard(parcels, answer), _PARCEL)
-        by_block = answers.groupBy(BLOCK).agg(F.collect_list(F.struct("shard", "content", "lengths")).alias("parcels"))
+        parcels = F.collect_list(F.struct("shard", "content", "lengths")).alias("parcels")
+        by_block = answers.repartition(self._buckets, BLOCK).groupBy(BLOCK).agg(parcels)
         result, shards = StructType([*self._kept, *StructType.fromDDL(columns)]).toNullable(), self._shards
 
         # Each group is one row. An aggregate, unlike a function of a row, keeps the partitioning known.
