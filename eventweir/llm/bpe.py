@@ -32,7 +32,9 @@ def encode(
     empty text has no ids.
     """
     shared = share(docs.sparkSession, vocabulary)
-    id_type = np.min_scalar_type(max(vocabulary.tokens))
+    # Ids that fit 16 bits travel so, as signed numbers that wrap around, until each text is a row again.
+    is_narrow = max(vocabulary.tokens) < 1 << 16
+    id_type = np.int16 if is_narrow else np.int32
 
     def encode_words(words: pa.Array, _: np.ndarray) -> pa.Array:
         ids = merge_words(words, shared.value)
@@ -40,11 +42,13 @@ def encode(
 
     def in_text_order(texts: AnsweredTexts) -> list[pa.Array]:
         ids = Ragged.from_binary(texts.answers.take(texts.slots), id_type)
-        return [ids.joined(texts.words_per_text).to_lists(pa.int32())]
+        return [ids.joined(texts.words_per_text).to_lists(pa.from_numpy_dtype(id_type))]
 
     keep = OtherColumns(docs, text, "token_ids", BLOCK)
     exchange = WordExchange(docs, text, lambda value: shared.value.pre_tokens(value), keep, block_bytes=block_bytes)
-    return exchange.resolve(encode_words, in_text_order, "token_ids array<int>")
+    encoded = exchange.resolve(encode_words, in_text_order, f"token_ids array<{'short' if is_narrow else 'int'}>")
+    unwrapped = F.transform("token_ids", lambda id_: id_.cast("int").bitwiseAND(0xFFFF))
+    return encoded.withColumn("token_ids", unwrapped) if is_narrow else encoded
 
 
 def decode(

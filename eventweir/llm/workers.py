@@ -28,10 +28,10 @@ def prepare_workers(spark: SparkSession) -> None:
     """Make this library importable on executors that do not have it installed, and keep their batches small.
 
     A batch is copied several times on its way to Python, outside the JVM's heap. So unless the
-    session has chosen a size for Arrow batches, it gets an eighth of Spark's default.
+    session has chosen a size for Arrow batches, they are limited to 2 MB.
     """
     if spark.conf.get(_BATCH_BYTES, None) is None:
-        spark.conf.set(_BATCH_BYTES, "8m")
+        spark.conf.set(_BATCH_BYTES, "2m")
     context = spark.sparkContext
     with _lock:
         if context in _served:

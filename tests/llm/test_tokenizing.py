@@ -104,6 +104,14 @@ def test_encoding_needs_no_key_and_no_rows(spark, ranks):
     assert bpe.decode(bpe.encode(documents(spark, []).select("text"), ranks), ranks).count() == 0
 
 
+def test_ids_beyond_sixteen_bits(spark, ranks):
+    tokens = {id_ + 100_000: token for id_, token in ranks.tokens.items()}
+    wide = BytePairVocabulary(tokens, ranks.merges + np.int32([100_000, 100_000, 100_000, 0]))
+    (row,) = rows_of(bpe.decode(bpe.encode(documents(spark, ["wide ids"]), wide), wide, keep_ids=True))
+    assert [id_ - 100_000 for id_ in row["token_ids"]] == library_encoder(ranks)("wide ids")
+    assert row["decoded"] == b"wide ids"
+
+
 def test_decoding_null_and_unknown_ids(spark, ranks):
     ids = spark.sql("VALUES (0, NULL), (1, array()), (2, array(64, NULL, 99999, -1, 65)) AS ids(n, token_ids)")
     decoded = by(bpe.decode(ids, ranks), "n")
