@@ -10,7 +10,7 @@ from eventweir.operators.timeline import Timeline, running_max
 
 
 def ingestion_instants(deliveries: DataFrame) -> DataFrame:
-    """One row per `ingestion_time`, of which a busy stream has far fewer than events.
+    """One row per `ingestion_time`. There may be as many as events, so they are ordered in slices.
 
     It has the number of `deliveries`, their `oldest` and `newest` event time, and `newest_before`,
     the greatest event time of all that was ingested earlier.

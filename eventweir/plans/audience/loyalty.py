@@ -10,7 +10,8 @@ from eventweir.functions.columns import named, or_zero, ratio
 from eventweir.functions.times import utc_date, week_start
 from eventweir.jobs import job
 from eventweir.operators.events import date_span, first_events
-from eventweir.sources.archives import read_events
+from eventweir.settings import ALL_DATES, DateRange
+from eventweir.sources.archives import on_dates, read_events
 
 ACTIVE_SPANS = {"users_1d": 1, "users_7d": 7, "users_28d": 28}
 
@@ -45,28 +46,32 @@ def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def rolling_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
+def rolling_active_users(spark: SparkSession, data_dir: str, dates: DateRange = ALL_DATES) -> DataFrame:
     """Count each region's exact daily, 7-day and 28-day active users for every date.
 
     An active day adds its user to each count and takes them out when the span ends or their next
-    active day takes over. The counts are running sums of these changes.
+    active day takes over. The counts are running sums of these changes. With a date range, only
+    regions and times are read of the dates beyond its 28 days.
     """
     events = read_events(spark, data_dir, ACTIVITY)
     first_date, last_date = date_span(events, "event_time")
     next_day = F.lead("day").over(Window.partitionBy("region", "user_id").orderBy("day"))
-    user_days = events.select("region", "user_id", utc_date("event_time").alias("day")).distinct()
+    needed = read_events(spark, data_dir, ACTIVITY, dates.with_days_before(max(ACTIVE_SPANS.values()) - 1))
+    user_days = needed.select("region", "user_id", utc_date("event_time").alias("day")).distinct()
 
     def change(date: Column, **deltas: int) -> Column:
         counts = {name: F.lit(deltas.get(name, 0)) for name in ACTIVE_SPANS}
         return F.struct(*named(since=date, **counts))
 
-    # The change of nothing on the first date makes every region's calendar start there.
-    changes = [change(first_date), change(F.col("day"), **dict.fromkeys(ACTIVE_SPANS, 1))]
+    changes = [change(F.col("day"), **dict.fromkeys(ACTIVE_SPANS, 1))]
     for name, days in ACTIVE_SPANS.items():
         changes.append(change(F.least(F.date_add("day", days), "next_day"), **{name: -1}))
+    # The change of nothing on the first date makes every region's calendar start there.
+    beginnings = events.select("region").distinct().select("region", F.inline(F.array(change(first_date))))
     net_changes = (
         user_days.withColumn("next_day", next_day)
         .select("region", F.inline(F.array(*changes)))
+        .unionByName(beginnings)
         .where(F.col("since") <= last_date)
         .groupBy("region", "since")
         .agg(*[F.sum(name).alias(name) for name in ACTIVE_SPANS])
@@ -78,9 +83,10 @@ def rolling_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
         F.coalesce(F.date_sub(F.lead("since").over(by_date), 1), last_date).alias("until"),
         *[F.sum(name).over(by_date).alias(name) for name in ACTIVE_SPANS],
     )
-    return levels.select(
+    daily = levels.select(
         F.explode(F.sequence("since", "until")).alias("event_date"),
         "region",
         *ACTIVE_SPANS,
         ratio("users_1d", "users_28d").alias("stickiness"),
     )
+    return on_dates(daily, "event_date", dates)

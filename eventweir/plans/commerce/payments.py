@@ -21,7 +21,9 @@ from eventweir.operators.events import latest_events
 from eventweir.operators.frames import union_all
 from eventweir.operators.hierarchy import walk_to_ends
 from eventweir.operators.skew import join_lookup, with_group_figures
-from eventweir.sources.archives import read_events
+from eventweir.plans.histories import read_histories
+from eventweir.settings import ALL_DATES, DateRange
+from eventweir.sources.archives import on_dates, read_events
 from eventweir.sources.scratch import materialize_counted
 
 
@@ -81,13 +83,13 @@ def order_payment_match(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def payment_provider_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+def payment_provider_scorecard(spark: SparkSession, data_dir: str, dates: DateRange = ALL_DATES) -> DataFrame:
     """Rate each provider per day by the latest state of the payments, not refunds, begun then.
 
     A payment that was later refunded or charged back had been approved, and counts as such.
     """
     payments = latest_events(
-        read_events(spark, data_dir, PAYMENT),
+        read_histories(spark, data_dir, PAYMENT, "payment_id", dates),
         ["payment_id"],
         "payment_provider",
         "payment_status",
@@ -97,7 +99,7 @@ def payment_provider_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
         start_date=utc_date(F.min("event_time")),
     ).where("not is_refund")
     has_reason = payment_is("failed") & is_filled("failure_reason")
-    described = with_properties(payments).withColumns(
+    described = with_properties(on_dates(payments, "start_date", dates)).withColumns(
         {
             "payment_provider": or_none_label("payment_provider"),
             "reason": F.when(has_reason, F.col("failure_reason")),
@@ -126,10 +128,11 @@ def payment_provider_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def merchant_settlement_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+def merchant_settlement_daily(spark: SparkSession, data_dir: str, dates: DateRange = ALL_DATES) -> DataFrame:
     """State each merchant's daily settlements, refunds, chargebacks and balance per currency.
 
     A payment is booked once per status, so one that is charged back is booked once each way.
+    The balance needs all history, so a date range only chooses the rows.
     """
     account = ["merchant_id", "currency"]
     bookings = latest_events(
@@ -151,7 +154,7 @@ def merchant_settlement_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     # Even the largest merchant has only one row per day here.
     balance = F.sum("net_amount").over(Window.partitionBy(*account).orderBy("booking_date"))
-    return days.withColumn("running_balance", balance.cast(MONEY_TOTAL))
+    return on_dates(days.withColumn("running_balance", balance.cast(MONEY_TOTAL)), "booking_date", dates)
 
 
 @job

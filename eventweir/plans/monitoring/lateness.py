@@ -13,8 +13,8 @@ from eventweir.operators.events import EVENT_ORDER
 from eventweir.operators.quantiles import distribution
 from eventweir.operators.skew import join_lookup
 from eventweir.operators.timeline import Timeline, running_max
-from eventweir.settings import DEFAULTS, require_at_least
-from eventweir.sources.archives import read_all_events, read_table
+from eventweir.settings import ALL_DATES, DEFAULTS, DateRange, require_at_least
+from eventweir.sources.archives import on_dates, read_all_events, read_table
 from eventweir.sources.scratch import materialize_with
 from eventweir.sources.topics import LOG, POSITION
 
@@ -80,13 +80,13 @@ def watermark_delay_tradeoff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def ingest_lag(spark: SparkSession, data_dir: str, *, slow_seconds: int = 5) -> DataFrame:
+def ingest_lag(spark: SparkSession, data_dir: str, dates: DateRange = ALL_DATES, *, slow_seconds: int = 5) -> DataFrame:
     """Describe, per domain, source system and day, the seconds from happening to being sent.
 
     The percentiles are exact. A negative lag, from a sender's clock that runs ahead, stays so.
     """
-    events = read_all_events(spark, data_dir, *EVENT_ORDER, "source_system").distinct()
-    lags = events.withColumns(
+    deliveries = on_dates(read_all_events(spark, data_dir, *EVENT_ORDER, "source_system"), "ingestion_time", dates)
+    lags = deliveries.distinct().withColumns(
         {
             "ingestion_date": utc_date("ingestion_time"),
             "lag": micros_between("event_time", "ingestion_time"),

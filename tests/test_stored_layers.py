@@ -54,13 +54,31 @@ def test_reports_and_features_read_what_the_stream_put_into_silver(spark, tiny,
     ) == 0
 
 
-@pytest.mark.parametrize("name", ["kpi_daily", "kpi_rollup", "page_section_traffic"])
-def test_a_date_range_changes_no_figure_and_reaches_the_scan(spark, odd, name):
-    dates = DateRange("2025-03-18", "2025-03-19")
-    result = JOBS[name](spark, odd, dates)
-    assert "GreaterThanOrEqual(event_time" in plan_of(result)
-    expected = [row for row in sql_rows(odd, sql_definition(JOBS[name])) if str(row["event_date"]) in dates]
-    assert_same_rows(rows_of(result.where("event_date is not null")), expected)
+DAILY_REPORTS = {
+    "kpi_daily": "event_date",
+    "kpi_rollup": "event_date",
+    "page_section_traffic": "event_date",
+    "rolling_active_users": "event_date",
+    "ingest_lag": "ingestion_date",
+    "payment_provider_scorecard": "start_date",
+    "merchant_settlement_daily": "booking_date",
+}
+
+
+@pytest.mark.parametrize("name", DAILY_REPORTS)
+def test_a_date_range_changes_no_figure(spark, small, run_ahead, name):
+    def check(name):
+        dates, day = DateRange("2025-03-24", "2025-03-25"), DAILY_REPORTS[name]
+        expected = [row for row in sql_rows(small, sql_definition(JOBS[name])) if str(row[day]) in dates]
+        assert expected
+        assert_same_rows(rows_of(JOBS[name](spark.newSession(), small, dates).dropna(subset=[day])), expected)
+
+    run_ahead(check)
+
+
+@pytest.mark.parametrize("name", ["kpi_daily", "kpi_rollup", "page_section_traffic", "rolling_active_users"])
+def test_a_date_range_reaches_the_scan(spark, tiny, name):
+    assert "GreaterThanOrEqual(event_time" in plan_of(JOBS[name](spark, tiny, DateRange("2025-03-18", "2025-03-18")))
 
 
 def test_the_nightly_batch_after_growth_equals_a_fresh_one(spark, odd, data, settings):
