@@ -40,11 +40,12 @@ class LinkSettings:
     """Vectors link at a cosine of `threshold` or more.
 
     A pair right at the threshold is found with probability `recall` whatever the data, and a
-    closer one more surely. A tile holds about `tile_size` vectors; lower it for very long ones.
+    closer one more surely. A lower recall sends fewer vectors to both sides of a cut, which saves
+    much in large groups. A tile holds about `tile_size` vectors; lower it for very long ones.
     """
 
     threshold: float = 0.98
-    recall: float = 0.999
+    recall: float = 0.999_99
     projections: int = 32
     tile_size: int = 2048
     seed: int = 0
