@@ -220,7 +220,8 @@ def test_giant_baskets_are_not_expanded_into_pairs(spark):
 def test_a_lookup_is_broadcast_by_its_bytes_and_not_its_rows(spark, shape):
     def is_broadcast(length):
         lookup = spark.range(3).selectExpr("id", shape.format(f"repeat('x', {length})") + " AS value")
-        return "BroadcastHashJoin" in plan_of(join_lookup(spark.range(9), lookup, ["id"], fact_count=9, lookup_count=3))
+        joined = join_lookup(spark.range(9), lookup, ["id"], fact_count=9, lookup_count=3)
+        return "BroadcastHashJoin [id#" in plan_of(joined)
 
     with session_settings(spark, {MAX_BROADCAST_BYTES: 10_000, "spark.sql.autoBroadcastJoinThreshold": -1}):
         assert is_broadcast(10) and not is_broadcast(5_000)
