@@ -15,9 +15,9 @@ ODD_TEXTS = [
     "a",
     "Two words",
     "It's  they'll WE'VE 'tis   done.\n\n\nNext\tline \n",
-    "naïve ÉCOLE Straße İstanbul ǅ ﬁ é",
-    "no break em line\x85next\x1cfile​zero\x00nul",
-    "日本語のテキスト、한국어 и русский 🙂👩‍👩‍👧",
+    "naïve ÉCOLE Straße İstanbul ǅ ﬁ e\u0301",
+    "no\u00a0break\u2003em\u2028line\x85next\x1cfile\u200bzero\x00nul",
+    "日本語のテキスト、한국어 и русский 🙂👩\u200d👩\u200d👧",
     "1234567890 3.14 ²³ ½ ٣",
     "a<|endoftext|>b <|endoftext|><|endoftext|> <|endoftext",
     "a" * 1001 + " " + "ab" * 700 + " " + "=" * 333 + " " * 77,

@@ -43,7 +43,7 @@ def test_the_model_does_not_depend_on_partitions(spark, model):
 def test_odd_foreign_and_long_texts(spark, model):
     foreign = "Съешь же ещё этих мягких булок", "The quick brown fox jumps over the lazy dog and hides in his hole"
     ends_otherwise = prose("ka", 3_000, 1) + " " + prose("zu", 60_000, 1)
-    texts = [None, "", "12 + 3 ́", *foreign, "Kita", prose("zu", 50, -1).upper(), ends_otherwise, ends_otherwise]
+    texts = [None, "", "12 + 3 \u0301", *foreign, "Kita", prose("zu", 50, -1).upper(), ends_otherwise, ends_otherwise]
     docs = with_clashing_columns(documents(spark, texts), "score", "rejected", "found")
     found = by(docs.select("doc_id", predicted_language(spark, "text", model).alias("it")), "doc_id")
     found = [found[n]["it"] for n in range(len(texts))]

@@ -59,7 +59,7 @@ def test_the_sample_is_mixed_alike_on_any_partitions(spark, small):
 
 
 def test_odd_rows_and_a_hot_source(spark, as_if_large):
-    sources = ["hot"] * 4 + ["Zed", "alpha", "é", "😀", "￿", "", None]
+    sources = ["hot"] * 4 + ["Zed", "alpha", "é", "😀", "\uffff", "", None]
     rows = [{"doc_id": n // 2, "source": sources[n // 2 % 11], "text": "word " * (n // 2 % 13)} for n in range(600)]
     rows += [{}, {"source": "wordless", "text": " "}, {"source": "hot", "text": long_text(2_000)}]
     docs = with_clashing_columns(frame(spark, rows), "size", "target", "draw", "stretch", "area", "others", "position")
