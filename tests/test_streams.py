@@ -153,6 +153,14 @@ def test_a_record_sent_earlier_replaces_the_stored_event_in_silver_and_gold(spar
     assert [(row["window_start"], row["event_count"]) for row in windows] == [(at("2025-04-01T10:00"), 1)]
 
 
+def test_the_copy_of_a_dead_letter_is_stored_once_the_contract_allows_it(spark, tiny, data, settings):
+    value = json.dumps({**example(tiny, ORDER), "tenant": "t1"})
+    for offset, (added_members, stored) in enumerate([("", 0), ("tenant", 1), ("tenant", 1)]):
+        data.add("topic_records", [record(offset, "2025-04-01", value)])
+        evolved = replace(settings, added_members=added_members)
+        assert silver_orders(spark, data.path, evolved, as_stream=True).count() == stored
+
+
 def test_silver_is_the_same_as_a_batch_as_a_stream_and_after_a_rerun(spark, odd, settings):
     def dead_letters():
         return Warehouse(spark, settings.warehouse).table("quarantine", "orders_dead_letters").read().count()
