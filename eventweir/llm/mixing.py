@@ -93,13 +93,14 @@ def plan_mix(
     return placed.withColumn("positions", positions).select(*others.unpacked("others"), *_PLANNED)
 
 
-def in_training_order(plan: DataFrame) -> DataFrame:
+def in_training_order(plan: DataFrame, id_column: str = "doc_id", source: str = "source") -> DataFrame:
     """A row for each copy in a plan, with its `epoch` from 0 and its `position`, range-sorted by that.
 
+    Ties go to the least source and then the least id, nulls last, so reruns give the same order.
     Written out, the files in the order of their names are the curriculum.
     """
     copies = plan.drop("epoch", "position").select("*", F.posexplode("positions").alias("epoch", "position"))
-    return copies.drop("positions").orderBy("position")
+    return copies.drop("positions").orderBy("position", F.asc_nulls_last(source), F.asc_nulls_last(id_column))
 
 
 def _all_sources() -> WindowSpec:

@@ -95,6 +95,16 @@ def test_every_stretch_of_the_order_follows_the_schedule(spark):
     assert epochs == sorted(epochs) and epochs[-1] == 1
 
 
+@pytest.mark.parametrize("partitions", [1, 5])
+def test_tied_positions_go_by_source(spark, partitions):
+    sources = [*"abcdefg", None]
+    rows = [{"doc_id": -n, "source": sources[n % 8], "words": 3} for n in range(32)]
+    docs = frame(spark, rows, SIZED, partitions)
+    ordered = rows_of(in_training_order(plan_mix(docs, cyclic_schedule(docs, [(1, 1)]), "words")))
+    assert len({row["position"] for row in ordered}) == 4
+    assert [row["source"] for row in ordered] == sources * 4
+
+
 def test_an_empty_table(spark):
     docs = frame(spark, [], SIZED)
     assert in_training_order(plan_mix(docs, cyclic_schedule(docs, CURRICULUM), "words")).count() == 0
