@@ -13,6 +13,7 @@ import pyarrow as pa
 import sentencepiece
 
 from eventweir.llm.ragged import Ragged, offsets_of
+from eventweir.llm.seams import Seams
 
 _CHUNK_BYTES = 1 << 17
 # Mandelbrot's shift in the law that turns a rank r into a probability proportional to 1 / (r + shift).
@@ -50,16 +51,35 @@ class PieceScores:
 
     def log_likelihoods(self, words: pa.Array) -> np.ndarray:
         """The log of each word's probability, summed over all its segmentations."""
-        return np.concatenate([lattice.forward()[lattice.ends] for _, lattice in self._lattices(words)])
+        totals = []
+        for _, parts, per_word in self._cut(words):
+            of_parts = [lattice.forward()[lattice.ends] for _, lattice in self._lattices(parts)]
+            totals.append(Ragged(np.concatenate(of_parts), per_word).sums())
+        return np.concatenate(totals)
 
     def expected_uses(self, words: pa.Array, counts: np.ndarray) -> np.ndarray:
         """How often each piece is used in words with these counts, averaged over their segmentations."""
-        return sum(lattice.expected_uses(counts[span]) for span, lattice in self._lattices(words))
-
-    def _lattices(self, words: pa.Array) -> Iterator[tuple[slice, _Lattice]]:
-        for span, chunk in Ragged.from_binary(words).chunks(_CHUNK_BYTES):
+        uses = np.zeros(len(self.pieces))
+        for some_words, parts, per_word in self._cut(words):
+            part_counts = np.repeat(counts[some_words], per_word)
+            for some_parts, lattice in self._lattices(parts):
+                uses += lattice.expected_uses(part_counts[some_parts])
+        return uses
+
+    def _cut(self, words: pa.Array) -> Iterator[tuple[slice, Ragged, np.ndarray]]:
+        """For some words at a time, each after its space: the parts between seams, and how many each has."""
+        for span, chunk in Ragged.from_binary(words).chunks(_CHUNK_BYTES // 2):
+            spaced = Ragged(np.insert(chunk.values, offsets_of(chunk.lengths)[:-1], ord(" ")), chunk.lengths + 1)
+            yield span, *self._seams.cut(spaced)
+
+    def _lattices(self, parts: Ragged) -> Iterator[tuple[slice, _Lattice]]:
+        for span, chunk in parts.chunks(_CHUNK_BYTES):
             yield span, _Lattice(chunk, self)
 
+    @cached_property
+    def _seams(self) -> Seams:
+        return Seams(self.pieces)
+
     @cached_property
     def trie(self) -> tuple[pd.Index, np.ndarray]:
         """The steps (node * 256 + byte), of which step n leads to node n + 1, and the piece at each node."""
@@ -76,13 +96,13 @@ class PieceScores:
 
 
 class _Lattice:
-    """Each word has a state before its space, before each of its bytes, and at its end.
+    """Each word has a state before each of its bytes, and one at its end.
 
     `arcs[n, state]` is the piece of n + 1 bytes that leads into a state, or -1.
     """
 
     def __init__(self, words: Ragged, model: PieceScores) -> None:
-        self.states_per_word = words.lengths + 2
+        self.states_per_word = words.lengths + 1
         offsets = offsets_of(self.states_per_word)
         self.starts, self.ends, self.size = offsets[:-1], offsets[1:] - 1, offsets[-1]
         self.scores = np.append(model.scores, -np.inf)
@@ -91,9 +111,7 @@ class _Lattice:
 
     def _find_arcs(self, words: Ragged, steps: pd.Index, piece_at: np.ndarray) -> np.ndarray:
         """Walk down the trie from all states together, one byte further in each pass."""
-        next_byte = np.zeros(self.size, np.int64)
-        next_byte[self.starts], next_byte[self.ends] = ord(" "), -1
-        next_byte[next_byte == 0] = words.values
+        next_byte = np.insert(words.values.astype(np.int64), offsets_of(words.lengths)[1:], -1)
         states = np.flatnonzero(next_byte >= 0)
         nodes, arcs = np.zeros(len(states), np.int64), []
         while len(states) or not arcs:

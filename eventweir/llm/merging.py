@@ -2,7 +2,8 @@
 
 The words lie in one ragged array. In every step, each word merges all occurrences of its own pair
 of the lowest rank, and the words with nothing left to merge leave the array. A merge makes only
-pairs that were learned after it, so this ends where merging one pair at a time does.
+pairs that were learned after it, so this ends where merging one pair at a time does. The parts of
+a word between its seams merge like words of their own, so a long word needs few steps.
 """
 
 from __future__ import annotations
@@ -24,7 +25,8 @@ def merge_words(words: pa.Array, vocabulary: BytePairVocabulary) -> Ragged:
 
 
 def _merge(words: Ragged, vocabulary: BytePairVocabulary) -> Ragged:
-    symbols, lengths = vocabulary.byte_ids[words.values], words.lengths[words.lengths > 0]
+    parts, _ = vocabulary.seams.cut(words)
+    symbols, lengths = vocabulary.byte_ids[parts.values], parts.lengths
     first_byte = np.arange(len(symbols), dtype=np.int32)
     ranks = vocabulary.ranks(symbols, np.roll(symbols, -1))
     survivors = np.full(len(symbols), -1, np.int32)

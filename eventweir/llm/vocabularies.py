@@ -8,33 +8,57 @@ from __future__ import annotations
 import base64
 import json
 import os
-from dataclasses import dataclass
-from functools import cached_property
+import re
+from dataclasses import dataclass, field
+from functools import cache, cached_property
 from pathlib import Path
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import regex
+import tokenizers
+
+from eventweir.llm.seams import Seams
 
 # How byte-level tokenizers cut a text into pre-tokens, within which all merges happen.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 NO_MERGE = np.iinfo(np.int32).max
 
+_NEVER_ASSIGNED = "\uffff"
+
 
 def tokenizer_file(name: str, folder: str = "") -> Path:
     """A file in `folder`, by default in the one that the environment variable TOKENIZER_DIR names."""
     return Path(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+@cache
+def _recent_characters() -> re.Pattern:
+    """Matches a character that the `regex` package knows, but not the older Unicode of the tokenizer libraries."""
+    characters = np.r_[:0xD800, 0xE000:0x110000].astype("<u4").tobytes().decode("utf-32-le")
+    without_known = tokenizers.normalizers.Replace(tokenizers.Regex(r"\P{Cn}+"), "")
+    recent = without_known.normalize_str(regex.sub(r"\p{Cn}+", "", characters)) + _NEVER_ASSIGNED
+    points = np.frombuffer(recent.encode("utf-32-le"), "<u4")
+    runs = np.split(points, np.flatnonzero(np.diff(points) != 1) + 1)
+    listed = "".join(f"{chr(run[0])}-{chr(run[-1])}" for run in runs)
+    # The single range in front passes over Latin, Greek and Cyrillic text quickly.
+    return re.compile(f"[^\\0-{chr(points.min() - 1)}](?<=[{listed}])")
+
+
 @dataclass(frozen=True)
 class BytePairVocabulary:
-    """The bytes of every token by its id, and the `merges`: rows of (left, right, merged id, rank)."""
+    """The bytes of every token by its id, and the `merges`: rows of (left, right, merged id, rank).
+
+    The split `pattern` takes the characters that `unassigned` matches for neither letters nor
+    digits, so that texts are cut exactly as the tokenizer libraries cut them.
+    """
 
     tokens: dict[int, bytes]
     merges: np.ndarray
     pattern: str = SPLIT_PATTERN
     special_strings: tuple[str, ...] = ()
+    unassigned: re.Pattern = field(default_factory=_recent_characters)
 
     @classmethod
     def from_ranks(cls, path: str | Path, pattern: str = SPLIT_PATTERN) -> BytePairVocabulary:
@@ -67,6 +91,10 @@ class BytePairVocabulary:
         ids = {token: id_ for id_, token in self.tokens.items() if len(token) == 1}
         return np.array([ids[bytes([value])] for value in range(256)], np.int32)
 
+    @cached_property
+    def seams(self) -> Seams:
+        return Seams(self.tokens.values())
+
     def look_up(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The row of `merges` for each pair of ids; -1 if there is none."""
         return self._pairs.get_indexer(_pair_keys(left, right))
@@ -77,7 +105,10 @@ class BytePairVocabulary:
 
     def pre_tokens(self, text: str) -> pa.Array:
         """The UTF-8 bytes of each match of the split pattern."""
-        return pa.array(self._splitter.findall(text), pa.binary())
+        if text.isascii() or not self.unassigned.search(text):
+            return pa.array(self._splitter.findall(text), pa.binary())
+        matches = self._splitter.finditer(self.unassigned.sub(_NEVER_ASSIGNED, text))
+        return pa.array([text[match.start() : match.end()] for match in matches], pa.binary())
 
     def between_special_strings(self, text: str) -> list[str]:
         """The parts of a text before, between and after its special strings."""

@@ -1,7 +1,10 @@
 """Lattice likelihoods against the enumeration of all segmentations."""
 
+import base64
 import math
+import random
 import re
+import struct
 import zlib
 from collections import Counter
 from functools import cache
@@ -73,6 +76,32 @@ def test_forward_recursion_sums_all_segmentations(vocabulary, segmentations):
     assert np.allclose(uses, [expected[piece] for piece in vocabulary.pieces])
 
 
+def test_a_very_long_word_against_one_recursion_over_all_of_it(vocabulary):
+    word = base64.b64encode(random.Random(0).randbytes(105_000))
+    scores, spelled, forward = dict(zip(vocabulary.pieces, vocabulary.scores)), b" " + word, [0.0]
+    longest = max(map(len, scores))
+    for end in range(1, len(spelled) + 1):
+        starts = [start for start in range(max(end - longest, 0), end) if spelled[start:end] in scores]
+        forward.append(np.logaddexp.reduce([forward[start] + scores[spelled[start:end]] for start in starts]))
+    words = pa.array([b"a", word, b"bc"])
+    assert vocabulary.log_likelihoods(words)[1] == pytest.approx(forward[-1], rel=1e-9)
+    bytes_covered = vocabulary.expected_uses(words, np.array([5, 2, 7])) @ list(map(len, vocabulary.pieces))
+    assert bytes_covered == pytest.approx(5 * len(" a") + 2 * len(spelled) + 7 * len(" bc"), rel=1e-9)
+
+
+def test_the_scores_of_a_unigram_file_keep_their_ratios(tmp_path):
+    def field(content):
+        return b"\x0a" + bytes([len(content)]) + content
+
+    # A made-up model in the file's wire format: each piece with its score and kind, 1 for text and 2 for unknown.
+    pieces = [("<unk>", 0, 2), ("\u2581a", -1.25, 1), ("\u2581", -2.5, 1), ("a", -3.75, 1)]
+    records = (field(piece.encode()) + struct.pack("<BfBB", 0x15, score, 0x18, kind) for piece, score, kind in pieces)
+    (tmp_path / "unigram.model").write_bytes(b"".join(map(field, records)))
+    model = PieceScores.from_sentencepiece(tmp_path / "unigram.model")
+    whole, space, letter = np.exp([-1.25, -2.5, -3.75]) / (np.exp([-1.25, -2.5, -3.75]) @ [1, 1, 255])
+    assert model.log_likelihoods(pa.array([b"a"])) == pytest.approx([math.log(whole + space * letter)])
+
+
 def test_a_text_is_scored_over_its_whole_lattice(spark, vocabulary, segmentations):
     (row,) = rows_of(score_texts(documents(spark, ["To  be\nor"]), vocabulary, F.lit(None), adaptation_steps=0))
     end = 1 / len(vocabulary.pieces)

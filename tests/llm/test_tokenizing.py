@@ -1,12 +1,15 @@
 """Token counts, encoding and decoding against the libraries that define the vocabularies."""
 
 import hashlib
+import random
 import re
+import string
 from collections import Counter
 
 import numpy as np
 import pyarrow as pa
 import pytest
+import regex
 import tiktoken
 import tokenizers
 from hypothesis import given, settings
@@ -53,13 +56,29 @@ def test_merging_all_words_at_once_equals_merging_one_pair_at_a_time(file):
     assert every_token.values.tolist() == [id_ for id_, token in vocabulary.tokens.items() if token]
 
     @settings(deadline=None, max_examples=200, database=None, derandomize=True)
-    @given(st.text(st.characters(exclude_categories=["Cs", "Cn"])) | st.text("ab e'\n0.", max_size=80))
+    @given(st.text(st.characters(exclude_categories=["Cs"])) | st.text("ab e'\n0.", max_size=80))
     def check(text):
         assert merge_words(vocabulary.pre_tokens(text), vocabulary).values.tolist() == encode(text)
 
     check()
 
 
+def test_every_letter_and_digit_is_split_as_by_the_libraries(ranks, merges, count_by_library):
+    characters = regex.findall(r"[\p{L}\p{N}]", "".join(map(chr, range(0x110000))))
+    text = "".join(f"{character}'s " for character in characters)
+    assert merge_words(ranks.pre_tokens(text), ranks).values.tolist() == library_encoder(ranks)(text)
+    assert len(merge_words(merges.pre_tokens(text), merges).values) == count_by_library(text)
+
+
+def test_a_very_long_word_is_merged_in_short_parts(merges):
+    word = "".join(random.Random(0).choices(string.ascii_letters, k=300_000))
+    words = merges.pre_tokens(word)
+    parts, per_word = merges.seams.cut(Ragged.from_binary(words))
+    assert per_word.tolist() == [len(parts.lengths)] and parts.lengths.max() < 1_000
+    tokenizer = tokenizers.Tokenizer.from_file(str(tokenizer_file("byte_bpe_50k.json")))
+    assert merge_words(words, merges).values.tolist() == tokenizer.encode(word, add_special_tokens=False).ids
+
+
 def test_other_kinds_of_tokenizer_are_refused():
     with pytest.raises(ValueError, match="byte-level"):
         BytePairVocabulary.from_json(tokenizer_file("word_bpe_49k.json"))
