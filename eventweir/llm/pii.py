@@ -10,14 +10,21 @@ from __future__ import annotations
 
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventweir.functions.columns import named
 from eventweir.llm.other_columns import OtherColumns
-from eventweir.llm.pii_entities import describe_mentions, has_entities, mention_pattern, person_names
+from eventweir.llm.pii_entities import (
+    GENDERED_TITLES,
+    describe_mentions,
+    has_entities,
+    mention_pattern,
+    person_names,
+    titled_given_names,
+)
 from eventweir.llm.pii_surrogates import draw_surrogate, written_like
-from eventweir.operators.frames import union_all
+from eventweir.operators.frames import union_all, with_computed_once
 from eventweir.operators.skew import join_lookup, rows_with_keys
 from eventweir.sources.scratch import materialize, materialize_counted, materialize_with
 
@@ -34,13 +41,14 @@ def replace_entities(docs: DataFrame, text: str = "text", secret: str | None = N
 
     The kinds are e-mail and IP addresses, phone, card, bank account and social security numbers,
     secrets, and names after a title or with a known given name. Within a text that names a person,
-    each part of the name is replaced where it stands alone too.
+    each part of the name is replaced where it stands alone too. An unknown given name has the
+    gender of most of its titles in the corpus, and in a tie it is female.
 
     Surrogates are drawn under the key `secret`, or else the session's `spark.eventweir.pii.secret`.
-    With one key they agree between corpora, except where a collision had to be resolved. Without
-    any, the key is a digest of all entities: reruns agree, and only who knows the corpus can
-    work it out. The key can be recovered from query plans, and scratch space holds the original
-    texts until it is cleared, so protect both like the input.
+    With one key they agree between corpora, except where a collision had to be resolved or the
+    titles of a name differ. Without any, the key is a digest of all entities: reruns agree, and
+    only who knows the corpus can work it out. The key can be recovered from query plans, and
+    scratch space holds the original texts until it is cleared, so protect both like the input.
 
     Every input row gives one row. A text without entities, also a null or empty one, stays exactly
     as it is and is not shuffled. Repeated rows get the same result.
@@ -53,8 +61,7 @@ def replace_entities(docs: DataFrame, text: str = "text", secret: str | None = N
     flagged = materialize(flagged)
 
     pattern = mention_pattern("names")
-    mentions = flagged.select("row", F.posexplode(F.regexp_extract_all("text", pattern, 0)).alias("place", "mention"))
-    mentions, mention_count = materialize_counted(describe_mentions(mentions))
+    mentions, mention_count = materialize_counted(describe_mentions(_mentions(flagged, pattern)))
     surrogates = assign_surrogates(mentions, secret or docs.sparkSession.conf.get(SECRET_SETTING, None))
 
     written = written_like(*map(F.col, ("surrogate", "kind", "value", "separators")))
@@ -73,6 +80,15 @@ def replace_entities(docs: DataFrame, text: str = "text", secret: str | None = N
     return clean.unionByName(rewritten)
 
 
+def _mentions(flagged: DataFrame, pattern: Column) -> DataFrame:
+    """Each `mention` with its `row`, its `place` there, and the `gender` that a title in that text gives it."""
+    titled = {gender: F.when(F.size("names") > 0, titled_given_names("text", gender)) for gender in GENDERED_TITLES}
+    found = F.posexplode(F.regexp_extract_all("text", pattern, 0)).alias("place", "mention")
+    mentions = with_computed_once(flagged, **titled).select("row", *titled, found)
+    genders = (F.when(F.array_contains(gender, F.col("mention")), gender) for gender in titled)
+    return mentions.withColumn("gender", F.coalesce(*genders)).drop(*titled)
+
+
 def assign_surrogates(mentions: DataFrame, secret: str | None) -> DataFrame:
     """A `surrogate` for each distinct `kind` and `identity` of the mentions.
 
@@ -80,14 +96,16 @@ def assign_surrogates(mentions: DataFrame, secret: str | None) -> DataFrame:
     also drawn by a lesser entity; those entities draw again. Repeated collisions widen the choice,
     so even a format whose values are all in use comes to an end.
     """
-    entities = mentions.groupBy(*_ENTITY).agg(F.min("lead").alias("lead"))
+    women, men = (F.count_if(F.col("gender") == gender) for gender in ("female", "male"))
+    gender = F.when(men > women, "male").when(women > 0, "female")
+    entities = mentions.groupBy(*_ENTITY).agg(*named(lead=F.min("lead"), gender=gender))
     digests = {half: F.bit_xor(F.xxhash64(F.lit(half), *_ENTITY)) for half in ("high", "low")}
     waiting, figures = materialize_with(entities, **digests)
     key, waiting_count = (secret or f"{figures['high']} {figures['low']}").encode(), figures["count"]
 
     real, settled = waiting.select("kind", F.col("identity").alias("surrogate")), []
     for attempt in count():
-        drawn = draw_surrogate(F.col("kind"), F.col("identity"), F.col("lead"), key, attempt)
+        drawn = draw_surrogate(*map(F.col, ("kind", "identity", "lead", "gender")), key, attempt)
         draws = materialize(waiting.withColumn("surrogate", drawn))
         taken = rows_with_keys(union_all([real, *settled]).select(*_CLAIM), draws, _CLAIM, waiting_count)
         first_claims = draws.groupBy(*_CLAIM).agg(F.min("identity").alias("identity"))

@@ -23,17 +23,26 @@ GIVEN_NAMES = {
     ("greek", "male"): "Γιάννης Γιώργος Δημήτρης Κώστας Νίκος Παναγιώτης Χρήστος".split(),
 }
 # Forms of address, after which a capitalised word is a name.
-TITLES = "Dr Frau Herr Madame Miss Mme Monsieur Mr Mrs Ms Prof Señor Señora Sr Sra".split()
+GENDERED_TITLES = {
+    "female": "Frau Madame Miss Mme Mrs Ms Señora Sra".split(),
+    "male": "Herr Monsieur Mr Señor Sr".split(),
+}
+TITLES = ["Dr", "Prof", *GENDERED_TITLES["female"], *GENDERED_TITLES["male"]]
+# Words that may stand before a family name, as in "van der Berg". They are not replaced.
+PARTICLES = "da de del della den der di dos du la van von".split()
 
 NAME = "name"
 
 _START, _END = r"(?<![\p{Ll}\p{Lu}\d])", r"(?![\p{Ll}\p{Lu}\d])"
 _NAME_WORD = r"(?:[OD]['’])?\p{Lu}\p{Ll}++(?:-?\p{Lu}\p{Ll}++)?"
+_TITLE = rf"(?:(?:{'|'.join(TITLES)})\.? )"
+_PARTICLES = rf"(?:(?:{'|'.join(PARTICLES)}) ){{0,2}}"
+_FAMILY_NAME = rf"(?:\p{{Lu}}\. ){{0,2}}{_PARTICLES}(?!{_TITLE}\p{{Lu}}){_NAME_WORD}"
 _PERSON = (
-    rf"(?=\p{{Lu}}\p{{Ll}}++\.? \p{{Lu}})"
-    rf"(?:(?:{'|'.join(TITLES)})\.? (?:{_NAME_WORD} )?"
+    rf"(?=\p{{Lu}}\p{{Ll}}++\.? {_PARTICLES}\p{{Lu}})"
+    rf"(?:{_TITLE}{{1,3}}(?:{_NAME_WORD} ){{0,2}}"
     rf"|(?:(?:{'|'.join(name for names in GIVEN_NAMES.values() for name in names)}) ){{1,3}})"
-    rf"(?:\p{{Lu}}\. )?{_NAME_WORD}"
+    rf"{_FAMILY_NAME}"
 )
 _OCTET, _HEX = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)", r"\p{XDigit}"
 _IPV6_PART = rf"{_HEX}{{1,4}}"
@@ -89,6 +98,13 @@ def person_names(text: ColumnOrName) -> Column:
     return F.array_except(F.regexp_extract_all(persons, F.lit(_NAME_WORD), 0), F.lit(TITLES))
 
 
+def titled_given_names(text: ColumnOrName, gender: str) -> Column:
+    """The distinct words that stand between a title of this gender and another part of a name."""
+    titles = rf"(?:{'|'.join(GENDERED_TITLES[gender])})\.? {_TITLE}{{0,2}}+"
+    pattern = rf"(?=\p{{Lu}}){_START}{titles}({_NAME_WORD}) {_FAMILY_NAME}{_END}"
+    return F.array_distinct(F.regexp_extract_all(column(text), F.lit(pattern), 1))
+
+
 def mention_pattern(names: ColumnOrName) -> Column:
     """Matches all forms, and a text's own `names` wherever they stand, also alone."""
     return F.concat(F.lit(f"{_START}(?:"), F.concat_ws("|", F.lit(_ANY_FORM), column(names)), F.lit(f"){_END}"))

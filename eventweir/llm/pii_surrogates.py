@@ -25,14 +25,14 @@ _FAMILY_NAME_PARTS = {
 _ATTEMPTS_PER_WIDTH = 3
 
 
-def draw_surrogate(kind: Column, identity: Column, lead: Column, key: bytes, attempt: int) -> Column:
+def draw_surrogate(kind: Column, identity: Column, lead: Column, gender: Column, key: bytes, attempt: int) -> Column:
     """A new identity of the same kind and shape. Without the key, it tells nothing else of the old one."""
     widening = attempt // _ATTEMPTS_PER_WIDTH
 
     def from_seed(seed: Column) -> Column:
         is_hex = (kind == "ipv6") | (kind == "secret") & identity.rlike(r"\A[0-9a-f]+\z")
         redrawn = bind(is_hex, lambda once: _redraw(F.concat(F.lit("0" * widening), identity), seed, once))
-        by_kind = F.when(kind == NAME, _name(identity, seed, widening))
+        by_kind = F.when(kind == NAME, _name(identity, gender, seed, widening))
         return by_kind.when(kind == "ipv4", _ipv4(identity, seed, widening)).otherwise(
             bind(redrawn, lambda drawn: _with_check_digits(kind, identity, lead, drawn))
         )
@@ -129,13 +129,15 @@ def _modulo_97(text: Column) -> Column:
     return F.aggregate(F.split(text, ""), F.lit(0), append)
 
 
-def _name(identity: Column, seed: Column, widening: int) -> Column:
+def _name(identity: Column, titled_gender: Column, seed: Column, widening: int) -> Column:
     """A given name of the same script and gender, or else a family name of that script and gender."""
+    known = {name.lower(): gender for (_, gender), names in GIVEN_NAMES.items() for name in names}
+    own_gender = F.coalesce(F.try_element_at(constant(known, "map<string, string>"), identity), titled_gender)
     options = []
-    for names in GIVEN_NAMES.values():
+    for (script, gender), names in GIVEN_NAMES.items():
         pool = [name.lower() for name in names]
         given = F.concat_ws("-", *(_pick(pool, seed, part) for part in range(1 + widening)))
-        options.append(F.when(F.array_contains(constant(pool, "array<string>"), identity), given))
+        options.append(F.when((own_gender == gender) & identity.rlike(rf"\p{{Is{script}}}"), given))
     for script, (consonants, vowels, female, male) in reversed(_FAMILY_NAME_PARTS.items()):
         syllables = [consonant + vowel for consonant in consonants for vowel in vowels]
         ending = F.when(identity.rlike("(?:[аяαάηή]|ο[υύ])$"), _pick(female, seed, -1)).otherwise(_pick(male, seed, -1))
