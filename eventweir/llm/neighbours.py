@@ -1,12 +1,9 @@
 """Approximate nearest neighbours by multi-index hashing.
 
-Vectors get binary codes from a learned rotation (Gong and Lazebnik, "Iterative Quantization", 2011).
-A code is split into substrings, and each substring has a hash table of its own. Two codes within a
-Hamming radius r agree to within r / m bits in at least one of their m substrings, so probing the
-tables that far finds every such code (Norouzi et al., "Fast Search in Hamming Space with Multi-Index
-Hashing", 2012). The vectors found are then ranked by their true distance.
-
-All rows are indexed, in shards of bounded size, and the queries visit each shard in blocks.
+Every row is stored with its binary code. A query is sent to the buckets that can hold a code within
+the Hamming radius of its own (see `binary_codes`), and the vectors found there are ranked by their
+true distance. A bucket's rows are cut into shards and its queries into blocks of bounded size, so
+even a code that a third of the rows share is spread over many tasks.
 """
 
 from __future__ import annotations
@@ -14,7 +11,6 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -22,16 +18,17 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from eventweir.functions.columns import named, or_zero
-from eventweir.llm.ragged import offsets_of, ranges
+from eventweir.llm.binary_codes import BinaryCoder, MultiIndex, Routing
 from eventweir.llm.vectors import as_matrix, is_usable
 from eventweir.llm.workers import share
-from eventweir.operators.frames import top_per_group
-from eventweir.sources.scratch import materialize_with
+from eventweir.operators.frames import top_per_group, union_all
+from eventweir.operators.skew import join_lookup
+from eventweir.sources.scratch import materialize, materialize_counted, materialize_with
 
-_MAX_BITS = 64
-_ROTATION_STEPS = 30
 # Tasks fall into partitions at random, and with spare ones they seldom share one.
 _PARTITIONS_PER_TASK, _MAX_PARTITIONS = 3, 50_000
+# Searching a shard for one query is taken to cost as much as shuffling so many rows.
+_VISIT_COST = 20
 _FOUND = "query long, query_id long, id long, score double"
 
 
@@ -53,64 +50,6 @@ class SearchSettings:
     seed: int = 0
 
 
-@dataclass(frozen=True)
-class BinaryCoder:
-    """Bit n of a code tells on which side of the plane `rotation[:, n]` through `centre` a vector lies."""
-
-    centre: np.ndarray
-    rotation: np.ndarray
-
-    @classmethod
-    def fit(cls, sample: np.ndarray, seed: int) -> BinaryCoder:
-        """Turn the principal axes until the sample lies close to the corners of a cube."""
-        centre = sample.mean(axis=0)
-        centred = (sample - centre) / (np.abs(sample - centre).max() or 1)
-        axes = np.linalg.eigh(centred.T @ centred).eigenvectors[:, -_MAX_BITS:]
-        projected, bits = centred @ axes, axes.shape[1]
-        turn = np.linalg.qr(np.random.default_rng(seed).standard_normal((bits, bits))).Q
-        for _ in range(_ROTATION_STEPS):
-            left, _, right = np.linalg.svd(projected.T @ np.where(projected @ turn > 0, 1.0, -1.0))
-            turn = left @ right
-        return cls(centre, axes @ turn)
-
-    @property
-    def bits(self) -> int:
-        return self.rotation.shape[1]
-
-    def codes(self, vectors: np.ndarray) -> np.ndarray:
-        sides = (vectors[:, : len(self.centre)] - self.centre) @ self.rotation > 0
-        return sides @ (np.uint64(1) << np.arange(self.bits, dtype=np.uint64))
-
-
-class MultiIndex:
-    """Codes in one table per substring. A substring is so long that a bucket holds about one code."""
-
-    def __init__(self, codes: np.ndarray, bits: int) -> None:
-        self.codes = codes
-        count = math.ceil(bits / min(max(math.log2(len(codes) + 1), 8), 20))
-        widths = [(bits + n) // count for n in range(count)]
-        self._tables = []
-        for shift, width in zip(offsets_of(widths).tolist(), widths):
-            keys = (codes >> shift & (1 << width) - 1).astype(np.int32)
-            sizes = np.bincount(keys, minlength=1 << width)
-            self._tables.append((shift, width, np.argsort(keys), offsets_of(sizes), sizes))
-
-    def within(self, code: np.uint64, radius: int) -> np.ndarray:
-        """The positions of all codes that differ from `code` in at most `radius` bits."""
-        probed = np.zeros(len(self.codes), bool)
-        for n, (shift, width, positions, starts, sizes) in enumerate(self._tables):
-            # A code beyond each table's share of the radius differs in more bits than the radius.
-            keys = _flips(width, (radius - n) // len(self._tables)) ^ (int(code) >> shift & (1 << width) - 1)
-            probed[positions[ranges(starts[keys], sizes[keys])]] = True
-        found = np.flatnonzero(probed)
-        return found[np.bitwise_count(self.codes[found] ^ code) <= radius]
-
-
-@cache
-def _flips(width: int, radius: int) -> np.ndarray:
-    return np.flatnonzero(np.bitwise_count(np.arange(1 << width)) <= radius)
-
-
 class NeighbourIndex:
     """The vectors of a table, ready to be searched by Euclidean distance. Ids are whole numbers.
 
@@ -130,7 +69,7 @@ class NeighbourIndex:
         self.settings, self._id_column, self._vector = settings, id_column, vector
         self._rows = self._usable(rows)
         self._count, self._dimensions = self._rows.agg(F.count("*"), F.max(F.size("vector"))).first()
-        self.coder, self.radius, self.measured_recall = None, 0, 1.0
+        self.coder, self.radius, self.measured_recall = BinaryCoder(np.zeros(1), np.eye(1)), 1, 1.0
         if self._count:
             draw = F.xxhash64(F.lit(settings.seed), "id", "vector") / 2.0**64 + 0.5
             likely = self._rows.where(draw <= (2 * settings.sample_size + 20) / self._count)
@@ -138,34 +77,80 @@ class NeighbourIndex:
             sample = sample if len(sample) else self._rows.orderBy(draw).limit(1).toArrow()
             self.coder = BinaryCoder.fit(as_matrix(sample["vector"], self._dimensions), settings.seed)
             self.radius, self.measured_recall = self._calibrate(sample[: settings.calibration_queries])
+        self._index = materialize(self._coded(self._rows, "row"))
 
     def search(self, queries: DataFrame) -> DataFrame:
         """The nearest rows found for each query: `query_id`, `rank` from 1, their id, and `score`.
 
         Queries have the columns of the indexed rows and the same conditions for taking part. The
         score is the exact distance in double precision, and ties go to the smaller id. A row with
-        the query's own id is never returned. Where the radius holds too few rows it is widened, so
-        a query gets fewer neighbours than asked for only if there are no more.
+        the query's own id is never returned. The radius is doubled for the queries that find too
+        few rows in it, so a query gets fewer neighbours than asked for only if there are no more.
+        The result does not depend on how rows and queries are shared out.
         """
-        spark, settings, radius = queries.sparkSession, self.settings, self.radius
-        numbered = self._usable(queries).withColumn("query", F.monotonically_increasing_id())
-        queries, figures = materialize_with(numbered, dimensions=or_zero(F.max(F.size("vector"))))
-        shared, dimensions = share(spark, self.coder), max(self._dimensions or 0, figures["dimensions"])
-        shards = max(math.ceil(self._count / settings.shard_size), 1)
-        blocks = max(math.ceil(figures["count"] / settings.block_size), 1)
+        longest = or_zero(F.max(F.size("vector")))
+        waiting, figures = materialize_with(self._coded(self._usable(queries), "query"), longest=longest)
+        count, dimensions = figures["count"], max(len(self.coder.centre), figures["longest"])
+        radius, settled = self.radius, []
+        best = self._nearest_within(radius, waiting, count, dimensions)
+        while radius < self.coder.bits:
+            served = best.where(F.col("rank") == self.settings.neighbours)
+            waiting, count = materialize_counted(waiting.join(served, "query", "left_anti"))
+            if not count:
+                break
+            settled.append(best.join(waiting, "query", "left_anti"))
+            radius = min(2 * radius + 1, self.coder.bits)
+            best = self._nearest_within(radius, waiting, count, dimensions)
+        return union_all([*settled, best]).select("query_id", "rank", F.col("id").alias(self._id_column), "score")
+
+    def routing(self, radius: int, query_count: int) -> Routing:
+        """The routing that costs least if codes are spread evenly. The wider the radius, the less tables can save."""
+
+        def cost(routing: Routing) -> float:
+            rows, visits = self._count * routing.tables, query_count * routing.probe_count
+            shards = math.ceil(rows / routing.bucket_count / self.settings.shard_size)
+            blocks = math.ceil(visits / routing.bucket_count / self.settings.block_size)
+            return rows * blocks + _VISIT_COST * visits * shards
+
+        # More buckets than shards would only make tasks too small.
+        most_keys = max(2 * self._count / self.settings.shard_size, 1)
+        return min((r for r in Routing.choices(radius, self.coder.bits) if 1 << r.width <= most_keys), key=cost)
+
+    def _nearest_within(self, radius: int, queries: DataFrame, count: int, dimensions: int) -> DataFrame:
+        """There is a task for each pair of a shard and a block of the same bucket."""
+        routing, wanted = self.routing(radius, count), self.settings.neighbours
+        rows, visits = routing.place(self._index), routing.send(queries)
+        per_rows = rows.groupBy("bucket").agg(F.ceil(F.count("*") / self.settings.shard_size).alias("shards"))
+        per_visits = visits.groupBy("bucket").agg(F.ceil(F.count("*") / self.settings.block_size).alias("blocks"))
+        shards, blocks = F.col("shards"), F.col("blocks")
+        grid, figures = materialize_with(per_rows.join(per_visits, "bucket"), tasks=or_zero(F.sum(shards * blocks)))
+        partitions = min(_PARTITIONS_PER_TASK * figures["tasks"], _MAX_PARTITIONS) or 1
+
+        def dealt(side: DataFrame, size: int, tasks: Column) -> GroupedData:
+            side = join_lookup(side, grid, ["bucket"], fact_count=size, lookup_count=figures["count"])
+            # New names keep the two sides apart, since both stem from the grid.
+            side = side.withColumn("task", F.explode(tasks)).withColumnRenamed("bucket", "key")
+            return side.drop("shards", "blocks").repartition(partitions, "key", "task").groupBy("key", "task")
 
         def search_shard(shard: pa.Table, block: pa.Table) -> pa.Table:
-            return _search(shard, block, shared.value, dimensions, radius, settings.neighbours)
-
-        # Of more identical rows than there are places in a result, the rest can never be in one.
-        rows = self._rows.groupBy("id", "vector").agg(F.least(F.count("*"), F.lit(settings.neighbours)).alias("copies"))
-        # There is a task for each pair of a shard and a block.
-        shard, block = F.pmod(F.xxhash64("id", "vector"), shards), F.pmod(F.xxhash64("query"), blocks)
-        rows = _to_tasks(rows, F.sequence(shard * blocks, (shard + 1) * blocks - 1), shards * blocks)
-        queries = _to_tasks(queries, F.sequence(block, F.lit(shards * blocks - 1), F.lit(blocks)), shards * blocks)
-        found = rows.cogroup(queries).applyInArrow(search_shard, _FOUND)
-        best = top_per_group(found, ["query"], ["score", "id"], settings.neighbours, "rank")
-        return best.select("query_id", "rank", F.col("id").alias(self._id_column), "score")
+            return _search(shard, block, routing, bits, dimensions, wanted)
+
+        shard, block, bits = F.pmod(F.xxhash64("row"), shards), F.pmod(F.xxhash64("query"), blocks), self.coder.bits
+        rows = dealt(rows, self._count * routing.tables, F.sequence(shard * blocks, (shard + 1) * blocks - 1))
+        visits = dealt(visits, count * routing.probe_count, F.sequence(block, shards * blocks - 1, blocks))
+        found = rows.cogroup(visits).applyInArrow(search_shard, _FOUND)
+        return materialize(top_per_group(found, ["query"], ["score", "id"], wanted, "rank"))
+
+    def _coded(self, rows: DataFrame, number: str) -> DataFrame:
+        """Add each row's `code`, and a `number` that tells even repeated rows apart once they are stored."""
+        shared, dimensions = share(rows.sparkSession, self.coder), len(self.coder.centre)
+
+        @F.arrow_udf("long")
+        def binary_code(vectors: pa.Array) -> pa.Array:
+            return pa.array(shared.value.codes(as_matrix(vectors, dimensions)).view(np.int64))
+
+        code = binary_code(F.slice("vector", 1, dimensions))
+        return rows.withColumns({"code": code, number: F.monotonically_increasing_id()})
 
     def _usable(self, rows: DataFrame) -> DataFrame:
         rows = rows.select(*named(id=F.col(self._id_column).cast("bigint"), vector=F.col(self._vector)))
@@ -199,27 +184,18 @@ class NeighbourIndex:
         return radius, float((bits <= radius).mean())
 
 
-def _to_tasks(rows: DataFrame, tasks: Column, task_count: int) -> GroupedData:
-    partitions = min(_PARTITIONS_PER_TASK * task_count, _MAX_PARTITIONS)
-    return rows.withColumn("task", F.explode(tasks)).repartition(partitions, "task").groupBy("task")
-
-
-def _search(
-    shard: pa.Table, block: pa.Table, coder: BinaryCoder, dimensions: int, radius: int, wanted: int
-) -> pa.Table:
-    """The nearest rows of one shard for one block of queries."""
+def _search(shard: pa.Table, block: pa.Table, routing: Routing, bits: int, dimensions: int, wanted: int) -> pa.Table:
+    """The nearest rows within the radius, of one shard for one block of queries."""
     found = [(np.empty(0, np.int64),) * 3 + (np.empty(0),)]
     if len(shard) and len(block):
-        shard = shard.take(np.repeat(np.arange(len(shard)), shard["copies"].to_numpy()))
-        ids, vectors = shard["id"].to_numpy(), as_matrix(shard["vector"], dimensions)
-        index, targets = MultiIndex(coder.codes(vectors), coder.bits), as_matrix(block["vector"], dimensions)
-        asked = zip(block["query"].to_numpy(), block["id"].to_numpy(), targets, coder.codes(targets))
+        bucket, ids = shard["key"][0].as_py(), shard["id"].to_numpy()
+        vectors, targets = (as_matrix(side["vector"], dimensions) for side in (shard, block))
+        codes, query_codes = (side["code"].to_numpy().view(np.uint64) for side in (shard, block))
+        index = MultiIndex(codes, bits)
+        asked = zip(block["query"].to_numpy(), block["id"].to_numpy(), targets, query_codes)
         for query, query_id, target, code in asked:
-            for reach in range(radius, coder.bits + 1):
-                rows = index.within(code, reach)
-                rows = rows[ids[rows] != query_id]
-                if len(rows) >= wanted:
-                    break
+            rows = index.within(code, routing.radius)
+            rows = rows[(ids[rows] != query_id) & routing.first_meet_in(bucket, codes[rows] ^ code)]
             gaps = vectors[rows] - target
             scores = np.sqrt(np.einsum("ij,ij->i", gaps, gaps))
             best = np.lexsort((ids[rows], scores))[:wanted]

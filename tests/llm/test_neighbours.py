@@ -4,9 +4,10 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from eventweir.llm.neighbours import BinaryCoder, MultiIndex, NeighbourIndex, SearchSettings
+from eventweir.llm.binary_codes import BinaryCoder, MultiIndex, Routing
+from eventweir.llm.neighbours import NeighbourIndex, SearchSettings
 from eventweir.llm.queries import embedding_neighbours
-from tests.helpers import read_rows, rows_of
+from tests.helpers import AS_IF_LARGE, read_rows, rows_of, session_settings
 from tests.llm.corpus import frame, with_clashing_columns
 
 VECTORS = pa.schema({"vec_id": pa.int64(), "embedding": pa.list_(pa.float64())})
@@ -38,6 +39,22 @@ def test_probing_finds_every_code_within_the_radius(bits):
         assert index.within(code, radius).tolist() == np.flatnonzero(np.bitwise_count(codes ^ code) <= radius).tolist()
 
 
+@pytest.mark.parametrize("routing", [Routing(9), Routing(9, 4, 16), Routing(2, 5, 7), Routing(6, 2, 10)])
+def test_a_query_meets_every_code_within_the_radius_once(spark, routing):
+    flipped = np.random.default_rng(0).random((300, 64)) < np.linspace(0, 0.2, 300)[:, None]
+    codes = ~np.packbits(flipped, axis=1).view(np.uint64).ravel()
+    rows = spark.createDataFrame(pa.table({"row": range(300), "code": codes.view(np.int64)}))
+    visits = routing.send(rows.where("row % 30 = 0")).selectExpr("bucket", "row AS query")
+    met = [
+        (query, row)
+        for bucket, query, row, _ in visits.join(routing.place(rows), "bucket").collect()
+        if np.bitwise_count(codes[query] ^ codes[row]) <= routing.radius
+        and routing.first_meet_in(bucket, codes[[query]] ^ codes[row])[0]
+    ]
+    within = np.argwhere(np.bitwise_count(codes[::30, None] ^ codes) <= routing.radius)
+    assert sorted(met) == [(30 * query, row) for query, row in within]
+
+
 def test_the_learned_rotation_finds_a_hidden_cube():
     chance = np.random.default_rng(0)
     corners = chance.choice([-1.0, 1.0], (2_000, 3))
@@ -69,6 +86,22 @@ def test_many_shards_and_blocks_with_a_third_of_the_rows_equal(spark):
     assert recall_of(index.search(rows.where("vec_id % 25 = 0")), vectors, range(0, 1_500, 25)) >= 0.95
 
 
+def test_clustered_vectors_are_searched_in_few_buckets_with_the_same_result(spark):
+    chance = np.random.default_rng(5)
+    vectors = chance.standard_normal((100, 64))[np.arange(1_500) // 15] + 0.02 * chance.standard_normal((1_500, 64))
+    # This query is far from all clusters, so its radius must be widened.
+    vectors[0] = chance.standard_normal(64)
+    rows = table(spark, enumerate(vectors))
+    routed, single = (NeighbourIndex(rows, settings=SearchSettings(shard_size=size)) for size in (150, 1_500))
+    routing = routed.routing(routed.radius, 750)
+    assert routing.probe_count <= routing.bucket_count / 4 and single.routing(single.radius, 750).bucket_count == 1
+    queries = rows.where("vec_id % 2 = 0")
+    with session_settings(spark, AS_IF_LARGE):
+        found = routed.search(queries)
+    assert recall_of(found, vectors, range(0, 1_500, 2)) >= 0.95
+    assert sorted(found.collect()) == sorted(single.search(queries).collect())
+
+
 def test_odd_rows_ties_and_too_few_candidates(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [float("nan"), 1.0], [float("-inf"), 1.0]]
     usable = [
