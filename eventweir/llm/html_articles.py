@@ -12,7 +12,7 @@ from eventweir.llm.html_pages import FURNITURE, Page, tag_of
 from eventweir.llm.wrappers import TEXT, Node, align
 
 # A text belongs to the template if at least so many pages, of more than one story, all have it in one slot.
-_MIN_TEMPLATE_PAGES = 5
+MIN_TEMPLATE_PAGES = 5
 _MENU_LINK_SHARE = 0.7
 # Shares of an element's text: with which one child stands for all of it, and with which a part matters.
 _DOMINANT_SHARE, _NOTABLE_SHARE = 0.6, 0.15
@@ -58,7 +58,7 @@ class _Match:
 
     def _varying_blocks(self, slot: Node) -> list[int]:
         known = self._known.get(slot, slot)
-        if not self._trust_template or known.pages < _MIN_TEMPLATE_PAGES or known.story is not None:
+        if not self._trust_template or known.pages < MIN_TEMPLATE_PAGES or known.story is not None:
             return slot.blocks
         return [block for block in slot.blocks if self._page.digests[block] not in known.constants]
 

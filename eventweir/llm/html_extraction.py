@@ -3,6 +3,7 @@
 Inference is an aggregation in three levels, so that no host is ever in one task: a task adds up its
 pages of equal shape, a host's shapes are aligned with each other in separate shares, and the
 shares' wrappers are aligned last. The order is fixed by the shapes, not by the partitions.
+A host whose wrapper grows large is learned again in the same way, with a wrapper for each layout.
 """
 
 from __future__ import annotations
@@ -19,18 +20,23 @@ from pyspark.sql import functions as F
 
 from eventweir.functions.columns import ColumnOrName, named
 from eventweir.llm.html_articles import article_text
+from eventweir.llm.html_layouts import COMMON, find_layouts, with_layouts
 from eventweir.llm.html_pages import read_page
 from eventweir.llm.other_columns import OtherColumns
 from eventweir.llm.texts import or_empty
 from eventweir.llm.workers import prepare_workers
 from eventweir.llm.wrappers import PAGE, Node, absorb
 from eventweir.operators.skew import join_lookup
+from eventweir.sources.scratch import materialize
 
 MAX_WRAPPER_NODES = 2_000
 _SHARES_PER_HOST = 1024
 _ROWS_AT_ONCE = 1_000
-_PARTIAL = pa.schema({"host": pa.string(), "share": pa.int64(), "shape": pa.int64(), "wrapper": pa.binary()})
-_PARTIAL_DDL = "host string, share long, shape long, wrapper binary"
+_SHARE = ("host", "layout", "share")
+_PARTIAL = pa.schema(
+    {"host": pa.string(), "layout": pa.string(), "share": pa.int64(), "shape": pa.int64(), "wrapper": pa.binary()}
+)
+_PARTIAL_DDL = "host string, layout string, share long, shape long, wrapper binary"
 
 
 def host_of(url: ColumnOrName) -> Column:
@@ -41,19 +47,22 @@ def host_of(url: ColumnOrName) -> Column:
 def infer_wrappers(
     pages: DataFrame, url: str = "url", html: str = "html", max_nodes: int = MAX_WRAPPER_NODES
 ) -> DataFrame:
-    """Each `host` with its `wrapper`, which `Node.from_bytes` reads and `str` then shows as an expression.
+    """Each `host` and `layout` with its `wrapper`, which `Node.from_bytes` reads and `str` shows as an expression.
 
-    A wrapper stops growing at `max_nodes`, which bounds memory. No text is lost by that: a part of
-    a page that the wrapper lacks is judged by that page alone.
+    A host has one wrapper, unless that would have more than `max_nodes`. Such a host is split into
+    layouts (see `html_layouts`), whose wrappers are learned in full, whatever their size. It has a
+    row for each shared name, with its number of `stories`, and a null wrapper if it names no layout.
     """
     prepare_workers(pages.sparkSession)
-
-    def aligned(partials: DataFrame) -> DataFrame:
-        ordered = partials.repartition("host", "share").sortWithinPartitions("host", "share", "shape")
-        return ordered.mapInArrow(partial(_align_shares, max_nodes=max_nodes), _PARTIAL_DDL)
-
-    shapes = pages.select(*named(host=host_of(url), html=or_empty(html))).mapInArrow(_add_up_shapes, _PARTIAL_DDL)
-    return aligned(aligned(shapes)).select("host", "wrapper")
+    rows, no_names = pages.select(*named(host=host_of(url), html=or_empty(html))), F.lit(None).cast("array<string>")
+    examples = rows.select("*", *named(layout=F.lit(COMMON), shared=no_names, hidden=no_names))
+    whole = materialize(_learn(examples, max_nodes)).withColumn("stories", F.lit(None).cast("bigint"))
+    outgrown = whole.where(F.isnull("wrapper")).select("host")
+    if outgrown.isEmpty():
+        return whole
+    names, examples = find_layouts(join_lookup(rows, outgrown, ["host"], "inner"))
+    split = names.join(_learn(examples), ["host", "layout"], "left")
+    return materialize(whole.where(F.isnotnull("wrapper")).unionByName(split))
 
 
 def extract_articles(
@@ -73,16 +82,18 @@ def extract_articles(
     wrappers = infer_wrappers(pages, url, html) if wrappers is None else wrappers
 
     @F.arrow_udf("string")
-    def main_text(sources: pa.Array, stored: pa.Array) -> pa.Array:
+    def main_text(sources: pa.Array, shared: pa.Array, stored: pa.Array) -> pa.Array:
         texts = (
-            article_text(read_page(page.as_py()), _load(wrapper.as_py())) for page, wrapper in zip(sources, stored)
+            article_text(read_page(page.as_py(), names.as_py()), _load(wrapper.as_py()))
+            for page, names, wrapper in zip(sources, shared, stored)
         )
         return pa.array(texts, pa.string(), size=len(sources))
 
     others = OtherColumns(pages, html, "text")
     rows = pages.select(*named(host=host_of(url), html=or_empty(html), others=others.packed))
-    rows = join_lookup(rows, wrappers, ["host"], "left", fact_count=pages.count())
-    return rows.select(*others.unpacked("others"), main_text("html", "wrapper").alias("text"))
+    learned = wrappers.where(F.isnotnull("wrapper")).select("host", "layout", "wrapper")
+    rows = join_lookup(with_layouts(rows, wrappers), learned, ["host", "layout"], "left", fact_count=pages.count())
+    return rows.select(*others.unpacked("others"), main_text("html", "shared", "wrapper").alias("text"))
 
 
 @lru_cache(64)
@@ -90,34 +101,53 @@ def _load(stored: bytes | None) -> Node:
     return Node.from_bytes(stored) if stored else Node(PAGE)
 
 
-def _batch(rows: Iterable[tuple[str, int, int, Node]]) -> pa.RecordBatch:
-    records = [dict(zip(_PARTIAL.names, (*keys, wrapper.to_bytes()))) for *keys, wrapper in rows]
+def _learn(examples: DataFrame, max_nodes: int | None = None) -> DataFrame:
+    """The `wrapper` of all examples of each `host` and `layout`, or null if it outgrows `max_nodes`."""
+
+    def aligned(partials: DataFrame) -> DataFrame:
+        ordered = partials.repartition(*_SHARE).sortWithinPartitions(*_SHARE, "shape")
+        return ordered.mapInArrow(partial(_align_shares, max_nodes=max_nodes), _PARTIAL_DDL)
+
+    shapes = examples.select("host", "layout", "html", "shared", "hidden").mapInArrow(_add_up_shapes, _PARTIAL_DDL)
+    return aligned(aligned(shapes)).select("host", "layout", "wrapper")
+
+
+def _batch(rows: Iterable[tuple[str, str, int, int, Node | None]]) -> pa.RecordBatch:
+    records = [dict(zip(_PARTIAL.names, (*keys, wrapper and wrapper.to_bytes()))) for *keys, wrapper in rows]
     return pa.RecordBatch.from_pylist(records, _PARTIAL)
 
 
 def _add_up_shapes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for start in range(0, len(batch), _ROWS_AT_ONCE):
-            totals: dict[tuple[str, int], Node] = {}
-            for host, html in zip(*batch[start : start + _ROWS_AT_ONCE].columns):
-                wrapper = read_page(html.as_py()).wrapper
-                key = host.as_py(), xxhash.xxh3_64_intdigest(str(wrapper).encode()) >> 1
+            totals: dict[tuple[str, str, int], Node] = {}
+            for row in zip(*batch[start : start + _ROWS_AT_ONCE].columns):
+                host, layout, html, shared, hidden = (value.as_py() for value in row)
+                wrapper = read_page(html, shared, hidden).wrapper
+                key = host, layout, xxhash.xxh3_64_intdigest(str(wrapper).encode()) >> 1
                 if totals.setdefault(key, wrapper) is not wrapper:
                     absorb(totals[key], wrapper)
-            yield _batch((host, shape % _SHARES_PER_HOST, shape, total) for (host, shape), total in totals.items())
+            yield _batch((*keys, shape % _SHARES_PER_HOST, shape, total) for (*keys, shape), total in totals.items())
 
 
-def _align_shares(batches: Iterator[pa.RecordBatch], max_nodes: int) -> Iterator[pa.RecordBatch]:
-    """One wrapper for each share of the sorted rows. It goes on as one shape of its host's share 0."""
+def _align_shares(batches: Iterator[pa.RecordBatch], max_nodes: int | None) -> Iterator[pa.RecordBatch]:
+    """One wrapper for each share of the sorted rows. It goes on as one shape of its layout's share 0."""
 
-    def generalise(wrapper: Node, other: Node) -> Node:
-        absorb(wrapper, other, grow=wrapper.size() + other.size() <= max_nodes)
-        return wrapper
+    def generalise(wrappers: Iterator[Node | None]) -> Node | None:
+        total = None
+        for wrapper in wrappers:
+            if wrapper is None:
+                return None
+            if total is None:
+                total = wrapper
+            else:
+                absorb(total, wrapper)
+            if max_nodes is not None and total.size() > max_nodes:
+                return None
+        return total
 
     rows = (row for batch in batches for row in batch.to_pylist())
-    for (host, share), of_share in groupby(rows, itemgetter("host", "share")):
-        by_shape = groupby(of_share, itemgetter("shape"))
-        shapes = (reduce(generalise, (Node.from_bytes(row["wrapper"]) for row in same)) for _, same in by_shape)
-        fitting = (shape for shape in shapes if shape.size() <= max_nodes)
-        if first := next(fitting, None):
-            yield _batch([(host, 0, share, reduce(generalise, fitting, first))])
+    for (host, layout, share), of_share in groupby(rows, itemgetter(*_SHARE)):
+        by_shape = (map(itemgetter("wrapper"), same) for _, same in groupby(of_share, itemgetter("shape")))
+        shapes = (generalise(stored and Node.from_bytes(stored) for stored in same) for same in by_shape)
+        yield _batch([(host, layout, 0, share, generalise(shapes))])

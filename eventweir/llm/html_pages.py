@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import lru_cache
 from html import unescape
@@ -60,8 +61,9 @@ class Page:
     wrapper: Node
 
 
-def read_page(html: str) -> Page:
-    reader, parts = _Reader(), _MARKUP.split(html)
+def read_page(html: str, shared: Iterable[str] | None = None, hidden: Iterable[str] | None = None) -> Page:
+    """If the `shared` labels are given, any other name is a wildcard. Elements with a `hidden` label are left out."""
+    reader, parts = _Reader(shared, hidden), _MARKUP.split(html)
     reader.text(parts[0].removeprefix("\N{BYTE ORDER MARK}"))
     for slash, tag, attributes, text in zip(parts[2::5], parts[3::5], parts[4::5], parts[5::5]):
         if slash:
@@ -80,7 +82,9 @@ def tag_of(node: Node) -> str:
 class _Reader:
     """Supplies missing end tags, ignores stray ones, and joins the text within inline markup."""
 
-    def __init__(self) -> None:
+    def __init__(self, shared: Iterable[str] | None, hidden: Iterable[str] | None) -> None:
+        self._shared = None if shared is None else frozenset(shared)
+        self._hidden = frozenset(hidden or ())
         self._root = Node(PAGE)
         # Each open element's tag, and the node that takes its content: none if that is not shown.
         self._open: list[tuple[str, Node | None]] = [("", self._root)]
@@ -101,7 +105,7 @@ class _Reader:
             while self._open[-1][0] == "p" or self._open[-1][0] in _ENDS.get(tag, ()):
                 self._close()
             self._end_block()
-            label, parent = _label(tag, attributes), self._open[-1][1]
+            label, parent = self._block_label(tag, attributes), self._open[-1][1]
             self._push(tag, label and parent and (Node(label) if len(self._open) <= _MAX_DEPTH else parent))
         elif not attributes.endswith("/") and tag not in ("html", "body"):
             if not _label(tag, attributes):
@@ -135,6 +139,12 @@ class _Reader:
             node.story = story if node.label == TEXT else None
         return Page(self._blocks, self._digests, self._root)
 
+    def _block_label(self, tag: str, attributes: str) -> str | None:
+        label = _label(tag, attributes)
+        if not label or label in self._hidden:
+            return None
+        return label if self._shared is None or label in self._shared else _with_wildcard(label)
+
     def _push(self, tag: str, node: Node | None) -> None:
         self._open.append((tag, node))
         self._open_tags[tag] += 1
@@ -174,6 +184,15 @@ def _decoded(text: str) -> str:
     return unescape(text)
 
 
+def _with_wildcard(label: str) -> str:
+    """The label with `*` for its name. A last word that tells what furniture it is stays."""
+    tag, dot, name = label.removesuffix(FURNITURE).partition(".")
+    if not dot:
+        return label
+    word = name.rpartition("-")[2]
+    return f"{tag}.*{word if word in _FURNITURE_WORDS else ''}{FURNITURE if label.endswith(FURNITURE) else ''}"
+
+
 @lru_cache(4096)
 def _label(tag: str, attributes: str) -> str | None:
     """An element's name in a wrapper: its tag and first class or id, without digits. None if it is not shown."""

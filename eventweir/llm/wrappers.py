@@ -100,11 +100,10 @@ def fold_repeats(nodes: list[Node]) -> list[Node]:
     return _gathered(nodes, nodes)
 
 
-def absorb(wrapper: Node, other: Node, *, same_pages: bool = False, grow: bool = True) -> None:
+def absorb(wrapper: Node, other: Node, *, same_pages: bool = False) -> None:
     """Generalise a wrapper until it also matches what `other` matches. `other` is used up.
 
-    With `same_pages`, both are parts of the same pages. Unless the wrapper may `grow`, it learns
-    only from the parts of `other` that it already has.
+    With `same_pages`, both are parts of the same pages.
     """
     _add_figures(wrapper, other, same_pages)
     if wrapper.label == TEXT:
@@ -115,9 +114,9 @@ def absorb(wrapper: Node, other: Node, *, same_pages: bool = False, grow: bool =
     reordered = [others for _, others in pairs if others] != other.children
     for own, others in pairs:
         if own and others:
-            absorb(own, others, same_pages=same_pages, grow=grow)
+            absorb(own, others, same_pages=same_pages)
         (own or others).optional |= reordered or not (own and others)
-    children = [own or others for own, others in pairs if own or grow]
+    children = [own or others for own, others in pairs]
     wrapper.children = children if wrapper.label == GROUP else _gathered(children, children)
 
 

@@ -109,6 +109,51 @@ def test_articles_of_sites_with_and_without_telling_markup(spark, as_if_large):
     assert by(infer_wrappers(pages), "host") == by(infer_wrappers(pages.repartition(7)), "host")
 
 
+def letters(number):
+    return "q" + "".join(chr(ord("a") + int(digit)) for digit in str(number))
+
+
+def page_of_many_layouts(number):
+    page, text = made_up_page("nameless" if number < 20 else "cryptic", number)
+    name = letters(number // 20)
+    return page["html"].replace('class="x', f'class="{name}').replace("the site", name), text
+
+
+def page_with_its_own_names(number):
+    page, text = made_up_page("nameless", number)
+    return f"<div id='{letters(number)}'>{page['html']}</div>", text
+
+
+def very_large_page(number):
+    page, text = made_up_page(("nameless", "cryptic")[number % 2], number)
+    links = "".join(f"<div class='{letters(n)}'><a href='/{n}'>Topic {n}</a></div>" for n in range(1_100))
+    return f"{page['html']}<nav>{links}</nav>", text
+
+
+@pytest.mark.parametrize(
+    ("make", "count"), [(page_of_many_layouts, 2_000), (page_with_its_own_names, 200), (very_large_page, 60)]
+)
+def test_every_page_of_a_host_that_outgrows_one_wrapper_is_learned(spark, make, count):
+    made = {f"https://large.example/{number}": make(number) for number in range(count)}
+    made |= {page["url"]: (page["html"], text) for page, text in (made_up_page("tabular", n) for n in range(40))}
+    made |= {"https://large.example/copy": make(0), "https://large.example/null": (None, "")}
+    pages = frame(spark, [{"url": url, "html": source} for url, (source, _) in made.items()], PAGES)
+    wrappers = infer_wrappers(pages)
+    found = rows_of(extract_articles(pages, wrappers=wrappers))
+    assert sorted(row["url"] for row in found) == sorted(made)
+    assert sum(row["text"] != made[row["url"]][1] for row in found) == 0
+    assert set(by(wrappers.where("stories IS NOT NULL"), "host")) == {"large.example"}
+
+
+def test_two_templates_on_one_split_host(spark, as_if_large):
+    made = [made_up_page(("nameless", "cryptic")[number % 2], number) for number in range(80)]
+    rows = [{"page_id": n, "url": "https://both.example/", "html": page["html"]} for n, (page, _) in enumerate(made)]
+    pages = frame(spark, rows, PAGES)
+    wrappers = infer_wrappers(pages.where("page_id < 70"), max_nodes=20)
+    found = by(extract_articles(pages, wrappers=wrappers), "page_id")
+    assert sum(found[n]["text"] != text for n, (_, text) in enumerate(made)) == 0
+
+
 def test_a_story_that_all_pages_of_a_host_repeat_is_not_template():
     story = [prose("ka", 50, n) for n in range(5)]
     sources = [f"<article><p>{'<p>'.join(story)}<p>Update {n}</article>" for n in range(8)]
