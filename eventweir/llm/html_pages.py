@@ -32,12 +32,15 @@ _FURNITURE_WORDS = _ADVERT_WORDS | frozenset(
     dialog footer gdpr header login masthead menu modal nav navbar navigation newsletter notice pager pagination popup
     related replies reply search share sharing sidebar signup social subscribe toolbar widget""".split()
 )
+# Tags that mark the article.
+_ARTICLE_TAGS = frozenset("article h1 main".split())
 # The open elements that a start tag ends.
 _HEADINGS = ("h1", "h2", "h3", "h4", "h5", "h6")
 _ENDS = {"li": ("li",), "dd": ("dd", "dt"), "dt": ("dd", "dt"), "td": ("td", "th"), "th": ("td", "th")}
 _ENDS |= {"tr": ("td", "th", "tr")} | dict.fromkeys(("p", *_HEADINGS), _HEADINGS)
-# Deeper elements still part the text into blocks, but add no structure.
-_MAX_DEPTH = 64
+# Trees are walked by recursion, so long chains of elements are shortened in the middle. A neutral element
+# with more levels than these around it and within it still parts the text into blocks, but adds no structure.
+_OUTER_LEVELS, _INNER_LEVELS = 64, 32
 
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+"""
 _MARKUP = re.compile(
@@ -89,6 +92,7 @@ class _Reader:
         # Each open element's tag, and the node that takes its content: none if that is not shown.
         self._open: list[tuple[str, Node | None]] = [("", self._root)]
         self._open_tags: Counter[str] = Counter()
+        self._levels_within: Counter[Node] = Counter()
         self._blocks: list[str] = []
         self._digests: list[int] = []
         self._paragraphs: list[int] = []
@@ -106,7 +110,7 @@ class _Reader:
                 self._close()
             self._end_block()
             label, parent = self._block_label(tag, attributes), self._open[-1][1]
-            self._push(tag, label and parent and (Node(label) if len(self._open) <= _MAX_DEPTH else parent))
+            self._push(tag, label and parent and Node(label))
         elif not attributes.endswith("/") and tag not in ("html", "body"):
             if not _label(tag, attributes):
                 self._push(tag, None)
@@ -157,11 +161,40 @@ class _Reader:
         self._open_tags[FURNITURE] -= bool(node) and node.label.endswith(FURNITURE)
         parent = self._open[-1][1]
         if node and node is not parent and node.children:
-            node.children = fold_repeats(node.children)
-            parent.children.append(node)
+            if len(self._open) > _OUTER_LEVELS:
+                self._attach_deep(node, parent)
+            else:
+                node.children = fold_repeats(node.children)
+                parent.children.append(node)
             self._in_link = False
         return tag
 
+    def _attach_deep(self, node: Node, parent: Node) -> None:
+        """Keep the tree low without losing what is furniture and what is article.
+
+        Where even those nest without end, inner furniture moves beside its element, and an inner
+        article becomes part of it.
+        """
+        levels, beside = self._levels_within[node] + 1, []
+        if levels > _INNER_LEVELS and not node.label.endswith(FURNITURE) and tag_of(node) not in _ARTICLE_TAGS:
+            levels -= 1
+            node.children[:0] = parent.children
+            parent.children = node.children
+        else:
+            if levels > 2 * _INNER_LEVELS:
+                levels, children, node.children = levels - 1, node.children, []
+                for child in children:
+                    if self._levels_within[child] + 1 < levels:
+                        node.children.append(child)
+                    elif child.label.endswith(FURNITURE):
+                        beside.append(child)
+                    else:
+                        node.children += child.children
+                self._levels_within[node] = levels - 1
+            node.children = fold_repeats(node.children)
+            parent.children += [node, *beside] if node.children else beside
+        self._levels_within[parent] = max(self._levels_within[parent], levels)
+
     def _end_block(self) -> None:
         if not self._pieces or not self._open[-1][1]:
             return

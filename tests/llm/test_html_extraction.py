@@ -99,6 +99,28 @@ def test_broken_and_unusual_markup(source, text):
     assert alone(source) == text
 
 
+@pytest.mark.parametrize("depth", [60, 70, 5_000])
+@pytest.mark.parametrize("within", [0, 100])
+def test_furniture_and_articles_are_told_apart_at_any_depth(depth, within):
+    opened, closed = "<div>" * within, "</div>" * within
+    source = f"""{"<div>" * depth}<nav>{opened}{MENU}</nav><div>Outside</div>
+        <article>{opened}<h1>Title</h1><p>First</p><div class="ad">{opened}Buy{closed}</div><p>Second</article>
+        <footer>{opened}{SMALL_PRINT}</footer>"""
+    assert alone(source) == "Title\nFirst\nSecond"
+
+
+@pytest.mark.parametrize("unclosed", ["<div class='comment'>No", "<aside>No<article><p>No", "<nav><div>No<p>No"])
+def test_furniture_that_nests_without_end_stays_out(unclosed):
+    source = "<article><h1>Title</h1><p>Text" + unclosed * 2_000
+    wrapper = Node.from_bytes(wrapper_of(source, source).to_bytes())
+    assert str(wrapper) and article_text(read_page(source), wrapper) == "Title\nText"
+
+
+def test_articles_that_nest_without_end_are_read_in_full():
+    source = "".join(f"<article><p>{n}<aside>No</aside>" for n in range(2_000))
+    assert alone(source).split() == [str(n) for n in range(2_000)]
+
+
 def test_articles_of_sites_with_and_without_telling_markup(spark, as_if_large):
     made = [made_up_page(site, number) for site in TEMPLATES for number in range(40)]
     pages = frame(spark, [page for page, _ in made], PAGES)
