@@ -13,15 +13,15 @@ from __future__ import annotations
 import json
 import math
 import zlib
-from bisect import bisect_left
+from bisect import bisect_left, insort
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 PAGE, GROUP, TEXT = "#page", "#group", "#text"
+Outline = frozenset[tuple[str, str]]
 
 _LONGEST_GROUP = 4
-_CANDIDATES = 8
 _ALIKE = 0.5
 
 
@@ -132,15 +132,15 @@ def align(wrapper: Node, other: Node) -> list[tuple[Node | None, Node | None]]:
     left, right = wrapper.children, other.children
     if [node.label for node in left] == [node.label for node in right]:
         return list(zip(left, right))
-    in_left, in_right = _places(left), _places(right)
+    in_left, in_right = _Index(left), _Index(right)
     pairs, i, j = [], 0, 0
     while i < len(left) and j < len(right):
-        skip_right, skip_left = _distance(left[i], right, in_right, j), _distance(right[j], left, in_left, i)
+        skip_right, skip_left = in_right.distance(left[i], j), in_left.distance(right[j], i)
         if skip_left == 0 or skip_left == skip_right == math.inf and left[i].label == right[j].label:
             pair = left[i], right[j]
             pairs.append(pair if left[i].label == right[j].label else tuple(map(_as_group, pair)))
             i, j = i + 1, j + 1
-        elif skip_left < skip_right or skip_left == skip_right and in_right[left[i].label][-1:] < [j]:
+        elif skip_left < skip_right or skip_left == skip_right and not in_right.has_label(left[i].label, j):
             pairs.append((left[i], None))
             i += 1
         else:
@@ -151,9 +151,9 @@ def align(wrapper: Node, other: Node) -> list[tuple[Node | None, Node | None]]:
 
 def _align_members(left: list[Node], right: list[Node]) -> list[tuple[Node | None, Node | None]]:
     """The members of two groups match in any order."""
-    places, partners, strangers = _places(left), {}, []
+    in_left, partners, strangers = _Index(left), {}, []
     for node in right:
-        at = _distance(node, left, places, 0)
+        at = in_left.distance(node)
         if at == math.inf or partners.setdefault(at, node) is not node:
             strangers.append((None, node))
     return [(node, partners.get(at)) for at, node in enumerate(left)] + strangers
@@ -187,51 +187,67 @@ def _as_group(node: Node) -> Node:
     return node if node.label == GROUP else Node(GROUP, [node], pages=node.pages, uses=node.pages)
 
 
-def _outline(node: Node) -> set[tuple[str, str]]:
+def _outline(node: Node) -> Outline:
     """The labels of the two levels below a node."""
-    return {(part.label, below.label) for part in node.parts() for below in (part, *part.parts())}
+    return frozenset((part.label, below.label) for part in node.parts() for below in (part, *part.parts()))
 
 
 def _alike(one: Node, other: Node) -> bool:
     """Equal tags are not enough, since a page may be nothing but `div` elements. A group is like its members."""
     if GROUP in (one.label, other.label):
         return any(_alike(first, second) for first in _members(one) for second in _members(other))
-    if one.label != other.label:
-        return False
-    first, second = _outline(one), _outline(other)
-    return len(first & second) >= _ALIKE * len(first | second)
+    return one.label == other.label and _overlap(_outline(one), _outline(other))
 
 
-def _places(nodes: list[Node]) -> dict[str, list[int]]:
-    places = defaultdict(list)
-    for place, node in enumerate(nodes):
-        for member in _members(node):
-            places[member.label].append(place)
-    return places
+def _overlap(first: Outline, second: Outline) -> bool:
+    return first == second or len(first & second) >= _ALIKE * len(first | second)
 
 
-def _distance(wanted: Node, nodes: list[Node], places: dict[str, list[int]], start: int) -> float:
-    """How far from `start` a node like `wanted` is, among the next few with its label; infinite if none is."""
-    nearest = math.inf
-    for member in _members(wanted):
-        namesakes = places[member.label]
-        first = bisect_left(namesakes, start)
-        like = (at for at in namesakes[first : first + _CANDIDATES] if _alike(member, nodes[at]))
-        nearest = min(nearest, next(like, math.inf))
-    return nearest - start
+class _Index:
+    """The places of a sequence's nodes by label and outline, so that a search tries each outline only once."""
+
+    def __init__(self, nodes: list[Node]) -> None:
+        self._places: dict[str, dict[Outline, list[int]]] = defaultdict(dict)
+        for place, node in enumerate(nodes):
+            for member in _members(node):
+                self.add(member, place)
+
+    def add(self, member: Node, place: int) -> None:
+        insort(self._places[member.label].setdefault(_outline(member), []), place)
+
+    def remove(self, member: Node, place: int) -> None:
+        namesakes, outline = self._places[member.label], _outline(member)
+        namesakes[outline].remove(place)
+        if not namesakes[outline]:
+            del namesakes[outline]
+
+    def has_label(self, label: str, start: int) -> bool:
+        return any(places[-1] >= start for places in self._places[label].values())
+
+    def distance(self, wanted: Node, start: int = 0) -> float:
+        """How far from `start` the next node like `wanted` is; infinite if there is none."""
+        nearest = math.inf
+        for member in _members(wanted):
+            own = _outline(member)
+            for outline, places in self._places[member.label].items():
+                if start <= places[-1] and places[0] < nearest and _overlap(own, outline):
+                    nearest = min(nearest, places[bisect_left(places, start)])
+        return nearest - start
 
 
 def _repeated(stretch: list[Node]) -> Node:
     """One repeated node for a stretch. Unless its parts come round in strict turn, they are all optional."""
-    distinct, places, turns = [], defaultdict(list), []
+    distinct, index, turns = [], _Index([]), []
     for member in (member for node in stretch for member in _members(node)):
-        at = _distance(member, distinct, places, 0)
+        at = index.distance(member)
         if at == math.inf:
             at = len(distinct)
             distinct.append(member)
-            places[member.label].append(at)
         else:
+            # Absorbing may change the outline.
+            index.remove(distinct[at], at)
             absorb(distinct[at], member, same_pages=True)
+        index.add(distinct[at], at)
         turns.append(at)
     whole_groups = all(len(node.children) == len(distinct) for node in stretch if node.label == GROUP)
     if not whole_groups or turns != list(range(len(distinct))) * (len(turns) // len(distinct)):

@@ -72,6 +72,16 @@ def test_mismatches_become_optional_and_repeated_parts():
     assert str(wrapper) == str(Node.from_bytes(wrapper.to_bytes())) == expected
 
 
+def test_every_kind_of_namesake_in_a_group_matches_its_earlier_copy():
+    kinds = [f"<div><p class='{letters(n)}'>Notice {n}</div>" for n in range(20)]
+    # The first two kinds follow themselves and come again last, which gathers all kinds into one repeated group.
+    notices = "".join(kinds[:2] + kinds * 2 + kinds[:2])
+    sources = [f"<article><p>{prose('ka', 200, n)}</p>{notices}</article>" for n in range(8)]
+    wrapper = wrapper_of(*sources)
+    assert wrapper.size() == wrapper_of(sources[0]).size()
+    assert article_text(read_page(sources[3]), wrapper) == prose("ka", 200, 3)
+
+
 @settings(deadline=None, max_examples=150, database=None, derandomize=True)
 @given(st.lists(st.lists(st.sampled_from(["pre", "address", "section", "center"]), max_size=9), min_size=1, max_size=4))
 def test_a_wrapper_matches_every_page_that_it_was_inferred_from(pages):
