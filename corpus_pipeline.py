@@ -13,10 +13,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventweir.functions.columns import named
-from eventweir.llm.language_id import drop_rejected
+from eventweir.llm.language_id import drop_rejected, fit_languages
 from eventweir.llm.mixing import cyclic_schedule, in_training_order, plan_mix
 from eventweir.llm.pii import replace_entities
-from eventweir.llm.queries import CURRICULUM, MIX, language_model, read_corpus_table, round_trips
+from eventweir.llm.queries import CURRICULUM, MIX, read_corpus_table, round_trips
 from eventweir.llm.simhash import SimHashSettings, drop_near_duplicates
 from eventweir.llm.texts import word_count
 from eventweir.sources.scratch import Iteration, scratch_scope
@@ -28,7 +28,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     A text that is null or has no letter goes. A null or wrong `lang` is no reason to go, and stays
     as it is. If nothing is labelled, every text with a letter stays.
     """
-    return drop_rejected(docs, language_model(docs))
+    return drop_rejected(docs, fit_languages(docs))
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

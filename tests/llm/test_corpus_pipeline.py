@@ -1,6 +1,7 @@
 """The stages together. The personal data in these documents is made up for the test."""
 
 import hashlib
+import zlib
 from collections import Counter
 
 import pyarrow.parquet as pq
@@ -55,6 +56,15 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
         assert row["decoded_sha256"] == hashlib.sha256(mixed["text"].encode()).hexdigest()
 
 
+def test_the_language_stage_learns_from_every_labelled_document(spark):
+    rows = [{"doc_id": n, "text": prose("ka", 150, n), "lang": "ka"} for n in range(40)]
+    # All documents of the rare language are in the quarter that `document_languages` holds out.
+    rare = [n for n in range(40, 80) if zlib.crc32(str(n).encode()) % 4 == 2][:3]
+    rows += [{"doc_id": n, "text": "Редкий язык, на котором мало кто пишет", "lang": "ru"} for n in rare]
+    kept = rows_of(corpus_pipeline.keep_known_languages(spark, frame(spark, rows), ""))
+    assert Counter(row["lang"] for row in kept) == {"ka": 40, "ru": 3}
+
+
 def test_every_stage_takes_null_and_repeated_rows(spark):
     docs = frame(spark, [{}, {}, {"text": "ka ki ko"}, {"text": "ka ki ko"}])
     assert [stage(spark, docs, "").count() for _, stage in corpus_pipeline.STAGES] == [2, 2, 4, 3, 4]
